@@ -84,18 +84,15 @@ def _tally_groups(purchases: DataFrame, selection: Selection, names: Sequence[st
 def _with_category_rank(groups: DataFrame, purchases: DataFrame, selection: Selection) -> DataFrame:
     """Add 1 plus the number of categories, selected or not, that earn more under the rest of the selection."""
     rest = selection.without("category")
-    rank = F.rank().over(Window.partitionBy(*rest.by).orderBy(F.desc("_revenue"))).alias("_category_rank")
+    peers = Window.partitionBy(*rest.by)
     if "category" in selection.by and "category" not in selection.filters:
-        return groups.select("*", rank)
+        return groups.withColumn("_category_rank", F.rank().over(peers.orderBy(F.desc("_revenue"))))
 
+    # The groups are not the categories themselves, so they are lined up among them, ahead of those they tie with.
     rivals = tally(purchases.where(rest.condition), [*rest.by, "category"], ["_revenue"])
-    if "category" in selection.by:
-        return join_matching_nulls(groups, rivals.select(*selection.by, rank), selection.by)
-    # The group spans categories, so its revenue is placed among theirs.
-    compared = join_matching_nulls(groups, rivals.selectExpr(*rest.by, "_revenue AS _rival"), rest.by)
-    return compared.groupBy(*groups.columns).agg(
-        F.expr("int(1 + count_if(_rival > coalesce(_revenue, 0))) AS _category_rank")
-    )
+    lined_up = groups.unionByName(rivals.selectExpr(*rest.by, "_revenue", "1 AS _rival"), allowMissingColumns=True)
+    ahead = F.count("_rival").over(peers.orderBy(F.desc("_revenue"), F.asc_nulls_first("_rival")))
+    return lined_up.withColumn("_category_rank", (ahead + 1).cast("int")).where("_rival IS NULL")
 
 
 def _running_revenue(star: Star, selection: Selection, last_purchases: DataFrame) -> DataFrame:
