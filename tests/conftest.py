@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tillstar.operators.ordering import MIN_RANGE_ROWS_SETTING
 from tillstar.operators.quantiles import MAX_VALUES_IN_MEMORY_SETTING
+from tillstar.operators.ranges import MIN_RANGE_ROWS_SETTING
 from tillstar.session import build_session, overridden
 
 

@@ -16,6 +16,7 @@ from tillstar.operators.groups import first_per_key, last_per_key, most_frequent
 from tillstar.operators.joins import join_matching_nulls, lookup
 from tillstar.operators.ordering import in_order
 from tillstar.operators.quantiles import ValueCounts
+from tillstar.operators.ranges import RANGE, KeyRanges
 from tillstar.operators.sequences import sums_up_to, trailing_sums
 from tillstar.session import overridden
 
@@ -65,7 +66,7 @@ def test_tiles_equal_ntile(spark, as_if_large, size):
 
 def test_a_group_with_most_rows_is_cut_into_many_ranges(spark, as_if_large):
     rows = spark.range(20_000).selectExpr("if(id % 10 = 0, id, 1) AS customer", "id")
-    sizes = in_order(rows, ["customer", "id"]).range_number("range").rows.groupBy("range").count()
+    sizes = KeyRanges.sample(rows, 20_000).assign(rows).groupBy(RANGE).count()
     assert sizes.agg(F.max("count")).first()[0] < 1_000
 
 

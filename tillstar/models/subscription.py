@@ -59,7 +59,7 @@ def _fitted_chance(customers: DataFrame, penalty: float) -> Column:
 
 
 def _customer_features(star: Star) -> DataFrame:
-    habits = ", ".join(["ln(count(*))", *(f"avg({habit})" for habit in HABITS)])
+    habits = ", ".join(["ln(count(*))", *(f"sum({habit}) / count(*)" for habit in HABITS)])
     buyers = star.fact.groupBy("customer_id").agg(F.expr(f"array({habits}) AS habits"))
     return buyers.join(star.customers, "customer_id").select(
         "customer_id",

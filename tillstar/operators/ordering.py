@@ -1,68 +1,52 @@
 """Row numbers, running sums, previous values and tiles over a total order, without a single-task window.
 
-The sort key is cut into consecutive ranges at sampled bounds. Windows run inside each range, and what earlier
-ranges contribute is carried in from a small table of per-range totals. The bounds become literals of the plan,
-so a recomputed partition always lands in the same ranges. They affect the balance of the work, never a result.
+The sort key is cut into consecutive ranges. Windows run inside each range, and what earlier ranges contribute is
+carried in from a small table of per-range totals.
 """
 
 import bisect
+import functools
 import itertools
-import math
-from collections.abc import Iterable, Mapping, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tillstar.operators.joins import join_matching_nulls
-from tillstar.session import shuffle_partitions
+from tillstar.operators.ranges import RANGE, KeyRanges, array_literal
 from tillstar.storage import materialize
 
-MIN_RANGE_ROWS_SETTING = "spark.tillstar.minRowsPerRange"
-MIN_RANGE_ROWS = 10_000
-MAX_RANGE_ROWS = 4_000_000
-MAX_RANGES = 50_000
-RANGES_PER_PARTITION = 8
-SAMPLES_PER_RANGE = 20
-_RANGE = "_range"
-
 
 def in_order(df: DataFrame, order_by: Sequence[str], row_count: int | None = None) -> "Ordered":
     """Prepare ``df`` for calculations along ascending ``order_by``, nulls first.
 
-    The columns should identify a row together, because equal keys cannot be split between ranges. ``df`` is
-    scanned several times, so materialize it first if it is costly. A known ``row_count`` saves one scan.
+    The columns are numbers, texts or structs of those. Together they should identify a row, because equal keys
+    cannot be split between ranges. ``df`` is scanned several times, so materialize it first if it is costly.
+    A known ``row_count`` saves one scan.
     """
     row_count = df.count() if row_count is None else row_count
-    key_type = StructType([df.schema[name] for name in order_by])
-    sampled = _sample_bounds(df.select(*order_by), row_count)
-    bounds = _array_literal(sampled, key_type)
-    source = df.withColumn(_RANGE, _count_below(bounds, len(sampled), F.struct(*order_by)))
-    return Ordered(tuple(order_by), key_type, row_count, len(sampled) + 1, bounds, source, source)
+    ranges = KeyRanges.sample(df.select(*order_by), row_count)
+    placed = ranges.assign(df)
+    return Ordered(ranges, row_count, df, placed, placed)
 
 
 @dataclass(frozen=True, eq=False)
 class Ordered:
     """Rows cut into ranges of a sort key. Calculations chain, and share one shuffle; ``rows`` is the outcome."""
 
-    order_by: tuple[str, ...]
-    key_type: StructType
+    ranges: KeyRanges
     row_count: int
-    range_count: int
-    _bounds: Column
-    _source: DataFrame
+    _input: DataFrame
+    _placed: DataFrame
     _result: DataFrame
 
     @property
     def rows(self) -> DataFrame:
         """The input with the columns calculated so far."""
-        return self._result.drop(_RANGE)
-
-    def range_number(self, name: str) -> Self:
-        """Add the number of each row's range, counted from 0."""
-        return replace(self, _result=self._result.withColumn(name, F.col(_RANGE)))
+        return self._result.drop(RANGE)
 
     def row_number(self, name: str, within: Sequence[str] = ()) -> Self:
         """Number the rows from 1 without gaps, starting again in each ``within`` group."""
@@ -73,15 +57,15 @@ class Ordered:
         totals = {name: F.sum(F.coalesce(value, F.lit(0))) for name, value in sums.items()}
         so_far = self._inside_range(within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         result = self._result.withColumns({name: total.over(so_far) for name, total in totals.items()})
-        if self.range_count == 1:
+        if len(self.ranges) == 1:
             return replace(self, _result=result)
         types = {name: result.schema[name].dataType for name in sums}
         if within:
-            result = join_matching_nulls(result, self._carried(within, totals, F.sum), [_RANGE, *within])
+            result = join_matching_nulls(result, self._carried(within, totals, F.sum), [RANGE, *within])
             carried = {name: F.coalesce(f"_carried_{name}", F.lit(0)) for name in sums}
         else:
             offsets = self._offsets(totals)
-            carried = {name: F.get(_array_literal(map(str, offsets[name]), types[name]), _RANGE) for name in sums}
+            carried = {name: F.get(array_literal(map(str, offsets[name]), types[name]), RANGE) for name in sums}
         result = result.withColumns({name: (F.col(name) + carried[name]).cast(types[name]) for name in sums})
         return replace(self, _result=result.drop(*(f"_carried_{name}" for name in sums)))
 
@@ -90,9 +74,9 @@ class Ordered:
         # Boxing tells a preceding null apart from the start of a range.
         boxed = F.struct(F.col(column).alias("value"))
         result = self._result.withColumn(name, F.lag(boxed).over(self._inside_range(within)))
-        if self.range_count > 1:
-            carried = self._carried(within, {name: F.max_by(boxed, F.struct(*self.order_by))}, F.last)
-            result = join_matching_nulls(result, carried, [_RANGE, *within])
+        if len(self.ranges) > 1:
+            carried = self._carried(within, {name: F.max_by(boxed, self.ranges.key)}, F.last)
+            result = join_matching_nulls(result, carried, [RANGE, *within])
             result = result.withColumn(name, F.coalesce(name, f"_carried_{name}")).drop(f"_carried_{name}")
         return replace(self, _result=result.withColumn(name, F.col(name)["value"]))
 
@@ -103,74 +87,43 @@ class Ordered:
         """
         size, spare = divmod(self.row_count, tiles)
         starts = [start for index in range(1, tiles) if (start := index * size + min(index, spare)) < self.row_count]
-        key = F.struct(*self.order_by)
-        reached = [(key >= F.from_json(F.lit(first), self.key_type)).cast("int") for first in self._keys_at(starts)]
+        reached = [(self.ranges.key >= self.ranges.literal(first)).cast("int") for first in self._keys_at(starts)]
         return sum(reached, F.lit(1))
 
     def _keys_at(self, positions: Sequence[int]) -> list[str]:
         """The keys, as JSON, at the given positions from 0. Only the ranges that hold them are sorted."""
         if not positions:
             return []
-        starts = self._offsets({"rows": F.count("*")})["rows"] if self.range_count > 1 else [0]
-        ranges = {bisect.bisect_right(starts, position) - 1 for position in positions}
-        range_start = F.create_map(*(F.lit(item) for number in ranges for item in (number, starts[number])))
-        position = range_start[F.col(_RANGE)].cast("bigint") + F.row_number().over(self._inside_range(())) - 1
-        candidates = self._source.where(F.col(_RANGE).isin(ranges)).withColumn("_position", position)
-        found = candidates.where(F.col("_position").isin(positions)).select(F.to_json(F.struct(*self.order_by)))
-        return [row[0] for row in found.collect()]
+        starts = self._offsets({"rows": F.count("*")})["rows"] if len(self.ranges) > 1 else [0]
+        numbers = {bisect.bisect_right(starts, position) - 1 for position in positions}
+        candidates = self._placed.where(functools.reduce(operator.or_, map(self.ranges.holds, numbers)))
+        range_start = F.expr(f"map({', '.join(f'{number}, {starts[number]}L' for number in numbers)})[{RANGE}]")
+        position = range_start + F.row_number().over(self._inside_range(())) - 1
+        found = candidates.withColumn("_position", position).where(F.col("_position").isin(positions))
+        return [row[0] for row in found.select(F.to_json(self.ranges.key)).collect()]
 
     def _inside_range(self, within: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy(_RANGE, *within).orderBy(*self.order_by)
+        return Window.partitionBy(RANGE, *within).orderBy(*self.ranges.key_type.names)
 
     def _offsets(self, totals: Mapping[str, Column]) -> dict[str, list]:
         """For each total, its value over everything before each range. One row per range is collected."""
-        per_range = self._source.groupBy(_RANGE).agg(*(total.alias(name) for name, total in totals.items()))
-        found = {row[_RANGE]: row for row in per_range.collect()}
-        earlier = [found.get(number, dict.fromkeys(totals, 0)) for number in range(self.range_count - 1)]
+        per_range = self._placed.groupBy(RANGE).agg(*(total.alias(name) for name, total in totals.items()))
+        found = {row[RANGE]: row for row in per_range.collect()}
+        earlier = [found.get(number, dict.fromkeys(totals, 0)) for number in range(len(self.ranges) - 1)]
         return {name: list(itertools.accumulate((row[name] for row in earlier), initial=0)) for name in totals}
 
-    def _carried(self, within: Sequence[str], totals: Mapping[str, Column], combine) -> DataFrame:
+    def _carried(
+        self, within: Sequence[str], totals: Mapping[str, Column], combine: Callable[[str], Column]
+    ) -> DataFrame:
         """What each group brings into each range: its ``totals`` of earlier ranges, folded with ``combine``."""
-        contiguous = tuple(within) == self.order_by[: len(within)]
-        rows = self._source.where(self._touches_bound(within)) if contiguous else self._source
-        per_range = rows.groupBy(_RANGE, *within).agg(*(total.alias(name) for name, total in totals.items()))
-        earlier = Window.partitionBy(*within).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+        rows = self._placed
+        contiguous = list(within) == self.ranges.key_type.names[: len(within)]
+        if contiguous:
+            # Only the group of a bound can span ranges, so both broadcasts here have fewer rows than there are ranges.
+            spanning = F.broadcast(self.ranges.bound_rows(rows.sparkSession, within))
+            rows = self.ranges.assign(join_matching_nulls(self._input, spanning, within, "left_semi"))
+        per_range = rows.groupBy(RANGE, *within).agg(*(total.alias(name) for name, total in totals.items()))
+        earlier = Window.partitionBy(*within).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
         folded = {f"_carried_{name}": combine(name).over(earlier) for name in totals}
         carried = per_range.withColumns(folded).drop(*totals).dropna(how="all", subset=list(folded))
-        # Contiguous groups carry at most one row into each of at most MAX_RANGES ranges.
         return F.broadcast(carried) if contiguous else materialize(carried)
-
-    def _touches_bound(self, within: Sequence[str]) -> Column:
-        """Whether a row's group is that of a bound of its range. No other contiguous group spans two ranges."""
-        neighbours = F.slice(self._bounds, F.greatest(F.col(_RANGE), F.lit(1)), 2)
-        group = F.struct(*within)
-        return F.exists(neighbours, lambda bound: F.struct(*(bound[name].alias(name) for name in within)) == group)
-
-
-def _sample_bounds(keys: DataFrame, row_count: int) -> list[str]:
-    """Ascending keys, as JSON, that cut the rows into ranges of similar size."""
-    spark = keys.sparkSession
-    wanted = max(RANGES_PER_PARTITION * shuffle_partitions(spark), row_count // MAX_RANGE_ROWS)
-    worthwhile = math.ceil(row_count / int(spark.conf.get(MIN_RANGE_ROWS_SETTING, str(MIN_RANGE_ROWS))))
-    ranges = min(wanted, worthwhile, MAX_RANGES)
-    if ranges <= 1:
-        return []
-    sample_size = ranges * SAMPLES_PER_RANGE
-    sample = keys.sample(min(1.0, sample_size / row_count), seed=0).orderBy(*keys.columns).limit(2 * sample_size)
-    found = [row[0] for row in sample.select(F.to_json(F.struct("*"))).collect()]
-    return list(dict.fromkeys(found[index * len(found) // ranges] for index in range(1, ranges))) if found else []
-
-
-def _array_literal(json_items: Iterable[str], item_type: DataType) -> Column:
-    """One constant array, where ``F.lit(list)`` would build an expression for each item."""
-    return F.from_json(F.lit(f"[{','.join(json_items)}]"), ArrayType(item_type))
-
-
-def _count_below(bounds: Column, size: int, key: Column) -> Column:
-    """The number of ascending ``bounds`` that are below ``key``, by binary search."""
-    strides = F.lit([2**power for power in reversed(range(max(size.bit_length(), 1)))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda below, stride: F.when(F.get(bounds, below + stride - 1) < key, below + stride).otherwise(below),
-    )

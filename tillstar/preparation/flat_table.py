@@ -34,15 +34,17 @@ def flatten(raw: DataFrame, row_id: str = "source_row") -> DataFrame:
 def replace_flat_table(raw: DataFrame, path: str, row_id: str = "source_row") -> DataFrame:
     """Replace the flat table at ``path``, log what the fill and the dropped column amount to, and return it."""
     raw = normalize_names(raw)
-    flat, _ = run_together(
-        raw.sparkSession, [lambda: write_parquet(flatten(raw, row_id), path), lambda: _report_on_input(raw)]
+    flat, missing, _ = run_together(
+        raw.sparkSession,
+        [lambda: write_parquet(flatten(raw, row_id), path), lambda: null_counts(raw), lambda: _report_redundancy(raw)],
     )
-    log.info("missing values after the fill: %s", null_counts(flat))
+    copied = {name: missing[name] for name in flat.columns if name in missing and name != "review_rating"}
+    log.info("missing values before the fill: %s", missing)
+    log.info("missing values after the fill: %s", copied | null_counts(flat.drop(*copied)))
     return flat
 
 
-def _report_on_input(raw: DataFrame) -> None:
-    log.info("missing values before the fill: %s", null_counts(raw))
+def _report_redundancy(raw: DataFrame) -> None:
     if REDUNDANT_COLUMN in raw.columns:
         mismatches = column_agreement(raw, "discount_applied", REDUNDANT_COLUMN).first().mismatch_count
         level = logging.WARNING if mismatches else logging.INFO

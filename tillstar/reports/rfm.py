@@ -17,7 +17,9 @@ from tillstar.storage import materialize
 from tillstar.warehouse.star import Star
 
 QUARTERS = 4
-SCORED_BY = {"r_score": "purchase_frequency_days", "f_score": "previous_purchases", "m_score": "estimated_clv"}
+SCORED_BY = {"r_score": "purchase_frequency_days", "f_score": "previous_purchases", "m_score": "clv_cents"}
+# Whole cents sort as the decimal does, and compare several times faster.
+_SCORED_COLUMNS = ("purchase_frequency_days", "previous_purchases", "bigint(estimated_clv * 100) AS clv_cents")
 
 # Each segment with the lowest and highest r, f and m scores that it takes. The first that fits applies.
 SEGMENTS = {
@@ -33,7 +35,7 @@ SEGMENTS = {
 def with_scores(rows: DataFrame, tie_break: Sequence[str], row_count: int, frequent_scores_high: bool) -> DataFrame:
     """Add the three scores: each row's quarter, 1 to 4, in ascending order of the scored column.
 
-    In that order weekly buyers get the lowest recency score. ``frequent_scores_high`` turns it round.
+    In that order weekly buyers get the lowest recency score. ``frequent_scores_high`` reverses it.
     """
     ranked = rows.withColumn("_negated_days", -F.col(SCORED_BY["r_score"]).cast("bigint"))
     columns = {**SCORED_BY, "r_score": "_negated_days"} if frequent_scores_high else SCORED_BY
@@ -75,7 +77,7 @@ def segment_sizes(star: Star, frequent_scores_high: bool = False) -> DataFrame:
 
 def customer_segments(star: Star) -> DataFrame:
     """A campaign list: one segment per customer, judged by its latest purchase, with frequent buyers scoring high."""
-    known = star.fact.where("customer_id IS NOT NULL").select("customer_id", "purchase_id", *SCORED_BY.values())
+    known = star.fact.where("customer_id IS NOT NULL").selectExpr("customer_id", "purchase_id", *_SCORED_COLUMNS)
     latest = materialize(last_per_key(known, ["customer_id"], "purchase_id").drop("purchase_id"))
     scored = with_scores(latest, ["customer_id"], latest.count(), frequent_scores_high=True)
     return scored.select("customer_id", *SCORED_BY, segment())
@@ -83,6 +85,6 @@ def customer_segments(star: Star) -> DataFrame:
 
 def _score_purchases(star: Star, frequent_scores_high: bool) -> tuple[DataFrame, int]:
     joined = star.purchases("gender", how="inner")
-    purchases = materialize(joined.select("purchase_id", "customer_id", "gender", *SCORED_BY.values()))
+    purchases = materialize(joined.selectExpr("purchase_id", "customer_id", "gender", *_SCORED_COLUMNS))
     total = purchases.count()
     return with_scores(purchases, ["customer_id", "purchase_id"], total, frequent_scores_high), total

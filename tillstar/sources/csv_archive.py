@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.ordering import in_order
+from tillstar.operators.ranges import RANGE, KeyRanges
 from tillstar.sources.tables import read_table
 from tillstar.storage import scratch_path
 
+PARTS_PER_PARTITION = 2
+
 
 def write_csv_files(lines: DataFrame, folder: str) -> None:
     """Write archived lines (``file_name``, ``line_id``, ``line_text``) as the CSV files of ``folder``.
@@ -14,7 +16,8 @@ def write_csv_files(lines: DataFrame, folder: str) -> None:
     One file can only be written by one task, so a large export is cut into consecutive parts that each start
     with its header: ``export=<file name>/part=<number>/``. The CSV reader takes them as one export again.
     """
-    parts = in_order(lines, ["file_name", "line_id"]).range_number("part").rows
+    ranges = KeyRanges.sample(lines.select("file_name", "line_id"), lines.count(), PARTS_PER_PARTITION)
+    parts = ranges.assign(lines).withColumnRenamed(RANGE, "part")
     openings = parts.groupBy("file_name", "part").agg(F.min(F.struct("line_id", "line_text")).alias("opening"))
     repeated_headers = (
         openings.withColumn("header", F.min("opening").over(Window.partitionBy("file_name")))

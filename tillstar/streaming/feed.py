@@ -14,7 +14,7 @@ IS_LATE = "sent_at > purchased_at + INTERVAL 24 HOURS"
 REPLAY_ARRIVALS = 3
 # A replay gives a task between this much and that much of the stored, compressed feed.
 MIN_TASK_BYTES = 2**19
-MAX_TASK_BYTES = 2**27
+MAX_TASK_BYTES = 2**30
 
 
 def watch_feed(spark: SparkSession, folder: str, files_per_arrival: int | None = None) -> DataFrame:
@@ -24,16 +24,26 @@ def watch_feed(spark: SparkSession, folder: str, files_per_arrival: int | None =
 
 
 def replay(
-    feed: DataFrame, make_job: Callable[[DataFrame, str], StreamJob], folder: str, arrivals: int = REPLAY_ARRIVALS
+    spark: SparkSession,
+    path: str,
+    make_job: Callable[[DataFrame, str], StreamJob],
+    folder: str,
+    arrivals: int = REPLAY_ARRIVALS,
 ) -> DataFrame:
-    """Run a stream job in ``folder`` over a stored feed, delivered in several arrivals, and return its result.
+    """Run a stream job in ``folder`` over the feed stored at ``path``, in several arrivals, and return its result.
 
-    Rows are dealt out to the arrivals in no useful order, as delivery does. A second call resumes the first.
+    An arrival is a share of the feed's files. A feed with too few files for that is first copied into smaller
+    ones. A second call resumes the first.
     """
-    spark, inbox = feed.sparkSession, f"{folder}/inbox"
+    feed = spark.read.schema(SCHEMAS["purchase_feed"]).parquet(path)
     size = estimated_bytes(feed)
     worthwhile = min(math.ceil(size / MIN_TASK_BYTES), spark.sparkContext.defaultParallelism)
     tasks = max(worthwhile, math.ceil(size / MAX_TASK_BYTES), 1)
-    if not exists(spark, f"{inbox}/_SUCCESS"):
-        feed.repartition(arrivals * tasks).write.parquet(inbox, mode="overwrite")
-    return make_job(watch_feed(spark, inbox, tasks), folder).catch_up(state_partitions=tasks)
+    if len(feed.inputFiles()) < arrivals:
+        path = f"{folder}/inbox"
+        if not exists(spark, f"{path}/_SUCCESS"):
+            rows_per_file = math.ceil(feed.count() / (arrivals * tasks))
+            feed.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
+        feed = spark.read.schema(feed.schema).parquet(path)
+    files_per_arrival = math.ceil(len(feed.inputFiles()) / arrivals)
+    return make_job(watch_feed(spark, path, files_per_arrival), folder).catch_up(state_partitions=tasks)

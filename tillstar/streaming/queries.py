@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.sources.csv_archive import write_csv_files
-from tillstar.sources.tables import read_star, read_table
+from tillstar.sources.tables import read_star, read_table, table_path
 from tillstar.storage import exists, output_folder
 from tillstar.streaming.customers import first_purchases, lifetime_spend
 from tillstar.streaming.feed import replay
@@ -78,4 +78,4 @@ def _replay(
     spark: SparkSession, data_dir: str, output_dir: str | None, job: Callable[..., StreamJob], **inputs
 ) -> DataFrame:
     folder = f"{output_folder(spark, output_dir)}/{job.__name__}"
-    return replay(read_table(spark, data_dir, "purchase_feed"), partial(job, **inputs), folder)
+    return replay(spark, table_path(data_dir, "purchase_feed"), partial(job, **inputs), folder)
