@@ -1,16 +1,44 @@
-"""Every named query that has SQL beside it returns what that SQL does."""
+"""Every named query runs on typical, awkward and empty tables, and returns what the SQL beside it does."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.awkward_data import awkward_folder, empty_folder
 from tests.compare import assert_matches_sql
+from tillstar.errors import DataError
 from tillstar.plans.publishing import REPORTS
 from tillstar.registry import expected_sql, named_queries
 
-STATED = {name: query for name, query in named_queries().items() if expected_sql(query)}
+QUERIES = named_queries()
 SORTED = {*REPORTS, "raw_preview"}
+NEED_FIVE_AGES = {"age_quartile_groups", "flat_customer_table"}
+
+
+def check(spark, name, kind, data_dir):
+    query, sql = QUERIES[name], expected_sql(QUERIES[name])
+    if kind == "empty" and name in NEED_FIVE_AGES:
+        with pytest.raises(DataError, match="not all different"):
+            query(spark, data_dir)
+    elif sql:
+        assert_matches_sql(query(spark, data_dir), data_dir, sql, ordered=name in SORTED)
+    else:
+        assert query(spark, data_dir).collect() or kind == "empty"
+
+
+@pytest.fixture(scope="module", params=["typical", "awkward", "empty"])
+def checks(request, spark, medium_data, tmp_path_factory):
+    """The selected queries' checks on one data folder. They run a few at a time, since each mostly waits on Spark."""
+    kind = request.param
+    build = {"typical": lambda _: medium_data, "awkward": awkward_folder, "empty": empty_folder}[kind]
+    data_dir = build(tmp_path_factory.mktemp(kind))
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    names = [case["name"] for case in cases if case["checks"] == kind]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(check, spark, name, kind, data_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, medium_data, name):
-    query = STATED[name]
-    assert_matches_sql(query(spark, medium_data), medium_data, expected_sql(query), ordered=name in SORTED)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query(checks, name):
+    checks[name].result()

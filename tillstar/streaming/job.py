@@ -1,5 +1,6 @@
 """Running a stream into the tables that it maintains."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream copies the session's settings as it starts, so two starts must not overlap.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,7 +48,7 @@ class StreamJob:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self.updates.writeStream.outputMode(self.output_mode).foreachBatch(self.write)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with overridden(self.updates.sparkSession, settings):
+        with _STARTING, overridden(self.updates.sparkSession, settings):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, state_partitions: int | None = None) -> DataFrame:
