@@ -200,13 +200,12 @@ def test_suggestions_are_new_and_beat_popularity_without_seeing_held_out_purchas
 @pytest.mark.parametrize(("blocks", "slices"), [(1, 1), (3, 4)])
 def test_best_unseen_products_are_exact_however_the_work_is_cut(spark, blocks, slices):
     histories = {1: [], 2: [7, 15], 3: list(range(18)), 4: list(range(20))}
-    customers = spark.createDataFrame(
-        [(who, seen, [1.0, 2.0]) for who, seen in histories.items()],
-        "customer_id bigint, seen array<bigint>, factors array<double>",
-    )
+    pairs = [(who, product) for who, seen in histories.items() for product in seen]
+    bought = spark.createDataFrame(pairs, "customer_id bigint, product_id bigint")
+    customers = spark.range(1, 5).selectExpr("id AS customer_id", "array(1D, 2D) AS factors")
     products = spark.range(20).selectExpr("id AS product_id", "array(double(id % 2), double(id % 4)) AS factors")
     ranking = sorted(range(20), key=lambda product: (-(product % 2 + 2 * (product % 4)), product))
-    assert rows_of(best_unseen(customers, products, 6, blocks, slices)) == [
+    assert rows_of(best_unseen(customers, products, bought, 6, blocks, slices)) == [
         (who, rank, product)
         for who, seen in histories.items()
         for rank, product in enumerate([item for item in ranking if item not in seen][:6], start=1)

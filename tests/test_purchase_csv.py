@@ -16,7 +16,8 @@ from tillstar.functions.text import normalize_name, normalized_name
 from tillstar.session import overridden
 from tillstar.sources.csv_archive import write_csv_files
 from tillstar.sources.csv_inference import infer_file_schemas
-from tillstar.sources.purchase_csv import MISSING_TOKENS, read_purchase_files, split_fields
+from tillstar.sources.csv_text import MISSING_TOKENS, split_fields
+from tillstar.sources.purchase_csv import read_purchase_files
 
 FIELDS = st.text(st.sampled_from(',"\\ \t#a1é  😀'), max_size=6)
 
@@ -33,7 +34,7 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path, either_size):
         a=["﻿Customer ID,Color", "1, Red ", "Customer ID,Color", " "],
         empty=[],
     )
-    assert rows_of(parsed.numbered(), "source_row", "file_name", "customer_id", "purchase_amount", "color") == [
+    assert rows_of(parsed.rows, "source_row", "file_name", "customer_id", "purchase_amount", "color") == [
         (1, "a.csv", 1, None, " Red "),
         (2, "a.csv", None, None, "Color"),
         (3, "a.csv", None, None, None),
@@ -60,14 +61,24 @@ def test_numbers_are_plain_decimals_that_fit_their_type(spark, tmp_path):
         **dict.fromkeys(["1e3", "$45", "1 2", "0x1F", "Infinity", "5d", "\t5", "٣", ".", "9" * 400], (None,) * 3),
     }
     lines = [",".join([text] * 3) for text in expected]
-    rows = read(spark, tmp_path, a=["Age,Purchase Amount (USD),Review Rating", *lines]).numbered().orderBy("source_row")
+    rows = read(spark, tmp_path, a=["Age,Purchase Amount (USD),Review Rating", *lines]).rows.orderBy("source_row")
     assert rows.select("age", "purchase_amount", "review_rating").collect() == list(expected.values())
 
 
 def test_line_order_survives_splitting_a_file_between_tasks(spark, tmp_path, either_size):
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
         parsed = read(spark, tmp_path, b=["Customer ID", *range(1_501, 2_001)], a=["Customer ID", *range(1, 1_501)])
-    assert rows_of(parsed.numbered(), "source_row", "customer_id") == [(number, number) for number in range(1, 2_001)]
+    assert rows_of(parsed.rows, "source_row", "customer_id") == [(number, number) for number in range(1, 2_001)]
+
+
+@pytest.mark.parametrize("generated_code", ["true", "false"])
+def test_rejected_and_empty_lines_leave_no_gap_in_any_split(spark, tmp_path, either_size, generated_code):
+    lines = [line for number in range(1, 401) for line in [number, *["0,surplus", ""] * (number % 3)]]
+    small_splits = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"}
+    with overridden(spark, {**small_splits, "spark.sql.codegen.wholeStage": generated_code}):
+        parsed = read(spark, tmp_path, a=["Customer ID", *lines], b=["Customer ID"], c=["Customer ID", "0,0", 401])
+    assert rows_of(parsed.rows, "source_row", "customer_id") == [(number, number) for number in range(1, 402)]
+    assert parsed.rejected.count() == 401
 
 
 def test_missing_path_fails(spark, tmp_path):
@@ -104,7 +115,7 @@ def test_archived_exports_come_back_whole_from_their_parts(spark, tmp_path, as_i
     lines = [{"file_name": name, "line_text": str(text)} for text in ["Age", *range(20)] for name in names]
     write_csv_files(table(spark, "csv_lines", *lines), str(tmp_path / "csv"))
     assert len(list(tmp_path.glob("csv/*/*/part-*"))) > len(names)
-    rows = read_purchase_files(spark, str(tmp_path / "csv")).numbered().orderBy("source_row")
+    rows = read_purchase_files(spark, str(tmp_path / "csv")).rows.orderBy("source_row")
     assert rows.select("file_name", "age").collect() == [(name, age) for name in names for age in range(20)]
 
 

@@ -49,7 +49,7 @@ def test_audit_counts_the_rows_that_break_each_rule(spark, tmp_path):
 
 
 def test_a_sound_star_breaks_nothing(spark, tmp_path):
-    assert broken_rules(star_of(spark, tmp_path, [{}, {}]), STRICT) == []
+    assert broken_rules(star_of(spark, tmp_path, [{}, {}]), schema_rules(STRICT)) == []
 
 
 def test_the_stored_warehouse_meets_every_load_rule(spark, small_data):

@@ -1,4 +1,4 @@
-"""Sums, quotients and percentages. Money stays decimal, so totals are exact and rounded only once."""
+"""Sums, quotients and percentages. Money is never a float, so totals are exact and rounded only once."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,9 +11,19 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def cents(amount: Column | str) -> Column:
+    """A decimal with two places as a whole number. Spark adds and compares those about twice as fast."""
+    return (as_column(amount) * 100).cast("bigint")
+
+
+def from_cents(whole_cents: Column | str) -> Column:
+    """A whole number of cents as money."""
+    return (as_column(whole_cents) * F.expr("0.01BD")).cast(MONEY)
+
+
 def money_sum(amount: Column | str) -> Column:
-    """The exact total of ``amount``; null without values."""
-    return F.sum(amount).cast(MONEY)
+    """The exact total of a decimal with two places; null without values."""
+    return from_cents(F.sum(cents(amount)))
 
 
 def money_or_zero(amount: Column | str) -> Column:
@@ -27,11 +37,11 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 
 def rounded_mean(value: Column | str, result_type: str) -> Column:
-    """The mean of a decimal column, rounded half up to ``result_type``.
+    """The mean of a decimal with two places, rounded half up to ``result_type``.
 
     ``avg`` would first cut the mean to six places, which can move the final result by a cent.
     """
-    return F.try_divide(F.sum(value), F.count(value)).cast(result_type)
+    return F.try_divide(money_sum(value), F.count(value)).cast(result_type)
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

@@ -1,6 +1,7 @@
 """Column names, flags and SQL quoting."""
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,11 +20,17 @@ def normalize_name(header: str) -> str:
 
 def normalized_name(header: Column) -> Column:
     """:func:`normalize_name` for headers that are held in a column."""
-    name = F.translate(F.lower(F.regexp_replace(header, r"(?U)^\s+|\s+\z", "")), " ()", "_")
+    name = F.translate(lower_case(F.regexp_replace(header, r"(?U)^\s+|\s+\z", "")), " ()", "_")
     renames = F.create_map(*(F.lit(text) for pair in RENAMED_COLUMNS.items() for text in pair))
     return F.coalesce(F.try_element_at(renames, name), name)
 
 
+def lower_case(text: Column) -> Column:
+    """``text`` in lower case. ASCII bypasses ``lower``, whose first use in a JVM loads Unicode tables for seconds."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.translate(text, string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.lower(text))
+
+
 def yes_no(answer: Column | str) -> Column:
     """True for exactly ``Yes``, false for exactly ``No``, else null. A cast would also accept ``y`` or ``0``."""
     answer = as_column(answer)

@@ -18,7 +18,7 @@ ALL_SEASONS = "All Seasons"
 
 @dataclass(frozen=True)
 class Measure:
-    """A SQL formula and the input columns that it uses."""
+    """A SQL formula and the input columns that it uses. Inputs that are money come in whole cents."""
 
     formula: str
     inputs: tuple[str, ...]
@@ -34,40 +34,40 @@ def title_sql(gender: str, season: str) -> str:
     return f"format_string('{TITLE}', coalesce({gender}, ''), coalesce({season}, ''))"
 
 
-def _money(tally: str) -> Measure:
-    return Measure(f"CAST({tally} AS {MONEY})", (tally,))
+def _dollars(cents: str, data_type: str = MONEY) -> str:
+    return f"CAST({cents} * 0.01BD AS {data_type})"
 
 
-def _count(tally: str) -> Measure:
-    return Measure(f"coalesce({tally}, 0)", (tally,))
+def _ratio(numerator: str, denominator: str) -> str:
+    return f"coalesce(try_divide(double({numerator}), {denominator}), 0)"
 
 
-def _ratio(numerator: str, denominator: str) -> Measure:
-    return Measure(f"coalesce(try_divide(double({numerator}), {denominator}), 0)", (numerator, denominator))
+def _count(tally: str) -> Measure:
+    return Measure(f"coalesce({tally}, 0)", (tally,))
 
 
 DASHBOARD_MEASURES = {
-    "total_revenue": _money("_revenue"),
+    "total_revenue": Measure(_dollars("_revenue"), ("_revenue",)),
     "order_count": _count("_orders"),
-    "aov": _ratio("_revenue", "_orders"),
-    "promo_sales_ratio": _ratio("_promo_revenue", "_revenue"),
-    "total_clv": Measure("CAST(_clv AS decimal(22,2))", ("_clv",)),
-    "average_clv": Measure("try_divide(double(_clv), _clv_rows)", ("_clv", "_clv_rows")),
-    "repeat_purchase_rate": _ratio("_repeat_customers", "_customers"),
-    "nps_proxy": Measure(
-        "coalesce(try_divide(_promoters - _detractors, _orders), 0)", ("_promoters", "_detractors", "_orders")
+    "aov": Measure(_ratio(_dollars("_revenue"), "_orders"), ("_revenue", "_orders")),
+    "promo_sales_ratio": Measure(_ratio("_promo_revenue", "_revenue"), ("_promo_revenue", "_revenue")),
+    "total_clv": Measure(_dollars("_clv", "decimal(22,2)"), ("_clv",)),
+    "average_clv": Measure(f"try_divide(double({_dollars('_clv')}), _clv_rows)", ("_clv", "_clv_rows")),
+    "repeat_purchase_rate": Measure(_ratio("_repeat_customers", "_customers"), ("_repeat_customers", "_customers")),
+    "nps_proxy": Measure(_ratio("_promoters - _detractors", "_orders"), ("_promoters", "_detractors", "_orders")),
+    "running_total_sales": Measure(_dollars("_running_revenue"), ("_running_revenue", "_last_purchase")),
+    "aov_moving_average": Measure(
+        _ratio(_dollars("_span_revenue"), "_span_orders"), ("_span_revenue", "_span_orders", "_last_purchase")
     ),
-    "running_total_sales": Measure(f"CAST(_running_revenue AS {MONEY})", ("_running_revenue", "_last_purchase")),
-    "aov_moving_average": Measure("coalesce(_moving_average, 0)", ("_moving_average", "_last_purchase")),
     "category_sales_rank": Measure("_category_rank", ("_category_rank", "_revenue")),
-    "sales_status": Measure(sales_status_sql("_revenue", "_target"), ("_revenue", "_target")),
+    "sales_status": Measure(sales_status_sql(_dollars("_revenue"), "_target"), ("_revenue", "_target")),
     "executive_title": Measure(title_sql("_gender_label", "_season_label"), ("_gender_label", "_season_label")),
 }
 
 # The dashboard's measures, and the figures behind its ratios for those who want to see them.
 MEASURES = {
     **DASHBOARD_MEASURES,
-    "promo_revenue": _money("_promo_revenue"),
+    "promo_revenue": Measure(_dollars("_promo_revenue"), ("_promo_revenue",)),
     "total_customers": _count("_customers"),
     "repeat_customers": _count("_repeat_customers"),
     "promoters": _count("_promoters"),

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.arithmetic import cents
 from tillstar.measures.definitions import (
     ALL_GENDERS,
     ALL_SEASONS,
@@ -61,8 +62,8 @@ def evaluate(
         last_purchases = groups.selectExpr("_last_purchase AS purchase_id")
         if "_running_revenue" in inputs:
             groups = groups.join(_running_revenue(star, selection, last_purchases), "_last_purchase", "left")
-        if "_moving_average" in inputs:
-            groups = groups.join(_moving_average(star, moving_span, last_purchases), "_last_purchase", "left")
+        if "_span_revenue" in inputs:
+            groups = groups.join(_span_totals(star, moving_span, last_purchases), "_last_purchase", "left")
     if "_gender_label" in inputs:
         groups = _with_gender_label(groups, star, selection).withColumn("_season_label", _season_label(selection))
     return groups.withColumn("_target", F.lit(sales_target)).selectExpr(*selection.by, *formulas_of(measures))
@@ -98,14 +99,14 @@ def _with_category_rank(groups: DataFrame, purchases: DataFrame, selection: Sele
 def _running_revenue(star: Star, selection: Selection, last_purchases: DataFrame) -> DataFrame:
     """Revenue up to each group's last purchase, over all groups but within the filters."""
     selected = star.purchases(*selection.filters).where(selection.condition)
-    sums = sums_up_to(selected, "purchase_id", "purchase_amount", at=last_purchases)
+    sums = sums_up_to(selected, "purchase_id", cents("purchase_amount"), at=last_purchases)
     return sums.toDF("_last_purchase", "_running_revenue")
 
 
-def _moving_average(star: Star, span: int, last_purchases: DataFrame) -> DataFrame:
-    """Order value over the ids that lead up to each group's last purchase, whatever is selected."""
-    sums = trailing_sums(star.fact, "purchase_id", "purchase_amount", span, at=last_purchases)
-    return sums.selectExpr("purchase_id AS _last_purchase", "double(span_sum) / span_rows AS _moving_average")
+def _span_totals(star: Star, span: int, last_purchases: DataFrame) -> DataFrame:
+    """Orders and revenue over the ids that lead up to each group's last purchase, whatever is selected."""
+    sums = trailing_sums(star.fact, "purchase_id", cents("purchase_amount"), span, at=last_purchases)
+    return sums.toDF("_last_purchase", "_span_orders", "_span_revenue")
 
 
 def _with_gender_label(groups: DataFrame, star: Star, selection: Selection) -> DataFrame:
@@ -124,4 +125,6 @@ def _season_label(selection: Selection) -> Column:
     """The one season among the group's purchases."""
     if "season" not in selection.columns:
         return F.lit(ALL_SEASONS)
-    return F.expr("season" if "season" in selection.by else "if(_lowest_season = _highest_season, _lowest_season, NULL)")
+    if "season" in selection.by:
+        return F.col("season")
+    return F.expr("if(_lowest_season = _highest_season, _lowest_season, NULL)")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstar.measures.definitions import formulas_of, inputs_of
 from tillstar.measures.tallies import TALLIES, combined, tally_per_customer
+from tillstar.operators.groups import for_sketching
 from tillstar.warehouse.schema import CUSTOMERS, LOAD
 from tillstar.warehouse.star import Star
 
@@ -43,7 +44,7 @@ def with_subtotals(star: Star, measures: Sequence[str], by: Sequence[str]) -> Da
 
 def reach_sketches(star: Star, by: Sequence[str]) -> DataFrame:
     """Per group of purchases that have a customer: the orders, and sketches of all and of repeat customers."""
-    purchases = star.purchases(*by, how="inner").where("customer_id IS NOT NULL")
+    purchases = for_sketching(star.purchases(*by, how="inner").where("customer_id IS NOT NULL"))
     repeat_customer = F.when(F.col("previous_purchases") > 0, F.col("customer_id"))
     return purchases.groupBy(*by).agg(
         F.count("*").alias("order_count"),

@@ -27,12 +27,15 @@ class Tally:
     overrides: str | None = None
 
 
+# Money is tallied in whole cents.
+AMOUNT_CENTS = "bigint(purchase_amount * 100)"
+
 TALLIES = {
-    "_revenue": Tally("sum(purchase_amount)"),
+    "_revenue": Tally(f"sum({AMOUNT_CENTS})"),
     "_orders": Tally("count(*)"),
-    "_clv": Tally("sum(estimated_clv)"),
+    "_clv": Tally("sum(bigint(estimated_clv * 100))"),
     "_clv_rows": Tally("count(estimated_clv)"),
-    "_promo_revenue": Tally("sum(if(discount_applied, purchase_amount, NULL))", overrides="discount_applied"),
+    "_promo_revenue": Tally(f"sum(if(discount_applied, {AMOUNT_CENTS}, NULL))", overrides="discount_applied"),
     "_promoters": Tally(f"count_if({IS_PROMOTER})", overrides="review_rating"),
     "_detractors": Tally(f"count_if({IS_DETRACTOR})", overrides="review_rating"),
     "_given_ratings": Tally("count_if(NOT review_rating_imputed)"),

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.arithmetic import MONEY, money_sum
+from tillstar.functions.arithmetic import cents, from_cents, money_sum
 from tillstar.measures.definitions import (
     ALL_GENDERS,
     ALL_SEASONS,
@@ -25,15 +25,17 @@ from tillstar.warehouse.star import Star
 def cumulative_sales(star: Star) -> DataFrame:
     """Every purchase with the revenue up to it: of the whole business, and with its own season selected."""
     purchases = in_order(star.fact.select("purchase_id", "season", "purchase_amount"), ["purchase_id"])
-    summed = purchases.running_sums({"running_total_sales": "purchase_amount"})
-    summed = summed.running_sums({"season_running_total": "purchase_amount"}, within=["season"]).rows
-    return summed.withColumns({name: F.col(name).cast(MONEY) for name in ("running_total_sales", "season_running_total")})
+    summed = purchases.running_sums({"running_total_sales": cents("purchase_amount")})
+    summed = summed.running_sums({"season_running_total": cents("purchase_amount")}, within=["season"]).rows
+    totals = (from_cents(name).alias(name) for name in ("running_total_sales", "season_running_total"))
+    return summed.select("purchase_id", "season", "purchase_amount", *totals)
 
 
 def smoothed_order_value(star: Star, span: int = MOVING_SPAN) -> DataFrame:
     """Every purchase with the count and mean amount of the purchases from ``span`` ids before it up to itself."""
-    return trailing_sums(star.fact, "purchase_id", "purchase_amount", span).selectExpr(
-        "purchase_id", "int(span_rows) AS orders_in_span", "double(span_sum) / span_rows AS aov_moving_average"
+    spans = trailing_sums(star.fact, "purchase_id", cents("purchase_amount"), span)
+    return spans.toDF("purchase_id", "_span_orders", "_span_revenue").selectExpr(
+        "purchase_id", "int(_span_orders) AS orders_in_span", *formulas_of(["aov_moving_average"])
     )
 
 
@@ -50,7 +52,7 @@ def discount_split(star: Star, by: Sequence[str]) -> DataFrame:
     The ratio's own condition overrides the split, so all three divide the whole group's discounted revenue.
     """
     slices = {"all": "true", "discounted": "discount_applied", "full_price": "NOT discount_applied"}
-    sums = (F.expr(f"sum(if({holds}, purchase_amount, NULL))").alias(name) for name, holds in slices.items())
+    sums = (F.sum(F.when(F.expr(holds), cents("purchase_amount"))).alias(name) for name, holds in slices.items())
     groups = star.purchases(*by).groupBy(*by).agg(*sums).withColumn("_promo_revenue", F.col("discounted"))
     rows = groups.unpivot([*by, "_promo_revenue"], list(slices), "discount_slice", "_revenue")
     measures = formulas_of(["total_revenue", "promo_revenue", "promo_sales_ratio"])

@@ -2,16 +2,18 @@
 
 import logging
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.models.holdout import Evaluated, is_held_out
 from tillstar.operators.groups import top_per_group
 from tillstar.operators.joins import lookup
+from tillstar.operators.ordering import in_order
 from tillstar.session import run_together
 from tillstar.storage import materialize
 
@@ -25,6 +27,8 @@ MAX_SLICE_PRODUCTS = 50_000
 MAX_SCORES_AT_ONCE = 250_000
 # ALS takes 32-bit ids. Customers whose ids differ by a multiple of this prime share one taste vector.
 _USER = "int(pmod(customer_id, 2147483647)) AS user"
+_PAIR = ["customer_id", "product_id"]
+_SUGGESTION = "customer_id bigint, suggestion_rank int, product_id bigint"
 
 
 def recommend(fact: DataFrame, count: int = 10) -> Evaluated:
@@ -34,54 +38,57 @@ def recommend(fact: DataFrame, count: int = 10) -> Evaluated:
     the model suggests, and that suggesting the most widely bought products does.
     """
     known = fact.where("customer_id IS NOT NULL AND product_id IS NOT NULL")
-    bought = materialize(known.where(~is_held_out("purchase_id")).select("customer_id", "product_id").distinct())
-    # A history names a product once, so even the walk-in account's is no longer than the catalogue.
-    histories, products = run_together(
-        fact.sparkSession,
-        [
-            lambda: materialize(bought.groupBy("customer_id").agg(F.collect_list("product_id").alias("seen"))),
-            lambda: materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers"))),
-        ],
+    pairs = materialize(known.groupBy(*_PAIR).agg(F.bool_and(is_held_out("purchase_id")).alias("held_out")))
+    bought = pairs.where("NOT held_out").select(*_PAIR)
+    products = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    suggestions, tests = run_together(
+        fact.sparkSession, [partial(_suggest, bought, products, count), partial(_test_pairs, pairs, products, count)]
     )
-    product_count, pairs = products.selectExpr("count(*)", "coalesce(sum(buyers), 0)").first()
-    cores = fact.sparkSession.sparkContext.defaultParallelism
-    blocks = max(min(pairs // MIN_BLOCK_PAIRS, cores), math.ceil(pairs / MAX_BLOCK_PAIRS), 1)
-    slices = max(math.ceil(product_count / MAX_SLICE_PRODUCTS), 1)
-
-    popularity = products.selectExpr("product_id", "array(double(buyers)) AS factors")
-    popular = best_unseen(histories.withColumn("factors", F.lit([1.0])), popularity, count, blocks, slices)
-    suggestions = popular
-    if pairs:
-        tastes, appeals = _factorize(bought, products, blocks)
-        customers = histories.selectExpr("*", _USER).join(tastes, "user").drop("user")
-        suggestions = materialize(best_unseen(customers, appeals, count, blocks, slices))
-
-    figures = _hit_rates(known.where(is_held_out("purchase_id")), histories, suggestions, popular)
+    figures = _hit_rates(tests, suggestions)
     log.info("share of held-out purchases that were suggested: %s", figures)
     return Evaluated(suggestions, figures)
 
 
-def best_unseen(customers: DataFrame, products: DataFrame, count: int, blocks: int, slices: int) -> DataFrame:
-    """For each customer, the ``count`` products outside its ``seen`` list whose ``factors`` best match its own.
+def best_unseen(
+    customers: DataFrame, products: DataFrame, bought: DataFrame, count: int, blocks: int, slices: int
+) -> DataFrame:
+    """For each customer, the ``count`` products that it has not ``bought`` whose ``factors`` best match its own.
 
     Every product is scored for every customer, as a matrix product of one block of customers with one slice of
     the catalogue at a time. Scores never become rows, except for the best of each slice. Ties go to the lowest id.
+    Histories are cut by slice too, so even the walk-in account's list is no longer than a slice.
     """
-    left = customers.selectExpr(
-        "*", f"pmod(hash(customer_id), {blocks}) AS block", f"explode(sequence(0, {slices - 1})) AS slice"
-    )
-    right = products.selectExpr(
-        "*", f"explode(sequence(0, {blocks - 1})) AS block", f"pmod(hash(product_id), {slices}) AS slice"
-    )
+    product_slice = F.pmod(F.hash("product_id"), F.lit(slices)).alias("slice")
+    customer_block = F.pmod(F.hash("customer_id"), F.lit(blocks)).alias("block")
+    histories = bought.groupBy("customer_id", product_slice).agg(F.collect_list("product_id").alias("seen"))
+    left = customers.select("*", customer_block, _every(slices).alias("slice"))
+    left = left.join(histories, ["customer_id", "slice"], "left")
+    right = products.select("*", _every(blocks).alias("block"), product_slice)
     # The rows are few for the work that they cause, so Spark must not merge their partitions by size.
     tiles = [side.repartition(blocks * slices, "block", "slice").groupBy("block", "slice") for side in (left, right)]
-    schema = "customer_id bigint, suggestion_rank int, product_id bigint, score double"
-    best = tiles[0].cogroup(tiles[1]).applyInArrow(_tile_scorer(count), schema)
+    best = tiles[0].cogroup(tiles[1]).applyInArrow(_tile_scorer(count), f"{_SUGGESTION}, score double")
     if slices > 1:
         best = top_per_group(best, ["customer_id"], [F.desc("score"), F.asc("product_id")], count, "suggestion_rank")
     return best.drop("score")
 
 
+def _every(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
+def _suggest(bought: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    spark = bought.sparkSession
+    product_count, pairs = products.agg(F.count("*"), F.sum("buyers")).first()
+    if not pairs:
+        return spark.createDataFrame([], _SUGGESTION)
+    worthwhile = min(pairs // MIN_BLOCK_PAIRS, spark.sparkContext.defaultParallelism)
+    blocks = max(worthwhile, math.ceil(pairs / MAX_BLOCK_PAIRS))
+    tastes, appeals = _factorize(bought, products, blocks)
+    customers = bought.select("customer_id").distinct().selectExpr("*", _USER).join(tastes, "user").drop("user")
+    slices = math.ceil(product_count / MAX_SLICE_PRODUCTS)
+    return materialize(best_unseen(customers, appeals, bought, count, blocks, slices))
+
+
 def _factorize(bought: DataFrame, products: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
     """The ``factors`` of each ``user`` and of each product.
 
@@ -119,7 +126,7 @@ def _tile_scorer(count: int):
         found = []
         for batch in customers.to_batches(max(max_scores // len(ids), 1)):
             scores, rows = matrix(batch["factors"]) @ appeals.T, np.arange(len(batch))
-            seen, owners = batch["seen"].flatten().to_numpy(), np.repeat(rows, batch["seen"].value_lengths())
+            seen, owners = batch["seen"].flatten().to_numpy(), batch["seen"].value_parent_indices().to_numpy()
             places = np.searchsorted(ids, seen).clip(max=len(ids) - 1)
             in_slice = ids[places] == seen
             scores[owners[in_slice], places[in_slice]] = -np.inf
@@ -133,19 +140,30 @@ def _tile_scorer(count: int):
     return score
 
 
-def _hit_rates(
-    held_out: DataFrame, histories: DataFrame, suggestions: DataFrame, popular: DataFrame
-) -> dict[str, float | None]:
-    pair = ["customer_id", "product_id"]
-    new_pairs = held_out.select(*pair).distinct().join(histories, "customer_id")
-    hits = (
-        new_pairs.where("NOT array_contains(seen, product_id)")
-        .join(suggestions.withColumnRenamed("suggestion_rank", "by_model"), pair, "left")
-        .join(popular.withColumnRenamed("suggestion_rank", "by_popularity"), pair, "left")
+def _test_pairs(pairs: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """The held-out pairs of customers with a history, and whether the baseline suggests them.
+
+    It does if fewer than ``count`` products are more popular, leaving out those that the customer has bought.
+    """
+    by_popularity = in_order(products.withColumn("negated", -F.col("buyers")), ["negated", "product_id"])
+    places = by_popularity.row_number("place").rows.select("product_id", "place")
+    # A customer has one row per product here, however often it bought.
+    customer, is_bought = Window.partitionBy("customer_id"), ~F.col("held_out")
+    judged = lookup(pairs, places, ["product_id"], spread_by="customer_id").withColumns(
+        {
+            "by_popularity": F.col("place") - F.count_if(is_bought).over(customer.orderBy("place")) <= count,
+            "has_history": F.bool_or(is_bought).over(customer),
+        }
     )
-    rates = hits.selectExpr(
-        "count(*) AS test_pairs",
-        "try_divide(count(by_model), count(*)) AS model_hit_rate",
-        "try_divide(count(by_popularity), count(*)) AS baseline_hit_rate",
+    return materialize(judged.where("held_out AND has_history").select(*_PAIR, "by_popularity"))
+
+
+def _hit_rates(tests: DataFrame, suggestions: DataFrame) -> dict[str, float | None]:
+    model_hits = suggestions.join(tests, _PAIR, "left_semi").agg(F.count("*")).scalar()
+    totals = tests.agg(F.count("*").alias("test_pairs"), F.count_if("by_popularity").alias("baseline_hits"))
+    rates = totals.select(
+        "test_pairs",
+        F.try_divide(model_hits, "test_pairs").alias("model_hit_rate"),
+        F.try_divide("baseline_hits", "test_pairs").alias("baseline_hit_rate"),
     )
     return rates.first().asDict()

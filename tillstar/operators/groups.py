@@ -1,4 +1,4 @@
-"""Picking rows within groups, and turning one row of aggregates into a table."""
+"""Picking rows within groups, and helpers for aggregating them."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from tillstar.functions.text import sql_name
+from tillstar.session import shuffle_partitions
+
+SKETCHES_PER_CORE = 4
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
@@ -40,6 +43,15 @@ def aggregate_to_rows(df: DataFrame, rows: Iterable[Mapping[str, str]], by: Sequ
     return df.groupBy(*by).agg(table.alias("_rows")).select(*by, F.inline("_rows"))
 
 
+def for_sketching(df: DataFrame) -> DataFrame:
+    """``df`` in a number of tasks that follows the size of the cluster, not that of the data.
+
+    Every task emits a sketch for each group that it meets, and a single task then merges all of a group's sketches.
+    """
+    spark = df.sparkSession
+    return df.coalesce(max(SKETCHES_PER_CORE * spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
 def _one_per_key(df: DataFrame, keys: Sequence[str], pick: str, order_by: str) -> DataFrame:
     order = sql_name(order_by)
     others = {sql_name(field.name): field.dataType for field in df.schema if field.name not in keys}

@@ -20,17 +20,24 @@ from tillstar.operators.ranges import RANGE, KeyRanges, array_literal
 from tillstar.storage import materialize
 
 
-def in_order(df: DataFrame, order_by: Sequence[str], row_count: int | None = None) -> "Ordered":
+def in_order(
+    df: DataFrame, order_by: Sequence[str], row_count: int | None = None, keys_from: DataFrame | None = None
+) -> "Ordered":
     """Prepare ``df`` for calculations along ascending ``order_by``, nulls first.
 
     The columns are numbers, texts or structs of those. Together they should identify a row, because equal keys
     cannot be split between ranges. ``df`` is scanned several times, so materialize it first if it is costly.
-    A known ``row_count`` saves one scan.
+
+    Args:
+        row_count: the number of rows, if it is known. It saves one scan.
+        keys_from: a cheaper frame with the same rows, and with every column that is sorted on or summed. It is
+            scanned in the place of ``df``, which is then computed only for the outcome.
     """
-    row_count = df.count() if row_count is None else row_count
-    ranges = KeyRanges.sample(df.select(*order_by), row_count)
-    placed = ranges.assign(df)
-    return Ordered(ranges, row_count, df, placed, placed)
+    source = df if keys_from is None else keys_from
+    row_count = source.count() if row_count is None else row_count
+    ranges = KeyRanges.sample(source.select(*order_by), row_count)
+    placed = ranges.assign(source)
+    return Ordered(ranges, row_count, source, placed, placed if keys_from is None else ranges.assign(df))
 
 
 @dataclass(frozen=True, eq=False)

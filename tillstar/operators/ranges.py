@@ -43,8 +43,9 @@ class KeyRanges:
         if ranges <= 1:
             return cls(keys.schema, ())
         size = ranges * SAMPLES_PER_RANGE
-        sample = keys.sample(min(1.0, size / row_count), seed=0).orderBy(*keys.columns).limit(2 * size)
-        found = [row[0] for row in sample.select(F.to_json(F.struct("*"))).collect()]
+        sample = keys.sample(min(1.0, size / row_count), seed=0).dropna(how="all")
+        ascending = sample.orderBy(*keys.columns).limit(2 * size)
+        found = [row[0] for row in ascending.select(F.to_json(F.struct("*"))).collect()]
         picked = (found[index * len(found) // ranges] for index in range(1, ranges) if found)
         return cls(keys.schema, tuple(dict.fromkeys(picked)))
 
@@ -57,7 +58,7 @@ class KeyRanges:
         To select ranges, use :meth:`holds`. Spark would push a filter on the number down through every step of
         the search, doubling the expression each time.
         """
-        searched = df.withColumns({_KEY: self.key, RANGE: F.lit(0)})
+        searched = df.withColumns({_KEY: self._unwrapped(self.key), RANGE: F.lit(0)})
         for step in self._search_steps:
             searched = searched.withColumn(RANGE, step)
         return searched.drop(_KEY)
@@ -88,7 +89,12 @@ class KeyRanges:
         strides = (2**level for level in range(depth, 0, -1))
         levels = (array_literal(padded[stride // 2 - 1 :: stride], self.key_type) for stride in strides)
         key, lower_half, upper_half = F.col(_KEY), F.expr(f"2 * {RANGE}"), F.expr(f"2 * {RANGE} + 1")
-        return [F.when(F.get(pivots, RANGE) < key, upper_half).otherwise(lower_half) for pivots in levels]
+        pivots = (F.get(self._unwrapped(level), RANGE) for level in levels)
+        return [F.when(pivot < key, upper_half).otherwise(lower_half) for pivot in pivots]
+
+    def _unwrapped(self, keys: Column) -> Column:
+        """Keys of one column compare faster outside their struct. Null still comes first, as no such bound is null."""
+        return keys[self.key_type.names[0]] if len(self.key_type) == 1 else keys
 
 
 def array_literal(json_items: Iterable[str], item_type: DataType) -> Column:

@@ -6,13 +6,16 @@ Ids are cut into blocks of fixed width, so no window ever holds more than a bloc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.arithmetic import as_column
 from tillstar.operators.ordering import in_order
 from tillstar.storage import materialize
 
 BLOCK_BITS = 12
 
 
-def trailing_sums(rows: DataFrame, id_column: str, value: str, span: int, at: DataFrame | None = None) -> DataFrame:
+def trailing_sums(
+    rows: DataFrame, id_column: str, value: Column | str, span: int, at: DataFrame | None = None
+) -> DataFrame:
     """For each id, ``span_rows`` and ``span_sum`` of ``value`` over the ids from ``span`` below it to itself.
 
     The last ``span`` ids of a block are copied into the next one, so that each block is complete in itself.
@@ -24,7 +27,7 @@ def trailing_sums(rows: DataFrame, id_column: str, value: str, span: int, at: Da
     width = 2**bits
     offset = F.pmod(id_column, F.lit(width))
     copies = F.when(offset >= width - span, F.lit([0, 1])).otherwise(F.lit([0]))
-    placed = rows.select(id_column, value, F.explode(copies).alias("_copy")).withColumns(
+    placed = rows.select(id_column, as_column(value).alias("_value"), F.explode(copies).alias("_copy")).withColumns(
         {"_block": _block(id_column, bits) + F.col("_copy"), "_offset": offset - F.col("_copy") * width}
     )
     if at is not None:
@@ -38,21 +41,21 @@ def trailing_sums(rows: DataFrame, id_column: str, value: str, span: int, at: Da
         id_column,
         "_copy",
         (F.count("*").over(through) - F.count("*").over(before)).alias("span_rows"),
-        (F.sum(value).over(through) - F.coalesce(F.sum(value).over(before), F.lit(0))).alias("span_sum"),
+        (F.sum("_value").over(through) - F.coalesce(F.sum("_value").over(before), F.lit(0))).alias("span_sum"),
     )
     originals = summed.where("_copy = 0").drop("_copy")
     return originals if at is None else originals.join(at, id_column, "left_semi")
 
 
-def sums_up_to(rows: DataFrame, id_column: str, value: str, at: DataFrame) -> DataFrame:
+def sums_up_to(rows: DataFrame, id_column: str, value: Column | str, at: DataFrame) -> DataFrame:
     """For each id of ``rows`` that is in ``at``, the ``running_sum`` of ``value`` over all ids up to it.
 
     Blocks that hold none of those ids contribute just their total, so their rows are never sorted.
     """
-    placed = rows.select(id_column, value, _block(id_column, BLOCK_BITS).alias("_block"))
-    totals = materialize(placed.groupBy("_block").agg(F.sum(value).alias("_block_sum")))
+    placed = rows.select(id_column, as_column(value).alias("_value"), _block(id_column, BLOCK_BITS).alias("_block"))
+    totals = materialize(placed.groupBy("_block").agg(F.sum("_value").alias("_block_sum")))
     running = in_order(totals, ["_block"]).running_sums({"_through_block": "_block_sum"}).rows
-    inside = F.sum(value).over(Window.partitionBy("_block").orderBy(id_column))
+    inside = F.sum("_value").over(Window.partitionBy("_block").orderBy(id_column))
     return (
         _in_blocks_of(placed, at, id_column, BLOCK_BITS)
         .withColumn("_inside", inside)

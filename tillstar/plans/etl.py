@@ -9,6 +9,7 @@ from tillstar.errors import DataError
 from tillstar.plans.refresh import catalog_name_for
 from tillstar.preparation.cleaning import CleaningReport, clean
 from tillstar.quality.audit import broken_rules
+from tillstar.quality.rules import schema_rules
 from tillstar.session import run_together
 from tillstar.sources.catalog import recreate_tables
 from tillstar.sources.database import Database, publish_star
@@ -50,7 +51,7 @@ def store_export(
 ) -> tuple[Star, CleaningReport]:
     """Clean an export, build its star and store that as Parquet. A fatal value stops it before anything is written."""
     cleaned = clean(raw, order_by, one_per_customer)
-    return write_star(build_star(cleaned.rows, order_by, cleaned.report.kept_rows), folder), cleaned.report
+    return write_star(build_star(cleaned), folder), cleaned.report
 
 
 def run_etl(
@@ -78,13 +79,15 @@ def run_etl(
     """
     parsed = read_purchase_files(spark, input_path)
     purchases = parsed.rows.drop("file_name")
-    star, report = store_export(purchases, scratch_path(spark, "star"), "position", one_per_customer)
+    star, report = store_export(purchases, scratch_path(spark, "star"), one_per_customer=one_per_customer)
+    # A star that was just built has unique keys and names and no orphans, so only its single rows can be at fault.
+    row_rules = [rule for rule in schema_rules(schema) if rule.broken]
     exported, _, broken = run_together(
         spark,
         [
             lambda: write_star_csv(star, f"{output_dir}/export"),
             lambda: write_parquet(parsed.rejected, f"{output_dir}/rejected_lines"),
-            lambda: broken_rules(star, schema),
+            lambda: broken_rules(star, row_rules),
         ],
     )
     if broken:

@@ -40,10 +40,12 @@ class CleaningReport:
 
 @dataclass(frozen=True, eq=False)
 class Cleaned:
-    """Cleaned purchases, which are cheap to scan again, and the report on them."""
+    """Cleaned purchases, which are cheap to scan again, the report on them, and how they were chosen."""
 
     rows: DataFrame
     report: CleaningReport
+    order_by: str
+    one_per_customer: bool
 
 
 def normalize_names(df: DataFrame) -> DataFrame:
@@ -100,4 +102,4 @@ def clean(raw: DataFrame, order_by: str = "source_row", one_per_customer: bool =
         report.bad_ages,
         report.repeated_customers,
     )
-    return Cleaned(fill.apply(kept, order_by, fallback), report)
+    return Cleaned(fill.apply(kept, order_by, fallback), report, order_by, one_per_customer)

@@ -3,24 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.arithmetic import money_or_zero
+from tillstar.functions.arithmetic import cents, from_cents
 
 CUSTOMER_ATTRIBUTES = ("age", "gender", "subscription_status")
 
 
 def repeated_customers(raw: DataFrame, order_by: str = "source_row") -> DataFrame:
     """Customers with several rows: the first row, the others' count and revenue, and how often attributes differ."""
+    amount = F.zeroifnull(cents("purchase_amount"))
     versions = raw.groupBy("customer_id", *CUSTOMER_ATTRIBUTES).agg(
         F.count("*").alias("rows"),
-        F.sum("purchase_amount").alias("revenue"),
+        F.sum(amount).alias("revenue"),
         F.min(order_by).alias("first_row"),
-        F.min_by("purchase_amount", order_by).alias("first_amount"),
+        F.min_by(amount, order_by).alias("first_amount"),
     )
-    surplus_revenue = F.sum("revenue") - money_or_zero(F.min_by("first_amount", "first_row"))
     customers = versions.groupBy("customer_id").agg(
         F.min("first_row").alias("first_row"),
         (F.sum("rows") - 1).alias("surplus_rows"),
-        money_or_zero(surplus_revenue).alias("surplus_revenue"),
+        from_cents(F.sum("revenue") - F.min_by("first_amount", "first_row")).alias("surplus_revenue"),
         F.count("*").alias("attribute_versions"),
     )
     return customers.where("surplus_rows > 0")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillstar.functions.text import sql_name, sql_text
-from tillstar.operators.groups import aggregate_to_rows
+from tillstar.operators.groups import aggregate_to_rows, for_sketching
 from tillstar.profiling.columns import columns_of_type
 
 QUARTILE_PERCENTS = (25, 50, 75)
@@ -26,7 +26,8 @@ def approximate_quartiles(df: DataFrame, by: Sequence[str], rank_error: float =
         }
         for name in columns_of_type(df.drop(*by), NumericType)
     )
-    estimates = aggregate_to_rows(df, sketches, by).select("*", F.posexplode("estimates").alias("index", "estimate"))
+    sketched = aggregate_to_rows(for_sketching(df), sketches, by)
+    estimates = sketched.select("*", F.posexplode("estimates").alias("index", "estimate"))
     percent = F.get(F.lit(list(QUARTILE_PERCENTS)), "index")
     return estimates.select(*by, "column_name", percent.alias("quantile_pct"), "value_count", "estimate")
 
@@ -50,7 +51,7 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float = 0.
         for name in columns
     )
     return (
-        aggregate_to_rows(df, sketches)
+        aggregate_to_rows(for_sketching(df), sketches)
         .selectExpr("column_name", "value_count", "inline(leaders) AS (frequent_value, count_estimate)")
         .where(F.col("frequent_value").isNotNull() & (F.col("count_estimate") >= threshold * F.col("value_count")))
         .select("column_name", "frequent_value", "value_count", "count_estimate")

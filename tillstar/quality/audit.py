@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstar.errors import DataError
 from tillstar.functions.text import sql_text
 from tillstar.operators.groups import aggregate_to_rows
-from tillstar.quality.rules import Kind, Rule, schema_rules
+from tillstar.quality.rules import LOAD_RULES, Kind, Rule, schema_rules
 from tillstar.warehouse.schema import LOAD, Schema
 from tillstar.warehouse.star import Star
 
@@ -40,15 +40,15 @@ def audit(star: Star, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def broken_rules(star: Star, schema: Schema = LOAD) -> list[str]:
-    """A line of text for each rule of ``schema`` that the warehouse breaks."""
-    failed = audit(star, schema_rules(schema)).where("NOT passed").collect()
+def broken_rules(star: Star, rules: Sequence[Rule] = LOAD_RULES) -> list[str]:
+    """A line of text for each of the rules that the warehouse breaks."""
+    failed = audit(star, rules).where("NOT passed").collect()
     return sorted(f"{row.table_name}.{row.column_name} ({row.rule_kind}): {row.violations} rows" for row in failed)
 
 
 def enforce(star: Star, schema: Schema = LOAD) -> None:
     """Raise a :class:`DataError` that lists the broken rules, if there are any."""
-    if broken := broken_rules(star, schema):
+    if broken := broken_rules(star, schema_rules(schema)):
         raise DataError(f"the tables break their rules: {'; '.join(broken)}")
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tillstar.quality import staging
 from tillstar.quality.audit import audit
 from tillstar.quality.purchases import gate_batches
-from tillstar.quality.rules import schema_rules, strict_only_rules
+from tillstar.quality.rules import LOAD_RULES, STRICT_ONLY_RULES
 from tillstar.sources.tables import read_star, read_table
-from tillstar.warehouse.schema import CUSTOMERS, FACT, LOAD, STRICT, Table
+from tillstar.warehouse.schema import CUSTOMERS, FACT, STRICT, Table
 
 # Each staging table and the warehouse table that it is meant for.
 STAGING_TARGETS = {"staged_customers": STRICT[CUSTOMERS], "staged_purchases": STRICT[FACT]}
@@ -24,12 +24,12 @@ def feed_batch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored rows that break each strict rule which loading does not enforce."""
-    return audit(read_star(spark, data_dir), strict_only_rules())
+    return audit(read_star(spark, data_dir), STRICT_ONLY_RULES)
 
 
 def load_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirm that the stored warehouse still meets every load rule: nulls, lengths, ranges and all keys."""
-    return audit(read_star(spark, data_dir), schema_rules(LOAD))
+    return audit(read_star(spark, data_dir), LOAD_RULES)
 
 
 def staged_required_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,12 +45,6 @@ def schema_rules(schema: Schema) -> list[Rule]:
     return [rule for table in schema.values() for rule in table_rules(table)]
 
 
-def strict_only_rules() -> list[Rule]:
-    """The strict rules that data can break and still be loaded."""
-    enforced = set(schema_rules(LOAD))
-    return [rule for rule in schema_rules(STRICT) if rule not in enforced]
-
-
 def _all_rules(table: Table) -> Iterator[Rule]:
     for field in table.fields:
         name = field.name
@@ -68,3 +62,8 @@ def _all_rules(table: Table) -> Iterator[Rule]:
             yield Rule(table.name, name, Kind.UNIQUE)
         if field.parent:
             yield Rule(table.name, name, Kind.FOREIGN_KEY, parent=field.parent)
+
+
+LOAD_RULES = tuple(schema_rules(LOAD))
+# The strict rules that data can break and still be loaded.
+STRICT_ONLY_RULES = tuple(rule for rule in schema_rules(STRICT) if rule not in LOAD_RULES)

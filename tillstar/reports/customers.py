@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.arithmetic import money_or_zero
+from tillstar.functions.arithmetic import cents, from_cents
 from tillstar.operators.groups import most_frequent
 from tillstar.warehouse.star import Star
 
@@ -14,7 +14,7 @@ def customer_profiles(star: Star) -> DataFrame:
     categories = categories.agg(
         F.count("*").alias("orders"),
         F.count_if("discount_applied").alias("discounted"),
-        F.sum("purchase_amount").alias("spend"),
+        F.sum(cents("purchase_amount")).alias("spend"),
         F.expr("sum(if(review_rating_imputed, NULL, review_rating)) AS rating_sum"),
         F.expr("count_if(NOT review_rating_imputed) AS ratings"),
         F.max(F.struct("purchase_id", "loyalty_segment")).alias("latest"),
@@ -29,7 +29,7 @@ def customer_profiles(star: Star) -> DataFrame:
         "age_group",
         F.zeroifnull("orders").alias("order_count"),
         F.zeroifnull("discounted").alias("discounted_orders"),
-        money_or_zero("spend").alias("total_spend"),
+        from_cents(F.zeroifnull("spend")).alias("total_spend"),
         F.expr("try_divide(double(rating_sum), ratings) AS average_rating"),
         "favorite_category",
         F.col("latest.purchase_id").alias("last_purchase_id"),

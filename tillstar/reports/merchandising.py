@@ -41,7 +41,7 @@ def rank_shifts(star: Star) -> DataFrame:
 def size_demand(star: Star) -> DataFrame:
     """Units, sales and the colour with the most units, for each category and size."""
     colors = star.purchases("category", how="inner").groupBy("category", "size", "color")
-    colors = colors.agg(F.count("*").alias("units"), F.sum("purchase_amount").alias("sales"))
+    colors = colors.agg(F.count("*").alias("units"), money_sum("purchase_amount").alias("sales"))
     sizes = colors.groupBy("category", "size").agg(
         F.sum("units").alias("units_sold"),
         money_sum("sales").alias("total_sales"),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.arithmetic import MONEY, money_sum, percent, ratio
+from tillstar.functions.arithmetic import MONEY, cents, from_cents, money_sum, percent, ratio
 from tillstar.functions.features import band
 from tillstar.operators.groups import aggregate_to_rows, first_per_key
 from tillstar.operators.joins import lookup
@@ -85,24 +85,23 @@ def tier_category_mix(star: Star) -> DataFrame:
     """What each tier buys: customers, revenue, share of the tier's revenue and discounted share per category."""
     cells = star.purchases("category").groupBy("customer_id", "category")
     cells = cells.agg(
-        F.sum("purchase_amount").alias("amount"),
-        F.expr("sum(if(discount_applied, purchase_amount, NULL)) AS discounted"),
+        F.sum(cents("purchase_amount")).alias("cents"),
+        F.sum(F.when(F.col("discount_applied"), cents("purchase_amount"))).alias("discounted_cents"),
     )
     # A customer has one cell per category here, however many purchases it made.
     per_customer = Window.partitionBy("customer_id").orderBy("category")
     whole = per_customer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cells = materialize(
-        cells.withColumns({SPEND: F.sum("amount").over(whole).cast(MONEY), "cell": F.row_number().over(per_customer)})
+        cells.withColumns({SPEND: from_cents(F.sum("cents").over(whole)), "cell": F.row_number().over(per_customer)})
     )
     tiers = spend_levels(cells.where("cell = 1")).select(SPEND, "customer_tier")
     mix = lookup(cells, tiers, [SPEND], spread_by="customer_id").groupBy("customer_tier", "category")
+    revenue = F.sum("cents")
     return mix.agg(
         F.count("customer_id").alias("customers"),
-        money_sum("amount").alias("revenue"),
-        ratio(F.sum("amount"), F.sum(F.sum("amount")).over(Window.partitionBy("customer_tier"))).alias(
-            "tier_revenue_share"
-        ),
-        ratio(F.sum("discounted"), F.sum("amount")).alias("promo_sales_ratio"),
+        from_cents(revenue).alias("revenue"),
+        ratio(revenue, F.sum(revenue).over(Window.partitionBy("customer_tier"))).alias("tier_revenue_share"),
+        ratio(F.sum("discounted_cents"), revenue).alias("promo_sales_ratio"),
     )
 
 
@@ -113,8 +112,7 @@ def approximate_cutoffs(star: Star, top_percents: Sequence[int] = (20, 50), accu
     """
     spend = materialize(customer_spend(star.fact.where("customer_id IS NOT NULL")))
     # Whole cents pass through the sketch's doubles unchanged, so each cutoff is some customer's spend.
-    cents = (F.col(SPEND) * 100).cast("bigint")
-    found = spend.agg(F.percentile_approx(cents, [1 - top / 100 for top in top_percents], accuracy)).first()[0]
+    found = spend.agg(F.percentile_approx(cents(SPEND), [1 - top / 100 for top in top_percents], accuracy)).first()[0]
     cutoffs = [f"CAST({value} * 0.01 AS {MONEY})" for value in found or [0] * len(top_percents)]
     rows = (
         {

@@ -17,9 +17,13 @@ from tillstar.storage import materialize
 from tillstar.warehouse.star import Star
 
 QUARTERS = 4
-SCORED_BY = {"r_score": "purchase_frequency_days", "f_score": "previous_purchases", "m_score": "clv_cents"}
-# Whole cents sort as the decimal does, and compare several times faster.
-_SCORED_COLUMNS = ("purchase_frequency_days", "previous_purchases", "bigint(estimated_clv * 100) AS clv_cents")
+SCORED_BY = {"r_score": "days", "f_score": "history", "m_score": "clv_cents"}
+# With one integer type for all three, their orders are worked out by the same generated code.
+_SCORED_COLUMNS = (
+    "bigint(purchase_frequency_days) AS days",
+    "bigint(previous_purchases) AS history",
+    "bigint(estimated_clv * 100) AS clv_cents",
+)
 
 # Each segment with the lowest and highest r, f and m scores that it takes. The first that fits applies.
 SEGMENTS = {
@@ -33,18 +37,17 @@ SEGMENTS = {
 
 
 def with_scores(rows: DataFrame, tie_break: Sequence[str], row_count: int, frequent_scores_high: bool) -> DataFrame:
-    """Add the three scores: each row's quarter, 1 to 4, in ascending order of the scored column.
+    """Replace the three scored columns by each row's quarter, 1 to 4, in their ascending order.
 
     In that order weekly buyers get the lowest recency score. ``frequent_scores_high`` reverses it.
     """
-    ranked = rows.withColumn("_negated_days", -F.col(SCORED_BY["r_score"]).cast("bigint"))
-    columns = {**SCORED_BY, "r_score": "_negated_days"} if frequent_scores_high else SCORED_BY
+    ranked = rows.withColumn("days", -F.col("days")) if frequent_scores_high else rows
 
     def quarter(column: str) -> Column:
         return in_order(ranked, [column, *tie_break], row_count).tile(QUARTERS)
 
-    scores = run_together(rows.sparkSession, (partial(quarter, column) for column in columns.values()))
-    return ranked.withColumns(dict(zip(columns, scores))).drop("_negated_days")
+    scores = run_together(rows.sparkSession, (partial(quarter, column) for column in SCORED_BY.values()))
+    return ranked.withColumns(dict(zip(SCORED_BY, scores))).drop(*SCORED_BY.values())
 
 
 def segment() -> Column:
@@ -66,11 +69,16 @@ def purchase_scores(star: Star, frequent_scores_high: bool = False) -> DataFrame
 def segment_sizes(star: Star, frequent_scores_high: bool = False) -> DataFrame:
     """The purchases in each segment, their share and their gender split, largest segment first."""
     scored, total = _score_purchases(star, frequent_scores_high)
-    sizes = scored.groupBy(segment()).agg(
-        F.count("*").alias("customer_count"),
-        percent(F.count("*"), F.lit(total).cast("bigint")).alias("customer_share_pct"),
-        F.expr("count_if(gender = 'Male') AS male_count"),
-        F.expr("count_if(gender = 'Female') AS female_count"),
+    codes = scored.groupBy(*SCORED_BY).agg(
+        F.count("*").alias("purchases"),
+        F.count_if(F.col("gender") == "Male").alias("men"),
+        F.count_if(F.col("gender") == "Female").alias("women"),
+    )
+    sizes = codes.groupBy(segment()).agg(
+        F.sum("purchases").alias("customer_count"),
+        percent(F.sum("purchases"), F.lit(total).cast("bigint")).alias("customer_share_pct"),
+        F.sum("men").alias("male_count"),
+        F.sum("women").alias("female_count"),
     )
     return sizes.orderBy(F.desc("customer_count"), "customer_segment")
 

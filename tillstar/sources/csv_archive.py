@@ -1,6 +1,6 @@
 """Restoring CSV exports that were archived as a table of lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.ranges import RANGE, KeyRanges
@@ -36,6 +36,14 @@ def write_csv_files(lines: DataFrame, folder: str) -> None:
     )
 
 
+def export_name(path: Column) -> Column:
+    """The name of the export at a URI: the file's own, or that of the ``export=`` folder that holds its parts."""
+    part_of = F.regexp_extract(path, r"/export=([^/]*)/part=[0-9]+/[^/]*$", 1)
+    own_name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+    # A folder's name was escaped three times: to ASCII, as a partition value and as a URI.
+    return F.when(part_of != "", F.url_decode(F.url_decode(F.url_decode(part_of)))).otherwise(own_name)
+
+
 def restore_csv_files(spark: SparkSession, data_dir: str) -> str:
     """Restore a data folder's ``csv_lines`` table to scratch space and return the folder of CSV files."""
     folder = scratch_path(spark, "csv")

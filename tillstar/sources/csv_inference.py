@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.text import normalized_name
 from tillstar.operators.groups import first_per_key
 from tillstar.operators.joins import lookup
-from tillstar.sources.purchase_csv import (
+from tillstar.sources.csv_text import (
     DECIMAL_PATTERN,
     INTEGER_PATTERN,
+    header_names,
     is_missing_sql,
     scan_lines,
     split_fields,
@@ -36,7 +36,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         first_per_key(lines, ["file_name"], "line_id").select(
             "file_name",
             F.col("line_id").alias("header_id"),
-            F.transform(split_fields(F.col("line_text")), normalized_name).alias("names"),
+            header_names(F.col("line_text")).alias("names"),
         )
     )
     columns = headers.select("file_name", F.posexplode("names").alias("slot", "column_name"))

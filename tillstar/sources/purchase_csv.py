@@ -1,51 +1,33 @@
 """Reading a folder of purchase CSV files whose headers differ in spelling, order and number.
 
-Spark's CSV source binds all files of a folder by position and forgets line order, so the files are read as
-text instead. Each line is one record, which keeps even the largest file splittable between tasks.
+One scan finds the headers and a second one parses the lines. Rows get their numbers from a count per file split,
+which spares them a shuffle.
 """
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tillstar.errors import DataError
-from tillstar.functions.text import normalized_name, sql_text
+from tillstar.functions.text import sql_text
 from tillstar.operators.groups import first_per_key
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import fits_broadcast, lookup
 from tillstar.operators.ordering import in_order
-from tillstar.sources.tables import PURCHASE_COLUMNS
-from tillstar.storage import cached, materialize
-
-# The spellings of "no value" that spreadsheets and data frame libraries write.
-MISSING_TOKENS = (
-    "",
-    "#N/A",
-    "#N/A N/A",
-    "#NA",
-    "-1.#IND",
-    "-1.#QNAN",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "1.#QNAN",
-    "<NA>",
-    "N/A",
-    "NA",
-    "NULL",
-    "NaN",
-    "None",
-    "n/a",
-    "nan",
-    "null",
+from tillstar.sources.csv_archive import export_name
+from tillstar.sources.csv_text import (
+    DECIMAL_PATTERN,
+    INTEGER_PATTERN,
+    header_names,
+    is_missing_sql,
+    scan_lines,
+    split_fields,
+    with_sequence,
 )
+from tillstar.sources.tables import PURCHASE_COLUMNS
+from tillstar.storage import scratch_path, write_parquet
 
-INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
-DECIMAL_PATTERN = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+) *\z"
-# A quoted or plain field and its closing comma. The possessive repeats keep long fields off the regex stack.
-_FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_SPLIT = ["file_id", "split"]
 
 
 @dataclass(frozen=True, eq=False)
@@ -53,18 +35,13 @@ class ParsedCsv:
     """The data lines of some CSV files.
 
     Attributes:
-        rows: ``position`` (which sorts by file name, then line), ``file_name`` and the typed purchase columns.
+        rows: ``source_row`` (from 1 without gaps, by file name and then line), ``file_name`` and the typed columns.
         rejected: ``file_name`` and ``line_text`` of the lines that have more fields than their header.
     """
 
     rows: DataFrame
     rejected: DataFrame
 
-    def numbered(self) -> DataFrame:
-        """The rows with a gap-free ``source_row`` from 1 in place of their position."""
-        rows = in_order(self.rows, ["position"]).row_number("source_row").rows
-        return rows.selectExpr("source_row", "file_name", *PURCHASE_COLUMNS)
-
 
 def read_purchase_files(spark: SparkSession, path: str) -> ParsedCsv:
     """Read a CSV file, or all files below a folder, binding each file's columns by its own header.
@@ -75,90 +52,70 @@ def read_purchase_files(spark: SparkSession, path: str) -> ParsedCsv:
         FileNotFoundError: nothing is at ``path``.
         DataError: two headers of a file normalise to the same name.
     """
-    return parse_lines(scan_lines(spark.read, path))
-
-
-def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Every ``line`` below ``path``, with its file's ``path`` and the byte offset of its ``split`` in that file."""
-    try:
-        text = reader.option("recursiveFileLookup", "true").text(path)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"no CSV input at {path}") from error
-        raise
-    return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS line")
-
-
-def with_sequence(lines: DataFrame) -> DataFrame:
-    """Add a unique ``sequence`` that rises along each split.
-
-    It depends on how splits are packed into tasks, so cache or materialize the result before using it twice.
-    """
-    return lines.withColumn("sequence", F.monotonically_increasing_id())
+    return parse_lines(scan_lines(spark.read, path), scratch_path(spark, "parsed"))
 
 
-def parse_lines(lines: DataFrame) -> ParsedCsv:
-    """Parse the output of :func:`scan_lines`, once, into a scratch table."""
-    with cached(with_sequence(lines)) as sequenced:
-        with_layout = lookup(sequenced, _file_layouts(sequenced), ["path"], spread_by="sequence", how="inner")
-        parsed = materialize(_typed(with_layout.where("sequence != header_sequence AND line != ''")))
+def parse_lines(lines: DataFrame, scratch: str) -> ParsedCsv:
+    """Parse the output of ``scan_lines``. The result lasts until the next call with the same ``scratch`` folder."""
+    lines = lines.where("line != ''")
+    parsed = write_parquet(_typed(_with_layouts(lines, _file_layouts(lines, scratch))), f"{scratch}/lines")
     return ParsedCsv(
-        rows=parsed.where("rejected_line IS NULL").drop("rejected_line"),
-        rejected=parsed.where("rejected_line IS NOT NULL").selectExpr("file_name", "rejected_line AS line_text"),
+        rows=_numbered(parsed.where("place IS NOT NULL"), scratch),
+        rejected=parsed.where("place IS NULL").selectExpr("file_name", "rejected_line AS line_text"),
     )
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a CSV line. Quoted fields may hold commas and doubled quotes; backslashes are ordinary."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), inner).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_PATTERN), 1)
-    return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, ","))
-
-
-def is_missing_sql(field: str) -> str:
-    """SQL that tests whether the text in ``field`` stands for no value."""
-    return f"{field} IN ({', '.join(map(sql_text, MISSING_TOKENS))})"
-
-
-def export_name(path: Column) -> Column:
-    """The name of the export at a URI: the file's own, or that of the ``export=`` folder that holds its parts."""
-    part_of = F.regexp_extract(path, r"/export=([^/]*)/part=[0-9]+/[^/]*$", 1)
-    own_name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    # A folder's name was escaped three times: to ASCII, as a partition value and as a URI.
-    return F.when(part_of != "", F.url_decode(F.url_decode(F.url_decode(part_of)))).otherwise(own_name)
-
-
-def _file_layouts(lines: DataFrame) -> DataFrame:
-    """One row per file: its rank, its header line, and the slot of each purchase column in it (-1 if absent)."""
-    headers = materialize(
-        first_per_key(lines.where("split = 0"), ["path"], "sequence").select(
-            "path",
-            export_name(F.col("path")).alias("file_name"),
-            F.col("sequence").alias("header_sequence"),
-            F.transform(split_fields(F.col("line")), normalized_name).alias("names"),
-        )
+def _file_layouts(lines: DataFrame, scratch: str) -> DataFrame:
+    """One row per file, with the ``width`` of its header and the slot of each purchase column (-1 if absent)."""
+    first_lines = first_per_key(with_sequence(lines.where("split = 0")), ["path"], "sequence")
+    described = first_lines.select(
+        "path",
+        F.col("sequence").alias("file_id"),
+        export_name(F.col("path")).alias("file_name"),
+        header_names(F.col("line")).alias("names"),
     )
-    files, ambiguous = headers.selectExpr("count(*)", "min(if(names = array_distinct(names), NULL, file_name))").first()
-    if ambiguous is not None:
-        raise DataError(f"two headers of {ambiguous} normalise to the same column name")
+    headers = write_parquet(described, f"{scratch}/headers")
+    if ambiguous := headers.where("names != array_distinct(names)").first():
+        raise DataError(f"two headers of {ambiguous.file_name} normalise to the same column name")
     slots = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in PURCHASE_COLUMNS)
-    ranked = in_order(headers, ["file_name", "path"], files).row_number("file_rank").rows
-    return ranked.selectExpr("* EXCEPT (names)", "size(names) AS width", f"array({slots}) AS slots")
+    return headers.selectExpr("path", "file_id", "file_name", "size(names) AS width", f"array({slots}) AS slots")
+
+
+def _with_layouts(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Add each file's layout to its lines, keeping the lines of a split together and in order."""
+    if fits_broadcast(layouts):
+        return lines.join(F.broadcast(layouts), "path")
+    # The lines of a split share their salt, so they reach the same task.
+    joined = lookup(with_sequence(lines), layouts, ["path"], spread_by="split", how="inner")
+    return joined.sortWithinPartitions("sequence")
 
 
 def _typed(lines: DataFrame) -> DataFrame:
+    """The typed fields of each line. Lines without surplus fields get a ``place`` that rises by 1 along a split."""
     texts = lines.withColumn("fields", split_fields(F.col("line"))).selectExpr(
-        "struct(file_rank, split, sequence) AS position",
+        *_SPLIT,
         "file_name",
+        "path",
+        "if(size(fields) > width, NULL, monotonically_increasing_id()) AS place",
         "if(size(fields) > width, line, NULL) AS rejected_line",
         *(f"get(fields, slots[{index}]) AS {name}" for index, name in enumerate(PURCHASE_COLUMNS)),
     )
     values = (f"{_value_sql(name, data_type)} AS {name}" for name, data_type in PURCHASE_COLUMNS.items())
-    return texts.selectExpr("position", "file_name", "rejected_line", *values)
+    return texts.selectExpr(*_SPLIT, "file_name", "path", "place", "rejected_line", *values)
+
+
+def _numbered(lines: DataFrame, scratch: str) -> DataFrame:
+    """Drop each file's header, and shift each split's places so that they follow those of the split before."""
+    sizes = lines.groupBy(*_SPLIT, "file_name", "path").agg(
+        F.expr("count(*) - int(split = 0) AS split_rows"), F.max("place").alias("last_place")
+    )
+    ordered = in_order(write_parquet(sizes, f"{scratch}/splits"), ["file_name", "path", "split"])
+    ends = ordered.running_sums({"last_row": "split_rows"}).rows.drop("file_name", "path")
+    return (
+        lookup(lines, ends, _SPLIT, spread_by="place", how="inner")
+        .where("last_place - place < split_rows")
+        .selectExpr("last_row - (last_place - place) AS source_row", "file_name", *PURCHASE_COLUMNS)
+    )
 
 
 def _value_sql(field: str, data_type: str) -> str:

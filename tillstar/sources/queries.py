@@ -44,7 +44,7 @@ def read_purchase_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     """Read the archived CSV exports into one typed table in file order, setting lines with surplus fields aside."""
     parsed = read_purchase_files(spark, restore_csv_files(spark, data_dir))
     write_parquet(parsed.rejected, f"{output_folder(spark, output_dir)}/rejected_lines")
-    return parsed.numbered()
+    return parsed.rows
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

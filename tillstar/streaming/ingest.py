@@ -1,5 +1,7 @@
 """Appending arriving purchases to tables, with those that cannot be used set aside."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from tillstar.preparation.enrichment import add_features
 from tillstar.preparation.imputation import MedianFill
 from tillstar.quality.purchases import CHECKS, distinct_events
 from tillstar.session import run_together
-from tillstar.sources.purchase_csv import parse_lines, scan_lines
+from tillstar.sources.csv_text import scan_lines
+from tillstar.sources.purchase_csv import parse_lines
 from tillstar.sources.tables import PURCHASE_DDL
-from tillstar.storage import cached
+from tillstar.storage import cached, scratch_path
 from tillstar.streaming.job import StreamJob
 from tillstar.streaming.sinks import AppendOnlyTable
 from tillstar.warehouse.star import Star
@@ -50,11 +53,13 @@ def csv_arrivals(spark: SparkSession, inbox: str, folder: str, files_per_arrival
     """
     purchases = AppendOnlyTable(spark, f"{folder}/purchases", f"file_name string, {PURCHASE_DDL}")
     rejected = AppendOnlyTable(spark, f"{folder}/rejected_lines", "file_name string, line_text string")
+    # All batches share one folder, so that a job which runs for months does not fill the scratch space.
+    scratch = scratch_path(spark, "arrival")
 
     def write(lines: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(lines)
-        rows = parsed.rows.drop("position")
-        run_together(spark, [lambda: purchases.write(rows, batch_id), lambda: rejected.write(parsed.rejected, batch_id)])
+        parsed = parse_lines(lines, scratch)
+        outputs = {purchases: parsed.rows.drop("source_row"), rejected: parsed.rejected}
+        run_together(spark, (partial(table.write, rows, batch_id) for table, rows in outputs.items()))
 
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_arrival) if files_per_arrival else spark.readStream
     return StreamJob(folder, scan_lines(reader, inbox), write, lambda: _file_summary(purchases.read(), rejected.read()))

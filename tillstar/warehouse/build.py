@@ -10,6 +10,7 @@ from tillstar.functions.features import age_group
 from tillstar.operators.groups import first_per_key
 from tillstar.operators.joins import join_matching_nulls, lookup
 from tillstar.operators.ordering import in_order
+from tillstar.preparation.cleaning import Cleaned
 from tillstar.preparation.enrichment import add_features
 from tillstar.session import run_together
 from tillstar.storage import materialize
@@ -20,33 +21,55 @@ from tillstar.warehouse.star import Star
 WAREHOUSE_NAMES = {"item_purchased": "item_name", "location": "location_name"}
 
 
-def build_star(cleaned: DataFrame, order_by: str = "source_row", row_count: int | None = None) -> Star:
+def build_star(cleaned: Cleaned) -> Star:
     """Derive the features of cleaned purchases and split them into the six tables.
 
-    Purchases are numbered from 1 along ``order_by``, and dimension members by their first appearance. All ids
-    follow from the data alone, so every run gives the same ones.
+    Purchases are numbered from 1 in the order of the export, and dimension members by their first appearance.
+    All ids follow from the data alone, so every run gives the same ones.
     """
-    purchases = cleaned.withColumnsRenamed(WAREHOUSE_NAMES)
-    numbered, *members = run_together(
-        purchases.sparkSession,
-        [
-            partial(number_purchases, purchases, order_by, row_count=row_count),
-            *(partial(build_dimension, purchases, table, order_by) for table in LOOKUP_DIMENSIONS),
-        ],
-    )
+    purchases, order_by = cleaned.rows.withColumnsRenamed(WAREHOUSE_NAMES), cleaned.order_by
+    steps = (partial(build_dimension, purchases, table, order_by) for table in LOOKUP_DIMENSIONS)
+    members = run_together(purchases.sparkSession, steps)
     dimensions = {table.name: rows for table, rows in zip(LOOKUP_DIMENSIONS, members)}
-    featured = add_features(with_dimension_ids(numbered, dimensions, purchases))
-    # Ratings are rounded only now, after their sentiment has been decided.
-    stored_rating = F.col("review_rating").cast(LOAD[FACT].field("review_rating").type)
-    fact = featured.withColumn("review_rating", stored_rating).selectExpr(*LOAD[FACT].columns)
-    return Star.of({CUSTOMERS: build_customers(purchases, order_by), **dimensions, FACT: fact})
+    fact = build_fact(purchases, dimensions, order_by, cleaned.report.kept_rows).drop(order_by)
+    customers = as_customers(purchases) if cleaned.one_per_customer else build_customers(purchases, order_by)
+    return Star.of({CUSTOMERS: customers, **dimensions, FACT: fact})
+
+
+def build_fact(
+    purchases: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    order_by: str = "source_row",
+    row_count: int | None = None,
+    last_id: int = 0,
+) -> DataFrame:
+    """The fact's columns and ``order_by``, along which gap-free purchase ids continue from ``last_id``.
+
+    ``dimensions`` must have exactly one id for each product, location, shipping type and payment method. To keep
+    the shuffle narrow, texts are swapped for those ids before it and the features are derived after it.
+    """
+    rows = purchases
+    for table in LOOKUP_DIMENSIONS:
+        members = dimensions[table.name]
+        rows = lookup(rows, members, table.attributes, spread_by=order_by, match_nulls=True, keys_from=purchases)
+    numbered = in_order(rows, [order_by], row_count, keys_from=purchases).row_number("purchase_id").rows
+    stored = {
+        "purchase_id": F.col("purchase_id") + last_id,
+        # Ratings are rounded only now, after their sentiment has been decided.
+        "review_rating": F.col("review_rating").cast(LOAD[FACT].field("review_rating").type),
+    }
+    return add_features(numbered).withColumns(stored).selectExpr(*LOAD[FACT].columns, order_by)
 
 
 def build_customers(purchases: DataFrame, order_by: str = "source_row") -> DataFrame:
     """One row per customer, as described by its first purchase."""
     described = purchases.select("customer_id", order_by, "age", "gender", "subscription_status")
-    firsts = first_per_key(described, ["customer_id"], order_by)
-    return firsts.withColumn("age_group", age_group("age")).select(*LOAD[CUSTOMERS].columns)
+    return as_customers(first_per_key(described, ["customer_id"], order_by))
+
+
+def as_customers(purchases: DataFrame) -> DataFrame:
+    """The customer dimension of purchases that each have a different customer."""
+    return purchases.withColumn("age_group", age_group("age")).select(*LOAD[CUSTOMERS].columns)
 
 
 def build_dimension(
@@ -66,26 +89,6 @@ def build_dimension(
     return numbered.select((F.col("number") + last_id).alias(table.key), *table.attributes)
 
 
-def number_purchases(purchases: DataFrame, order_by: str, last_id: int = 0, row_count: int | None = None) -> DataFrame:
-    """Add a gap-free ``purchase_id`` along ``order_by`` that starts after ``last_id``."""
-    numbered = in_order(purchases, [order_by], row_count).row_number("purchase_id").rows
-    return numbered.withColumn("purchase_id", F.col("purchase_id") + last_id)
-
-
-def with_dimension_ids(numbered: DataFrame, dimensions: Mapping[str, DataFrame], keys_from: DataFrame) -> DataFrame:
-    """Swap the purchases' product, location, shipping and payment texts for ids. Each text must have just one."""
-    for table in LOOKUP_DIMENSIONS:
-        numbered = lookup(
-            numbered,
-            dimensions[table.name],
-            table.attributes,
-            spread_by="purchase_id",
-            match_nulls=True,
-            keys_from=keys_from,
-        ).drop(*table.attributes)
-    return numbered
-
-
 def largest_id(rows: DataFrame, table: Table) -> int:
     """The highest key of a table, or 0 if it is empty."""
     return rows.agg(F.max(table.key)).first()[0] or 0

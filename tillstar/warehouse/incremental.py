@@ -5,11 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.groups import first_per_key
 from tillstar.operators.joins import lookup
-from tillstar.preparation.cleaning import tidy_flags
-from tillstar.preparation.enrichment import add_features
-from tillstar.preparation.imputation import MedianFill
-from tillstar.quality.purchases import IS_FATAL, distinct_events
+from tillstar.preparation.cleaning import clean, tidy_flags
+from tillstar.quality.purchases import IS_FATAL
 from tillstar.session import run_together
 from tillstar.sources.versions import VersionedStore
 from tillstar.storage import materialize
@@ -43,7 +42,7 @@ def load_feed(warehouse: VersionedWarehouse, feed: DataFrame) -> DataFrame:
         The ledger: each event loaded so far, with the ids that it was given.
     """
     events = materialize(_with_refusals(_unseen_events(feed, warehouse.store), feed))
-    accepted = tidy_flags(events.where("refusal IS NULL")).withColumnsRenamed(build.WAREHOUSE_NAMES)
+    accepted = events.where("refusal IS NULL").withColumnsRenamed(build.WAREHOUSE_NAMES)
     purchases, new_members = _assign_ids(accepted, warehouse.star)
     ids = ["purchase_id", *(table.key for table in DIMENSIONS)]
     warehouse.commit(
@@ -58,7 +57,7 @@ def load_feed(warehouse: VersionedWarehouse, feed: DataFrame) -> DataFrame:
 
 
 def _unseen_events(feed: DataFrame, store: VersionedStore) -> DataFrame:
-    events = distinct_events(feed)
+    events = first_per_key(feed, ["event_id"], "sent_at")
     for name in (LOADED_EVENTS, EVENT_QUARANTINE):
         if name in store:
             events = events.join(store.read(name), "event_id", "left_anti")
@@ -74,30 +73,29 @@ def _with_refusals(events: DataFrame, feed: DataFrame) -> DataFrame:
 
 def _assign_ids(accepted: DataFrame, star: Star) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The accepted events as fact rows with ``event_id`` and ``new_customer``, and each dimension's new rows."""
-
-    def number() -> DataFrame:
-        return build.number_purchases(accepted, "event_id", build.largest_id(star.fact, LOAD[FACT]))
-
-    def fit_ratings() -> tuple[MedianFill, float | None]:
-        fill = MedianFill.fit(accepted)
-        return fill, fill.overall_median
-
-    def new_rows(table: Table) -> DataFrame:
-        if table.name != CUSTOMERS:
-            return build.build_dimension(accepted, table, "event_id", star[table.name])
-        return materialize(build.build_customers(accepted, "event_id").join(star.customers, table.key, "left_anti"))
-
-    steps = [number, fit_ratings, *(partial(new_rows, table) for table in DIMENSIONS)]
-    numbered, (fill, fallback), *additions = run_together(accepted.sparkSession, steps)
+    cleaned, last_id, *additions = run_together(
+        star.spark,
+        [
+            partial(clean, accepted, "event_id", one_per_customer=False),
+            partial(build.largest_id, star.fact, LOAD[FACT]),
+            *(partial(_new_members, tidy_flags(accepted), star, table) for table in DIMENSIONS),
+        ],
+    )
     new_members = {table.name: rows for table, rows in zip(DIMENSIONS, additions)}
-
     members = {table.name: _lowest_ids(star, table).unionByName(new_members[table.name]) for table in LOOKUP_DIMENSIONS}
-    purchases = add_features(build.with_dimension_ids(fill.apply(numbered, "event_id", fallback), members, accepted))
+    purchases = build.build_fact(cleaned.rows, members, "event_id", cleaned.report.kept_rows, last_id)
+
     newcomers = new_members[CUSTOMERS].selectExpr("customer_id", "true AS is_new")
     flagged = lookup(purchases, newcomers, ["customer_id"], spread_by="event_id", keys_from=accepted)
     stored_types = (f"try_cast({field.name} AS {field.type}) AS {field.name}" for field in LOAD[FACT].fields)
     return materialize(flagged.selectExpr("event_id", *stored_types, "is_new IS NOT NULL AS new_customer")), new_members
 
 
+def _new_members(purchases: DataFrame, star: Star, table: Table) -> DataFrame:
+    if table.name == CUSTOMERS:
+        return materialize(build.build_customers(purchases, "event_id").join(star.customers, table.key, "left_anti"))
+    return build.build_dimension(purchases, table, "event_id", star[table.name])
+
+
 def _lowest_ids(star: Star, table: Table) -> DataFrame:
     return star[table.name].groupBy(*table.attributes).agg(F.min(table.key).alias(table.key))
