@@ -106,8 +106,8 @@ def _csv_lines(purchases):
         return buffer.getvalue().replace("\n", " ")
 
     known = [row for row in purchases if row["customer_id"] is not None]
-    sound = "{},30,Male,Hat,{},{},Ohio,M,Red,Fall,,No,Van,No,No,3,Card,Weekly"
-    firsts = [sound.format(row["customer_id"], ("Tops", "😀")[n % 2], n % 4 + 1) for n, row in enumerate(known)]
+    sound = "{},{},Male,Hat,{},{},Ohio,M,Red,Fall,,No,Van,No,No,3,Card,Weekly"
+    firsts = [sound.format(row["customer_id"], 20 + n, ("Tops", "😀")[n % 2], n % 4 + 1) for n, row in enumerate(known)]
     others = [line(row[name] for name in PURCHASE_COLUMNS) for row in known]
     files = {"Z 1%.csv": [HEADER, *firsts], "a.csv": [HEADER.upper(), "", *others, "1", "," * 18], "b.csv": ["Age"]}
     return [{"file_name": name, "line_text": text} for name, lines in files.items() for text in lines]

@@ -1,6 +1,8 @@
 """Comparing DataFrames with expected rows, and with what DuckDB computes."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -20,6 +22,13 @@ def duck_over(data_dir):
     return connection
 
 
+def plan_of(df):
+    """The physical plan, as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(df, *columns):
     """The rows as tuples, in a fixed order."""
     return in_fixed_order((df.select(*columns) if columns else df).collect())

@@ -38,15 +38,19 @@ def medium_data(data_root):
     return str(data_root / "sf0.01")
 
 
-@pytest.fixture
-def as_if_large(spark):
-    """Make small inputs take the paths that large ones do: salted joins, many ranges, distributed quantiles."""
-    settings = {
+@pytest.fixture(scope="session")
+def large_input_settings():
+    """These make small inputs take the paths that large ones do: salted joins, many ranges, distributed quantiles."""
+    return {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         MIN_RANGE_ROWS_SETTING: "3",
         MAX_VALUES_IN_MEMORY_SETTING: "0",
     }
-    with overridden(spark, settings):
+
+
+@pytest.fixture
+def as_if_large(spark, large_input_settings):
+    with overridden(spark, large_input_settings):
         yield
 
 

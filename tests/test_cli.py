@@ -3,10 +3,11 @@
 import pytest
 
 from tests.compare import rows_of
-from tests.samples import EXAMPLE_LINES, HEADER, csv_folder, upload
+from tests.samples import EXAMPLE_LINES, HEADER, csv_folder, data_folder, upload
 from tillstar.cli import main
 from tillstar.plans.publishing import REPORTS
 from tillstar.registry import named_queries
+from tillstar.sources.database import URL_VARIABLE, Database
 from tillstar.sources.tables import read_star
 from tillstar.warehouse.schema import TABLE_NAMES
 
@@ -52,13 +53,36 @@ def test_missing_input_fails(tmp_path):
     assert run("etl", "--input", tmp_path / "absent", "--output", tmp_path / "out") == 1
 
 
+def test_exploration_keeps_every_row_and_replaces_a_database_table(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv(URL_VARIABLE, raising=False)
+    assert load("explore", tmp_path, EXAMPLE_LINES, "--publish") == 1
+    database = Database.embedded(spark)
+    monkeypatch.setenv(URL_VARIABLE, database.url)
+    assert load("explore", tmp_path, EXAMPLE_LINES, "--publish") == 0
+    assert names_in(tmp_path / "out" / "profile") == {"columns", "numbers", "texts"}
+    flat = rows_of(spark.read.parquet(str(tmp_path / "out" / "flat_customers")))
+    assert len(flat) == len(EXAMPLE_LINES)
+    assert rows_of(database.read(spark, "customer", "source_row")) == flat
+
+
+def test_applied_changes_are_seen_by_those_who_ask_for_them(spark, tmp_path):
+    data = data_folder(tmp_path / "data", fact_purchases=[{}], staged_purchases=[{"purchase_id": 2}])
+    changes = ("--changes", tmp_path / "changes")
+    question = ("sql", "--warehouse", data, "SELECT purchase_id FROM fact_purchases", "--save")
+    assert run(*question, tmp_path / "too_early", *changes) == 1
+    assert run("apply", "--warehouse", data, "--input", data, *changes) == 0
+    assert run(*question, tmp_path / "without") == run(*question, tmp_path / "with", *changes) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "without"))) == [(1,)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "with"))) == [(1,), (2,)]
+
+
 def test_audit_fails_only_on_broken_rules(small_data):
     assert run("audit", "--warehouse", small_data, "--rules", "load") == 0
     assert run("audit", "--warehouse", small_data, "--rules", "strict") == 1
 
 
 def test_measures_and_sql_give_the_same_answer(small_data, capsys):
-    filters = ("--where", "season", "Fall", "Winter", "--where", "discount_applied", "true", "--where", "age", "30", "31")
+    filters = "--where season Fall Winter --where discount_applied true --where age 30 31".split()
     assert run("measures", "--warehouse", small_data, "--measure", "order_count", *filters) == 0
     from_measures = capsys.readouterr().out
     question = """

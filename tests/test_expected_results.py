@@ -1,6 +1,7 @@
 """Every named query runs on typical, awkward and empty tables, and returns what the SQL beside it does."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -9,10 +10,11 @@ from tests.compare import assert_matches_sql
 from tillstar.errors import DataError
 from tillstar.plans.publishing import REPORTS
 from tillstar.registry import expected_sql, named_queries
+from tillstar.session import overridden
 
 QUERIES = named_queries()
 SORTED = {*REPORTS, "raw_preview"}
-NEED_FIVE_AGES = {"age_quartile_groups", "flat_customer_table"}
+NEED_FIVE_AGES = {"age_quartile_groups", "flat_customer_table", "csv_exploration_run"}
 
 
 def check(spark, name, kind, data_dir):
@@ -26,17 +28,24 @@ def check(spark, name, kind, data_dir):
         assert query(spark, data_dir).collect() or kind == "empty"
 
 
-@pytest.fixture(scope="module", params=["typical", "awkward", "empty"])
-def checks(request, spark, medium_data, tmp_path_factory):
+@pytest.fixture(scope="module", params=["typical", "awkward", "awkward_as_if_large", "empty"])
+def checks(request, spark, medium_data, large_input_settings, tmp_path_factory):
     """The selected queries' checks on one data folder. They run a few at a time, since each mostly waits on Spark."""
     kind = request.param
-    build = {"typical": lambda _: medium_data, "awkward": awkward_folder, "empty": empty_folder}[kind]
+    build, settings = {
+        "typical": (lambda _: medium_data, {}),
+        "awkward": (awkward_folder, {}),
+        "awkward_as_if_large": (partial(awkward_folder, seed=3), large_input_settings),
+        "empty": (empty_folder, {}),
+    }[kind]
     data_dir = build(tmp_path_factory.mktemp(kind))
     cases = (item.callspec.params for item in request.session.items if item.module is request.module)
     names = [case["name"] for case in cases if case["checks"] == kind]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(check, spark, name, kind, data_dir) for name in names}
-    pool.shutdown(cancel_futures=True)
+    # No result may depend on the session's time zone, so one with daylight saving time is used.
+    with overridden(spark, {**settings, "spark.sql.session.timeZone": "America/Los_Angeles"}):
+        pool = ThreadPoolExecutor(max_workers=4)
+        yield {name: pool.submit(check, spark, name, kind, data_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)

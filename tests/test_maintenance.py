@@ -5,11 +5,13 @@ from decimal import Decimal
 import pytest
 
 from tests.compare import rows_of
-from tests.samples import star_of, table
+from tests.samples import data_folder, star_of, table
+from tillstar.plans import maintenance
 from tillstar.quality.audit import broken_rules
 from tillstar.sources import versions
 from tillstar.warehouse.deletes import delete_customers, delete_unused_members
 from tillstar.warehouse.incremental import EVENT_QUARANTINE, load_feed
+from tillstar.warehouse.members import merge_duplicates
 from tillstar.warehouse.merges import (
     CUSTOMER_QUARANTINE,
     PURCHASE_QUARANTINE,
@@ -34,8 +36,13 @@ def contents(warehouse):
     return {name: rows_of(rows) for name, rows in warehouse.star.tables().items()}
 
 
+def stop(*_):
+    raise InterruptedError
+
+
 def test_append_stores_loaded_rows_once_and_quarantines_the_rest_unchanged(spark, reopen):
-    staged = table(spark, "staged_purchases", {"purchase_id": 11, "purchase_amount": "1.005"}, {"estimated_clv": "-0.123"})
+    rows = [{"purchase_id": 11, "purchase_amount": "1.005"}, {"estimated_clv": "-0.123"}]
+    staged = table(spark, "staged_purchases", *rows)
     append_purchases(reopen(), staged)
     assert rows_of(reopen().store.read(PURCHASE_QUARANTINE)) == [(*rows_of(staged)[1], "out_of_range")]
     append_purchases(reopen(), staged)
@@ -114,9 +121,6 @@ def test_feed_load_continues_ids_and_survives_a_stop(spark, reopen, monkeypatch)
     ]
     before = contents(reopen())
 
-    def stop(*_):
-        raise InterruptedError
-
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(versions, "publish_text", stop)
         load_feed(reopen(), table(spark, "purchase_feed", *events))
@@ -139,3 +143,46 @@ def test_feed_load_continues_ids_and_survives_a_stop(spark, reopen, monkeypatch)
     assert rows_of(warehouse.star.customers)[3:] == [(9, 70, "Senior", "Female", False)]
     assert rows_of(warehouse.star.fact)[:3] == before["fact_purchases"]
     assert broken_rules(warehouse.star) == []
+
+
+def test_repeated_members_are_merged_without_changing_figures_by_name(spark, tmp_path, either_size):
+    purchases = [{"location_id": 3, "product_id": 2}, {"location_id": 3}, {"location_id": 2}, {"location_id": None}]
+    locations = [{}, {"location_name": "ohio"}, {}, {}]
+    base = star_of(spark, tmp_path, purchases, dim_locations=locations, dim_products=[{}, {"category": "Coats"}])
+    warehouse = VersionedWarehouse(spark, base, str(tmp_path / "versions"))
+    assert rows_of(merge_duplicates(warehouse)) == [("dim_locations", 3, 1, 2), ("dim_locations", 4, 1, 0)]
+    assert rows_of(warehouse.star["dim_locations"]) == [(1, "Ohio"), (2, "ohio")]
+    named = ("purchase_id", "location_name", "category")
+    assert rows_of(warehouse.star.purchases(*named), *named) == rows_of(base.purchases(*named), *named)
+    assert broken_rules(warehouse.star) == []
+
+
+def test_pending_changes_build_on_each_other_and_appear_at_once(reopen, tmp_path, monkeypatch):
+    staging_dir = data_folder(
+        tmp_path / "staging",
+        staged_customers=[{"customer_id": 8}, {"customer_id": 2, "age": 50}, {"customer_id": 3, "age": 50}],
+        staged_purchases=[
+            {"purchase_id": 11, "customer_id": 8, "product_id": 4},
+            {"purchase_id": 11, "purchase_amount": 12},
+            {"purchase_id": 12, "customer_id": 2, "product_id": 7},
+            {"purchase_id": 10, "purchase_amount": 3},
+        ],
+        delete_requests=[{"customer_id": 2}, {"product_id": 4}, {"product_id": 7}],
+    )
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(maintenance, "delete_unused_members", stop)
+        maintenance.apply_pending(reopen(), staging_dir)
+    assert reopen().store.version == 0
+
+    changes = maintenance.apply_pending(reopen(), staging_dir)
+    assert rows_of(changes.where("inserted + updated + deleted > 0")) == [
+        ("dim_customers", 3, 1, 1, 1, 3),
+        ("dim_products", 3, 0, 0, 1, 2),
+        ("fact_purchases", 3, 1, 1, 1, 3),
+    ]
+    assert reopen().store.version == 1
+    assert rows_of(reopen().star.fact, "purchase_id", "purchase_amount") == [(1, 10), (10, 3), (11, 12)]
+    assert broken_rules(reopen().star) == []
+    applied = contents(reopen())
+    maintenance.apply_pending(reopen(), staging_dir)
+    assert contents(reopen()) == applied

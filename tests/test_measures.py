@@ -48,7 +48,8 @@ def test_discount_split_agrees_with_the_evaluator(star):
 
 def test_cards_agree_with_the_evaluator(star):
     cards = visuals.summary_cards(star, OVERVIEW_SELECTIONS)
-    expected = [(name, *evaluate(star, cards.columns[1:], (), kept).first()) for name, kept in OVERVIEW_SELECTIONS.items()]
+    measures = cards.columns[1:]
+    expected = [(name, *evaluate(star, measures, (), kept).first()) for name, kept in OVERVIEW_SELECTIONS.items()]
     assert_same_rows(cards.collect(), expected)
 
 

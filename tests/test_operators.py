@@ -121,7 +121,8 @@ def test_salted_lookup_spreads_a_key_with_half_the_rows(spark, as_if_large):
 
 
 def test_first_and_last_rows_keep_their_nulls(spark):
-    rows = spark.createDataFrame([(None, 2, "b", 1), (None, 1, None, None), (7, 3, "c", 3)], "k int, at int, s string, n int")
+    values = [(None, 2, "b", 1), (None, 1, None, None), (7, 3, "c", 3)]
+    rows = spark.createDataFrame(values, "k int, at int, s string, n int")
     assert rows_of(first_per_key(rows, ["k"], "at")) == [(7, 3, "c", 3), (None, 1, None, None)]
     assert rows_of(first_per_key(rows.drop("s"), ["k"], "at")) == [(7, 3, 3), (None, 1, None)]
     assert rows_of(last_per_key(rows, ["k"], "at")) == [(7, 3, "c", 3), (None, 2, "b", 1)]

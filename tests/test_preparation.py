@@ -24,8 +24,8 @@ def column(df, name):
 
 def test_fills_use_dropped_rows_and_the_fallback_uses_the_fills(spark, either_size):
     ratings = [("A", 1.0), ("A", 2.0), ("A", None), ("A", None), ("B", 5.0), (None, 4.0), (None, None), ("C", None)]
-    customers = [1, 1, 2, 3, 4, 5, None, 6]
-    rows = [{"customer_id": who, "category": what, "review_rating": how} for who, (what, how) in zip(customers, ratings)]
+    buyers = [1, 1, 2, 3, 4, 5, None, 6]
+    rows = [{"customer_id": who, "category": what, "review_rating": how} for who, (what, how) in zip(buyers, ratings)]
     cleaned = clean(raw(spark, *rows, {"customer_id": None, "category": "C", "review_rating": None, "age": 17}))
     assert column(cleaned.rows, "review_rating") == [1.0, 1.5, 1.5, 5.0, 4.0, 1.75, 1.75]
     assert column(cleaned.rows, "review_rating_imputed") == [False, True, True, False, False, True, True]

@@ -6,8 +6,10 @@ from tests.compare import rows_of
 from tests.samples import star_of, table
 from tillstar.quality import staging
 from tillstar.quality.audit import audit, broken_rules
+from tillstar.quality.drift import value_drift
 from tillstar.quality.purchases import gate_batches
 from tillstar.quality.queries import load_rule_audit
+from tillstar.quality.reconcile import row_changes, stale_features
 from tillstar.quality.rules import schema_rules
 from tillstar.warehouse.schema import FACT, LOAD, STRICT
 
@@ -29,7 +31,8 @@ def test_audit_counts_the_rows_that_break_each_rule(spark, tmp_path):
         {"season": "Autumn", "previous_purchases": -1},
     ]
     customers = [{"age": 17}, {"age": 121, "gender": "F"}]
-    star = star_of(spark, tmp_path, purchases, dim_customers=customers, dim_locations=[{}, {}, {"location_name": "ohio"}])
+    locations = [{}, {}, {"location_name": "ohio"}]
+    star = star_of(spark, tmp_path, purchases, dim_customers=customers, dim_locations=locations)
     refused_by_both = {
         ("purchase_id", "unique", 2),
         ("product_id", "foreign_key", 2),
@@ -104,3 +107,33 @@ def test_batch_verdicts(spark):
         (3, 1, "warn"),
         (4, 1, "fail"),
     ]
+
+
+def test_a_value_that_moves_to_a_null_neighbour_is_an_update(spark, tmp_path):
+    before = star_of(spark, tmp_path / "before", [{"product_id": None}, {}, {}])
+    after = star_of(spark, tmp_path / "after", [{"location_id": None}, {}, {"purchase_id": 4}])
+    assert (FACT, 3, 1, 1, 1, 3) in rows_of(row_changes(before, after))
+
+
+def test_features_that_were_left_behind_are_counted(spark, tmp_path):
+    current = {"estimated_annual_spend": "121.67"}
+    purchases = [current, current | {"purchase_amount": 11}, current | {"previous_purchases": 101}]
+    found = stale_features(star_of(spark, tmp_path, purchases, dim_customers=[{}, {"age": 41}]))
+    assert dict(rows_of(found, "column_name", "mismatches")) == {
+        "age_group": 1,
+        "estimated_clv": 2,
+        "estimated_annual_spend": 1,
+        "sentiment_class": 0,
+        "loyalty_segment": 1,
+    }
+
+
+def test_drift_is_zero_for_the_same_mix_and_one_for_disjoint_values(spark):
+    columns = ["same", "shifted", "disjoint"]
+    stored = spark.createDataFrame([("a", "a", "a"), ("b", "b", "a")], columns)
+    arrived = spark.createDataFrame([("a", "a", "A"), ("b", "a", "A"), ("a", "a", "a "), ("b", None, "A")], columns)
+    assert rows_of(value_drift(stored, arrived, columns)) == [
+        ("disjoint", 2, 1, 1),
+        ("same", 0, 0, 0),
+        ("shifted", 1, 0.25, 0.5),
+    ]

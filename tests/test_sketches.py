@@ -76,4 +76,5 @@ def test_customer_reach_is_within_five_percent_at_every_level(spark, data_dir):
 def test_sketches_of_separate_loads_count_a_customer_once(spark, tmp_path):
     star = star_of(spark, tmp_path, [{"previous_purchases": 0}, {"customer_id": 2, "previous_purchases": 0}])
     sketches = reach_sketches(star, ["season"])
-    assert rows_of(reach_with_subtotals(sketches.union(sketches), ["season"])) == [(0, "Fall", 4, 2, 0), (1, None, 4, 2, 0)]
+    reach = reach_with_subtotals(sketches.union(sketches), ["season"])
+    assert rows_of(reach) == [(0, "Fall", 4, 2, 0), (1, None, 4, 2, 0)]

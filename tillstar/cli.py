@@ -11,6 +11,8 @@ from tillstar.errors import DataError, SetupError, TillstarError
 from tillstar.measures.definitions import DASHBOARD_MEASURES, MEASURES
 from tillstar.measures.evaluation import evaluate
 from tillstar.plans.etl import run_etl
+from tillstar.plans.exploration import FLAT_TABLE, explore_exports
+from tillstar.plans.maintenance import apply_pending
 from tillstar.plans.publishing import load_and_publish, publish_dashboard, publish_reports
 from tillstar.quality.audit import audit
 from tillstar.quality.rules import schema_rules
@@ -24,9 +26,12 @@ from tillstar.storage import materialize
 from tillstar.streaming import customers, ingest, monitor, sales
 from tillstar.streaming.feed import watch_feed
 from tillstar.warehouse.schema import LOAD, STRICT
+from tillstar.warehouse.star import Star
+from tillstar.warehouse.versioned import open_warehouse
 
 log = logging.getLogger(__name__)
 
+CHANGES_HELP = "read the warehouse with the changes that are kept in this folder"
 RULE_SETS = {"load": LOAD, "strict": STRICT}
 # The jobs on the purchase feed, and those of them that also read the warehouse.
 FEED_JOBS = {
@@ -65,6 +70,8 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(handler=handler)
         for path in paths:
             subparser.add_argument(f"--{path}", required=True, metavar="PATH")
+        if "warehouse" in paths and "changes" not in paths:
+            subparser.add_argument("--changes", metavar="PATH", help=CHANGES_HELP)
         if shows:
             subparser.add_argument("--show", type=int, default=50, metavar="ROWS", help="how many rows to print")
             subparser.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet folder")
@@ -75,6 +82,10 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument("--rules", choices=RULE_SETS, default="load", help="what the warehouse demands")
         loader.add_argument("--catalog", metavar="NAME", help="the catalog database to register the tables in")
         loader.add_argument("--publish", action="store_true", help=f"also load the database in {URL_VARIABLE}")
+    explore = command("explore", _explore, "input", "output")
+    explore.add_argument("--publish", action="store_true", help=f"also load the database in {URL_VARIABLE}")
+    explore.add_argument("--table", default=FLAT_TABLE, metavar="NAME", help="the database table to replace")
+    command("apply", _apply, "warehouse", "input", "changes")
     command("reports", _reports, "warehouse", "output")
     command("dashboard", _dashboard, "warehouse", "output")
     command("audit", _audit, "warehouse").add_argument("--rules", choices=RULE_SETS, default="strict")
@@ -89,6 +100,8 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "input", "output", shows=False)
     stream.add_argument("job", choices=["csv", *FEED_JOBS, *WAREHOUSE_FEED_JOBS])
     stream.add_argument("--warehouse", metavar="PATH", help=f"needed by {', '.join(WAREHOUSE_FEED_JOBS)}")
+    stream.add_argument("--changes", metavar="PATH", help=CHANGES_HELP)
+    stream.add_argument("--files", type=int, metavar="COUNT", help="the most files to take up in one batch")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, and look for arrivals this often")
 
     query = command("query", _query, "data")
@@ -108,19 +121,30 @@ def _all(options: argparse.Namespace) -> None:
     _emit(load_and_publish(_session(options), options.input, options.output, **_etl_options(options)), options)
 
 
+def _explore(options: argparse.Namespace) -> None:
+    """Profile a folder of CSV exports and turn it into one flat table."""
+    database = _database(options)
+    _emit(explore_exports(_session(options), options.input, options.output, database, options.table), options)
+
+
+def _apply(options: argparse.Namespace) -> None:
+    """Apply the staged rows and delete requests of a data folder to a warehouse, as one new version."""
+    _emit(apply_pending(open_warehouse(_session(options), options.warehouse, options.changes), options.input), options)
+
+
 def _reports(options: argparse.Namespace) -> None:
     """Publish the six business reports."""
-    _emit(publish_reports(read_star(_session(options), options.warehouse), options.output), options)
+    _emit(publish_reports(_star(options), options.output), options)
 
 
 def _dashboard(options: argparse.Namespace) -> None:
     """Publish the table behind the dashboard."""
-    _emit(publish_dashboard(read_star(_session(options), options.warehouse), options.output), options)
+    _emit(publish_dashboard(_star(options), options.output), options)
 
 
 def _audit(options: argparse.Namespace) -> None:
     """Show the rules that a warehouse breaks, and fail if there are any."""
-    star = read_star(_session(options), options.warehouse)
+    star = _star(options)
     broken = materialize(audit(star, schema_rules(RULE_SETS[options.rules])).where("NOT passed"))
     _emit(broken, options)
     if not broken.isEmpty():
@@ -134,28 +158,28 @@ def _infer(options: argparse.Namespace) -> None:
 
 def _sql(options: argparse.Namespace) -> None:
     """Answer a SQL question over the warehouse's tables."""
-    _emit(run_sql(read_star(_session(options), options.warehouse), options.question), options)
+    _emit(run_sql(_star(options), options.question), options)
 
 
 def _measures(options: argparse.Namespace) -> None:
     """Evaluate measures under any grouping and filters."""
-    star = read_star(_session(options), options.warehouse)
+    star = _star(options)
     filters = {column: values for column, *values in options.where}
     _emit(evaluate(star, options.measure or DASHBOARD_MEASURES, options.by, filters), options)
 
 
 def _stream(options: argparse.Namespace) -> None:
     """Run a stream job over the files that arrive in a folder."""
+    if options.job in WAREHOUSE_FEED_JOBS and not options.warehouse:
+        raise SetupError(f"the {options.job} job needs --warehouse")
     spark = _session(options)
     if options.job == "csv":
-        job = ingest.csv_arrivals(spark, options.input, options.output)
+        job = ingest.csv_arrivals(spark, options.input, options.output, options.files)
     elif options.job in FEED_JOBS:
-        job = FEED_JOBS[options.job](watch_feed(spark, options.input), options.output)
-    elif options.warehouse:
-        star = read_star(spark, options.warehouse)
-        job = WAREHOUSE_FEED_JOBS[options.job](watch_feed(spark, options.input), options.output, star)
+        job = FEED_JOBS[options.job](watch_feed(spark, options.input, options.files), options.output)
     else:
-        raise SetupError(f"the {options.job} job needs --warehouse")
+        feed = watch_feed(spark, options.input, options.files)
+        job = WAREHOUSE_FEED_JOBS[options.job](feed, options.output, _star(options))
     job.start(options.every).awaitTermination()
 
 
@@ -178,15 +202,29 @@ def _session(options: argparse.Namespace) -> SparkSession:
     return build_session(options.master)
 
 
-def _etl_options(options: argparse.Namespace) -> dict:
+def _star(options: argparse.Namespace) -> Star:
+    spark = _session(options)
+    if not options.changes:
+        return read_star(spark, options.warehouse)
+    warehouse = open_warehouse(spark, options.warehouse, options.changes)
+    if not warehouse.store.version:
+        raise FileNotFoundError(f"no changes are kept in {options.changes}")
+    return warehouse.star
+
+
+def _database(options: argparse.Namespace) -> Database | None:
     database = Database.from_environment() if options.publish else None
     if options.publish and database is None:
         raise SetupError(f"--publish needs a JDBC URL in {URL_VARIABLE}")
+    return database
+
+
+def _etl_options(options: argparse.Namespace) -> dict:
     return {
         "one_per_customer": not options.all_purchases,
         "schema": RULE_SETS[options.rules],
         "catalog_name": options.catalog,
-        "database": database,
+        "database": _database(options),
     }
 
 

@@ -74,3 +74,12 @@ def sentiment_class(rating: Column | str) -> Column:
 def loyalty_segment(previous_purchases: Column | str) -> Column:
     """The loyalty band for 0 to 100 earlier purchases, else null."""
     return F.when(as_column(previous_purchases) >= 0, band(previous_purchases, LOYALTY_LIMITS, LOYALTY_SEGMENTS))
+
+
+def purchase_estimates(amount: str = "purchase_amount", rating: str = "review_rating") -> dict[str, Column]:
+    """The features that follow from a purchase's amount and rating, by their names in the warehouse."""
+    return {
+        "estimated_clv": estimated_clv(amount, "previous_purchases"),
+        "estimated_annual_spend": estimated_annual_spend(amount, "purchase_frequency_days"),
+        "sentiment_class": sentiment_class(rating),
+    }

@@ -72,7 +72,7 @@ MEASURES = {
     "repeat_customers": _count("_repeat_customers"),
     "promoters": _count("_promoters"),
     "detractors": _count("_detractors"),
-    "nps_given_only": _ratio("_given_net", "_given_ratings"),
+    "nps_given_only": Measure(_ratio("_given_net", "_given_ratings"), ("_given_net", "_given_ratings")),
 }
 
 

@@ -64,9 +64,11 @@ def best_unseen(
     left = customers.select("*", customer_block, _every(slices).alias("slice"))
     left = left.join(histories, ["customer_id", "slice"], "left")
     right = products.select("*", _every(blocks).alias("block"), product_slice)
-    # The rows are few for the work that they cause, so Spark must not merge their partitions by size.
-    tiles = [side.repartition(blocks * slices, "block", "slice").groupBy("block", "slice") for side in (left, right)]
-    best = tiles[0].cogroup(tiles[1]).applyInArrow(_tile_scorer(count), f"{_SUGGESTION}, score double")
+    # The rows are few for the work that they cause, so each tile gets a task of its own whatever its size.
+    tile = F.col("block") * slices + F.col("slice")
+    left, right = (side.withColumn("tile", tile).repartitionById(blocks * slices, "tile") for side in (left, right))
+    tiles = left.groupBy("tile").cogroup(right.groupBy("tile"))
+    best = tiles.applyInArrow(_tile_scorer(count), f"{_SUGGESTION}, score double")
     if slices > 1:
         best = top_per_group(best, ["customer_id"], [F.desc("score"), F.asc("product_id")], count, "suggestion_rank")
     return best.drop("score")

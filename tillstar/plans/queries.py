@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans.etl import run_etl, store_export
+from tillstar.plans.exploration import explore_exports
+from tillstar.plans.maintenance import apply_pending
 from tillstar.plans.publishing import load_and_publish, publish_dashboard, publish_reports
 from tillstar.plans.refresh import refresh_warehouse, table_extents
 from tillstar.sources.csv_archive import restore_csv_files
 from tillstar.sources.tables import read_star, read_table
 from tillstar.storage import output_folder
 from tillstar.warehouse.schema import DIMENSIONS
+from tillstar.warehouse.versioned import open_warehouse
 
 
 def etl_csv_to_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,6 +29,16 @@ def etl_star_all_purchases(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
+def csv_exploration_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Profile the archived CSV exports, flatten them for analysts, and return each column's missing values."""
+    return explore_exports(spark, restore_csv_files(spark, data_dir), output_folder(spark, output_dir))
+
+
+def apply_pending_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all staged rows and delete requests as one version, and count what changed in each table."""
+    return apply_pending(open_warehouse(spark, data_dir, output_folder(spark, output_dir)), data_dir)
+
+
 def warehouse_full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the six tables, reload them as named catalog tables, and return each one's size and key range."""
     folder = f"{output_folder(spark, output_dir)}/warehouse"

@@ -20,15 +20,12 @@ FEATURE_COLUMNS = (
 
 def add_features(purchases: DataFrame) -> DataFrame:
     """Add the six business features. Each needs only its own row, so this also works on a stream."""
-    days = features.frequency_days("frequency_of_purchases")
-    return purchases.withColumns({"age_group": features.age_group("age"), "purchase_frequency_days": days}).withColumns(
-        {
-            "estimated_clv": features.estimated_clv("purchase_amount", "previous_purchases"),
-            "estimated_annual_spend": features.estimated_annual_spend("purchase_amount", "purchase_frequency_days"),
-            "sentiment_class": features.sentiment_class("review_rating"),
-            "loyalty_segment": features.loyalty_segment("previous_purchases"),
-        }
-    )
+    habits = {
+        "age_group": features.age_group("age"),
+        "purchase_frequency_days": features.frequency_days("frequency_of_purchases"),
+        "loyalty_segment": features.loyalty_segment("previous_purchases"),
+    }
+    return purchases.withColumns(habits).withColumns(features.purchase_estimates())
 
 
 def quantile_band(column: str, values: ValueCounts, labels: Sequence[str]) -> Column:

@@ -34,14 +34,10 @@ def refuse_fatal_values(counts: Mapping[str, int]) -> None:
         raise DataError("; ".join(broken))
 
 
-def distinct_events(feed: DataFrame) -> DataFrame:
-    """One row per purchase of a feed that delivers at least once. Works on a table and on a stream."""
-    return feed.dropDuplicates(["event_id"])
-
-
 def gate_batches(feed: DataFrame) -> DataFrame:
     """Per uploaded batch, the check counts and a verdict: ``fail`` on a fatal value, else ``warn`` or ``pass``."""
-    customers = distinct_events(feed).groupBy("batch_id", "customer_id").agg(F.count("*").alias("n"), *check_counts())
+    events = feed.dropDuplicates(["event_id"])
+    customers = events.groupBy("batch_id", "customer_id").agg(F.count("*").alias("n"), *check_counts())
     batches = customers.groupBy("batch_id").agg(
         F.sum("n").alias("row_count"),
         *(F.sum(name).alias(name) for name in CHECKS),

@@ -6,11 +6,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.preparation.cleaning import tidy_flags
+from tillstar.preparation.enrichment import add_features
 from tillstar.quality import staging
 from tillstar.quality.audit import audit
+from tillstar.quality.drift import STEADY_COLUMNS, value_drift
 from tillstar.quality.purchases import gate_batches
+from tillstar.quality.reconcile import stale_features
 from tillstar.quality.rules import LOAD_RULES, STRICT_ONLY_RULES
 from tillstar.sources.tables import read_star, read_table
+from tillstar.warehouse.build import WAREHOUSE_NAMES
 from tillstar.warehouse.schema import CUSTOMERS, FACT, STRICT, Table
 
 # Each staging table and the warehouse table that it is meant for.
@@ -22,6 +27,13 @@ def feed_batch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate_batches(read_table(spark, data_dir, "purchase_feed"))
 
 
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the mix of values in the uploaded purchases is from that in the warehouse, column by column."""
+    events = read_table(spark, data_dir, "purchase_feed").dropDuplicates(["event_id"])
+    arrived = add_features(tidy_flags(events)).withColumnsRenamed(WAREHOUSE_NAMES)
+    return value_drift(read_star(spark, data_dir).purchases(*STEADY_COLUMNS), arrived)
+
+
 def strict_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored rows that break each strict rule which loading does not enforce."""
     return audit(read_star(spark, data_dir), STRICT_ONLY_RULES)
@@ -32,6 +44,11 @@ def load_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit(read_star(spark, data_dir), LOAD_RULES)
 
 
+def derived_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored features that no longer follow from the values which they were derived from."""
+    return stale_features(read_star(spark, data_dir))
+
+
 def staged_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in every required column of the staged rows."""
     return _for_staging_tables(spark, data_dir, staging.missing_values)

@@ -1,9 +1,9 @@
-"""One profile per customer."""
+"""Customers one by one: their profiles, and how their loyalty has moved."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.arithmetic import cents, from_cents
+from tillstar.functions.arithmetic import cents, from_cents, ratio
 from tillstar.operators.groups import most_frequent
 from tillstar.warehouse.star import Star
 
@@ -35,3 +35,24 @@ def customer_profiles(star: Star) -> DataFrame:
         F.col("latest.purchase_id").alias("last_purchase_id"),
         "latest.loyalty_segment",
     )
+
+
+def loyalty_moves(star: Star) -> DataFrame:
+    """How many customers went from each loyalty segment at their first purchase to each at their latest one.
+
+    Only customers with several purchases count. The share is of all those who started in the same segment.
+    """
+    customers = star.fact.where("customer_id IS NOT NULL").groupBy("customer_id")
+    customers = customers.agg(
+        F.min_by("loyalty_segment", "purchase_id").alias("first_segment"),
+        F.max_by("loyalty_segment", "purchase_id").alias("latest_segment"),
+        F.count("*").alias("orders"),
+        F.sum(cents("purchase_amount")).alias("spend"),
+    )
+    moves = customers.where("orders > 1").groupBy("first_segment", "latest_segment")
+    starters = F.sum(F.count("*")).over(Window.partitionBy("first_segment"))
+    return moves.agg(
+        F.count("*").alias("customers"),
+        ratio(F.count("*"), starters).alias("share_of_first_segment"),
+        from_cents(F.sum("spend")).alias("total_spend"),
+    )

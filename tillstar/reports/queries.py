@@ -1,8 +1,8 @@
-"""Named queries that report on a data folder's warehouse."""
+"""Named queries that report on a data folder's purchases."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.reports import affinity, customers, merchandising, operations, pareto, rfm
+from tillstar.reports import affinity, customers, merchandising, operations, pareto, retention, rfm
 from tillstar.sources.tables import read_star, read_table
 
 
@@ -81,6 +81,21 @@ def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_profiles(read_star(spark, data_dir))
 
 
+def loyalty_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how customers moved between loyalty segments from their first purchase to their latest."""
+    return customers.loyalty_moves(read_star(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the customers who first appear in the feed in each month through the months after it."""
+    return retention.monthly_cohorts(read_table(spark, data_dir, "purchase_feed"))
+
+
+def stated_frequency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether customers buy as often as they say, which recency scores and annual spend take on trust."""
+    return retention.stated_and_observed_gaps(read_table(spark, data_dir, "purchase_feed"))
+
+
 def product_affinity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of products that at least three customers both bought, for cross-selling."""
     return affinity.affinity_pairs(read_star(spark, data_dir))

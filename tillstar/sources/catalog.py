@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.functions.text import sql_name, sql_text
 from tillstar.session import run_together
 from tillstar.sources.tables import table_path
-from tillstar.storage import absolute
+from tillstar.storage import make_folder
 from tillstar.warehouse.schema import DIMENSIONS, FACT, LOAD, TABLE_NAMES
 from tillstar.warehouse.star import Star
 
@@ -19,12 +19,12 @@ def recreate_tables(star: Star, database: str, folder: str) -> Star:
     follows a half-finished one ends with complete tables.
     """
     spark = star.spark
-    location = absolute(spark, folder)
+    location = make_folder(spark, folder)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION {sql_text(location)}")
     for name in reversed(TABLE_NAMES):
         spark.sql(f"DROP TABLE IF EXISTS {_qualified(database, name)}")
     for name, table in LOAD.items():
-        files = sql_text(table_path(location, name))
+        files = sql_text(make_folder(spark, table_path(location, name)))
         spark.sql(f"CREATE TABLE {_qualified(database, name)} ({table.ddl}) USING parquet LOCATION {files}")
 
     def load(name: str) -> None:

@@ -54,9 +54,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
-def absolute(spark: SparkSession, path: str) -> str:
-    """``path`` with its file system and working folder spelled out."""
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its path with file system and working folder spelled out."""
     filesystem, target = _locate(spark, path)
+    filesystem.mkdirs(target)
     return filesystem.makeQualified(target).toString()
 
 

@@ -1,8 +1,10 @@
 """The purchase feed as a stream: from a folder that shops upload to, or replayed from a stored table."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.joins import estimated_bytes
@@ -23,17 +25,33 @@ def watch_feed(spark: SparkSession, folder: str, files_per_arrival: int | None =
     return (reader.option("maxFilesPerTrigger", files_per_arrival) if files_per_arrival else reader).parquet(folder)
 
 
+def distinct_events(feed: DataFrame) -> DataFrame:
+    """The first delivery of each event in a stream.
+
+    A stream drops repeats only after it has shuffled them, so a shop that is stuck resending one event would
+    swamp one task. Each task therefore thins out its own rows first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["event_id"], return_index=True)
+            yield batch.take(firsts)
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["event_id"])
+
+
 def replay(
     spark: SparkSession,
     path: str,
     make_job: Callable[[DataFrame, str], StreamJob],
     folder: str,
+    columns: Sequence[str] = ("*",),
     arrivals: int = REPLAY_ARRIVALS,
 ) -> DataFrame:
     """Run a stream job in ``folder`` over the feed stored at ``path``, in several arrivals, and return its result.
 
-    An arrival is a share of the feed's files. A feed with too few files for that is first copied into smaller
-    ones. A second call resumes the first.
+    An arrival is a share of the feed's files. If it has too few for that, the ``columns`` that the job reads
+    are first copied into smaller files. A second call resumes the first.
     """
     feed = spark.read.schema(SCHEMAS["purchase_feed"]).parquet(path)
     size = estimated_bytes(feed)
@@ -43,7 +61,8 @@ def replay(
         path = f"{folder}/inbox"
         if not exists(spark, f"{path}/_SUCCESS"):
             rows_per_file = math.ceil(feed.count() / (arrivals * tasks))
-            feed.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
+            feed.select(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
         feed = spark.read.schema(feed.schema).parquet(path)
     files_per_arrival = math.ceil(len(feed.inputFiles()) / arrivals)
-    return make_job(watch_feed(spark, path, files_per_arrival), folder).catch_up(state_partitions=tasks)
+    stream = watch_feed(spark, path, files_per_arrival).select(*columns)
+    return make_job(stream, folder).catch_up(state_partitions=tasks)

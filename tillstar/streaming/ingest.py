@@ -9,12 +9,13 @@ from tillstar.functions.arithmetic import money_or_zero
 from tillstar.preparation.cleaning import tidy_flags
 from tillstar.preparation.enrichment import add_features
 from tillstar.preparation.imputation import MedianFill
-from tillstar.quality.purchases import CHECKS, distinct_events
+from tillstar.quality.purchases import CHECKS
 from tillstar.session import run_together
 from tillstar.sources.csv_text import scan_lines
 from tillstar.sources.purchase_csv import parse_lines
 from tillstar.sources.tables import PURCHASE_DDL
 from tillstar.storage import cached, scratch_path
+from tillstar.streaming.feed import distinct_events
 from tillstar.streaming.job import StreamJob
 from tillstar.streaming.sinks import AppendOnlyTable
 from tillstar.warehouse.star import Star

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.quality.purchases import CHECKS, distinct_events
-from tillstar.streaming.feed import IS_LATE
+from tillstar.quality.purchases import CHECKS
+from tillstar.streaming.feed import IS_LATE, distinct_events
 from tillstar.streaming.job import StreamJob
 from tillstar.streaming.sinks import LiveTable
 

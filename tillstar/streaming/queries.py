@@ -3,7 +3,7 @@
 Given an ``output_dir``, a second call resumes from the first one's checkpoint.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,8 @@ from tillstar.streaming.job import StreamJob
 from tillstar.streaming.monitor import quality_monitor
 from tillstar.streaming.sales import category_leaderboard, daily_sales, shipping_report
 
+_SALE = ("event_id", "purchase_amount")
+
 
 def stream_csv_folder_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Deliver the archived CSV exports to a watched folder, load each once, and sum up what each brought."""
@@ -30,7 +32,8 @@ def stream_csv_folder_ingest(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_clean_to_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean and enrich purchases as they arrive, and show the accepted and the quarantined ones."""
-    return _replay(spark, data_dir, output_dir, cleaned_events, star=read_star(spark, data_dir)).select(
+    job = partial(cleaned_events, star=read_star(spark, data_dir))
+    return _replay(spark, data_dir, output_dir, "cleaned_events", job, ["*"]).select(
         "event_id",
         "outcome",
         "customer_id",
@@ -46,36 +49,48 @@ def stream_clean_to_table(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_first_purchase(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hold each customer's earliest purchase, even when it arrives after later ones."""
-    return _replay(spark, data_dir, output_dir, first_purchases)
+    columns = [*_SALE, "customer_id", "item_purchased", "category"]
+    return _replay(spark, data_dir, output_dir, "first_purchases", first_purchases, columns)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep daily sales per category current, with late purchases shown separately."""
-    return _replay(spark, data_dir, output_dir, daily_sales)
+    columns = [*_SALE, "purchased_at", "sent_at", "category"]
+    return _replay(spark, data_dir, output_dir, "daily_sales", daily_sales, columns)
 
 
 def stream_shipping_economics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the shipping report current, looking up each purchase's customer in the warehouse."""
-    return _replay(spark, data_dir, output_dir, shipping_report, star=read_star(spark, data_dir))
+    job = partial(shipping_report, star=read_star(spark, data_dir))
+    columns = [*_SALE, "customer_id", "shipping_type", "review_rating"]
+    return _replay(spark, data_dir, output_dir, "shipping_report", job, columns)
 
 
 def stream_customer_spend_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each customer's lifetime orders and spend current, starting from the warehouse."""
-    return _replay(spark, data_dir, output_dir, lifetime_spend, star=read_star(spark, data_dir))
+    job = partial(lifetime_spend, star=read_star(spark, data_dir))
+    return _replay(spark, data_dir, output_dir, "lifetime_spend", job, [*_SALE, "customer_id", "purchased_at"])
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch the feed's data quality over sliding seven-day periods."""
-    return _replay(spark, data_dir, output_dir, quality_monitor)
+    columns = [*_SALE, "purchased_at", "sent_at", "age", "review_rating"]
+    return _replay(spark, data_dir, output_dir, "quality_monitor", quality_monitor, columns)
 
 
 def stream_category_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each season's category ranking current, with discounted share and target status."""
-    return _replay(spark, data_dir, output_dir, category_leaderboard)
+    columns = [*_SALE, "season", "category", "discount_applied"]
+    return _replay(spark, data_dir, output_dir, "category_leaderboard", category_leaderboard, columns)
 
 
 def _replay(
-    spark: SparkSession, data_dir: str, output_dir: str | None, job: Callable[..., StreamJob], **inputs
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    name: str,
+    job: Callable[[DataFrame, str], StreamJob],
+    columns: Sequence[str],
 ) -> DataFrame:
-    folder = f"{output_folder(spark, output_dir)}/{job.__name__}"
-    return replay(spark, table_path(data_dir, "purchase_feed"), partial(job, **inputs), folder)
+    folder = f"{output_folder(spark, output_dir)}/{name}"
+    return replay(spark, table_path(data_dir, "purchase_feed"), job, folder, columns)

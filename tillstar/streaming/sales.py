@@ -7,9 +7,8 @@ from tillstar.functions.arithmetic import money_or_zero, money_sum, ratio
 from tillstar.measures.definitions import SALES_TARGET, sales_status_sql
 from tillstar.operators.groups import last_per_key
 from tillstar.operators.joins import lookup
-from tillstar.quality.purchases import distinct_events
 from tillstar.storage import cached
-from tillstar.streaming.feed import IS_LATE
+from tillstar.streaming.feed import IS_LATE, distinct_events
 from tillstar.streaming.job import StreamJob
 from tillstar.streaming.sinks import LiveTable
 from tillstar.warehouse.schema import VALID_AMOUNT, VALID_RATING
@@ -47,10 +46,11 @@ def category_leaderboard(feed: DataFrame, folder: str, target: float = SALES_TAR
     """Each season's categories with revenue, orders, discounted share, rank and their colour against ``target``."""
     columns = ("season", "category", "discount_applied = 'Yes' AS discounted")
     sales = sales_events(feed, *columns, where="season IS NOT NULL AND category IS NOT NULL")
+    revenue = money_sum("purchase_amount")
     totals = sales.groupBy("season", "category").agg(
-        money_sum("purchase_amount").alias("total_revenue"),
+        revenue.alias("total_revenue"),
         F.count("*").alias("order_count"),
-        ratio(F.expr("sum(if(discounted, purchase_amount, NULL))"), F.sum("purchase_amount")).alias("promo_sales_ratio"),
+        ratio(F.expr("sum(if(discounted, purchase_amount, NULL))"), revenue).alias("promo_sales_ratio"),
     )
     standing = {
         "category_sales_rank": F.rank().over(Window.partitionBy("season").orderBy(F.desc("total_revenue"))),

@@ -12,16 +12,16 @@ from tillstar.errors import DataError
 from tillstar.functions.arithmetic import money_or_zero
 from tillstar.operators.joins import lookup
 from tillstar.storage import materialize
+from tillstar.warehouse.members import MEMBER, member_uses, members_named_in
 from tillstar.warehouse.schema import CUSTOMERS, FACT, LOOKUP_DIMENSIONS
 from tillstar.warehouse.star import Star
-from tillstar.warehouse.versioned import VersionedWarehouse
+from tillstar.warehouse.versioned import Warehouse
 
 CUSTOMER_LOG = "customer_deletions"
 MEMBER_LOG = "member_deletions"
-_MEMBER = ["table_name", "member_id"]
 
 
-def delete_customers(warehouse: VersionedWarehouse, requests: DataFrame) -> DataFrame:
+def delete_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Remove the requested customers and their purchases in one version, and return a log of what went."""
     star = warehouse.star
     named = requests.where("customer_id IS NOT NULL").groupBy("customer_id").agg(F.count("*").alias("request_count"))
@@ -48,10 +48,10 @@ def delete_customers(warehouse: VersionedWarehouse, requests: DataFrame) -> Data
         }
     )
     _confirm_absent(warehouse.star, ids)
-    return warehouse.store.read(CUSTOMER_LOG)
+    return warehouse.read(CUSTOMER_LOG)
 
 
-def delete_unused_members(warehouse: VersionedWarehouse, requests: DataFrame) -> DataFrame:
+def delete_unused_members(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Remove the requested products, locations, shipping types and payment methods that no purchase uses.
 
     Returns a log with each member's ``outcome``: ``deleted``, ``refused`` or ``not_found``.
@@ -62,12 +62,12 @@ def delete_unused_members(warehouse: VersionedWarehouse, requests: DataFrame) ->
         for table in LOOKUP_DIMENSIONS
     )
     log = materialize(
-        _members_named_in(requests)
+        members_named_in(requests)
         .distinct()
-        .join(reduce(DataFrame.union, stored), _MEMBER, "left")
-        .join(_members_named_in(star.fact).groupBy(_MEMBER).agg(F.count("*").alias("uses")), _MEMBER, "left")
+        .join(reduce(DataFrame.union, stored), MEMBER, "left")
+        .join(member_uses(star.fact), MEMBER, "left")
         .selectExpr(
-            *_MEMBER,
+            *MEMBER,
             "coalesce(uses, 0) AS blocking_purchases",
             "CASE WHEN found IS NULL THEN 'not_found' WHEN uses > 0 THEN 'refused' ELSE 'deleted' END AS outcome",
         )
@@ -77,12 +77,7 @@ def delete_unused_members(warehouse: VersionedWarehouse, requests: DataFrame) ->
         deleted = log.where(f"outcome = 'deleted' AND table_name = '{table.name}'").select("member_id").toDF(table.key)
         remaining[table.name] = star[table.name].join(deleted, table.key, "left_anti")
     warehouse.commit(replace={**remaining, MEMBER_LOG: log})
-    return warehouse.store.read(MEMBER_LOG)
-
-
-def _members_named_in(rows: DataFrame) -> DataFrame:
-    ids = [F.col(table.key).alias(table.name) for table in LOOKUP_DIMENSIONS]
-    return rows.unpivot([], ids, *_MEMBER).where("member_id IS NOT NULL")
+    return warehouse.read(MEMBER_LOG)
 
 
 def _confirm_absent(star: Star, ids: DataFrame) -> None:

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillstar.operators.groups import first_per_key
 from tillstar.operators.joins import lookup
@@ -13,6 +12,7 @@ from tillstar.session import run_together
 from tillstar.sources.versions import VersionedStore
 from tillstar.storage import materialize
 from tillstar.warehouse import build
+from tillstar.warehouse.members import lowest_ids
 from tillstar.warehouse.schema import CUSTOMERS, DIMENSIONS, FACT, LOAD, LOOKUP_DIMENSIONS, Table
 from tillstar.warehouse.star import Star
 from tillstar.warehouse.versioned import VersionedWarehouse
@@ -53,7 +53,7 @@ def load_feed(warehouse: VersionedWarehouse, feed: DataFrame) -> DataFrame:
             EVENT_QUARANTINE: events.where("refusal IS NOT NULL"),
         }
     )
-    return warehouse.store.read(LOADED_EVENTS)
+    return warehouse.read(LOADED_EVENTS)
 
 
 def _unseen_events(feed: DataFrame, store: VersionedStore) -> DataFrame:
@@ -82,7 +82,7 @@ def _assign_ids(accepted: DataFrame, star: Star) -> tuple[DataFrame, dict[str, D
         ],
     )
     new_members = {table.name: rows for table, rows in zip(DIMENSIONS, additions)}
-    members = {table.name: _lowest_ids(star, table).unionByName(new_members[table.name]) for table in LOOKUP_DIMENSIONS}
+    members = {table.name: lowest_ids(star, table).unionByName(new_members[table.name]) for table in LOOKUP_DIMENSIONS}
     purchases = build.build_fact(cleaned.rows, members, "event_id", cleaned.report.kept_rows, last_id)
 
     newcomers = new_members[CUSTOMERS].selectExpr("customer_id", "true AS is_new")
@@ -95,7 +95,3 @@ def _new_members(purchases: DataFrame, star: Star, table: Table) -> DataFrame:
     if table.name == CUSTOMERS:
         return materialize(build.build_customers(purchases, "event_id").join(star.customers, table.key, "left_anti"))
     return build.build_dimension(purchases, table, "event_id", star[table.name])
-
-
-def _lowest_ids(star: Star, table: Table) -> DataFrame:
-    return star[table.name].groupBy(*table.attributes).agg(F.min(table.key).alias(table.key))

@@ -13,13 +13,13 @@ from tillstar.quality.rules import table_rules
 from tillstar.quality.staging import LOADED, conform, decide_outcomes
 from tillstar.storage import materialize
 from tillstar.warehouse.schema import CUSTOMERS, FACT, LOAD, STRICT, VALID_AMOUNT, VALID_RATING, Schema
-from tillstar.warehouse.versioned import VersionedWarehouse
+from tillstar.warehouse.versioned import Warehouse
 
 PURCHASE_QUARANTINE = "quarantined_purchases"
 CUSTOMER_QUARANTINE = "quarantined_customers"
 
 
-def append_purchases(warehouse: VersionedWarehouse, staged: DataFrame, schema: Schema = STRICT) -> DataFrame:
+def append_purchases(warehouse: Warehouse, staged: DataFrame, schema: Schema = STRICT) -> DataFrame:
     """Append the staged purchases that meet every rule, and return each staged row's outcome.
 
     The refused rows of this run become the quarantine table, unchanged and with their outcome.
@@ -34,7 +34,7 @@ def append_purchases(warehouse: VersionedWarehouse, staged: DataFrame, schema: S
     return outcomes
 
 
-def upsert_customers(warehouse: VersionedWarehouse, staged: DataFrame, schema: Schema = LOAD) -> DataFrame:
+def upsert_customers(warehouse: Warehouse, staged: DataFrame, schema: Schema = LOAD) -> DataFrame:
     """Merge each customer's latest valid staged row into the dimension, and quarantine this run's invalid rows.
 
     Returns the new dimension with a ``merge_action`` of ``inserted``, ``updated`` or ``unchanged``.
@@ -54,7 +54,7 @@ def upsert_customers(warehouse: VersionedWarehouse, staged: DataFrame, schema: S
             CUSTOMER_QUARANTINE: staged.where(invalid),
         }
     )
-    return warehouse.store.read(CUSTOMERS)
+    return warehouse.read(CUSTOMERS)
 
 
 def latest_corrections(staged: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def latest_corrections(staged: DataFrame) -> DataFrame:
     return last_per_key(usable, ["purchase_id"], "stage_row").drop("stage_row")
 
 
-def correct_purchases(warehouse: VersionedWarehouse, staged: DataFrame) -> DataFrame:
+def correct_purchases(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Give stored purchases their corrected amount and rating, and recompute what is derived from those.
 
     Returns the new fact with a ``corrected`` flag. Nothing is inserted or removed.
@@ -81,9 +81,7 @@ def correct_purchases(warehouse: VersionedWarehouse, staged: DataFrame) -> DataF
         "purchase_amount": F.col("new_amount"),
         "review_rating": F.col("new_rating"),
         "review_rating_imputed": F.expr("review_rating_imputed AND new_rating = review_rating"),
-        "estimated_clv": features.estimated_clv("new_amount", "previous_purchases"),
-        "estimated_annual_spend": features.estimated_annual_spend("new_amount", "purchase_frequency_days"),
-        "sentiment_class": features.sentiment_class("new_rating"),
+        **features.purchase_estimates("new_amount", "new_rating"),
     }
     updated = matched.withColumns(
         {
@@ -92,4 +90,4 @@ def correct_purchases(warehouse: VersionedWarehouse, staged: DataFrame) -> DataF
         }
     )
     warehouse.commit(replace={FACT: updated.selectExpr(*table.columns, "corrected")})
-    return warehouse.store.read(FACT)
+    return warehouse.read(FACT)

@@ -18,10 +18,11 @@ from tillstar.storage import materialize, output_folder
 from tillstar.warehouse.build import build_customers, build_dimension
 from tillstar.warehouse.deletes import delete_customers, delete_unused_members
 from tillstar.warehouse.incremental import load_feed
+from tillstar.warehouse.members import merge_duplicates
 from tillstar.warehouse.merges import append_purchases, correct_purchases, upsert_customers
 from tillstar.warehouse.schema import LOAD
 from tillstar.warehouse.summary import refresh_summary
-from tillstar.warehouse.versioned import VersionedWarehouse
+from tillstar.warehouse.versioned import VersionedWarehouse, open_warehouse
 
 
 def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,11 +86,15 @@ def delete_dimension_restrict(spark: SparkSession, data_dir: str, output_dir: st
     return delete_unused_members(_warehouse(spark, data_dir, output_dir), requests)
 
 
+def duplicate_member_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge dimension rows that repeat a name into the one with the lowest id, and move their purchases to it."""
+    return merge_duplicates(_warehouse(spark, data_dir, output_dir))
+
+
 def _first_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     raw = read_table(spark, data_dir, "raw_purchases")
     return first_per_key(raw.select("customer_id", "source_row", *columns), ["customer_id"], "source_row")
 
 
 def _warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> VersionedWarehouse:
-    path = f"{output_folder(spark, output_dir)}/warehouse_versions"
-    return VersionedWarehouse(spark, read_star(spark, data_dir), path)
+    return open_warehouse(spark, data_dir, output_folder(spark, output_dir))

@@ -1,20 +1,39 @@
 """A warehouse that can be changed without touching the files that it started from."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from copy import copy
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.sources.tables import read_star
 from tillstar.sources.versions import VersionedStore
 from tillstar.warehouse.schema import LOAD
 from tillstar.warehouse.star import Star
 
+Tables = Mapping[str, DataFrame]
 
-class VersionedWarehouse:
+
+class Warehouse(Protocol):
+    """The six tables, and the logs and quarantines beside them, as a job that changes them sees them."""
+
+    @property
+    def star(self) -> Star:
+        """The six tables as they are now, without the columns in which a merge notes what it did."""
+
+    def read(self, name: str) -> DataFrame:
+        """A table, log or quarantine that a change has written, with all its columns."""
+
+    def commit(self, replace: Tables | None = None, append: Tables | None = None) -> None:
+        """Replace some tables and extend others, all at once."""
+
+
+class VersionedWarehouse(Warehouse):
     """The tables of ``base``, with every change published as a new version below ``path``.
 
     A table is copied there by its first change; until then it is read from ``base``. Logs and quarantines are
-    kept beside the six tables and are published together with the change that they describe.
+    published together with the change that they describe.
     """
 
     def __init__(self, spark: SparkSession, base: Star, path: str):
@@ -23,13 +42,52 @@ class VersionedWarehouse:
 
     @property
     def star(self) -> Star:
-        """The six tables as they are now, without the columns in which a merge notes what it did."""
         store = copy(self.store)
-        return Star(lambda name: store.read(name).selectExpr(*LOAD[name].columns) if name in store else self._base[name])
+        return _overlay(self._base, lambda name: store.read(name) if name in store else None)
 
-    def commit(
-        self, replace: Mapping[str, DataFrame] | None = None, append: Mapping[str, DataFrame] | None = None
-    ) -> None:
-        """Publish one version that replaces some tables and extends others."""
+    def read(self, name: str) -> DataFrame:
+        return self.store.read(name)
+
+    def commit(self, replace: Tables | None = None, append: Tables | None = None) -> None:
         copies = {name: self._base[name] for name in append or {} if name in LOAD and name not in self.store}
         self.store.commit({**copies, **(replace or {})}, append)
+
+    @contextmanager
+    def one_version(self) -> Iterator[Warehouse]:
+        """Collect several changes, each of which sees those before it, and publish them when the block ends.
+
+        Until then they are only plans, so a table is written once however many of them touch it.
+        """
+        draft = _Draft(self.star)
+        yield draft
+        self.commit(replace=draft.tables)
+
+
+class _Draft(Warehouse):
+    def __init__(self, base: Star):
+        self._base = base
+        self.tables: dict[str, DataFrame] = {}
+
+    @property
+    def star(self) -> Star:
+        return _overlay(self._base, dict(self.tables).get)
+
+    def read(self, name: str) -> DataFrame:
+        return self.tables[name]
+
+    def commit(self, replace: Tables | None = None, append: Tables | None = None) -> None:
+        self.tables.update(replace or {})
+        self.tables.update({name: self.star[name].unionByName(rows) for name, rows in (append or {}).items()})
+
+
+def open_warehouse(spark: SparkSession, data_dir: str, changes_dir: str) -> VersionedWarehouse:
+    """The warehouse of a data folder, with the changes that are kept below ``changes_dir``."""
+    return VersionedWarehouse(spark, read_star(spark, data_dir), f"{changes_dir}/warehouse_versions")
+
+
+def _overlay(base: Star, changed: Callable[[str], DataFrame | None]) -> Star:
+    def open_table(name: str) -> DataFrame:
+        rows = changed(name)
+        return base[name] if rows is None else rows.selectExpr(*LOAD[name].columns)
+
+    return Star(open_table)
