@@ -1,6 +1,7 @@
 """Reading CSV exports. The malformed lines in here are made up for the tests."""
 
 import csv
+import gzip
 import io
 from decimal import Decimal
 
@@ -81,6 +82,13 @@ def test_rejected_and_empty_lines_leave_no_gap_in_any_split(spark, tmp_path, eit
     assert parsed.rejected.count() == 401
 
 
+def test_compressed_files_and_any_line_end_are_read(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"Age,Color\n1,Red\n"))
+    (tmp_path / "b.csv").write_bytes(b'Age,Color\r\n2,"Blue"\r\n3,Grey')
+    rows = read_purchase_files(spark, str(tmp_path)).rows
+    assert rows_of(rows, "source_row", "age", "color") == [(1, 1, "Red"), (2, 2, "Blue"), (3, 3, "Grey")]
+
+
 def test_missing_path_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_purchase_files(spark, str(tmp_path / "absent"))

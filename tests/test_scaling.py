@@ -5,10 +5,12 @@ import threading
 
 import pytest
 
-from tests.compare import assert_matches_sql, plan_of
-from tests.samples import upload
+from tests.compare import assert_matches_sql, plan_of, rows_of
+from tests.samples import table, upload
+from tillstar.preparation.cleaning import clean
 from tillstar.registry import expected_sql, named_queries
 from tillstar.streaming.feed import distinct_events, watch_feed
+from tillstar.warehouse.build import build_star
 
 QUERIES = named_queries()
 LOSSES = 3
@@ -69,6 +71,21 @@ def test_total_orders_use_neither_one_task_nor_python_nor_a_cross_join(spark, sm
     assert not re.search("SinglePartition|Python|CartesianProduct|NestedLoopJoin", plan)
 
 
+@pytest.mark.parametrize(
+    ("source_rows", "renumbered"), [([1, 2, 3], False), ([1, 2, 4], True), ([0, 2, 3], True), ([2, 3, 4], True)]
+)
+def test_purchases_are_put_in_order_only_if_their_numbers_will_not_do(spark, source_rows, renumbered):
+    raw = table(spark, "raw_purchases", *({"source_row": row, "customer_id": row} for row in source_rows))
+    fact = build_star(clean(raw)).fact
+    assert rows_of(fact, "purchase_id", "customer_id") == list(enumerate(source_rows, start=1))
+    assert bool(re.search(r"windowspecdefinition\(.*source_row", plan_of(fact))) == renumbered
+
+
+def test_chosen_categories_are_ranked_among_all_in_one_scan(spark, small_data):
+    scans = scanned_columns(plan_of(QUERIES["category_sales_rank"](spark, small_data)))
+    assert sum("purchase_amount" in columns for columns in scans) == 1
+
+
 def test_copies_of_one_event_are_thinned_out_before_the_shuffle(spark, tmp_path):
     upload(tmp_path / "inbox", "stuck_shop", *[{"event_id": 1}] * 5_000, {"event_id": 2})
     writer = distinct_events(watch_feed(spark, str(tmp_path / "inbox"))).writeStream.format("noop")

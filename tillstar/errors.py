@@ -1,4 +1,4 @@
-"""Failures that are caused by the data or the set-up, and that a caller can act on."""
+"""Failures that are caused by the data, the request or the set-up, and that a caller can act on."""
 
 
 class TillstarError(Exception):
@@ -9,6 +9,10 @@ class DataError(TillstarError, ValueError):
     """The input breaks a rule that the job cannot work around."""
 
 
+class RequestError(TillstarError, ValueError):
+    """The caller asked for a column, measure or table that cannot be had."""
+
+
 class SetupError(TillstarError):
     """The session or the environment lacks a setting that the job needs."""
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from tillstar.errors import RequestError
 from tillstar.functions.arithmetic import MONEY
 
 SALES_TARGET = 50_000
@@ -80,7 +81,7 @@ def inputs_of(measures: Iterable[str]) -> list[str]:
     """The distinct inputs of the named measures."""
     measures = list(measures)
     if not measures or not MEASURES.keys() >= set(measures):
-        raise ValueError(f"measures must be one or more of {', '.join(MEASURES)}; got {measures}")
+        raise RequestError(f"measures must be one or more of {', '.join(MEASURES)}; got {measures}")
     return list(dict.fromkeys(name for measure in measures for name in MEASURES[measure].inputs))
 
 

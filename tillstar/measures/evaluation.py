@@ -54,9 +54,11 @@ def evaluate(
         inputs += ["_lowest_season", "_highest_season"]
 
     purchases = star.purchases(*selection.columns, *(["category"] if "_category_rank" in inputs else []))
-    groups = _tally_groups(purchases, selection, [name for name in TALLIES if name in inputs or name == "_orders"])
+    tallies = [name for name in TALLIES if name in inputs or name == "_orders"]
     if "_category_rank" in inputs:
-        groups = _with_category_rank(groups, purchases, selection)
+        groups = _tally_and_rank_groups(purchases, selection, tallies)
+    else:
+        groups = _tally_groups(purchases, selection, tallies)
     if "_last_purchase" in inputs:
         groups = materialize(groups)
         last_purchases = groups.selectExpr("_last_purchase AS purchase_id")
@@ -82,14 +84,17 @@ def _tally_groups(purchases: DataFrame, selection: Selection, names: Sequence[st
     return groups
 
 
-def _with_category_rank(groups: DataFrame, purchases: DataFrame, selection: Selection) -> DataFrame:
-    """Add 1 plus the number of categories, selected or not, that earn more under the rest of the selection."""
+def _tally_and_rank_groups(purchases: DataFrame, selection: Selection, names: Sequence[str]) -> DataFrame:
+    """The tallies, and 1 plus the categories, selected or not, that earn more under the rest of the selection."""
     rest = selection.without("category")
     peers = Window.partitionBy(*rest.by)
-    if "category" in selection.by and "category" not in selection.filters:
-        return groups.withColumn("_category_rank", F.rank().over(peers.orderBy(F.desc("_revenue"))))
+    if "category" in selection.by:
+        all_categories = _tally_groups(purchases, Selection(selection.by, rest.filters), names)
+        ranked = all_categories.withColumn("_category_rank", F.rank().over(peers.orderBy(F.desc("_revenue"))))
+        return ranked.where(selection.only(["category"]).condition)
 
     # The groups are not the categories themselves, so they are lined up among them, ahead of those they tie with.
+    groups = _tally_groups(purchases, selection, names)
     rivals = tally(purchases.where(rest.condition), [*rest.by, "category"], ["_revenue"])
     lined_up = groups.unionByName(rivals.selectExpr(*rest.by, "_revenue", "1 AS _rival"), allowMissingColumns=True)
     ahead = F.count("_rival").over(peers.orderBy(F.desc("_revenue"), F.asc_nulls_first("_rival")))

@@ -6,6 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.errors import RequestError
 from tillstar.measures.definitions import formulas_of, inputs_of
 from tillstar.measures.tallies import TALLIES, combined, tally_per_customer
 from tillstar.operators.groups import for_sketching
@@ -27,7 +28,7 @@ def with_subtotals(star: Star, measures: Sequence[str], by: Sequence[str]) -> Da
     """
     names = inputs_of(measures)
     if not TALLIES.keys() >= set(names):
-        raise ValueError("subtotals are limited to measures that depend on a group's own purchases alone")
+        raise RequestError("subtotals are limited to measures that depend on a group's own purchases alone")
     bits = {column: 2**place for place, column in enumerate(reversed(by))}
     personal = {column: bit for column, bit in bits.items() if column in LOAD[CUSTOMERS].columns}
     varying = {column: bit for column, bit in bits.items() if column not in personal}

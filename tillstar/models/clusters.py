@@ -46,8 +46,8 @@ def cluster_customers(fact: DataFrame, clusters: int = 6, unsettled_share: float
         )
     )
     points, count = _standardized(customers)
-    in_sample = F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(max(count, 1))) < SEED_SAMPLE_SIZE
-    sample = np.array(sorted(points.where(in_sample).select(*_POINT).collect()) or [[0.0] * len(AXES)])
+    shuffled = points.orderBy(F.xxhash64("customer_id", F.lit(seed)))
+    sample = np.array(shuffled.select(*_POINT).take(SEED_SAMPLE_SIZE) or [[0.0] * len(AXES)])
     centres = _settle(points, _seed_centres(sample, clusters, seed), unsettled_share * count)
 
     assigned = points.selectExpr(*customers.columns, f"{_nearest_sql(centres)} AS cluster_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.models.least_squares import scatter_within
 from tillstar.session import run_together, small_frame
+from tillstar.storage import materialize
 from tillstar.warehouse.schema import VALID_AGE, VALID_AMOUNT
 from tillstar.warehouse.star import Star
 
@@ -46,7 +47,10 @@ def discount_uplift(star: Star, min_spend_gain: float = 0.0, min_rating_gain: fl
         ``spend_uplift`` (a share of the full-price order), ``rating_uplift`` (in rating points) and a ``verdict``:
         ``raises_spend``, ``raises_rating_only`` or ``gives_revenue_away``.
     """
-    purchases = star.purchases("age", "subscription_status", "category").where("age IS NOT NULL")
+    joined = star.purchases("age", "subscription_status", "category").where("age IS NOT NULL")
+    outcomes = ("purchase_amount", "review_rating", "review_rating_imputed")
+    traits = (f"{sql} AS {name}" for name, sql in TRAITS.items())
+    purchases = materialize(joined.selectExpr("customer_id", "category", "discount_applied", *outcomes, *traits))
     on_spend, on_rating = run_together(
         star.spark,
         [
@@ -54,8 +58,7 @@ def discount_uplift(star: Star, min_spend_gain: float = 0.0, min_rating_gain: fl
             partial(_discount_effect, purchases.where("NOT review_rating_imputed"), "review_rating"),
         ],
     )
-    customers = star.purchases("age", "subscription_status", how="inner").groupBy("customer_id")
-    expected = customers.agg(
+    expected = purchases.groupBy("customer_id").agg(
         F.count("*").alias("order_count"),
         F.count_if("discount_applied").alias("discounted_orders"),
         F.expm1(F.avg(on_spend)).alias("spend_uplift"),
@@ -71,8 +74,8 @@ def discount_uplift(star: Star, min_spend_gain: float = 0.0, min_rating_gain: fl
 
 def _discount_effect(purchases: DataFrame, outcome: str) -> Column:
     """An expression for the fitted change in ``outcome`` when a purchase is discounted."""
-    modifiers = {"discount": "1", **{f"discount_by_{name}": sql for name, sql in TRAITS.items()}}
+    modifiers = {"discount": "1", **{f"discount_by_{name}": name for name in TRAITS}}
     treated = {name: f"int(discount_applied) * {sql}" for name, sql in modifiers.items()}
-    scatter = scatter_within(purchases, "category", {**TRAITS, **treated, "outcome": outcome})
+    scatter = scatter_within(purchases, "category", {**{name: name for name in TRAITS}, **treated, "outcome": outcome})
     fitted = scatter.coefficients([*TRAITS, *treated], "outcome")
     return sum(fitted[name] * F.expr(sql) for name, sql in modifiers.items())

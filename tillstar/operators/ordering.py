@@ -1,4 +1,4 @@
-"""Row numbers, running sums, previous values and tiles over a total order, without a single-task window.
+"""Row numbers, running sums, previous values and tiles over a total order of any number of rows.
 
 The sort key is cut into consecutive ranges. Windows run inside each range, and what earlier ranges contribute is
 carried in from a small table of per-range totals.
@@ -36,8 +36,7 @@ def in_order(
     source = df if keys_from is None else keys_from
     row_count = source.count() if row_count is None else row_count
     ranges = KeyRanges.sample(source.select(*order_by), row_count)
-    placed = ranges.assign(source)
-    return Ordered(ranges, row_count, source, placed, placed if keys_from is None else ranges.assign(df))
+    return Ordered(ranges, row_count, source, ranges.distribute(df))
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,7 +46,6 @@ class Ordered:
     ranges: KeyRanges
     row_count: int
     _input: DataFrame
-    _placed: DataFrame
     _result: DataFrame
 
     @property
@@ -97,13 +95,18 @@ class Ordered:
         reached = [(self.ranges.key >= self.ranges.literal(first)).cast("int") for first in self._keys_at(starts)]
         return sum(reached, F.lit(1))
 
+    @functools.cached_property
+    def _placed(self) -> DataFrame:
+        return self.ranges.assign(self._input)
+
     def _keys_at(self, positions: Sequence[int]) -> list[str]:
         """The keys, as JSON, at the given positions from 0. Only the ranges that hold them are sorted."""
         if not positions:
             return []
         starts = self._offsets({"rows": F.count("*")})["rows"] if len(self.ranges) > 1 else [0]
         numbers = {bisect.bisect_right(starts, position) - 1 for position in positions}
-        candidates = self._placed.where(functools.reduce(operator.or_, map(self.ranges.holds, numbers)))
+        wanted = functools.reduce(operator.or_, map(self.ranges.holds, numbers))
+        candidates = self._placed.where(wanted) if len(self.ranges) > 1 else self._result
         range_start = F.expr(f"map({', '.join(f'{number}, {starts[number]}L' for number in numbers)})[{RANGE}]")
         position = range_start + F.row_number().over(self._inside_range(())) - 1
         found = candidates.withColumn("_position", position).where(F.col("_position").isin(positions))

@@ -42,8 +42,8 @@ class ValueCounts:
         """
         limit = self.counts.sparkSession.conf.get(MAX_VALUES_IN_MEMORY_SETTING, str(MAX_VALUES_IN_MEMORY))
         if self.size <= int(limit):
-            rows = self.counts
-            found = [F.percentile("value", share, F.col("weight")).alias(name) for name, share in shares.items()]
+            rows, together = self.counts, F.percentile("value", list(shares.values()), F.col("weight"))
+            found = [together[place].alias(name) for place, name in enumerate(shares)]
         else:
             rows = self._with_ranks()
             found = [_quantile_from_ranks(share).alias(name) for name, share in shares.items()]

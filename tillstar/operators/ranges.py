@@ -63,6 +63,14 @@ class KeyRanges:
             searched = searched.withColumn(RANGE, step)
         return searched.drop(_KEY)
 
+    def distribute(self, df: DataFrame) -> DataFrame:
+        """:meth:`assign` the ranges and deal them out to tasks in turn, which is more even than hashing them."""
+        if not self.bounds:
+            # The rows were counted, and one task is enough for them. Asking for that task outright keeps Spark
+            # from warning that an unbounded window ended up there.
+            return df.repartition(1).withColumn(RANGE, F.spark_partition_id())
+        return self.assign(df).repartitionById(min(len(self), shuffle_partitions(df.sparkSession)), RANGE)
+
     def holds(self, number: int) -> Column:
         """Whether a row lies in the range with this number."""
         above = self.key > self.literal(self.bounds[number - 1]) if number > 0 else F.lit(True)

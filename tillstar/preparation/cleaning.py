@@ -40,12 +40,19 @@ class CleaningReport:
 
 @dataclass(frozen=True, eq=False)
 class Cleaned:
-    """Cleaned purchases, which are cheap to scan again, the report on them, and how they were chosen."""
+    """Cleaned purchases, which are cheap to scan again, and what is known about them.
+
+    Attributes:
+        order_by: the column that says which row came first.
+        one_per_customer: whether no customer has a second row.
+        gap_free: whether ``order_by`` already numbers the rows from 1 without gaps.
+    """
 
     rows: DataFrame
     report: CleaningReport
     order_by: str
     one_per_customer: bool
+    gap_free: bool
 
 
 def normalize_names(df: DataFrame) -> DataFrame:
@@ -70,30 +77,28 @@ def clean(raw: DataFrame, order_by: str = "source_row", one_per_customer: bool =
     Implausible ages are reported but stay.
 
     Args:
-        order_by: the column that says which row came first.
+        order_by: the unique integer column that says which row came first.
         one_per_customer: whether to drop a customer's later rows.
 
     Raises:
         DataError: an amount is not above 0, or a rating is outside 1 to 5.
     """
     raw = normalize_names(raw)
-    counts = materialize(count_values(raw, "review_rating", ["category"], *check_counts()))
-    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in ("weight", *CHECKS))
-    totals = counts.selectExpr("count(*) AS size", *sums).first().asDict()
+    ratings, totals = _count_ratings_and_faults(raw, order_by)
     refuse_fatal_values(totals)
 
     def fit_ratings() -> tuple[MedianFill, float | None]:
-        fill = MedianFill.from_counts("review_rating", ValueCounts(counts, ("category",), totals["size"]))
+        fill = MedianFill.from_counts("review_rating", ratings)
         return fill, fill.overall_median
 
     def choose_rows() -> tuple[DataFrame, int]:
         if not one_per_customer:
-            return tidy_flags(raw), totals["weight"]
+            return tidy_flags(raw), totals["rows"]
         firsts = materialize(first_per_key(tidy_flags(raw), ["customer_id"], order_by))
         return firsts, firsts.count()
 
     (fill, fallback), (kept, kept_rows) = run_together(raw.sparkSession, [fit_ratings, choose_rows])
-    report = CleaningReport(totals["weight"], kept_rows, totals["missing_ratings"], totals["bad_ages"])
+    report = CleaningReport(totals["rows"], kept_rows, totals["missing_ratings"], totals["bad_ages"])
     log.log(
         logging.WARNING if report.bad_ages or report.repeated_customers else logging.INFO,
         "cleaned %d rows: %d missing ratings, %d ages outside 18..120, %d rows of repeated customers dropped",
@@ -102,4 +107,19 @@ def clean(raw: DataFrame, order_by: str = "source_row", one_per_customer: bool =
         report.bad_ages,
         report.repeated_customers,
     )
-    return Cleaned(fill.apply(kept, order_by, fallback), report, order_by, one_per_customer)
+    gap_free = totals["first_row"] == 1 and totals["last_row"] == kept_rows
+    return Cleaned(fill.apply(kept, order_by, fallback), report, order_by, one_per_customer, gap_free)
+
+
+def _count_ratings_and_faults(raw: DataFrame, order_by: str) -> tuple[ValueCounts, dict[str, int]]:
+    """In one pass: each category's ratings, and the export's row count, check counts and first and last row."""
+    ends = (F.min(order_by).alias("first_row"), F.max(order_by).alias("last_row"))
+    counts = materialize(count_values(raw, "review_rating", ["category"], *check_counts(), *ends))
+    totals = counts.agg(
+        F.count("*").alias("size"),
+        F.zeroifnull(F.sum("weight")).alias("rows"),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in CHECKS),
+        F.min("first_row").alias("first_row"),
+        F.max("last_row").alias("last_row"),
+    ).first()
+    return ValueCounts(counts, ("category",), totals["size"]), totals.asDict()

@@ -26,8 +26,8 @@ def write_csv_files(lines: DataFrame, folder: str) -> None:
     )
     (
         parts.unionByName(repeated_headers)
+        .repartitionById(len(ranges), "part")
         .selectExpr("url_encode(file_name) AS export", "lpad(string(part), 5, '0') AS part", "line_id", "line_text")
-        .repartition("export", "part")
         .sortWithinPartitions("export", "part", "line_id")
         .drop("line_id")
         .write.partitionBy("export", "part")

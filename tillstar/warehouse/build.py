@@ -27,32 +27,30 @@ def build_star(cleaned: Cleaned) -> Star:
     Purchases are numbered from 1 in the order of the export, and dimension members by their first appearance.
     All ids follow from the data alone, so every run gives the same ones.
     """
-    purchases, order_by = cleaned.rows.withColumnsRenamed(WAREHOUSE_NAMES), cleaned.order_by
+    purchases, order_by = cleaned.rows, cleaned.order_by
     steps = (partial(build_dimension, purchases, table, order_by) for table in LOOKUP_DIMENSIONS)
     members = run_together(purchases.sparkSession, steps)
     dimensions = {table.name: rows for table, rows in zip(LOOKUP_DIMENSIONS, members)}
-    fact = build_fact(purchases, dimensions, order_by, cleaned.report.kept_rows).drop(order_by)
+    fact = build_fact(cleaned, dimensions).drop(order_by)
     customers = as_customers(purchases) if cleaned.one_per_customer else build_customers(purchases, order_by)
     return Star.of({CUSTOMERS: customers, **dimensions, FACT: fact})
 
 
-def build_fact(
-    purchases: DataFrame,
-    dimensions: Mapping[str, DataFrame],
-    order_by: str = "source_row",
-    row_count: int | None = None,
-    last_id: int = 0,
-) -> DataFrame:
-    """The fact's columns and ``order_by``, along which gap-free purchase ids continue from ``last_id``.
+def build_fact(cleaned: Cleaned, dimensions: Mapping[str, DataFrame], last_id: int = 0) -> DataFrame:
+    """The fact's columns and the column that orders the rows. Purchase ids go on from ``last_id`` without gaps.
 
-    ``dimensions`` must have exactly one id for each product, location, shipping type and payment method. To keep
-    the shuffle narrow, texts are swapped for those ids before it and the features are derived after it.
+    ``dimensions`` must have exactly one id for each product, location, shipping type and payment method. Rows that
+    still need numbering are shuffled, so texts are swapped for ids before that and features are derived after it.
     """
+    purchases, order_by = cleaned.rows.withColumnsRenamed(WAREHOUSE_NAMES), cleaned.order_by
     rows = purchases
     for table in LOOKUP_DIMENSIONS:
         members = dimensions[table.name]
         rows = lookup(rows, members, table.attributes, spread_by=order_by, match_nulls=True, keys_from=purchases)
-    numbered = in_order(rows, [order_by], row_count, keys_from=purchases).row_number("purchase_id").rows
+    if cleaned.gap_free:
+        numbered = rows.withColumn("purchase_id", F.col(order_by).cast("bigint"))
+    else:
+        numbered = in_order(rows, [order_by], cleaned.report.kept_rows, purchases).row_number("purchase_id").rows
     stored = {
         "purchase_id": F.col("purchase_id") + last_id,
         # Ratings are rounded only now, after their sentiment has been decided.

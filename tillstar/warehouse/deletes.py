@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.errors import DataError
-from tillstar.functions.arithmetic import money_or_zero
+from tillstar.functions.arithmetic import money_or_zero, money_sum
 from tillstar.operators.joins import lookup
 from tillstar.storage import materialize
 from tillstar.warehouse.members import MEMBER, member_uses, members_named_in
@@ -26,7 +26,9 @@ def delete_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     star = warehouse.star
     named = requests.where("customer_id IS NOT NULL").groupBy("customer_id").agg(F.count("*").alias("request_count"))
     named = materialize(named)
-    sales = star.fact.groupBy("customer_id").agg(F.count("*").alias("orders"), F.sum("purchase_amount").alias("spend"))
+    ids = named.select("customer_id")
+    theirs = _purchases_by(star, ids, "left_semi").groupBy("customer_id")
+    sales = theirs.agg(F.count("*").alias("orders"), money_sum("purchase_amount").alias("spend"))
     log = (
         named.join(star.customers.selectExpr("customer_id", "'deleted' AS outcome"), "customer_id", "left")
         .join(sales, "customer_id", "left")
@@ -38,12 +40,10 @@ def delete_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
             money_or_zero("spend").alias("revenue_deleted"),
         )
     )
-    ids = named.select("customer_id")
-    purchases = lookup(star.fact, ids, ["customer_id"], spread_by="purchase_id", how="left_anti")
     warehouse.commit(
         replace={
             CUSTOMERS: star.customers.join(ids, "customer_id", "left_anti"),
-            FACT: purchases.selectExpr(*star.fact.columns),
+            FACT: _purchases_by(star, ids, "left_anti"),
             CUSTOMER_LOG: log,
         }
     )
@@ -80,8 +80,11 @@ def delete_unused_members(warehouse: Warehouse, requests: DataFrame) -> DataFram
     return warehouse.read(MEMBER_LOG)
 
 
+def _purchases_by(star: Star, ids: DataFrame, how: str) -> DataFrame:
+    return lookup(star.fact, ids, ["customer_id"], spread_by="purchase_id", how=how).select(*star.fact.columns)
+
+
 def _confirm_absent(star: Star, ids: DataFrame) -> None:
-    present = star.customers.select("customer_id").union(star.fact.select("customer_id"))
-    left = present.groupBy("customer_id").count().join(ids, "customer_id").agg(F.sum("count")).first()[0]
-    if left:
+    customers = star.customers.join(ids, "customer_id", "left_semi").select("customer_id")
+    if left := customers.union(_purchases_by(star, ids, "left_semi").select("customer_id")).count():
         raise DataError(f"{left} rows of removed customers are still stored")

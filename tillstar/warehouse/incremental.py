@@ -42,8 +42,7 @@ def load_feed(warehouse: VersionedWarehouse, feed: DataFrame) -> DataFrame:
         The ledger: each event loaded so far, with the ids that it was given.
     """
     events = materialize(_with_refusals(_unseen_events(feed, warehouse.store), feed))
-    accepted = events.where("refusal IS NULL").withColumnsRenamed(build.WAREHOUSE_NAMES)
-    purchases, new_members = _assign_ids(accepted, warehouse.star)
+    purchases, new_members = _assign_ids(events.where("refusal IS NULL"), warehouse.star)
     ids = ["purchase_id", *(table.key for table in DIMENSIONS)]
     warehouse.commit(
         append={
@@ -83,7 +82,7 @@ def _assign_ids(accepted: DataFrame, star: Star) -> tuple[DataFrame, dict[str, D
     )
     new_members = {table.name: rows for table, rows in zip(DIMENSIONS, additions)}
     members = {table.name: lowest_ids(star, table).unionByName(new_members[table.name]) for table in LOOKUP_DIMENSIONS}
-    purchases = build.build_fact(cleaned.rows, members, "event_id", cleaned.report.kept_rows, last_id)
+    purchases = build.build_fact(cleaned, members, last_id)
 
     newcomers = new_members[CUSTOMERS].selectExpr("customer_id", "true AS is_new")
     flagged = lookup(purchases, newcomers, ["customer_id"], spread_by="event_id", keys_from=accepted)

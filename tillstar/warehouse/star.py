@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.errors import RequestError
 from tillstar.operators.joins import lookup
 from tillstar.warehouse.schema import CUSTOMERS, DIMENSIONS, FACT, TABLE_NAMES
 
@@ -51,7 +52,7 @@ class Star:
         rows = self.fact
         wanted = set(attributes) - set(rows.columns)
         if unknown := wanted - {name for table in DIMENSIONS for name in table.attributes}:
-            raise ValueError(f"the warehouse has no column named {', '.join(sorted(unknown))}")
+            raise RequestError(f"the warehouse has no column named {', '.join(sorted(unknown))}")
         # Customers come first: theirs is the join that shuffles, so it should see the narrowest rows.
         for table in DIMENSIONS:
             if held := [name for name in table.attributes if name in wanted]:
