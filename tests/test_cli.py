@@ -1,5 +1,7 @@
 """Whole jobs through the command line: their outputs and their exit status."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.compare import rows_of
@@ -53,6 +55,14 @@ def test_missing_input_fails(tmp_path):
     assert run("etl", "--input", tmp_path / "absent", "--output", tmp_path / "out") == 1
 
 
+def test_mistakes_are_named_without_a_traceback(small_data, tmp_path, caplog):
+    assert run("measures", "--warehouse", small_data, "--by", "region") == 1
+    assert run("sql", "--warehouse", small_data, "SELECT * FROM returns") == 1
+    assert run("reports", "--warehouse", tmp_path / "absent", "--output", tmp_path / "out") == 1
+    for expected in ("no column named region", "`returns` cannot be found", "Path does not exist"):
+        assert expected in caplog.text
+
+
 def test_exploration_keeps_every_row_and_replaces_a_database_table(spark, tmp_path, monkeypatch):
     monkeypatch.delenv(URL_VARIABLE, raising=False)
     assert load("explore", tmp_path, EXAMPLE_LINES, "--publish") == 1
@@ -110,3 +120,8 @@ def test_stream_works_through_a_folder(small_data, tmp_path):
 def test_list_describes_every_query_in_one_line(capsys):
     assert run("list") == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
+
+
+def test_the_published_list_of_queries_is_current(capsys):
+    assert run("list", "--markdown") == 0
+    assert capsys.readouterr().out == (Path(__file__).parents[1] / "QUERIES.md").read_text("utf-8")

@@ -120,6 +120,14 @@ def test_salted_lookup_spreads_a_key_with_half_the_rows(spark, as_if_large):
         assert largest_partition(lookup(rows, spark.range(40_000).toDF("key"), ["key"], spread_by="id")) < 10_000
 
 
+def test_salted_lookup_spreads_many_fairly_frequent_keys(spark, as_if_large):
+    rows = spark.range(240_000).selectExpr("id", "if(id % 2 = 0, id % 24, id) AS key")
+    with overridden(spark, {**UNMERGED_PARTITIONS, "spark.sql.shuffle.partitions": "120"}):
+        joined = lookup(rows, spark.range(240_000).toDF("key"), ["key"], spread_by="id", how="inner")
+        assert joined.count() == 240_000
+        assert largest_partition(joined) < 4_000
+
+
 def test_first_and_last_rows_keep_their_nulls(spark):
     values = [(None, 2, "b", 1), (None, 1, None, None), (7, 3, "c", 3)]
     rows = spark.createDataFrame(values, "k int, at int, s string, n int")

@@ -15,7 +15,7 @@ from tillstar.session import overridden
 from tillstar.sources.tables import read_star
 from tillstar.sources.versions import VersionedStore
 from tillstar.streaming import customers, ingest, monitor, queries, sales
-from tillstar.streaming.feed import watch_feed
+from tillstar.streaming.feed import MEMORY_SETTING, watch_feed
 from tillstar.streaming.sinks import LiveTable
 
 # The night on which clocks went forward in the session time zone that the test picks.
@@ -77,6 +77,25 @@ def test_job_resumes_without_losing_or_repeating_events(spark, tmp_path, make_jo
     assert_same_rows(result.select(*expected.columns).collect(), expected.fetchall())
 
 
+@pytest.mark.parametrize(
+    ("make_job", "count", "memory", "expected"),
+    [
+        (sales.daily_sales, "order_count", "30 days", 3),
+        (monitor.quality_monitor, "event_count", "30 days", 3),
+        (sales.category_leaderboard, "order_count", "1 millisecond", 4),
+    ],
+)
+def test_a_repeat_is_recognised_for_as_long_as_events_are_remembered(
+    spark, tmp_path, make_job, count, memory, expected
+):
+    with overridden(spark, {MEMORY_SETTING: memory}):
+        for arrival, event_ids in enumerate([[5], [6], [5, 1]]):
+            upload(tmp_path / "inbox", arrival, *({"event_id": event_id} for event_id in event_ids))
+            job = make_job(watch_feed(spark, str(tmp_path / "inbox")), str(tmp_path / "job"))
+            result = job.catch_up(state_partitions=1)
+    assert result.first()[count] == expected
+
+
 def test_csv_files_are_taken_up_once(spark, tmp_path):
     def job_after(**files):
         return ingest.csv_arrivals(spark, csv_folder(tmp_path / "inbox", **files), str(tmp_path / "job"))

@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.errors import DataError, SetupError, TillstarError
@@ -16,7 +17,7 @@ from tillstar.plans.maintenance import apply_pending
 from tillstar.plans.publishing import load_and_publish, publish_dashboard, publish_reports
 from tillstar.quality.audit import audit
 from tillstar.quality.rules import schema_rules
-from tillstar.registry import named_queries
+from tillstar.registry import catalogue, named_queries
 from tillstar.session import build_session
 from tillstar.sources.catalog import run_sql
 from tillstar.sources.csv_inference import infer_file_schemas
@@ -54,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillstar").setLevel(logging.INFO)
     try:
         options.handler(options)
-    except (TillstarError, FileNotFoundError) as error:
+    except (TillstarError, FileNotFoundError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -107,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "data")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--output", metavar="PATH", help="where a query that writes tables keeps them")
-    command("list", _list, shows=False)
+    command("list", _list, shows=False).add_argument("--markdown", action="store_true", help="as a document")
     return parser
 
 
@@ -194,8 +195,8 @@ def _query(options: argparse.Namespace) -> None:
 
 def _list(options: argparse.Namespace) -> None:
     """List the named queries."""
-    for name, query in named_queries().items():
-        print(f"{name:32}{inspect.getdoc(query)}")
+    plain = (f"{name:32}{inspect.getdoc(query)}" for name, query in named_queries().items())
+    print(catalogue() if options.markdown else "\n".join(plain))
 
 
 def _session(options: argparse.Namespace) -> SparkSession:

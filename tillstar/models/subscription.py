@@ -4,7 +4,7 @@ import logging
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +18,21 @@ log = logging.getLogger(__name__)
 # Shipping ids are folded into this many features, so that an id never seen in training still has one.
 SHIPPING_SLOTS = 16
 # What is averaged over a customer's purchases.
-HABITS = (
-    "int(discount_applied)",
-    "ln(1 + least(greatest(previous_purchases, 0), 100))",
-    "least(greatest(previous_purchases, 0), 100)",
-    "ln(greatest(purchase_frequency_days, 1))",
-    "ln(greatest(purchase_amount, 0.01))",
-    "double(review_rating)",
-    *(f"int(pmod(shipping_id, {SHIPPING_SLOTS}) <=> {slot})" for slot in range(SHIPPING_SLOTS)),
-)
-ATTRIBUTES = ("least(age, 120)", *(f"int(gender = '{gender}')" for gender in GENDERS))
+HABITS = {
+    "discount_share": "int(discount_applied)",
+    "log_history": "ln(1 + least(greatest(previous_purchases, 0), 100))",
+    "history": "least(greatest(previous_purchases, 0), 100)",
+    "log_interval": "ln(greatest(purchase_frequency_days, 1))",
+    "log_amount": "ln(greatest(purchase_amount, 0.01))",
+    "rating": "double(review_rating)",
+    **{f"shipping_{slot}": f"int(pmod(shipping_id, {SHIPPING_SLOTS}) <=> {slot})" for slot in range(SHIPPING_SLOTS)},
+}
+ATTRIBUTES = {
+    "log_orders": "ln(orders)",
+    "years": "least(age, 120)",
+    **{f"gender_{place}": f"int(gender = '{gender}')" for place, gender in enumerate(GENDERS)},
+}
+FEATURES = [*HABITS, *ATTRIBUTES]
 
 
 def subscription_scores(star: Star, penalty: float = 0.01) -> Evaluated:
@@ -51,20 +56,23 @@ def subscription_scores(star: Star, penalty: float = 0.01) -> Evaluated:
 
 def _fitted_chance(customers: DataFrame, penalty: float) -> Column:
     """The fitted model as a plain expression, which is cheaper to apply than the model's vector functions."""
-    training = customers.where("data_role = 'train'").withColumn("features", array_to_vector(F.col("features")))
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    training = assembler.transform(customers.where("data_role = 'train'"))
     model = LogisticRegression(regParam=penalty, tol=1e-5).fit(training)
-    weights = model.coefficients.toArray().tolist()
-    terms = " + ".join(f"{weight!r}D * features[{place}]" for place, weight in enumerate(weights))
+    weights = dict(zip(FEATURES, model.coefficients.toArray().tolist()))
+    log.info("what raises or lowers the odds of subscribing: %s", weights)
+    terms = " + ".join(f"{weight!r}D * {name}" for name, weight in weights.items())
     return F.expr(f"round(1 / (1 + exp(-({model.intercept!r}D + {terms}))), {PREDICTION_PLACES})")
 
 
 def _customer_features(star: Star) -> DataFrame:
-    habits = ", ".join(["ln(count(*))", *(f"sum({habit}) / count(*)" for habit in HABITS)])
-    buyers = star.fact.groupBy("customer_id").agg(F.expr(f"array({habits}) AS habits"))
+    habits = (F.expr(f"sum({sql}) / count(*)").alias(name) for name, sql in HABITS.items())
+    buyers = star.fact.groupBy("customer_id").agg(F.count("*").alias("orders"), *habits)
     return buyers.join(star.customers, "customer_id").select(
         "customer_id",
         F.when(is_held_out("customer_id"), "test").otherwise("train").alias("data_role"),
         "subscription_status",
         F.col("subscription_status").cast("double").alias("label"),
-        F.expr(f"concat(habits, CAST(array({', '.join(ATTRIBUTES)}) AS array<double>)) AS features"),
+        *HABITS,
+        *(F.expr(sql).alias(name) for name, sql in ATTRIBUTES.items()),
     )

@@ -27,9 +27,8 @@ def cooccurrences(
     ``members`` holds each (basket, item) once, with items numbered densely from 0 or 1. Numbering
     them from the most to the least common keeps most baskets within few tiles.
     """
-    pieces = members.groupBy(basket, F.expr(f"{item} DIV {tile_width} AS tile")).agg(
-        F.expr(f"collect_list(int({item} % {tile_width})) AS places")
-    )
+    tiles = members.groupBy(basket, F.expr(f"{item} DIV {tile_width} AS tile"))
+    pieces = tiles.agg(F.expr(f"collect_list(int({item} % {tile_width})) AS places"))
     blocks = pieces.toDF(basket, "tile_a", "places_a").join(pieces.toDF(basket, "tile_b", "places_b"), basket)
     # Blocks of common items are met by the most baskets, so they are split between the most tasks.
     most_shards = SHARDS_PER_PARTITION * shuffle_partitions(members.sparkSession)
@@ -47,6 +46,10 @@ def _block_counter(width: int):
     max_cells = MAX_CELLS_AT_ONCE
 
     def cells_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        """The counter's cells that the baskets touch, a bounded number at a time.
+
+        Each item of a basket's first tile starts a run of cells, one for each item of its second tile.
+        """
         rows, columns = batch["places_a"], batch["places_b"]
         heights, widths = rows.value_lengths().to_numpy(), columns.value_lengths().to_numpy()
         row_cells, column_places = rows.flatten().to_numpy() * width, columns.flatten().to_numpy()

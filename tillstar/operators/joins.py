@@ -1,6 +1,8 @@
 """Joins that tolerate null keys and keys that hold a large share of all rows."""
 
 import functools
+import itertools
+import math
 import operator
 from collections.abc import Sequence
 
@@ -10,7 +12,6 @@ from pyspark.sql import functions as F
 from tillstar.functions.text import sql_name
 from tillstar.session import shuffle_partitions
 
-SALTED_KEYS = 100
 KEY_SAMPLE_FRACTION = 0.01
 SALTS_PER_PARTITION = 4
 _SALT = "_salt"
@@ -52,7 +53,7 @@ def lookup(
     """Join many ``rows`` to a ``table`` that has one row per key, however unevenly the keys are used.
 
     A table within the broadcast threshold needs no help. Beyond it, the rows of the most frequent keys (the
-    walk-in account, null) are salted over all partitions and their table rows are repeated to match.
+    walk-in account, null) are salted over many partitions and their table rows are repeated to match.
 
     Args:
         spread_by: a column of ``rows`` that varies within a key. The salt is its hash, so a retried task
@@ -63,8 +64,7 @@ def lookup(
     """
     keys = list(on)
     if keys and not fits_broadcast(table):
-        frequent = _is_frequent_key(rows if keys_from is None else keys_from, keys)
-        salts = F.when(frequent, SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
+        salts = _salts_per_key(rows if keys_from is None else keys_from, keys)
         rows = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
         table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append(_SALT)
@@ -72,9 +72,18 @@ def lookup(
     return joined.drop(_SALT)
 
 
-def _is_frequent_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A test for the keys that lead a sample. Every other key holds about a hundredth of the rows at most."""
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many parts each key must be cut so that no part has more than one partition's share of the rows.
+
+    The nth most frequent key holds at most one row in n. So only as many keys as there are partitions need cutting,
+    and each tenfold step down their ranking needs a tenth of the parts. The ranking comes from a sample.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
     digest = f"xxhash64({', '.join(map(sql_name, keys))})"
     sampled = rows.select(*keys).sample(KEY_SAMPLE_FRACTION, seed=0).groupBy(F.expr(digest)).count()
-    leaders = [f"{row[0]}L" for row in sampled.orderBy(F.desc("count")).take(SALTED_KEYS)]
-    return F.expr(f"{digest} IN ({', '.join(leaders)})") if leaders else F.lit(False)
+    ranking = enumerate(sampled.orderBy(F.desc("count")).take(partitions), start=1)
+    salts = F.lit(1)
+    for step, leaders in itertools.groupby(ranking, key=lambda ranked: int(math.log10(ranked[0]))):
+        is_leader = F.expr(f"{digest} IN ({', '.join(f'{row[0]}L' for _, row in leaders)})")
+        salts = F.when(is_leader, math.ceil(SALTS_PER_PARTITION * partitions / 10**step)).otherwise(salts)
+    return salts

@@ -1,5 +1,6 @@
 """Holding a whole warehouse against a set of rules."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
@@ -69,24 +70,28 @@ def _key_findings(star: Star, rules: Sequence[Rule]) -> DataFrame:
 
     Counting first, instead of joining, means that a frequent key is shuffled once per task.
     """
-    mentions: dict[str, list[str]] = {}
+    values = _key_mentions(star, rules).groupBy("rule", "id", "text")
+    values = values.agg(F.sum("uses").alias("uses"), F.bool_or("in_parent").alias("in_parent"))
+    is_unique_rule = F.col("rule").isin([number for number, rule in enumerate(rules) if rule.kind is Kind.UNIQUE])
+    violations = F.when(is_unique_rule, F.col("uses") - 1).when(F.col("in_parent"), 0).otherwise(F.col("uses"))
+    return values.select("rule", F.lit(0).alias("checked_rows"), violations.alias("violations"))
+
+
+def _key_mentions(star: Star, rules: Sequence[Rule]) -> DataFrame:
+    """A row for each non-null value that a key ``rule`` concerns, from one scan of each table.
+
+    The value is in ``id`` or ``text``. It is one of the ``uses`` by the checked table, or else ``in_parent``.
+    """
+    mentions: dict[str, list[str]] = defaultdict(list)
     for number, rule in enumerate(rules):
         if rule.kind in (Kind.UNIQUE, Kind.FOREIGN_KEY):
             is_text = dict(star[rule.table].dtypes)[rule.column] == "string"
             value = f"bigint(NULL), {rule.column}" if is_text else f"bigint({rule.column}), string(NULL)"
-            mentions.setdefault(rule.table, []).append(f"{number}, {value}, 1, false")
+            mentions[rule.table].append(f"{number}, {value}, 1, false")
             if rule.parent:
-                mentions.setdefault(rule.parent, []).append(f"{number}, {value}, 0, true")
+                mentions[rule.parent].append(f"{number}, {value}, 0, true")
     stacks = (
         star[table].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (rule, id, text, uses, in_parent)")
         for table, rows in mentions.items()
     )
-    values = (
-        reduce(DataFrame.union, stacks)
-        .where("id IS NOT NULL OR text IS NOT NULL")
-        .groupBy("rule", "id", "text")
-        .agg(F.sum("uses").alias("uses"), F.bool_or("in_parent").alias("in_parent"))
-    )
-    is_unique_rule = F.col("rule").isin([number for number, rule in enumerate(rules) if rule.kind is Kind.UNIQUE])
-    violations = F.when(is_unique_rule, F.col("uses") - 1).when(F.col("in_parent"), 0).otherwise(F.col("uses"))
-    return values.select("rule", F.lit(0).alias("checked_rows"), violations.alias("violations"))
+    return reduce(DataFrame.union, stacks).where("id IS NOT NULL OR text IS NOT NULL")

@@ -7,6 +7,7 @@ the tables. ``${package/name}`` in such a file stands for the text of another on
 
 import importlib
 import inspect
+import itertools
 import re
 from collections.abc import Callable
 from importlib import resources
@@ -41,12 +42,26 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def catalogue() -> str:
+    """All named queries and their purposes as Markdown, package by package."""
+    lines = ["# Named queries", "", "Run one with `tillstar query <name> --data <data folder>`."]
+    for package, queries in itertools.groupby(named_queries().values(), _package_of):
+        about = inspect.getdoc(importlib.import_module(f"tillstar.{package}"))
+        lines += ["", f"## {package}", "", about, "", "| Query | Purpose |", "| --- | --- |"]
+        lines += [f"| `{query.__name__}` | {inspect.getdoc(query)} |" for query in queries]
+    return "\n".join(lines)
+
+
 def expected_sql(query: Query) -> str | None:
     """The DuckDB statement that gives the same rows as ``query``, if there is one."""
-    file = _sql_file(query.__module__.split(".")[1], query.__name__)
+    file = _sql_file(_package_of(query), query.__name__)
     return _expanded(file) if file.is_file() else None
 
 
+def _package_of(query: Query) -> str:
+    return query.__module__.split(".")[1]
+
+
 def _sql_file(package: str, name: str) -> Traversable:
     return resources.files("tillstar").joinpath(package, "sql", f"{name}.sql")
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.operators.joins import estimated_bytes
 from tillstar.sources.tables import SCHEMAS
@@ -13,6 +14,7 @@ from tillstar.storage import exists
 from tillstar.streaming.job import StreamJob
 
 IS_LATE = "sent_at > purchased_at + INTERVAL 24 HOURS"
+MEMORY_SETTING = "spark.tillstar.rememberEventsFor"
 REPLAY_ARRIVALS = 3
 # A replay gives a task between this much and that much of the stored, compressed feed.
 MIN_TASK_BYTES = 2**19
@@ -30,6 +32,9 @@ def distinct_events(feed: DataFrame) -> DataFrame:
 
     A stream drops repeats only after it has shuffled them, so a shop that is stuck resending one event would
     swamp one task. Each task therefore thins out its own rows first.
+
+    Event ids are remembered for good, unless the session sets ``spark.tillstar.rememberEventsFor`` to an interval
+    such as ``30 days``. That bounds the state and loses no event, but a repeat that comes later counts again.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,7 +42,12 @@ def distinct_events(feed: DataFrame) -> DataFrame:
             _, firsts = np.unique(batch["event_id"], return_index=True)
             yield batch.take(firsts)
 
-    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["event_id"])
+    thinned = feed.mapInArrow(thin_out, feed.schema)
+    memory = feed.sparkSession.conf.get(MEMORY_SETTING, None)
+    if memory is None:
+        return thinned.dropDuplicates(["event_id"])
+    stamped = thinned.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", memory)
+    return stamped.dropDuplicatesWithinWatermark(["event_id"]).drop("_arrived_at")
 
 
 def replay(

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.session import overridden
 
-# Events count however late they come, so no watermark ever clears the state. RocksDB keeps it off the heap, and
+# A repeat may come however late, so the state grows with the events. RocksDB keeps it off the heap, and
 # its changelog makes a checkpoint cost what the arrival changed, not what the state holds.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
