@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_data import awkward_folder
 from tillstar.operators.quantiles import MAX_VALUES_IN_MEMORY_SETTING
 from tillstar.operators.ranges import MIN_RANGE_ROWS_SETTING
 from tillstar.session import build_session, overridden
@@ -20,6 +21,8 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 
@@ -38,6 +41,11 @@ def medium_data(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory):
+    return awkward_folder(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture(scope="session")
 def large_input_settings():
     """These make small inputs take the paths that large ones do: salted joins, many ranges, distributed quantiles."""

@@ -15,6 +15,8 @@ from tillstar.warehouse.schema import TABLE_NAMES
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+CATALOGUE = Path(__file__).parents[1] / "QUERIES.md"
+
 
 def run(*arguments):
     return main([str(argument) for argument in arguments])
@@ -122,6 +124,7 @@ def test_list_describes_every_query_in_one_line(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
 
 
+@pytest.mark.skipif(not CATALOGUE.exists(), reason="the documentation is not installed")
 def test_the_published_list_of_queries_is_current(capsys):
     assert run("list", "--markdown") == 0
-    assert capsys.readouterr().out == (Path(__file__).parents[1] / "QUERIES.md").read_text("utf-8")
+    assert capsys.readouterr().out == CATALOGUE.read_text("utf-8")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck_over, rows_of
 from tests.samples import star_of
+from tillstar.models import recommendations
 from tillstar.models.category_flow import long_run_shares
 from tillstar.models.clusters import cluster_customers
 from tillstar.models.order_value import TERMS, discount_uplift, order_value_coefficients
@@ -29,15 +30,27 @@ def star(spark, medium_data):
 
 @pytest.fixture(scope="module")
 def purchases(medium_data):
+    return joined_purchases(medium_data)
+
+
+@pytest.fixture
+def data_dir(request):
+    """The data folder whose fixture the test's parameter names."""
+    return request.getfixturevalue(request.param)
+
+
+def joined_purchases(data_dir):
     sql = "FROM fact_purchases LEFT JOIN dim_products USING (product_id) LEFT JOIN dim_customers USING (customer_id)"
-    return duck_over(medium_data).sql(sql).df().sort_values("purchase_id")
+    return duck_over(data_dir).sql(sql).df().sort_values("purchase_id")
 
 
 def altered(star, name, column, sql):
     return Star.of({**star.tables(), name: star[name].withColumn(column, F.expr(sql))})
 
 
-def test_order_value_coefficients_equal_direct_least_squares(star, purchases):
+@pytest.mark.parametrize("data_dir", ["medium_data", "awkward_data"], indirect=True)
+def test_order_value_coefficients_equal_direct_least_squares(spark, data_dir):
+    star, purchases = read_star(spark, data_dir), joined_purchases(data_dir)
     used = purchases.dropna(subset=["product_id", "age"]).query("18 <= age <= 120 and 0 <= previous_purchases <= 100")
     values = used[list(TERMS)].astype(float).assign(outcome=np.log(used.purchase_amount))
     centred = values - values.groupby(used.product_id).transform("mean")
@@ -89,7 +102,9 @@ def stationary_shares(sequences, follow):
     return list(zip(names, moves.sum(axis=1).astype(int), visits[names], np.linalg.matrix_power(walk, 2**14)[0]))
 
 
-def test_long_run_shares_equal_a_long_walk(star, purchases, either_size):
+@pytest.mark.parametrize("data_dir", ["medium_data", "awkward_data"], indirect=True)
+def test_long_run_shares_equal_a_long_walk(spark, data_dir, either_size):
+    star, purchases = read_star(spark, data_dir), joined_purchases(data_dir)
     sequences = purchases.dropna(subset=["customer_id", "category"]).groupby("customer_id").category.agg(list)
     assert_same_rows(long_run_shares(star).collect(), stationary_shares(sequences.tolist(), 0.99))
 
@@ -101,15 +116,16 @@ def test_long_run_shares_of_too_many_categories_are_found_in_steps(spark, tmp_pa
     assert_same_rows(long_run_shares(star, 0.2, max_direct=0).collect(), stationary_shares(sequences, 0.2))
 
 
-def test_adjusted_ratings_equal_the_direct_ridge_solution(spark, small_data, either_size):
+@pytest.mark.parametrize("data_dir", ["small_data", "awkward_data"], indirect=True)
+def test_adjusted_ratings_equal_the_direct_ridge_solution(spark, data_dir, either_size):
     sql = "SELECT customer_id, product_id, review_rating FROM fact_purchases WHERE NOT review_rating_imputed"
-    given = duck_over(small_data).sql(sql).df().dropna()
+    given = duck_over(data_dir).sql(sql).df().dropna()
     design = np.hstack([pd.get_dummies(given.product_id), pd.get_dummies(given.customer_id)]).astype(float)
     mean = given.review_rating.mean()
     effects = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ (given.review_rating - mean))
     products = given.groupby("product_id").review_rating.agg(["size", "mean"])
     expected = products.assign(adjusted=mean + effects[: len(products)]).itertuples()
-    assert_same_rows(adjusted_ratings(read_star(spark, small_data).fact).collect(), list(expected))
+    assert_same_rows(adjusted_ratings(read_star(spark, data_dir).fact).collect(), list(expected))
 
 
 def test_clusters_are_settled_and_tight(spark, medium_data, purchases, tmp_path):
@@ -153,6 +169,33 @@ def test_predicted_ratings_beat_the_category_median_without_seeing_the_test_rows
     assert rows_of(predict_ratings(altered(star, FACT, "review_rating", hidden)).rows) == rows_of(model.rows)
 
 
+def test_planted_rating_effects_are_learned_and_strangers_get_the_mean(spark, tmp_path):
+    draw = np.random.default_rng(1)
+    rows = [
+        {"customer_id": 2**40 + who, "product_id": what, "review_rating": 1.5 + who % 2 + 2 * (what % 2)}
+        for who, what in draw.integers(1, 5, (1_500, 2)).tolist()
+    ]
+    unknown = {"shipping_id": None, "review_rating_imputed": True, "review_rating": 1}
+    strangers = [unknown | {"customer_id": None, "product_id": None}, unknown | {"customer_id": -1, "product_id": 5}]
+    model = predict_ratings(star_of(spark, tmp_path, rows + strangers, dim_products=[*[{}] * 4, {"category": ""}]))
+    assert model.figures["model_rmse"] < 0.1 < 1 < model.figures["baseline_rmse"]
+    fills = [row.predicted_rating for row in model.rows.where("data_role = 'fill'").collect()]
+    assert fills == pytest.approx([3, 3], abs=0.1)
+
+
+def test_a_planted_habit_tells_held_out_subscribers_apart_despite_extreme_values(spark, tmp_path):
+    draw = np.random.default_rng(2)
+    ids = [*range(-100, 100), 5 * 2**40]
+    customers = [{"customer_id": who, "subscription_status": who % 3 == 0} for who in ids]
+    customers[-1] |= {"age": 2**31 - 1, "gender": ""}
+    rows = [{"customer_id": who, "discount_applied": draw.random() < (0.2 if who % 3 else 0.8)} for who in ids * 6]
+    rows += [{"customer_id": None}, {"customer_id": ids[-1], "shipping_id": None, "purchase_frequency_days": -7}]
+    model = subscription_scores(star_of(spark, tmp_path, rows, dim_customers=[*customers, {"customer_id": 999}]))
+    scored = model.rows.toPandas()
+    assert sorted(scored.customer_id) == ids and scored.propensity.between(0, 1).all()
+    assert model.figures["auc"] > 0.95
+
+
 def test_propensity_ranks_held_out_subscribers_without_seeing_their_status(star, purchases):
     model = subscription_scores(star)
     scored = model.rows.toPandas()
@@ -197,6 +240,26 @@ def test_suggestions_are_new_and_beat_popularity_without_seeing_held_out_purchas
     assert rows_of(recommend(star.fact.where("purchase_id % 5 != 0").repartition(3)).rows) == rows_of(model.rows)
 
 
+@pytest.mark.parametrize("split_up", [False, True], ids=["whole", "split_up"])
+def test_planted_tastes_are_found_beside_an_account_that_bought_nearly_all(spark, tmp_path, monkeypatch, split_up):
+    if split_up:
+        monkeypatch.setattr(recommendations, "MAX_BLOCK_PAIRS", 1_000)
+        monkeypatch.setattr(recommendations, "MAX_SLICE_PRODUCTS", 300)
+    draw = np.random.default_rng(3)
+    # Each customer likes one of forty shelves of twelve products. Everybody also buys product -1.
+    shelves = {2**40 + number: 12 * (number % 40) for number in range(1_200)}
+    pairs = [(who, shelf + int(place)) for who, shelf in shelves.items() for place in draw.choice(12, 6, replace=False)]
+    pairs += [(None, 1), (2**40, None)]
+    in_training = [*((who, -1) for who in shelves), *((1, product) for product in range(-1, 477))]
+    rows = [{"customer_id": who, "product_id": what} for who, what in pairs + in_training]
+    for number, row in enumerate(rows[len(pairs) :]):
+        row["purchase_id"] = -5 * number - 1
+    model = recommend(star_of(spark, tmp_path, rows).fact)
+    assert model.figures["model_hit_rate"] > 0.8 > 0.1 > model.figures["baseline_hit_rate"]
+    assert rows_of(model.rows.where("customer_id = 1"), "product_id") == [(477,), (478,), (479,)]
+    assert model.rows.count() == 10 * len(shelves) + 3
+
+
 @pytest.mark.parametrize(("blocks", "slices"), [(1, 1), (3, 4)])
 def test_best_unseen_products_are_exact_however_the_work_is_cut(spark, blocks, slices):
     histories = {1: [], 2: [7, 15], 3: list(range(18)), 4: list(range(20))}

@@ -114,6 +114,13 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_large, how, match_nulls)
     assert rows_of(lookup(rows, names, ["key"], spread_by="id", how=how, match_nulls=match_nulls)) == rows_of(expected)
 
 
+@pytest.mark.parametrize(("row_type", "table_type"), [("int", "bigint"), ("bigint", "int")])
+def test_salted_lookup_matches_keys_of_different_widths(spark, as_if_large, row_type, table_type):
+    rows = spark.range(3_000).selectExpr(f"CAST(id % 2 AS {row_type}) AS key", "id")
+    known = spark.range(2).selectExpr(f"CAST(id AS {table_type}) AS key")
+    assert lookup(rows, known, ["key"], spread_by="id", how="inner").count() == 3_000
+
+
 def test_salted_lookup_spreads_a_key_with_half_the_rows(spark, as_if_large):
     rows = spark.range(40_000).selectExpr("id", "if(id % 2 = 0, 1, id) AS key")
     with overridden(spark, UNMERGED_PARTITIONS):

@@ -5,11 +5,13 @@ from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.samples import star_of, table
 from tillstar.errors import DatabaseError, DataError
 from tillstar.plans.refresh import refresh_warehouse, table_extents
+from tillstar.session import overridden
 from tillstar.sources.database import Database, publish_star, replace_table
 from tillstar.sources.layouts import CustomerLayout, SeasonLayout
 from tillstar.sources.star_csv import read_star_csv, write_star_csv
@@ -45,8 +47,10 @@ def test_season_layout_keeps_spellings_and_prunes_folders(spark, tmp_path, capsy
     seasons = ["Fall", "fall", "Fall ", "", "a/b=c", "Winter", "été"]
     star = star_of(spark, tmp_path, [{"season": season} for season in seasons])
     layout = SeasonLayout(spark, str(tmp_path / "layout"))
-    layout.write(star.fact)
-    layout.write(star.fact)
+    layout.write(star.fact.withColumn("season", F.lit("Spring")))
+    with overridden(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        layout.write(star.fact)
+        layout.write(star.fact)
     assert rows_of(layout.read()) == rows_of(star.fact)
     assert rows_of(layout.read(["Fall", ""]), "purchase_id") == [(1,), (4,)]
     layout.read(["Fall"]).where("purchase_amount >= 50").explain("formatted")
@@ -139,6 +143,18 @@ def test_unreachable_database_raises(spark, database):
         replace_table(spark.range(1), replace(database, url=database.url.replace(";create=true", "")), "numbers")
 
 
+def test_rows_that_the_database_refuses_raise(spark, tmp_path, database):
+    with pytest.raises(DatabaseError, match="NULL"):
+        publish_star(star_of(spark, tmp_path, [], dim_customers=[{"age": None}]), database)
+
+
+def test_a_named_jdbc_class_is_loaded(spark, database):
+    named = replace(database, properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    replace_table(spark.range(1), named, "numbers")
+    with pytest.raises(DatabaseError, match="ClassNotFound"):
+        replace_table(spark.range(1), replace(database, properties={"driver": "org.example.Absent"}), "numbers")
+
+
 def test_connection_settings_come_from_the_environment_and_are_not_printed(monkeypatch):
     # The address and the password are made up for the test.
     monkeypatch.setenv("TILLSTAR_JDBC_URL", "jdbc:postgresql://db.example/shop")

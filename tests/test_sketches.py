@@ -11,9 +11,9 @@ from tillstar.profiling.queries import approx_frequent_values, approx_numeric_qu
 from tillstar.reports.queries import approx_pareto_tiers
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.1"])
-def data_dir(request, data_root):
-    return str(data_root / request.param)
+@pytest.fixture(scope="module", params=["awkward", "sf0.001", "sf0.1"])
+def data_dir(request, data_root, awkward_data):
+    return awkward_data if request.param == "awkward" else str(data_root / request.param)
 
 
 def test_quartiles_are_within_one_percent_in_rank(spark, data_dir):

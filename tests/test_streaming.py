@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, duck_over, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, duck_over, rows_of
 from tests.samples import csv_folder, data_folder, upload
 from tillstar.registry import expected_sql
 from tillstar.session import overridden
@@ -110,6 +110,14 @@ def test_csv_files_are_taken_up_once(spark, tmp_path):
     ]
 
 
+def test_csv_arrivals_of_one_run_do_not_disturb_each_other(spark, tmp_path):
+    inbox = csv_folder(tmp_path / "inbox", a=["Customer ID", 1], b=["Age,Customer ID", "9,2", "9,3"], c=["Age", "1,2"])
+    job = ingest.csv_arrivals(spark, inbox, str(tmp_path / "job"), files_per_arrival=1)
+    shown = ("file_name", "loaded_rows", "rejected_lines", "customers")
+    assert rows_of(job.catch_up(), *shown) == [("a.csv", 1, 0, 1), ("b.csv", 2, 0, 2), ("c.csv", 0, 1, 0)]
+    assert len(list(tmp_path.glob("job/purchases/batch=*"))) == 3
+
+
 def test_a_large_live_table_takes_batches_as_parts_and_compacts_them(spark, tmp_path):
     def merge(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
@@ -127,3 +135,11 @@ def test_a_replay_comes_in_several_arrivals_and_can_be_repeated(spark, small_dat
     first = rows_of(queries.stream_customer_spend_upsert(spark, small_data, str(tmp_path)))
     assert rows_of(queries.stream_customer_spend_upsert(spark, small_data, str(tmp_path))) == first
     assert VersionedStore(spark, str(tmp_path / "lifetime_spend" / "lifetime_spend")).last_batch == 2
+
+
+def test_a_feed_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
+    for number, event in enumerate(EVENTS):
+        upload(tmp_path / "data" / "purchase_feed.parquet", number, event, EVENTS[0])
+    result = queries.stream_daily_sales(spark, str(tmp_path / "data"), str(tmp_path))
+    assert_matches_sql(result, tmp_path / "data", expected_sql(queries.stream_daily_sales))
+    assert not (tmp_path / "daily_sales" / "inbox").exists()

@@ -14,7 +14,7 @@ from tillstar.models.holdout import Evaluated, is_held_out
 from tillstar.operators.groups import top_per_group
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import in_order
-from tillstar.session import run_together
+from tillstar.session import run_together, shuffle_partitions
 from tillstar.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -85,7 +85,8 @@ def _suggest(bought: DataFrame, products: DataFrame, count: int) -> DataFrame:
         return spark.createDataFrame([], _SUGGESTION)
     worthwhile = min(pairs // MIN_BLOCK_PAIRS, spark.sparkContext.defaultParallelism)
     blocks = max(worthwhile, math.ceil(pairs / MAX_BLOCK_PAIRS))
-    tastes, appeals = _factorize(bought, products, blocks)
+    # ALS exchanges factors between all pairs of its blocks, so it gets no more of them than a shuffle has.
+    tastes, appeals = _factorize(bought, products, min(blocks, shuffle_partitions(spark)))
     customers = bought.select("customer_id").distinct().selectExpr("*", _USER).join(tastes, "user").drop("user")
     slices = math.ceil(product_count / MAX_SLICE_PRODUCTS)
     return materialize(best_unseen(customers, appeals, bought, count, blocks, slices))

@@ -79,8 +79,11 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     and each tenfold step down their ranking needs a tenth of the parts. The ranking comes from a sample.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    digest = f"xxhash64({', '.join(map(sql_name, keys))})"
-    sampled = rows.select(*keys).sample(KEY_SAMPLE_FRACTION, seed=0).groupBy(F.expr(digest)).count()
+    key_rows = rows.select(*keys)
+    # A hash depends on the type, and equal keys must get the same answer on both sides of the join.
+    alike = (f"try_cast({sql_name(name)} AS {data_type})" for name, data_type in key_rows.dtypes)
+    digest = f"xxhash64({', '.join(alike)})"
+    sampled = key_rows.sample(KEY_SAMPLE_FRACTION, seed=0).groupBy(F.expr(digest)).count()
     ranking = enumerate(sampled.orderBy(F.desc("count")).take(partitions), start=1)
     salts = F.lit(1)
     for step, leaders in itertools.groupby(ranking, key=lambda ranked: int(math.log10(ranked[0]))):

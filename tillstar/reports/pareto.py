@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.arithmetic import MONEY, cents, from_cents, money_sum, percent, ratio
 from tillstar.functions.features import band
-from tillstar.operators.groups import aggregate_to_rows, first_per_key
+from tillstar.operators.groups import aggregate_to_rows, first_per_key, for_sketching
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import in_order
 from tillstar.quality.purchases import CHECKS, refuse_fatal_values
@@ -112,7 +112,8 @@ def approximate_cutoffs(star: Star, top_percents: Sequence[int] = (20, 50), accu
     """
     spend = materialize(customer_spend(star.fact.where("customer_id IS NOT NULL")))
     # Whole cents pass through the sketch's doubles unchanged, so each cutoff is some customer's spend.
-    found = spend.agg(F.percentile_approx(cents(SPEND), [1 - top / 100 for top in top_percents], accuracy)).first()[0]
+    shares = [1 - top / 100 for top in top_percents]
+    found = for_sketching(spend).agg(F.percentile_approx(cents(SPEND), shares, accuracy)).first()[0]
     cutoffs = [f"CAST({value} * 0.01 AS {MONEY})" for value in found or [0] * len(top_percents)]
     rows = (
         {

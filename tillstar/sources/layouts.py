@@ -77,4 +77,5 @@ class CustomerLayout:
 def _write_sorted(rows: DataFrame, path: str, sort_key: Sequence[str]) -> None:
     """Write ``rows`` in the order of ``sort_key``, with a folder for each value of its first column."""
     ordered = rows.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key)
-    ordered.write.partitionBy(sort_key[0]).parquet(path, mode="overwrite")
+    # Whatever the session prefers, folders that get no rows this time must not stay behind.
+    ordered.write.partitionBy(sort_key[0]).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")

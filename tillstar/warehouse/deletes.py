@@ -1,6 +1,6 @@
 """Removing dimension rows on request while every purchase keeps pointing at something.
 
-Earlier versions still hold the removed rows. Where a request is for erasure, expire those versions as well.
+Earlier versions and quarantines may still hold the removed rows. Where a request is for erasure, expire those too.
 """
 
 from functools import reduce
