@@ -48,6 +48,10 @@ def test_a_selection_reaches_the_scans_also_through_salted_joins(spark, small_da
     assert "EqualTo(gender,Female)" in pushed
 
 
+def test_a_preview_skips_the_row_groups_of_later_rows(spark, small_data):
+    assert "LessThanOrEqual(source_row," in plan_of(QUERIES["raw_preview"](spark, small_data))
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [

@@ -5,11 +5,11 @@ carried in from a small table of per-range totals.
 """
 
 import bisect
-import functools
 import itertools
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property, partial, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,24 +19,19 @@ from tillstar.operators.joins import join_matching_nulls
 from tillstar.operators.ranges import RANGE, KeyRanges, array_literal
 from tillstar.storage import materialize
 
+Step = Callable[[DataFrame], DataFrame]
+_CARRIED = "_carried_"
 
-def in_order(
-    df: DataFrame, order_by: Sequence[str], row_count: int | None = None, keys_from: DataFrame | None = None
-) -> "Ordered":
+
+def in_order(df: DataFrame, order_by: Sequence[str], row_count: int | None = None) -> "Ordered":
     """Prepare ``df`` for calculations along ascending ``order_by``, nulls first.
 
     The columns are numbers, texts or structs of those. Together they should identify a row, because equal keys
     cannot be split between ranges. ``df`` is scanned several times, so materialize it first if it is costly.
-
-    Args:
-        row_count: the number of rows, if it is known. It saves one scan.
-        keys_from: a cheaper frame with the same rows, and with every column that is sorted on or summed. It is
-            scanned in the place of ``df``, which is then computed only for the outcome.
+    A known ``row_count`` saves one scan.
     """
-    source = df if keys_from is None else keys_from
-    row_count = source.count() if row_count is None else row_count
-    ranges = KeyRanges.sample(source.select(*order_by), row_count)
-    return Ordered(ranges, row_count, source, ranges.distribute(df))
+    row_count = df.count() if row_count is None else row_count
+    return Ordered(KeyRanges.sample(df.select(*order_by), row_count), row_count, df)
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,12 +41,16 @@ class Ordered:
     ranges: KeyRanges
     row_count: int
     _input: DataFrame
-    _result: DataFrame
+    _steps: tuple[Step, ...] = ()
 
     @property
     def rows(self) -> DataFrame:
         """The input with the columns calculated so far."""
-        return self._result.drop(RANGE)
+        return self.apply(self._input)
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Add the calculated columns to ``df``, which has the input's rows but may have other columns beside."""
+        return reduce(lambda rows, step: step(rows), self._steps, self.ranges.distribute(df)).drop(RANGE)
 
     def row_number(self, name: str, within: Sequence[str] = ()) -> Self:
         """Number the rows from 1 without gaps, starting again in each ``within`` group."""
@@ -61,29 +60,23 @@ class Ordered:
         """Add, for each named input value, its sum over the ``within`` group's rows up to this one. Nulls add 0."""
         totals = {name: F.sum(F.coalesce(value, F.lit(0))) for name, value in sums.items()}
         so_far = self._inside_range(within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        result = self._result.withColumns({name: total.over(so_far) for name, total in totals.items()})
+        local = {name: total.over(so_far) for name, total in totals.items()}
+        inside_ranges = self._then(lambda rows: rows.withColumns(local))
         if len(self.ranges) == 1:
-            return replace(self, _result=result)
-        types = {name: result.schema[name].dataType for name in sums}
+            return inside_ranges
         if within:
-            result = join_matching_nulls(result, self._carried(within, totals, F.sum), [RANGE, *within])
-            carried = {name: F.coalesce(f"_carried_{name}", F.lit(0)) for name in sums}
-        else:
-            offsets = self._offsets(totals)
-            carried = {name: F.get(array_literal(map(str, offsets[name]), types[name]), RANGE) for name in sums}
-        result = result.withColumns({name: (F.col(name) + carried[name]).cast(types[name]) for name in sums})
-        return replace(self, _result=result.drop(*(f"_carried_{name}" for name in sums)))
+            return inside_ranges._then(partial(_carry_in, self._carried(within, totals, F.sum), within, _plus))
+        return inside_ranges._then(partial(_add_offsets, self._offsets(totals)))
 
     def previous(self, name: str, column: str, within: Sequence[str]) -> Self:
         """Add the value of ``column`` in the preceding row of the ``within`` group; null in its first row."""
         # Boxing tells a preceding null apart from the start of a range.
         boxed = F.struct(F.col(column).alias("value"))
-        result = self._result.withColumn(name, F.lag(boxed).over(self._inside_range(within)))
+        found = self._then(lambda rows: rows.withColumn(name, F.lag(boxed).over(self._inside_range(within))))
         if len(self.ranges) > 1:
             carried = self._carried(within, {name: F.max_by(boxed, self.ranges.key)}, F.last)
-            result = join_matching_nulls(result, carried, [RANGE, *within])
-            result = result.withColumn(name, F.coalesce(name, f"_carried_{name}")).drop(f"_carried_{name}")
-        return replace(self, _result=result.withColumn(name, F.col(name)["value"]))
+            found = found._then(partial(_carry_in, carried, within, F.coalesce))
+        return found._then(lambda rows: rows.withColumn(name, F.col(name)["value"]))
 
     def tile(self, tiles: int) -> Column:
         """An expression equal to SQL's ``ntile``: equal-sized tiles from 1, the first ones taking spare rows.
@@ -95,7 +88,10 @@ class Ordered:
         reached = [(self.ranges.key >= self.ranges.literal(first)).cast("int") for first in self._keys_at(starts)]
         return sum(reached, F.lit(1))
 
-    @functools.cached_property
+    def _then(self, step: Step) -> Self:
+        return replace(self, _steps=(*self._steps, step))
+
+    @cached_property
     def _placed(self) -> DataFrame:
         return self.ranges.assign(self._input)
 
@@ -105,8 +101,8 @@ class Ordered:
             return []
         starts = self._offsets({"rows": F.count("*")})["rows"] if len(self.ranges) > 1 else [0]
         numbers = {bisect.bisect_right(starts, position) - 1 for position in positions}
-        wanted = functools.reduce(operator.or_, map(self.ranges.holds, numbers))
-        candidates = self._placed.where(wanted) if len(self.ranges) > 1 else self._result
+        wanted = reduce(operator.or_, map(self.ranges.holds, numbers))
+        candidates = self._placed.where(wanted) if len(self.ranges) > 1 else self.ranges.distribute(self._input)
         range_start = F.expr(f"map({', '.join(f'{number}, {starts[number]}L' for number in numbers)})[{RANGE}]")
         position = range_start + F.row_number().over(self._inside_range(())) - 1
         found = candidates.withColumn("_position", position).where(F.col("_position").isin(positions))
@@ -134,6 +130,27 @@ class Ordered:
             rows = self.ranges.assign(join_matching_nulls(self._input, spanning, within, "left_semi"))
         per_range = rows.groupBy(RANGE, *within).agg(*(total.alias(name) for name, total in totals.items()))
         earlier = Window.partitionBy(*within).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
-        folded = {f"_carried_{name}": combine(name).over(earlier) for name in totals}
+        folded = {_CARRIED + name: combine(name).over(earlier) for name in totals}
         carried = per_range.withColumns(folded).drop(*totals).dropna(how="all", subset=list(folded))
         return F.broadcast(carried) if contiguous else materialize(carried)
+
+
+def _add_offsets(offsets: Mapping[str, list], rows: DataFrame) -> DataFrame:
+    for name, per_range in offsets.items():
+        data_type = rows.schema[name].dataType
+        offset = F.get(array_literal(map(str, per_range), data_type), RANGE)
+        rows = rows.withColumn(name, (F.col(name) + offset).cast(data_type))
+    return rows
+
+
+def _carry_in(
+    carried: DataFrame, within: Sequence[str], merge: Callable[[Column, Column], Column], rows: DataFrame
+) -> DataFrame:
+    """Merge each column that was calculated inside a range with what its group brought into that range."""
+    names = [name.removeprefix(_CARRIED) for name in carried.columns if name.startswith(_CARRIED)]
+    merged = {name: merge(F.col(name), F.col(_CARRIED + name)).cast(rows.schema[name].dataType) for name in names}
+    return join_matching_nulls(rows, carried, [RANGE, *within]).withColumns(merged).select(*rows.columns)
+
+
+def _plus(own: Column, carried: Column) -> Column:
+    return own + F.zeroifnull(carried)

@@ -25,8 +25,14 @@ def stacked(df: DataFrame, columns: Sequence[str], value_type: str, keep: Sequen
 
 
 def preview(df: DataFrame, order_by: str, count: int = 5) -> DataFrame:
-    """The first ``count`` rows by ``order_by``."""
-    return df.orderBy(order_by).limit(count)
+    """The first ``count`` rows by ``order_by``.
+
+    They are found from that column alone, so the other columns are read only from the row groups that hold them.
+    """
+    key = F.col(order_by)
+    first_keys = df.select(key).orderBy(key).take(count)
+    last_key = first_keys[-1][0] if first_keys else None
+    return df.where(key.isNull() | (key <= last_key)).orderBy(key).limit(count)
 
 
 def profile_columns(df: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.features import age_group
 from tillstar.operators.groups import first_per_key
 from tillstar.operators.joins import join_matching_nulls, lookup
-from tillstar.operators.ordering import in_order
+from tillstar.operators.ordering import Step, in_order
 from tillstar.preparation.cleaning import Cleaned
 from tillstar.preparation.enrichment import add_features
 from tillstar.session import run_together
@@ -29,14 +29,21 @@ def build_star(cleaned: Cleaned) -> Star:
     """
     purchases, order_by = cleaned.rows, cleaned.order_by
     steps = (partial(build_dimension, purchases, table, order_by) for table in LOOKUP_DIMENSIONS)
-    members = run_together(purchases.sparkSession, steps)
+    numbering, *members = run_together(purchases.sparkSession, [partial(purchase_numbering, cleaned), *steps])
     dimensions = {table.name: rows for table, rows in zip(LOOKUP_DIMENSIONS, members)}
-    fact = build_fact(cleaned, dimensions).drop(order_by)
+    fact = build_fact(cleaned, dimensions, numbering).drop(order_by)
     customers = as_customers(purchases) if cleaned.one_per_customer else build_customers(purchases, order_by)
     return Star.of({CUSTOMERS: customers, **dimensions, FACT: fact})
 
 
-def build_fact(cleaned: Cleaned, dimensions: Mapping[str, DataFrame], last_id: int = 0) -> DataFrame:
+def purchase_numbering(cleaned: Cleaned) -> Step:
+    """The step that gives the cleaned rows a ``purchase_id``, from 1 and without gaps."""
+    if cleaned.gap_free:
+        return lambda rows: rows.withColumn("purchase_id", F.col(cleaned.order_by).cast("bigint"))
+    return in_order(cleaned.rows, [cleaned.order_by], cleaned.report.kept_rows).row_number("purchase_id").apply
+
+
+def build_fact(cleaned: Cleaned, dimensions: Mapping[str, DataFrame], numbering: Step, last_id: int = 0) -> DataFrame:
     """The fact's columns and the column that orders the rows. Purchase ids go on from ``last_id`` without gaps.
 
     ``dimensions`` must have exactly one id for each product, location, shipping type and payment method. Rows that
@@ -47,16 +54,12 @@ def build_fact(cleaned: Cleaned, dimensions: Mapping[str, DataFrame], last_id: i
     for table in LOOKUP_DIMENSIONS:
         members = dimensions[table.name]
         rows = lookup(rows, members, table.attributes, spread_by=order_by, match_nulls=True, keys_from=purchases)
-    if cleaned.gap_free:
-        numbered = rows.withColumn("purchase_id", F.col(order_by).cast("bigint"))
-    else:
-        numbered = in_order(rows, [order_by], cleaned.report.kept_rows, purchases).row_number("purchase_id").rows
     stored = {
         "purchase_id": F.col("purchase_id") + last_id,
         # Ratings are rounded only now, after their sentiment has been decided.
         "review_rating": F.col("review_rating").cast(LOAD[FACT].field("review_rating").type),
     }
-    return add_features(numbered).withColumns(stored).selectExpr(*LOAD[FACT].columns, order_by)
+    return add_features(numbering(rows)).withColumns(stored).selectExpr(*LOAD[FACT].columns, order_by)
 
 
 def build_customers(purchases: DataFrame, order_by: str = "source_row") -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from tillstar.operators.groups import first_per_key
 from tillstar.operators.joins import lookup
-from tillstar.preparation.cleaning import clean, tidy_flags
+from tillstar.operators.ordering import Step
+from tillstar.preparation.cleaning import Cleaned, clean, tidy_flags
 from tillstar.quality.purchases import IS_FATAL
 from tillstar.session import run_together
 from tillstar.sources.versions import VersionedStore
@@ -72,17 +73,22 @@ def _with_refusals(events: DataFrame, feed: DataFrame) -> DataFrame:
 
 def _assign_ids(accepted: DataFrame, star: Star) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The accepted events as fact rows with ``event_id`` and ``new_customer``, and each dimension's new rows."""
-    cleaned, last_id, *additions = run_together(
+
+    def clean_and_number() -> tuple[Cleaned, Step]:
+        cleaned = clean(accepted, "event_id", one_per_customer=False)
+        return cleaned, build.purchase_numbering(cleaned)
+
+    (cleaned, numbering), last_id, *additions = run_together(
         star.spark,
         [
-            partial(clean, accepted, "event_id", one_per_customer=False),
+            clean_and_number,
             partial(build.largest_id, star.fact, LOAD[FACT]),
             *(partial(_new_members, tidy_flags(accepted), star, table) for table in DIMENSIONS),
         ],
     )
     new_members = {table.name: rows for table, rows in zip(DIMENSIONS, additions)}
     members = {table.name: lowest_ids(star, table).unionByName(new_members[table.name]) for table in LOOKUP_DIMENSIONS}
-    purchases = build.build_fact(cleaned, members, last_id)
+    purchases = build.build_fact(cleaned, members, numbering, last_id)
 
     newcomers = new_members[CUSTOMERS].selectExpr("customer_id", "true AS is_new")
     flagged = lookup(purchases, newcomers, ["customer_id"], spread_by="event_id", keys_from=accepted)
