@@ -88,12 +88,14 @@ def _tally_and_rank_groups(purchases: DataFrame, selection: Selection, names: Se
     """The tallies, and 1 plus the categories, selected or not, that earn more under the rest of the selection."""
     rest = selection.without("category")
     peers = Window.partitionBy(*rest.by)
-    if "category" in selection.by:
+    # Tallying unselected categories too saves a second scan, unless that would mean shuffling all their customers.
+    too_costly = "category" in selection.filters and any(TALLIES[name].counts_customers for name in names)
+    if "category" in selection.by and not too_costly:
         all_categories = _tally_groups(purchases, Selection(selection.by, rest.filters), names)
         ranked = all_categories.withColumn("_category_rank", F.rank().over(peers.orderBy(F.desc("_revenue"))))
         return ranked.where(selection.only(["category"]).condition)
 
-    # The groups are not the categories themselves, so they are lined up among them, ahead of those they tie with.
+    # The groups are lined up among the categories, ahead of those that they tie with.
     groups = _tally_groups(purchases, selection, names)
     rivals = tally(purchases.where(rest.condition), [*rest.by, "category"], ["_revenue"])
     lined_up = groups.unionByName(rivals.selectExpr(*rest.by, "_revenue", "1 AS _rival"), allowMissingColumns=True)

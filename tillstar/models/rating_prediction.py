@@ -1,6 +1,7 @@
 """Predicting a purchase's rating, as a better fill for a missing one than its category's median."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,12 @@ from tillstar.warehouse.star import Star
 
 log = logging.getLogger(__name__)
 
-# From broad to narrow. Each factor is fitted to what those before it leave unexplained.
-FACTORS = (("category",), ("shipping_id", "discount_applied"), ("product_id",), ("customer_id",))
+# From broad to narrow. Each factor is fitted to what those before it leave unexplained. The factors of a pass have
+# few combinations of values, so that one scan of the purchases serves them all.
+PASSES = (
+    (("category",), ("shipping_id", "discount_applied"), ("product_id",)),
+    (("customer_id",),),
+)
 SHRINKAGE = 10
 LOWEST_RATING, MIDDLE_RATING, HIGHEST_RATING = 1, 3, 5
 _IS_TRAINING = "data_role = 'train'"
@@ -52,10 +57,31 @@ def predict_ratings(star: Star) -> Evaluated:
 def _with_predictions(purchases: DataFrame) -> DataFrame:
     mean = purchases.where(_IS_TRAINING).agg(F.avg("review_rating")).first()[0]
     rows = purchases.withColumn("estimate", F.lit(mean or MIDDLE_RATING).cast(_EXACT))
-    effect = F.expr(f"CAST(sum(review_rating - estimate) / (count(*) + {SHRINKAGE}) AS {_EXACT}) AS effect")
-    for factor in FACTORS:
-        effects = materialize(rows.where(_IS_TRAINING).groupBy(*factor).agg(effect))
-        rows = lookup(rows, effects, factor, spread_by="purchase_id", keys_from=purchases)
-        rows = rows.withColumn("estimate", F.expr(f"CAST(estimate + coalesce(effect, 0) AS {_EXACT})")).drop("effect")
+    for factors in PASSES:
+        for factor, effects in _fit_effects(rows.where(_IS_TRAINING), factors).items():
+            rows = _add_effects(rows, effects, factor, "purchase_id", keys_from=purchases)
     in_scale = F.expr(f"least(greatest(double(estimate), {LOWEST_RATING}), {HIGHEST_RATING})")
     return rows.withColumn("predicted_rating", in_scale)
+
+
+def _fit_effects(training: DataFrame, factors: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], DataFrame]:
+    """Each factor's table of effects, fitted in turn to the errors of the rows' present ``estimate``."""
+    cells = training.groupBy(*(column for factor in factors for column in factor)).agg(
+        F.count("*").alias("ratings"), F.expr("sum(review_rating - estimate) AS error"), F.lit(0).alias("estimate")
+    )
+    if len(factors) > 1:
+        cells = materialize(cells)
+    effect = F.expr(f"CAST(sum(error - ratings * estimate) / (sum(ratings) + {SHRINKAGE}) AS {_EXACT}) AS effect")
+    fitted = {}
+    for factor in factors:
+        fitted[factor] = materialize(cells.groupBy(*factor).agg(effect))
+        if factor != factors[-1]:
+            cells = _add_effects(cells, fitted[factor], factor, factors[-1][0])
+    return fitted
+
+
+def _add_effects(
+    rows: DataFrame, effects: DataFrame, factor: Sequence[str], spread_by: str, keys_from: DataFrame | None = None
+) -> DataFrame:
+    found = lookup(rows, effects, factor, spread_by=spread_by, keys_from=keys_from)
+    return found.withColumn("estimate", F.expr(f"CAST(estimate + coalesce(effect, 0) AS {_EXACT})")).drop("effect")
