@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.llm.embedding_duplicates import embedding_duplicates
 from tillstar.llm.exact_duplicates import mark_copies
-from tillstar.llm.frames import settle
+from tillstar.llm.frames import WORD_PATTERN, settle, text_digest
+from tillstar.llm.fuzzy_lines import remove_repeated_lines
 from tillstar.llm.mixing import emit_copies, plan_mix, weights_in_turn
+from tillstar.llm.near_duplicates import near_duplicate_classes
+from tillstar.llm.substrings import remove_repeated_passages
 from tillstar.llm.tables import read_corpus_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -16,6 +20,28 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_copies(read_corpus_table(spark, data_dir, "documents"))
 
 
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its class of near duplicates: five-word shingles with a similarity of 0.8 or more."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that nearly repeat an earlier one."""
+    return remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the words that it loses as repeats of 20-word windows, and a digest of those that stay."""
+    cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), window=20)
+    kept_words = F.array_join(F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0), " ")
+    return cut.select("doc_id", "n_words", "n_removed", text_digest(kept_words).alias("kept_sha256"), "removed_spans")
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding, its number of links at a cosine of 0.95 or more, and its connected component."""
+    return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources at weights of 5, 2 and 1 in turn, and give the words that the mix takes from each document."""
     columns = ["doc_id", "size", "source_size", "target"]
