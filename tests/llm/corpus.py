@@ -4,6 +4,12 @@ import random
 import re
 from collections import Counter
 
+import duckdb
+
+from tests.compare import assert_same_rows
+from tillstar.registry import expected_sql
+from tillstar.sources.tables import table_path
+
 DOCS = "doc_id long, text string"
 
 
@@ -47,3 +53,11 @@ def with_clashing_columns(df, *names):
     """``df`` with extra text columns under names that the operators use themselves."""
     working = ["row", "id", "node", "digest", "count", "bucket", "odd.name"]
     return df.selectExpr("*", *(f"'mine' AS `{name}`" for name in dict.fromkeys([*working, *names])))
+
+
+def assert_query_matches_sql(spark, query, data_dir):
+    connection = duckdb.connect()
+    connection.sql(f"CREATE VIEW documents AS FROM '{table_path(data_dir, 'documents')}'")
+    found, expected = query(spark, data_dir), connection.sql(expected_sql(query))
+    assert found.columns == expected.columns
+    assert_same_rows(found.collect(), expected.fetchall())

@@ -23,6 +23,11 @@ def slices(batches: Iterable[pa.RecordBatch], column: str | int, size: int = SLI
             yield batch.slice(start, stop - start)
 
 
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """:func:`slices` of a single column."""
+    return (batch[0] for batch in slices([pa.record_batch([texts], ["text"])], 0))
+
+
 def runs_of_size(sizes: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges whose ``sizes`` add up to less than ``size`` plus that of their last item."""
     run = (np.cumsum(sizes, dtype=np.int64) - sizes) // size
@@ -34,12 +39,15 @@ def with_computed(
     column: str,
     compute: Callable[[pa.Array], Sequence[pa.Array]],
     schema: str,
+    *,
+    keep_column: bool = True,
     slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from ``column``, in place of any of the same name."""
     added = StructType.fromDDL(schema)
     source = df.columns.index(column)
     kept = [place for place, name in enumerate(df.columns) if name.lower() not in added.names]
+    kept = [place for place in kept if keep_column or place != source]
     fields = [*(df.schema[place] for place in kept), *added]
     result = StructType()
     for place, field in enumerate(fields):

@@ -60,7 +60,7 @@ def embedding_duplicates(
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = F.coalesce(finite & F.exists("vector", lambda value: value != 0), F.lit(False))
     distinct = rows.where(usable).groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    coded = with_computed(distinct, "vector", functools.partial(_sign_codes, hyperplanes), "codes array<int>", 1 << 18)
+    coded = with_computed(distinct, "vector", functools.partial(_sign_codes, hyperplanes), "codes array<int>")
     nodes = settle(coded.withColumn("node", F.monotonically_increasing_id()))
 
     compare = functools.partial(_compare_cells, threshold)

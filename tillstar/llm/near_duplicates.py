@@ -96,13 +96,12 @@ def _classes(rows: DataFrame, text_column: str, resemblance: Resemblance) -> Dat
     if min(resemblance.shingle_words, resemblance.bands, resemblance.rows) < 1 or not 0 < resemblance.threshold <= 1:
         raise RequestError(f"sizes must be at least 1, and the threshold above 0 and at most 1: {resemblance}")
     texts = rows.select("id", "digest", or_empty(field(text_column)).alias("content"))
-    # The signature takes the place of the text, which so stays out of this table and its shuffle.
-    sign = partial(_sign, resemblance)
-    signed = settle(with_computed(texts, "content", sign, "content array<long>, parity array<long>, weight long"))
+    schema = "bands array<long>, parity array<long>, weight long"
+    signed = settle(with_computed(texts, "content", partial(_sign, resemblance), schema, keep_column=False))
     distinct = signed.groupBy("digest").agg(
         F.min("id").alias("id"),
         F.count("*").alias("copies"),
-        F.any_value("content").alias("bands"),
+        F.any_value("bands").alias("bands"),
         F.any_value(F.struct("parity", "weight")).alias("sketch"),
     )
     nodes = settle(distinct.withColumn("node", F.monotonically_increasing_id()))

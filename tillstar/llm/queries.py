@@ -1,18 +1,22 @@
 """The corpus operators, applied to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.embedding_duplicates import embedding_duplicates
 from tillstar.llm.exact_duplicates import mark_copies
 from tillstar.llm.frames import WORD_PATTERN, settle, text_digest
 from tillstar.llm.fuzzy_lines import remove_repeated_lines
+from tillstar.llm.language import identify_language, train_languages
 from tillstar.llm.mixing import emit_copies, plan_mix, weights_in_turn
 from tillstar.llm.near_duplicates import near_duplicate_classes
+from tillstar.llm.pieces import encode, load_model
 from tillstar.llm.substrings import remove_repeated_passages
 from tillstar.llm.tables import read_corpus_table
+from tillstar.llm.toxicity import learn_from_labels, score_toxicity
 
 SOURCE_WEIGHTS = (5, 2, 1)
+TOXIC_FROM = 0.3
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +46,22 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.95)
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from two thirds of the documents, and give the nearest one for each document."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    found = identify_language(docs, train_languages(docs.where(~held_out)))
+    rejected = (F.col("language") != F.col("nearest_language")).alias("rejected")
+    return found.select("doc_id", held_out, F.col("nearest_language").alias("lang_pred"), "score", rejected)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from three quarters of the labels, and score each document for toxicity."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    model = learn_from_labels(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out, "score", predicted)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources at weights of 5, 2 and 1 in turn, and give the words that the mix takes from each document."""
     columns = ["doc_id", "size", "source_size", "target"]
@@ -49,3 +69,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = settle(plan.select(*columns, "source", "copies", F.monotonically_increasing_id().alias("entry")))
     taken = emit_copies(plan).groupBy("entry").agg(F.sum("size").alias("taken"))
     return plan.join(taken, "entry", "left").select(*columns, F.zeroifnull("taken").alias("taken"), "source", "copies")
+
+
+def sentencepiece_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The SentencePiece ids of each document, their number, and whether they decode to its text."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode(docs, load_model(model_path), verify=True, keep_text=False)
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of == fold).alias("held_out")
