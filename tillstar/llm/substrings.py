@@ -2,7 +2,8 @@
 
 Every window of consecutive words gets two Rabin-Karp hashes. One picks the bucket that Spark shuffles it to, and the
 other tells windows apart within that bucket. A bucket holds under a million windows of ordinary text at any corpus
-size, so a window is mistaken for another about once in 10^13. Windows travel in packed arrays, at about ten bytes each.
+size, so a window is mistaken for another about once in 10^13. The repeats are then shuffled by document and merged.
+Windows travel in packed arrays, at about ten bytes each while there are up to some thousand buckets.
 """
 
 import math
@@ -12,22 +13,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillstar.errors import RequestError
 from tillstar.llm.batches import binary_array, expand, list_array, run_starts, slices, utf8_bytes
 from tillstar.llm.frames import ROW, boxed, field, settle, unboxed
-from tillstar.llm.hashing import BASES, rabin_karp, split_words
+from tillstar.llm.hashing import BASES, mix, rabin_karp, split_words
 from tillstar.session import shuffle_partitions
 
 TEXT_BYTES_PER_BUCKET = 4 << 20
-BUCKETS_PER_PARTITION = 4
 # The more text is hashed together, the more windows share a shuffled row.
-_PACKING_BYTES = 6 << 20
+_PACKING_BYTES = 4 << 20
 
-_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-_CUT = "text string, n_words long, n_removed long, removed_spans array<struct<start: int, end: int>>"
+_PACKED = "bucket int, hashes binary, places binary"
+_SPANS = "array<struct<start: int, end: int>>"
 
 
 def remove_repeated_passages(
@@ -42,29 +42,33 @@ def remove_repeated_passages(
 
     Texts of any length are read whole. Null stays null, and texts shorter than a window stay as they are. Ids are
     integers. Rows without one take no part. Rows that share an id are one document listed several times, and each
-    loses the positions found for that id. No rows give no rows.
+    loses those of its spans that fit the row's text. No rows give no rows.
     """
     if window < 1:
         raise RequestError(f"a window needs at least one word, not {window}")
     rows = boxed(docs).withColumn("id", field(id_column).cast("long"))
-    repeats = settle(repeated_windows(rows.select("id", field(text_column).alias("text")).dropna(), window))
+    spans = settle(repeated_spans(rows.select("id", field(text_column).alias("text")).dropna(), window))
     # A hash join spares sorting the texts. Rows without an id match nothing and are only spread out.
     spread = F.when(F.isnull("id"), F.xxhash64(field(text_column))).otherwise(F.col("id"))
-    joined = rows.join(repeats.toDF("owner", "starts").hint("shuffle_hash"), spread == F.col("owner"), "left")
-    cut = F.arrow_udf(lambda texts, starts: _cut_texts(texts, starts, window), _CUT)
-    result = joined.select(ROW, cut(field(text_column), F.when(F.isnotnull("id"), F.col("starts"))).alias("cut"))
+    joined = rows.join(spans.toDF("owner", "spans").hint("shuffle_hash"), spread == F.col("owner"), "left")
+    cut = F.arrow_udf(_cut_texts, f"text string, n_words long, n_removed long, removed_spans {_SPANS}")
+    result = joined.select(ROW, cut(field(text_column), F.when(F.isnotnull("id"), F.col("spans"))).alias("cut"))
     counts = {name: F.col("cut")[name] for name in ("n_words", "n_removed", "removed_spans")}
     return unboxed(result, **{text_column: F.col("cut.text")}, **counts)
 
 
-def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """For rows of ``id`` and ``text``: each id that has repeated windows, with the ``starts`` of those."""
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    least = BUCKETS_PER_PARTITION * shuffle_partitions(texts.sparkSession)
-    buckets = max(least, math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET))
-    packed = texts.mapInArrow(partial(_pack_windows, window, buckets), "bucket long, hashes binary, places binary")
-    found = packed.groupBy("bucket").applyInArrow(_later_occurrences, "id long, starts array<int>")
-    return found.groupBy("id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
+    """For rows of ``id`` and ``text``: each id that has repeated windows, with the maximal ``spans`` they cover."""
+    partitions = shuffle_partitions(texts.sparkSession)
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    buckets = partitions * math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET / partitions)
+
+    def by_bucket(packed: DataFrame) -> GroupedData:
+        return packed.repartitionById(partitions, "bucket").groupBy("bucket")
+
+    windows = texts.mapInArrow(partial(_pack_windows, window, buckets), _PACKED)
+    repeats = by_bucket(windows).applyInArrow(lambda bucket: _later_occurrences(bucket, buckets), _PACKED)
+    return by_bucket(repeats).applyInArrow(lambda bucket: _merge_windows(bucket, window), f"id long, spans {_SPANS}")
 
 
 def _pack_windows(window: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,19 +78,11 @@ def _pack_windows(window: int, buckets: int, batches: Iterable[pa.RecordBatch])
     go without a hash to their document's bucket, so a passage that is everywhere does not fill one bucket.
     """
     for batch in slices(batches, "text", _PACKING_BYTES):
-        parts = [_windows(part, window) for part in slices([batch.sort_by("id")], "text")]
+        parts = (_windows(part, window) for part in slices([batch.sort_by("id")], "text"))
         ids, starts, hashes, routes = map(np.concatenate, zip(*parts))
-        repeated = _is_later(hashes, ids, starts)
-        for known, route in ((False, routes), (True, ids.view(np.uint64))):
-            chosen = np.flatnonzero(repeated == known)
-            bucket = (route[chosen] % buckets).astype(np.min_scalar_type(buckets))
-            order = np.argsort(bucket, kind="stable")
-            chosen, bucket = chosen[order], bucket[order]
-            bounds = np.append(run_starts(bucket), len(bucket))
-            places = [_pack_places(ids[part], starts[part]) for part in np.split(chosen, bounds[1:])[:-1]]
-            packed = pa.nulls(len(places)) if known else binary_array(hashes[chosen].view(np.uint8), 8 * bounds)
-            columns = [bucket[bounds[:-1]].astype(np.int64), packed.cast(pa.binary()), pa.array(places, pa.binary())]
-            yield pa.record_batch(columns, ["bucket", "hashes", "places"])
+        known = _is_later(hashes, ids, starts)
+        yield _packed(routes[~known] % buckets, ids[~known], starts[~known], hashes[~known])
+        yield _packed_by_document(buckets, ids[known], starts[known])
 
 
 def _windows(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, ...]:
@@ -98,15 +94,13 @@ def _windows(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, ...]:
     return batch["id"].to_numpy()[text], start.astype(np.int32), *hashes
 
 
-def _later_occurrences(bucket: pa.Table) -> pa.Table:
-    """The repeats among one bucket's windows, by document."""
+def _later_occurrences(bucket: pa.Table, buckets: int) -> pa.Table:
+    """The repeats among one bucket's windows."""
     contested, known = bucket.drop_null(), bucket.filter(pc.is_null(bucket["hashes"]))
     ids, starts = _unpack_places(contested["places"])
     later = _is_later(utf8_bytes(contested["hashes"].combine_chunks())[0].view(np.uint64), ids, starts)
     ids, starts = map(np.concatenate, zip((ids[later], starts[later]), _unpack_places(known["places"])))
-    order = np.argsort(ids, kind="stable")
-    heads = run_starts(ids[order])
-    return pa.table({"id": ids[order][heads], "starts": list_array(starts[order], np.append(heads, len(order)))})
+    return pa.table(_packed_by_document(buckets, ids, starts))
 
 
 def _is_later(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -125,6 +119,31 @@ def _is_later(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.nda
     return later
 
 
+def _merge_windows(bucket: pa.Table, window: int) -> pa.Table:
+    """Join each document's repeated windows where they overlap or touch."""
+    ids, starts = _unpack_places(bucket["places"])
+    order = np.lexsort((starts, ids))
+    ids, starts = ids[order], starts[order]
+    heads = run_starts(ids, np.cumsum(np.diff(starts, prepend=0) > window))
+    ends = starts[np.append(heads[1:], len(starts)) - 1] + window
+    spans, owners = pa.StructArray.from_arrays([starts[heads], ends], ["start", "end"]), run_starts(ids[heads])
+    return pa.table({"id": ids[heads][owners], "spans": list_array(spans, np.append(owners, len(heads)))})
+
+
+def _packed_by_document(buckets: int, ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    return _packed(mix(ids.view(np.uint64)) % buckets, ids, starts, None)
+
+
+def _packed(bucket: np.ndarray, ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray | None) -> pa.RecordBatch:
+    # NumPy sorts narrow integers by radix.
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
+    bounds = np.append(run_starts(bucket[order]), len(order))
+    places = [_pack_places(ids[part], starts[part]) for part in np.split(order, bounds[1:])[:-1]]
+    hashes = pa.nulls(len(places)) if hashes is None else binary_array(hashes[order].view(np.uint8), 8 * bounds)
+    columns = [bucket[order[bounds[:-1]]].astype(np.int32), hashes.cast(pa.binary()), pa.array(places, pa.binary())]
+    return pa.record_batch(columns, ["bucket", "hashes", "places"])
+
+
 def _pack_places(ids: np.ndarray, starts: np.ndarray) -> bytes:
     """Id steps and starts, one byte plane after another. Most planes are zero, and shuffle compression drops them."""
     steps = np.diff(ids, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8)
@@ -140,31 +159,19 @@ def _unpack_places(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(ids), np.concatenate(starts)
 
 
-def _cut_texts(texts: pa.Array, starts: pa.Array, window: int) -> pa.Array:
-    kept, n_words, n_removed, all_spans = [], [], [], []
-    for batch in slices([pa.record_batch([texts, starts], ["text", "starts"])], "text"):
+def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    kept, n_words, removed = [], [], []
+    for batch in slices([pa.record_batch([texts, spans], ["text", "spans"])], "text"):
         words, (_, offsets) = split_words(batch["text"]), utf8_bytes(batch["text"])
         stays = np.ones(len(words.data), bool)
-        for row, repeats in enumerate(batch["starts"]):
-            first, count = words.first[row], words.first[row + 1] - words.first[row]
-            spans = _merged(repeats.values.to_numpy(), window, count) if repeats.is_valid else []
-            for start, end in spans:
-                cut_from = words.ends[first + start - 1] if start else offsets[row]
-                stays[cut_from : words.ends[first + end - 1]] = False
-            n_words.append(count)
-            n_removed.append(sum(end - start for start, end in spans))
-            all_spans.append(spans)
+        for row, found in enumerate(batch["spans"].to_pylist()):
+            ends = words.ends[words.first[row] : words.first[row + 1]]
+            n_words.append(len(ends))
+            removed.append([(span["start"], span["end"]) for span in found or () if span["end"] <= len(ends)])
+            for start, end in removed[-1]:
+                stays[ends[start - 1] if start else offsets[row] : ends[end - 1]] = False
         offsets = offsets - np.searchsorted(np.flatnonzero(~stays), offsets)
         kept.append(binary_array(words.data[stays], offsets).cast(pa.string()))
-    kept = pc.if_else(texts.is_valid(), pa.chunked_array(kept, pa.string()).combine_chunks(), None)
-    columns = [kept, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(all_spans, _SPANS)]
+    n_removed = [sum(end - start for start, end in found) for found in removed]
+    columns = [pc.if_else(texts.is_valid(), pa.concat_arrays(kept), None), n_words, n_removed, pa.array(removed, spans.type)]
     return pa.StructArray.from_arrays(columns, ["text", "n_words", "n_removed", "removed_spans"])
-
-
-def _merged(starts: np.ndarray, window: int, n_words: int) -> list[tuple[int, int]]:
-    """The maximal intervals that windows with these starts cover in a text of ``n_words``."""
-    starts = np.sort(starts[starts <= n_words - window])
-    if not len(starts):
-        return []
-    gaps = np.flatnonzero(np.diff(starts) > window)
-    return list(zip(starts[np.append(0, gaps + 1)].tolist(), (starts[np.append(gaps, -1)] + window).tolist()))
