@@ -94,6 +94,7 @@ def awkward_folder(folder, seed=0):
         staged_customers=rows(60, {**customer, "customer_id": [*IDS, 50, 51], "age": INTEGERS}, 0.1),
         staged_purchases=with_a_few_faults(staged[:120], rows(120, staged_faults, 0.1)) + staged[120:],
         delete_requests=rows(12, dict.fromkeys(foreign_keys, [*IDS, 98, 99, 99]), 0.5),
+        discount_trial=rows(200, {**fact, "purchase_amount": [*AMOUNTS, "0", "-1"]}, 0.05),
     )
 
 

@@ -85,6 +85,7 @@ _SOUND_ROWS = {
     "staged_customers": {"customer_id": 1, **_CUSTOMER},
     "staged_purchases": {"purchase_id": 1, **_FACT},
     "delete_requests": {},
+    "discount_trial": {},
 }
 
 

@@ -4,20 +4,23 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck_over, rows_of
 from tests.samples import star_of
-from tillstar.models import recommendations
+from tillstar.errors import ConvergenceError
+from tillstar.models import queries
 from tillstar.models.category_flow import long_run_shares
 from tillstar.models.clusters import cluster_customers
-from tillstar.models.order_value import TERMS, discount_uplift, order_value_coefficients
-from tillstar.models.queries import rfm_kmeans_clusters
+from tillstar.models.order_value import TERMS, order_value_coefficients
 from tillstar.models.rating_bias import adjusted_ratings
 from tillstar.models.rating_prediction import predict_ratings
-from tillstar.models.recommendations import best_unseen, recommend
+from tillstar.models.recommendations import recommend
 from tillstar.models.subscription import subscription_scores
+from tillstar.models.uplift import discount_uplift
+from tillstar.session import overridden
 from tillstar.sources.tables import read_star
 from tillstar.warehouse.schema import CUSTOMERS, FACT
 from tillstar.warehouse.star import Star
@@ -67,29 +70,52 @@ def test_undetermined_coefficients_are_null(spark, tmp_path, history):
     assert rows_of(fitted, "coefficient", "purchases_used") == [(None, 20)] * 4
 
 
-def test_uplift_recovers_planted_effects_despite_targeted_discounts(spark, tmp_path):
-    draw = np.random.default_rng(0)
-    customers = [{"age": int(draw.integers(20, 70)), "subscription_status": number % 2 == 0} for number in range(200)]
-    rows = []
-    for number in draw.integers(0, 200, 8_000).tolist():
-        subscriber = customers[number]["subscription_status"]
-        # The first twenty customers never get a discount, so their uplift is predicted from the others alone.
-        discounted = number >= 20 and draw.random() < (0.7 if subscriber else 0.2)
-        amount = (80 if subscriber else 40) * ((1.2 if subscriber else 0.8) if discounted else 1)
-        rows.append(
-            {
-                "customer_id": number + 1,
-                "discount_applied": discounted,
-                "purchase_amount": round(amount * draw.lognormal(0, 0.1), 2),
-                "review_rating": round(3 + 0.5 * (discounted and subscriber) + draw.uniform(-0.2, 0.2), 2),
-            }
-        )
-    uplifts = discount_uplift(star_of(spark, tmp_path, rows, dim_customers=customers)).collect()
-    assert len(uplifts) == 200
+@pytest.fixture(scope="module")
+def trial_star(spark, tmp_path_factory):
+    """Four kinds of customer, by id modulo 4: the odd ones subscribe, and kinds 2 and 3 are old."""
+    customers = [
+        {"customer_id": who, "age": 70 if who % 4 >= 2 else 25, "subscription_status": who % 2 == 1} for who in range(400)
+    ]
+    rows = [{"customer_id": who, "previous_purchases": who % 47, "discount_applied": who % 3 == 0} for who in range(300)]
+    return star_of(spark, tmp_path_factory.mktemp("trial"), rows, dim_customers=customers)
+
+
+def trial_with(spark, seed, on_spend=(0, 0, 0, 0), on_rating=(0, 0, 0, 0), size=20_000):
+    """Dear products are discounted more often, which must not be mistaken for an effect."""
+    draw = np.random.default_rng(seed)
+    who, what = draw.integers(0, 410, size), draw.integers(1, 6, size)
+    discounted = draw.random(size) < what / 6
+    columns = {
+        "trial_id": np.arange(size),
+        "customer_id": who,
+        "product_id": what,
+        "discount_applied": discounted,
+        "purchase_amount": 20 * what * draw.lognormal(discounted * np.take(on_spend, who % 4), 0.1),
+        "review_rating": draw.normal(3 + discounted * np.take(on_rating, who % 4), 0.1),
+    }
+    return spark.createDataFrame(pa.table(columns))
+
+
+def test_each_verdict_is_given_to_the_customers_it_was_planted_for(spark, trial_star):
+    on_spend, on_rating = (0, -0.2, 0.2, 0), (0, 0, 0.5, 0.5)
+    verdicts = ("no_clear_effect", "gives_revenue_away", "raises_spend", "raises_rating_only")
+    uplifts = discount_uplift(trial_star, trial_with(spark, 0, on_spend, on_rating)).collect()
+    assert len(uplifts) == 400
     for row in uplifts:
-        subscriber = customers[row.customer_id - 1]["subscription_status"]
-        assert (row.spend_uplift, row.rating_uplift) == pytest.approx((0.2, 0.5) if subscriber else (-0.2, 0), abs=0.03)
-        assert row.verdict == ("raises_spend" if subscriber else "gives_revenue_away")
+        kind = row.customer_id % 4
+        assert (np.log1p(row.spend_uplift), row.rating_uplift) == pytest.approx((on_spend[kind], on_rating[kind]), abs=0.03)
+        assert row.spend_uplift_low < row.spend_uplift < row.spend_uplift_high
+        assert row.verdict == verdicts[kind]
+
+
+def test_discounts_without_any_effect_rarely_get_a_verdict(spark, trial_star):
+    runs = (discount_uplift(trial_star, trial_with(spark, seed)).collect() for seed in range(1, 6))
+    assert np.mean([row.verdict != "no_clear_effect" for rows in runs for row in rows]) < 0.02
+
+
+def test_a_tiny_trial_gives_no_figures(spark, trial_star):
+    uplifts = discount_uplift(trial_star, trial_with(spark, 0, size=20))
+    assert set(rows_of(uplifts, "spend_uplift", "verdict")) == {(None, "no_clear_effect")}
 
 
 def stationary_shares(sequences, follow):
@@ -109,11 +135,13 @@ def test_long_run_shares_equal_a_long_walk(spark, data_dir, either_size):
     assert_same_rows(long_run_shares(star).collect(), stationary_shares(sequences.tolist(), 0.99))
 
 
-def test_long_run_shares_of_too_many_categories_are_found_in_steps(spark, tmp_path):
-    sequences = ["ABAC", "BB", "D"]
-    rows = [{"customer_id": who, "product_id": ord(name)} for who, names in enumerate(sequences) for name in names]
-    star = star_of(spark, tmp_path, rows, dim_products=[{"product_id": ord(name), "category": name} for name in "ABCD"])
-    assert_same_rows(long_run_shares(star, 0.2, max_direct=0).collect(), stationary_shares(sequences, 0.2))
+def test_long_run_shares_of_many_categories_that_mix_slowly(spark, tmp_path):
+    # Customers mostly stay put, and otherwise move one category further along a chain that ends in a dead end.
+    sequences = [[number] * (10 + number % 20) + [number + 1] for number in range(100, 700)]
+    rows = [{"customer_id": who, "product_id": number} for who, numbers in enumerate(sequences) for number in numbers]
+    products = [{"product_id": number, "category": str(number)} for number in range(100, 701)]
+    expected = stationary_shares([list(map(str, numbers)) for numbers in sequences], 0.99)
+    assert_same_rows(long_run_shares(star_of(spark, tmp_path, rows, dim_products=products)).collect(), expected)
 
 
 @pytest.mark.parametrize("data_dir", ["small_data", "awkward_data"], indirect=True)
@@ -129,7 +157,8 @@ def test_adjusted_ratings_equal_the_direct_ridge_solution(spark, data_dir, eithe
 
 
 def test_clusters_are_settled_and_tight(spark, medium_data, purchases, tmp_path):
-    found = rfm_kmeans_clusters(spark, medium_data, str(tmp_path)).toPandas().set_index("customer_id").sort_index()
+    found = queries.rfm_kmeans_clusters(spark, medium_data, str(tmp_path)).toPandas()
+    found = found.set_index("customer_id").sort_index()
     habits = {"purchase_frequency_days": "mean", "previous_purchases": "max", "purchase_amount": "mean"}
     np.testing.assert_allclose(found.drop(columns="cluster_id"), purchases.groupby("customer_id").agg(habits))
     points = found[["recency_days", "frequency"]].assign(value=np.log(found.order_value))
@@ -217,7 +246,7 @@ def test_propensity_with_one_class_or_nothing_to_learn_from(spark, tmp_path, cus
     assert rows_of(subscription_scores(star).rows, "propensity") == [(expected,)]
 
 
-def test_suggestions_are_new_and_beat_popularity_without_seeing_held_out_purchases(star, purchases):
+def test_suggestions_beat_popularity_whatever_the_held_out_rows_and_partitions(star, purchases, large_input_settings):
     known = purchases.dropna(subset=["customer_id", "product_id"])
     train, held_out = (
         set(zip(part.customer_id, part.product_id)) for _, part in known.groupby(known.purchase_id % 5 == 0)
@@ -237,17 +266,14 @@ def test_suggestions_are_new_and_beat_popularity_without_seeing_held_out_purchas
     baseline = np.mean([what in [item for item in popular if (who, item) not in train][:10] for who, what in tests])
     assert [len(tests), hit_rate, baseline] == pytest.approx(list(model.figures.values()))
     assert hit_rate >= 1.15 * baseline
-    assert rows_of(recommend(star.fact.where("purchase_id % 5 != 0").repartition(3)).rows) == rows_of(model.rows)
+    with overridden(star.spark, {"spark.sql.shuffle.partitions": "3", **large_input_settings}):
+        assert rows_of(recommend(star.fact.where("purchase_id % 5 != 0").repartition(5)).rows) == rows_of(model.rows)
 
 
-@pytest.mark.parametrize("split_up", [False, True], ids=["whole", "split_up"])
-def test_planted_tastes_are_found_beside_an_account_that_bought_nearly_all(spark, tmp_path, monkeypatch, split_up):
-    if split_up:
-        monkeypatch.setattr(recommendations, "MAX_BLOCK_PAIRS", 1_000)
-        monkeypatch.setattr(recommendations, "MAX_SLICE_PRODUCTS", 300)
+def test_planted_tastes_are_found_beside_an_account_that_bought_nearly_all(spark, tmp_path, either_size):
     draw = np.random.default_rng(3)
     # Each customer likes one of forty shelves of twelve products. Everybody also buys product -1.
-    shelves = {2**40 + number: 12 * (number % 40) for number in range(1_200)}
+    shelves = {2**40 + number * (2**31 - 1): 12 * (number % 40) for number in range(1_200)}
     pairs = [(who, shelf + int(place)) for who, shelf in shelves.items() for place in draw.choice(12, 6, replace=False)]
     pairs += [(None, 1), (2**40, None)]
     in_training = [*((who, -1) for who in shelves), *((1, product) for product in range(-1, 477))]
@@ -260,16 +286,28 @@ def test_planted_tastes_are_found_beside_an_account_that_bought_nearly_all(spark
     assert model.rows.count() == 10 * len(shelves) + 3
 
 
-@pytest.mark.parametrize(("blocks", "slices"), [(1, 1), (3, 4)])
-def test_best_unseen_products_are_exact_however_the_work_is_cut(spark, blocks, slices):
-    histories = {1: [], 2: [7, 15], 3: list(range(18)), 4: list(range(20))}
-    pairs = [(who, product) for who, seen in histories.items() for product in seen]
-    bought = spark.createDataFrame(pairs, "customer_id bigint, product_id bigint")
-    customers = spark.range(1, 5).selectExpr("id AS customer_id", "array(1D, 2D) AS factors")
-    products = spark.range(20).selectExpr("id AS product_id", "array(double(id % 2), double(id % 4)) AS factors")
-    ranking = sorted(range(20), key=lambda product: (-(product % 2 + 2 * (product % 4)), product))
-    assert rows_of(best_unseen(customers, products, bought, 6, blocks, slices)) == [
-        (who, rank, product)
-        for who, seen in histories.items()
-        for rank, product in enumerate([item for item in ranking if item not in seen][:6], start=1)
-    ]
+def test_solvers_raise_instead_of_returning_an_unfinished_answer(star):
+    with pytest.raises(ConvergenceError):
+        adjusted_ratings(star.fact, max_steps=2)
+    with pytest.raises(ConvergenceError):
+        cluster_customers(star.fact, max_passes=1)
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "figures"),
+    [
+        (queries.rating_imputation_model, "rating_errors", ["baseline_rmse", "model_rmse"]),
+        (queries.subscription_propensity, "propensity_accuracy", ["auc"]),
+        (queries.product_recommendations, "hit_rates", ["baseline_hit_rate", "model_hit_rate", "test_pairs"]),
+    ],
+)
+def test_accuracy_is_stored_beside_the_result(spark, small_data, tmp_path, query, table, figures):
+    query(spark, small_data, str(tmp_path))
+    stored = dict(rows_of(spark.read.parquet(str(tmp_path / table))))
+    assert list(stored) == figures and all(value > 0 for value in stored.values())
+
+
+def test_shipping_types_are_told_apart_whatever_their_ids(spark, tmp_path):
+    customers = [{"customer_id": who, "subscription_status": who % 2 == 0} for who in range(60)]
+    rows = [{"customer_id": who, "shipping_id": 1 + 2**32 * (who % 2)} for who in range(60)]
+    assert subscription_scores(star_of(spark, tmp_path, rows, dim_customers=customers)).figures["auc"] == 1

@@ -13,6 +13,10 @@ class RequestError(TillstarError, ValueError):
     """The caller asked for a column, measure or table that cannot be had."""
 
 
+class ConvergenceError(TillstarError):
+    """A solver ran out of steps before its answer was as exact as promised."""
+
+
 class SetupError(TillstarError):
     """The session or the environment lacks a setting that the job needs."""
 

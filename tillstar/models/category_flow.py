@@ -2,19 +2,16 @@
 
 import math
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.matrices import TILE_SIDE, repeatedly_squared
 from tillstar.operators.ordering import in_order
-from tillstar.session import small_frame
 from tillstar.storage import materialize
 from tillstar.warehouse.star import Star
 
 FOLLOW_PROBABILITY = 0.99
-# Up to this many categories, their square matrix is solved directly.
-MAX_DIRECT_CATEGORIES = 500
-TOLERANCE = 1e-10
+TOLERANCE = 1e-12
 
 
 def category_moves(star: Star) -> DataFrame:
@@ -25,9 +22,7 @@ def category_moves(star: Star) -> DataFrame:
     return steps.groupBy("source", "category").agg(F.count("*").alias("purchases"))
 
 
-def long_run_shares(
-    star: Star, follow: float = FOLLOW_PROBABILITY, max_direct: int = MAX_DIRECT_CATEGORIES
-) -> DataFrame:
+def long_run_shares(star: Star, follow: float = FOLLOW_PROBABILITY) -> DataFrame:
     """Each category's moves out, its present share of purchases and its stationary share.
 
     The walk takes an observed move with probability ``follow``. Otherwise, and from a category that nobody has
@@ -38,40 +33,30 @@ def long_run_shares(
     ends = moves.selectExpr("category", "purchases", "0 AS moves_out").union(
         departures.selectExpr("source", "0", "purchases")
     )
-    categories = materialize(ends.groupBy("category").agg(*(F.sum(name).alias(name) for name in ends.columns[1:])))
-    count, purchases = categories.agg(F.count("*"), F.sum("purchases")).first()
-    chances = departures.join(categories.selectExpr("category AS source", "moves_out"), "source").select(
-        "source", "category", (follow * F.col("purchases") / F.col("moves_out")).alias("chance")
+    totals = materialize(ends.groupBy("category").agg(*(F.sum(name).alias(name) for name in ends.columns[1:])))
+    count, purchases = totals.agg(F.count("*"), F.sum("purchases")).first()
+    categories = materialize(in_order(totals, ["category"], count).row_number("column").rows)
+    chances = (
+        departures.join(categories.selectExpr("category AS source", "column AS row", "moves_out"), "source")
+        .join(categories.select("category", "column"), "category")
+        .select("row", "column", (follow * F.col("purchases") / F.col("moves_out")).alias("value"))
+    )
+    visits = materialize(_visits_between_jumps(chances, count, follow))
+    return categories.join(visits, "column").select(
+        "category",
+        "moves_out",
+        F.try_divide("purchases", F.lit(purchases).cast("double")).alias("current_share"),
+        (F.col("value") / visits.agg(F.sum("value")).scalar()).alias("long_run_share"),
     )
-    names = categories.select("category")
-    shares = _solve_directly(names, chances) if 0 < count <= max_direct else _solve_by_steps(names, chances, follow)
-    current = F.try_divide("purchases", F.lit(purchases).cast("double")).alias("current_share")
-    return categories.join(shares, "category").select("category", "moves_out", current, "long_run_share")
-
 
-def _solve_directly(categories: DataFrame, chances: DataFrame) -> DataFrame:
-    """Jumps feed all categories equally, so the shares are proportional to the solution of ``x = 1 + moves(x)``."""
-    names = sorted(row.category for row in categories.collect())
-    place = {name: index for index, name in enumerate(names)}
-    system = np.identity(len(names))
-    for source, category, chance in chances.collect():
-        system[place[category], place[source]] -= chance
-    visits = np.linalg.solve(system, np.ones(len(names)))
-    shares = list(zip(names, (visits / visits.sum()).tolist()))
-    return small_frame(categories.sparkSession, shares, "category string, long_run_share double")
 
+def _visits_between_jumps(chances: DataFrame, count: int, follow: float) -> DataFrame:
+    """How often walkers, one starting in each category, visit each ``column`` before their first jump.
 
-def _solve_by_steps(categories: DataFrame, chances: DataFrame, follow: float) -> DataFrame:
-    """Power iteration in Spark. Each step shrinks the error by the factor ``follow`` or more."""
-    count = max(categories.count(), 1)
-    shares = categories.withColumn("long_run_share", F.lit(1 / count))
-    for _ in range(math.ceil(math.log(TOLERANCE / 2, follow))):
-        flows = chances.join(shares.toDF("source", "share"), "source").groupBy("category")
-        inflows = flows.agg(F.expr("sum(share * chance) AS inflow"))
-        stepped = materialize(shares.join(inflows, "category", "left").fillna({"inflow": 0.0}))
-        updated = F.col("inflow") + (1 - (stepped.agg(F.sum("inflow")).first()[0] or 0)) / count
-        change = stepped.agg(F.sum(F.abs(updated - F.col("long_run_share")))).first()[0] or 0
-        shares = stepped.select("category", updated.alias("long_run_share"))
-        if change * follow / (1 - follow) <= TOLERANCE:
-            break
-    return shares
+    Jumps feed all categories equally, so the stationary shares are proportional to these visits. An added state 0
+    stays put and starts new walkers at every step, which makes its row of the nth power the sum of the first n steps.
+    A share ``follow ** n`` of the visits comes later, so the number of squarings does not depend on the data.
+    """
+    starts = chances.sparkSession.range(count + 1).selectExpr("0L", "id", "1D")
+    squarings = math.ceil(math.log2(math.log(TOLERANCE, follow)))
+    return repeatedly_squared(chances.union(starts), squarings, min(count + 1, TILE_SIDE)).where("row = 0 AND column > 0")

@@ -1,22 +1,18 @@
 """Customer segments that k-means finds in recency, frequency and order value."""
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.errors import ConvergenceError
 from tillstar.storage import materialize
 
-log = logging.getLogger(__name__)
-
 # A customer's coordinates, before they are standardised.
 AXES = ("recency_days", "frequency", "ln(order_value)")
-SEED_SAMPLE_SIZE = 2_000
-SEED_ATTEMPTS = 10
-SEED_STEPS = 25
-MAX_PASSES = 100
+CANDIDATES_PER_CENTRE = 4
+MAX_PASSES = 300
 # Points that are closer than this, squared, differ by rounding error only.
 SAME_POINT = 1e-20
 _POINT = [f"x{axis}" for axis in range(len(AXES))]
@@ -30,11 +26,13 @@ class Clustering:
     centres: DataFrame
 
 
-def cluster_customers(fact: DataFrame, clusters: int = 6, unsettled_share: float = 0.01, seed: int = 0) -> Clustering:
+def cluster_customers(
+    fact: DataFrame, clusters: int = 6, unsettled_share: float = 0.01, seed: int = 0, max_passes: int = MAX_PASSES
+) -> Clustering:
     """Cluster all customers with Lloyd's algorithm, until at most ``unsettled_share`` have a nearer cluster mean.
 
-    A poor start costs many passes over the data and can end in a poor optimum. The starting centres are
-    therefore the best of several attempts on a sample of fixed size.
+    The starting centres are drawn from all customers by greedy k-means++. Raises ``ConvergenceError`` if the clusters
+    have not settled after ``max_passes``.
     """
     customers = materialize(
         fact.where("customer_id IS NOT NULL")
@@ -46,9 +44,8 @@ def cluster_customers(fact: DataFrame, clusters: int = 6, unsettled_share: float
         )
     )
     points, count = _standardized(customers)
-    shuffled = points.orderBy(F.xxhash64("customer_id", F.lit(seed)))
-    sample = np.array(shuffled.select(*_POINT).take(SEED_SAMPLE_SIZE) or [[0.0] * len(AXES)])
-    centres = _settle(points, _seed_centres(sample, clusters, seed), unsettled_share * count)
+    centres = _seed_centres(points, clusters, seed) if count else np.zeros((clusters, len(AXES)))
+    centres = _settle(points, centres, unsettled_share * count, max_passes)
 
     assigned = points.selectExpr(*customers.columns, f"{_nearest_sql(centres)} AS cluster_id")
     described = assigned.groupBy("cluster_id").agg(
@@ -69,10 +66,10 @@ def _standardized(customers: DataFrame) -> tuple[DataFrame, int]:
     return customers.selectExpr("*", *coordinates), count
 
 
-def _settle(points: DataFrame, centres: np.ndarray, allowed_moves: float) -> np.ndarray:
+def _settle(points: DataFrame, centres: np.ndarray, allowed_moves: float, max_passes: int) -> np.ndarray:
     """Centres whose clusters would lose at most ``allowed_moves`` points to each other's means. One job per pass."""
     previous = None
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         placed = points.selectExpr(
             *_POINT,
             f"{_nearest_sql(centres)} AS cluster",
@@ -97,8 +94,7 @@ def _settle(points: DataFrame, centres: np.ndarray, allowed_moves: float) -> np.
             previous = centres.copy()
             for cluster in found:
                 centres[cluster.cluster - 1] = cluster.mean
-    log.warning("the clusters had not settled after %d passes", MAX_PASSES)
-    return centres
+    raise ConvergenceError(f"the clusters had not settled after {max_passes} passes")
 
 
 def _distances_sql(centres: np.ndarray) -> str:
@@ -111,22 +107,17 @@ def _nearest_sql(centres: np.ndarray) -> str:
     return f"int(array_position({distances}, array_min({distances})))"
 
 
-def _seed_centres(sample: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    """The tightest of several k-means++ starts on the sample."""
-    generator = np.random.default_rng(seed)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None, :] - centres) ** 2).sum(axis=2)
+def _seed_centres(points: DataFrame, clusters: int, seed: int) -> np.ndarray:
+    """Draw a few customers by their squared distance from the centres so far, and add the one that helps most.
 
-    def attempt() -> np.ndarray:
-        centres = generator.choice(sample, 1)
-        while len(centres) < clusters:
-            weights = distances(centres).min(axis=1) + SAME_POINT
-            centres = np.vstack([centres, generator.choice(sample, p=weights / weights.sum())])
-        for _ in range(SEED_STEPS):
-            nearest = distances(centres).argmin(axis=1)
-            for cluster in np.unique(nearest):
-                centres[cluster] = sample[nearest == cluster].mean(axis=0)
-        return centres
-
-    return min((attempt() for _ in range(SEED_ATTEMPTS)), key=lambda centres: distances(centres).min(axis=1).sum())
+    The draws are races between hashes of the customer ids, so they do not depend on how the rows are partitioned.
+    """
+    centres = np.empty((0, len(AXES)))
+    for number in range(clusters):
+        weighed = points.selectExpr("*", f"{f'array_min({_distances_sql(centres)})' if number else 'double(NULL)'} AS gap")
+        draws = (f"(pmod(xxhash64(customer_id, {seed}, {number}, {n}), {2**52}) + 0.5D)" for n in range(CANDIDATES_PER_CENTRE))
+        times = (f"-ln({draw} / {2**52}) / (coalesce(gap, 1) + {SAME_POINT}D)" for draw in draws)
+        drawn = np.array(weighed.selectExpr(*(f"min_by(array({', '.join(_POINT)}), {time})" for time in times)).first())
+        remaining = weighed.selectExpr(*(f"sum(least(gap, {_distances_sql(point[None])}[0]))" for point in drawn)).first()
+        centres = np.vstack([centres, drawn[np.argmin(remaining)]])
+    return centres

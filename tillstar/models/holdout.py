@@ -5,6 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.session import small_frame
+from tillstar.storage import write_parquet
+
 HOLDOUT_MODULUS = 5
 # Predictions are rounded to this many places, so that the order in which tasks were summed does not show.
 PREDICTION_PLACES = 6
@@ -17,6 +20,11 @@ class Evaluated:
     rows: DataFrame
     figures: dict[str, float | None]
 
+    def write_figures(self, path: str) -> None:
+        """Store the figures as a table of ``figure`` and ``value``."""
+        rows = [(name, None if value is None else float(value)) for name, value in self.figures.items()]
+        write_parquet(small_frame(self.rows.sparkSession, rows, "figure string, value double"), path)
+
 
 def is_held_out(id_column: str) -> Column:
     """Whether a row is kept out of training. Going by id keeps a row's role the same as the table grows."""

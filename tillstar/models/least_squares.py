@@ -6,7 +6,7 @@ products. Spark adds those up, and the system that remains has one equation per
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 
 # Terms count as collinear when their correlation matrix has an eigenvalue below this.
 COLLINEARITY_LIMIT = 1e-10
+# With fewer, intervals that assume a normal distribution would be too narrow.
+MIN_DEGREES_OF_FREEDOM = 30
 
 
 @dataclass(frozen=True, eq=False)
 class Scatter:
-    """The sums of products of variables around their group means, over ``rows`` rows."""
+    """The sums of products of variables around their group means, over ``rows`` rows in ``groups`` groups."""
 
     names: tuple[str, ...]
     matrix: np.ndarray
     rows: int
+    groups: int
 
     def determines(self, terms: Sequence[str]) -> bool:
         """Whether exactly one set of coefficients for ``terms`` fits best."""
@@ -36,6 +39,19 @@ class Scatter:
         fitted = np.linalg.pinv(correlations, COLLINEARITY_LIMIT / len(terms), hermitian=True) @ with_outcome
         return dict(zip(terms, (fitted / spread).tolist()))
 
+    def covariance(self, terms: Sequence[str], outcome: str) -> dict[tuple[str, str], float] | None:
+        """The covariance of each two :meth:`coefficients`; None if too few rows are left to measure the noise."""
+        freedom = self.rows - self.groups - len(terms)
+        if freedom < MIN_DEGREES_OF_FREEDOM:
+            return None
+        products = self.matrix[self.names.index(outcome)]
+        explained = products[self._places(terms)] @ list(self.coefficients(terms, outcome).values())
+        noise = max((products[self.names.index(outcome)] - explained) / freedom, COLLINEARITY_LIMIT)
+        # What the rows do not determine gets a huge variance, where a pseudo-inverse would give it none.
+        correlations, spread = self._correlations(terms)
+        inverse = np.linalg.inv(correlations + COLLINEARITY_LIMIT * np.identity(len(terms))) / np.outer(spread, spread)
+        return dict(zip(product(terms, terms), (noise * inverse).ravel().tolist()))
+
     def _correlations(self, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         products = self.matrix[np.ix_(self._places(terms), self._places(terms))]
         spread = np.sqrt(np.where(products.diagonal() > 0, products.diagonal(), np.inf))
@@ -55,8 +71,9 @@ def scatter_within(df: DataFrame, group: str, variables: Mapping[str, str]) -> S
         *(F.expr(f"sum(v{i}) AS s{i}") for i in places),
         *(F.expr(f"sum(v{i} * v{j}) AS p{i}_{j}") for i, j in pairs),
     )
-    rows, *products = groups.selectExpr("sum(n)", *(f"sum(p{i}_{j} - s{i} * (s{j} / n))" for i, j in pairs)).first()
+    centred = (f"sum(p{i}_{j} - s{i} * (s{j} / n))" for i, j in pairs)
+    rows, group_count, *totals = groups.selectExpr("sum(n)", "count(*)", *centred).first()
     matrix = np.zeros((len(variables), len(variables)))
-    for (i, j), product in zip(pairs, products):
-        matrix[i, j] = matrix[j, i] = product or 0
-    return Scatter(tuple(variables), matrix, rows or 0)
+    for (i, j), total in zip(pairs, totals):
+        matrix[i, j] = matrix[j, i] = total or 0
+    return Scatter(tuple(variables), matrix, rows or 0, group_count)

@@ -1,24 +1,13 @@
-"""What moves order value: across the business, and what a discount does for each customer."""
+"""What moves order value across the business."""
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillstar.models.least_squares import scatter_within
-from tillstar.session import run_together, small_frame
-from tillstar.storage import materialize
+from tillstar.session import small_frame
 from tillstar.warehouse.schema import VALID_AGE, VALID_AMOUNT
 from tillstar.warehouse.star import Star
 
 TERMS = ("discount_applied", "subscription_status", "age", "previous_purchases")
-# What a customer's response to a discount may depend on. Implausible values are pulled back into range.
-TRAITS = {
-    "subscriber": "int(subscription_status)",
-    "years": "least(greatest(age, 18), 120)",
-    "history": "ln(1 + least(greatest(previous_purchases, 0), 100))",
-    "interval": "ln(greatest(purchase_frequency_days, 1))",
-}
 
 
 def order_value_coefficients(star: Star) -> DataFrame:
@@ -35,47 +24,3 @@ def order_value_coefficients(star: Star) -> DataFrame:
     fitted = scatter.coefficients(TERMS, "log_amount") if scatter.determines(TERMS) else {}
     rows = [(term, fitted.get(term), scatter.rows) for term in TERMS]
     return small_frame(star.spark, rows, "term string, coefficient double, purchases_used bigint")
-
-
-def discount_uplift(star: Star, min_spend_gain: float = 0.0, min_rating_gain: float = 0.05) -> DataFrame:
-    """For each customer with purchases, what a discount is expected to do to an order's value and its rating.
-
-    Both outcomes are regressed on the discount, the customer's traits and their interactions, within category.
-    Discounts were not handed out at random, so this is a causal effect only as far as those explain who got one.
-
-    Returns:
-        ``spend_uplift`` (a share of the full-price order), ``rating_uplift`` (in rating points) and a ``verdict``:
-        ``raises_spend``, ``raises_rating_only`` or ``gives_revenue_away``.
-    """
-    joined = star.purchases("age", "subscription_status", "category").where("age IS NOT NULL")
-    outcomes = ("purchase_amount", "review_rating", "review_rating_imputed")
-    traits = (f"{sql} AS {name}" for name, sql in TRAITS.items())
-    purchases = materialize(joined.selectExpr("customer_id", "category", "discount_applied", *outcomes, *traits))
-    on_spend, on_rating = run_together(
-        star.spark,
-        [
-            partial(_discount_effect, purchases.where(f"purchase_amount {VALID_AMOUNT}"), "ln(purchase_amount)"),
-            partial(_discount_effect, purchases.where("NOT review_rating_imputed"), "review_rating"),
-        ],
-    )
-    expected = purchases.groupBy("customer_id").agg(
-        F.count("*").alias("order_count"),
-        F.count_if("discount_applied").alias("discounted_orders"),
-        F.expm1(F.avg(on_spend)).alias("spend_uplift"),
-        F.avg(on_rating).alias("rating_uplift"),
-    )
-    verdict = (
-        F.when(F.col("spend_uplift") > min_spend_gain, "raises_spend")
-        .when(F.col("rating_uplift") > min_rating_gain, "raises_rating_only")
-        .otherwise("gives_revenue_away")
-    )
-    return expected.withColumn("verdict", verdict)
-
-
-def _discount_effect(purchases: DataFrame, outcome: str) -> Column:
-    """An expression for the fitted change in ``outcome`` when a purchase is discounted."""
-    modifiers = {"discount": "1", **{f"discount_by_{name}": name for name in TRAITS}}
-    treated = {name: f"int(discount_applied) * {sql}" for name, sql in modifiers.items()}
-    scatter = scatter_within(purchases, "category", {**{name: name for name in TRAITS}, **treated, "outcome": outcome})
-    fitted = scatter.coefficients([*TRAITS, *treated], "outcome")
-    return sum(fitted[name] * F.expr(sql) for name, sql in modifiers.items())

@@ -1,15 +1,17 @@
-"""Named queries that fit a model to a data folder's warehouse. Accuracy on held-out rows goes to the log."""
+"""Named queries that fit a model to a data folder's warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.models.category_flow import long_run_shares
 from tillstar.models.clusters import cluster_customers
-from tillstar.models.order_value import discount_uplift, order_value_coefficients
+from tillstar.models.holdout import Evaluated
+from tillstar.models.order_value import order_value_coefficients
 from tillstar.models.rating_bias import adjusted_ratings
 from tillstar.models.rating_prediction import predict_ratings
 from tillstar.models.recommendations import recommend
 from tillstar.models.subscription import subscription_scores
-from tillstar.sources.tables import read_star
+from tillstar.models.uplift import discount_uplift
+from tillstar.sources.tables import read_star, read_table
 from tillstar.storage import output_folder, write_parquet
 
 
@@ -30,14 +32,14 @@ def rating_bias_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjusted_ratings(read_star(spark, data_dir).fact)
 
 
-def rating_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_imputation_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict every purchase's rating, to fill missing ones better than a category median does."""
-    return predict_ratings(read_star(spark, data_dir)).rows
+    return _reported(predict_ratings(read_star(spark, data_dir)), output_dir, "rating_errors")
 
 
-def subscription_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscription_propensity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score each customer's likelihood of subscribing, to choose whom to invite."""
-    return subscription_scores(read_star(spark, data_dir)).rows
+    return _reported(subscription_scores(read_star(spark, data_dir)), output_dir, "propensity_accuracy")
 
 
 def order_value_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +47,16 @@ def order_value_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_value_coefficients(read_star(spark, data_dir))
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Suggest ten products to each customer that it has not bought yet."""
-    return recommend(read_star(spark, data_dir).fact).rows
+    return _reported(recommend(read_star(spark, data_dir).fact), output_dir, "hit_rates")
 
 
 def discount_uplift_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for each customer whether a discount raises spend or ratings, or only gives revenue away."""
-    return discount_uplift(read_star(spark, data_dir))
+    return discount_uplift(read_star(spark, data_dir), read_table(spark, data_dir, "discount_trial"))
+
+
+def _reported(model: Evaluated, output_dir: str | None, table: str) -> DataFrame:
+    model.write_figures(f"{output_folder(model.rows.sparkSession, output_dir)}/{table}")
+    return model.rows

@@ -6,25 +6,26 @@ system in the product effects alone, which conjugate gradients solve in far fewe
 sides in turn. All vectors are DataFrames; only their dot products leave the cluster.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.errors import ConvergenceError
 from tillstar.operators.joins import lookup
 from tillstar.storage import cached, materialize
 
-log = logging.getLogger(__name__)
-
 PENALTY = 10.0
 TOLERANCE = 1e-9
-MAX_STEPS = 200
+MAX_STEPS = 1000
 # What the solver keeps per product. The scale is the system's diagonal, which serves as the preconditioner.
 _STATE = ("rating_count", "mean_rating", "scale", "effect", "residual", "direction")
 
 
-def adjusted_ratings(fact: DataFrame, penalty: float = PENALTY) -> DataFrame:
-    """Each product's number and plain mean of given ratings, and the overall mean plus its own effect."""
+def adjusted_ratings(fact: DataFrame, penalty: float = PENALTY, max_steps: int = MAX_STEPS) -> DataFrame:
+    """Each product's number and plain mean of given ratings, and the overall mean plus its own effect.
+
+    The system's diagonal outweighs the rest of each row by the penalty, so no effect is further from the solution than
+    the largest residual over the penalty. Raises ``ConvergenceError`` unless that falls to ``TOLERANCE``.
+    """
     given = fact.where("NOT review_rating_imputed AND customer_id IS NOT NULL AND product_id IS NOT NULL")
     pairs = given.groupBy("customer_id", "product_id").agg(
         F.count("*").alias("ratings"), F.sum("review_rating").cast("double").alias("total")
@@ -34,12 +35,12 @@ def adjusted_ratings(fact: DataFrame, penalty: float = PENALTY) -> DataFrame:
     with cached(pairs.withColumn("share", F.col("ratings") / (F.sum("ratings").over(customer) + penalty))) as pairs:
         mean = pairs.selectExpr("coalesce(sum(total) / sum(ratings), 0)").first()[0]
         state = materialize(_initial_state(pairs, mean, penalty))
-        for _ in range(MAX_STEPS):
-            state, largest_move = _step(pairs, state, penalty)
-            if largest_move <= TOLERANCE:
+        for _ in range(max_steps):
+            state, residual = _step(pairs, state, penalty)
+            if residual <= TOLERANCE * penalty:
                 break
         else:
-            log.warning("product effects still moved by %g after %d steps", largest_move, MAX_STEPS)
+            raise ConvergenceError(f"product effects may still be off by {residual / penalty:g} after {max_steps} steps")
     return state.select("product_id", "rating_count", "mean_rating", (mean + F.col("effect")).alias("adjusted_rating"))
 
 
@@ -57,7 +58,7 @@ def _initial_state(pairs: DataFrame, mean: float, penalty: float) -> DataFrame:
 
 
 def _step(pairs: DataFrame, state: DataFrame, penalty: float) -> tuple[DataFrame, float]:
-    """One conjugate gradient step, in one pass over the pairs. Returns the next state and the largest move."""
+    """One conjugate gradient step, in one pass over the pairs. Also returns the largest residual before the step."""
     pulled = F.col("share") * F.sum(F.col("ratings") * F.col("direction")).over(Window.partitionBy("customer_id"))
     spread = lookup(pairs, state, ["product_id"], spread_by="customer_id").withColumn("pulled", pulled)
     products = spread.groupBy("product_id").agg(
@@ -70,10 +71,10 @@ def _step(pairs: DataFrame, state: DataFrame, penalty: float) -> tuple[DataFrame
         "sum(residual * image / scale) AS residual_image",
         "sum(image * image / scale) AS image_image",
         "sum(direction * image) AS curvature",
-        "max(abs(direction)) AS longest",
+        "coalesce(max(abs(residual)), 0) AS largest_residual",
     ).first()
-    if not dots.curvature:
-        return applied, 0.0
+    if dots.largest_residual <= TOLERANCE * penalty:
+        return applied, dots.largest_residual
     length = dots.residual_residual / dots.curvature
     # The next residual's norm follows from these sums, which saves a second job.
     turn = max(1 - length * (2 * dots.residual_image - length * dots.image_image) / dots.residual_residual, 0)
@@ -83,4 +84,4 @@ def _step(pairs: DataFrame, state: DataFrame, penalty: float) -> tuple[DataFrame
         "residual": residual,
         "direction": residual / F.col("scale") + turn * F.col("direction"),
     }
-    return applied.withColumns(moved).select("product_id", *_STATE), length * dots.longest
+    return applied.withColumns(moved).select("product_id", *_STATE), dots.largest_residual

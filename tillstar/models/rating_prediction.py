@@ -1,6 +1,5 @@
 """Predicting a purchase's rating, as a better fill for a missing one than its category's median."""
 
-import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -14,8 +13,6 @@ from tillstar.session import run_together
 from tillstar.storage import materialize
 from tillstar.warehouse.star import Star
 
-log = logging.getLogger(__name__)
-
 # From broad to narrow. Each factor is fitted to what those before it leave unexplained. The factors of a pass have
 # few combinations of values, so that one scan of the purchases serves them all.
 PASSES = (
@@ -49,9 +46,7 @@ def predict_ratings(star: Star) -> Evaluated:
         "sqrt(avg(pow(predicted_rating - review_rating, 2))) AS model_rmse",
         "sqrt(avg(pow(baseline - review_rating, 2))) AS baseline_rmse",
     )
-    figures = errors.first().asDict()
-    log.info("rating error on held-out purchases: %s", figures)
-    return Evaluated(predicted.select("purchase_id", "data_role", "predicted_rating"), figures)
+    return Evaluated(predicted.select("purchase_id", "data_role", "predicted_rating"), errors.first().asDict())
 
 
 def _with_predictions(purchases: DataFrame) -> DataFrame:

@@ -1,172 +1,100 @@
-"""Suggesting products that a customer has not bought yet."""
+"""Suggesting products that a customer has not bought yet.
 
-import logging
-import math
-from functools import partial
+Two products go together if customers buy them within a few steps of each other. A customer's candidates are the
+closest companions of what it has bought and the best sellers, so the work grows with the purchases and not with
+customers times products. All counts and scores are whole numbers, which no order of summing can change.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.models.holdout import Evaluated, is_held_out
 from tillstar.operators.groups import top_per_group
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import in_order
-from tillstar.session import run_together, shuffle_partitions
+from tillstar.session import run_together
 from tillstar.storage import materialize
 
-log = logging.getLogger(__name__)
-
-ALS_SETTINGS = {"implicitPrefs": True, "rank": 32, "alpha": 10.0, "regParam": 1.0, "maxIter": 5, "seed": 0}
-# How many (customer, product) pairs a task should get at least and at most.
-MIN_BLOCK_PAIRS = 10_000
-MAX_BLOCK_PAIRS = 1_000_000
-MAX_SLICE_PRODUCTS = 50_000
-MAX_SCORES_AT_ONCE = 250_000
-# ALS takes 32-bit ids. Customers whose ids differ by a multiple of this prime share one taste vector.
-_USER = "int(pmod(customer_id, 2147483647)) AS user"
+# The shares of a product's companions are shrunk as if it had been seen this much more often with none of them.
+SHRINKAGE = 100
+POPULARITY_WEIGHT = 0.1
+POINTS = 10**9
 _PAIR = ["customer_id", "product_id"]
-_SUGGESTION = "customer_id bigint, suggestion_rank int, product_id bigint"
 
 
-def recommend(fact: DataFrame, count: int = 10) -> Evaluated:
-    """Suggest ``count`` new products to every customer, by implicit-feedback matrix factorisation.
+def recommend(fact: DataFrame, count: int = 10, steps: int = 10, companions: int = 30) -> Evaluated:
+    """Suggest ``count`` new products to every customer, or all that it has not bought if those are fewer.
 
     Held-out purchases influence nothing. The figures are the shares of their new (customer, product) pairs that
-    the model suggests, and that suggesting the most widely bought products does.
+    the model suggests, and that suggesting the most widely bought products does. Ties go to the lowest id.
+
+    Args:
+        steps: how far apart in a customer's history two products may be to count as bought together.
+        companions: how many companions each product recommends.
     """
     known = fact.where("customer_id IS NOT NULL AND product_id IS NOT NULL")
-    pairs = materialize(known.groupBy(*_PAIR).agg(F.bool_and(is_held_out("purchase_id")).alias("held_out")))
-    bought = pairs.where("NOT held_out").select(*_PAIR)
-    products = materialize(bought.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    suggestions, tests = run_together(
-        fact.sparkSession, [partial(_suggest, bought, products, count), partial(_test_pairs, pairs, products, count)]
+    first_bought = F.min(F.when(~is_held_out("purchase_id"), F.col("purchase_id"))).alias("first_bought")
+    pairs = materialize(known.groupBy(*_PAIR).agg(first_bought))
+    ordered = in_order(pairs.where("first_bought IS NOT NULL"), ["customer_id", "first_bought"])
+    bought = materialize(ordered.row_number("step", within=["customer_id"]).rows.select(*_PAIR, "step"))
+    products = materialize(_by_popularity(bought, ordered.row_count))
+    related = materialize(_companions(bought, products, steps, companions))
+    customers = bought.groupBy("customer_id").agg(F.count("*").alias("history"))
+
+    def suggest() -> DataFrame:
+        nearby = lookup(bought.toDF("customer_id", "anchor", "step"), related, ["anchor"], spread_by="customer_id", how="inner")
+        candidates = nearby.unionByName(_best_sellers(customers, products, count), allowMissingColumns=True)
+        score = (F.zeroifnull(F.sum("affinity")) + F.max("popularity")).alias("score")
+        return materialize(_best_unseen(candidates.groupBy(*_PAIR).agg(score), bought, count))
+
+    def judge_baseline() -> DataFrame:
+        tests = materialize(pairs.where("first_bought IS NULL").join(customers, "customer_id"))
+        popular = _best_sellers(tests.select(*customers.columns).distinct(), products, count)
+        baseline = _best_unseen(popular.withColumn("score", -F.col("place")), bought, count)
+        return materialize(tests.join(baseline, _PAIR, "left").select(*_PAIR, F.col("suggestion_rank").alias("baseline")))
+
+    suggestions, tests = run_together(fact.sparkSession, [suggest, judge_baseline])
+    figures = tests.join(suggestions, _PAIR, "left").agg(
+        F.count("*").alias("test_pairs"),
+        F.try_divide(F.count("suggestion_rank"), F.count("*")).alias("model_hit_rate"),
+        F.try_divide(F.count("baseline"), F.count("*")).alias("baseline_hit_rate"),
     )
-    figures = _hit_rates(tests, suggestions)
-    log.info("share of held-out purchases that were suggested: %s", figures)
-    return Evaluated(suggestions, figures)
+    return Evaluated(suggestions, figures.first().asDict())
 
 
-def best_unseen(
-    customers: DataFrame, products: DataFrame, bought: DataFrame, count: int, blocks: int, slices: int
-) -> DataFrame:
-    """For each customer, the ``count`` products that it has not ``bought`` whose ``factors`` best match its own.
+def _by_popularity(bought: DataFrame, pair_count: int) -> DataFrame:
+    """Each product's ``place`` by its number of buyers, and the points that it gets for them."""
+    buyers = materialize(bought.groupBy("product_id").agg((-F.count("*")).alias("negated")))
+    placed = in_order(buyers, ["negated", "product_id"]).row_number("place").rows
+    popularity = _points(-F.col("negated") / max(pair_count, 1) * POPULARITY_WEIGHT)
+    return placed.select("product_id", "place", popularity.alias("popularity"))
 
-    Every product is scored for every customer, as a matrix product of one block of customers with one slice of
-    the catalogue at a time. Scores never become rows, except for the best of each slice. Ties go to the lowest id.
-    Histories are cut by slice too, so even the walk-in account's list is no longer than a slice.
-    """
-    product_slice = F.pmod(F.hash("product_id"), F.lit(slices)).alias("slice")
-    customer_block = F.pmod(F.hash("customer_id"), F.lit(blocks)).alias("block")
-    histories = bought.groupBy("customer_id", product_slice).agg(F.collect_list("product_id").alias("seen"))
-    left = customers.select("*", customer_block, _every(slices).alias("slice"))
-    left = left.join(histories, ["customer_id", "slice"], "left")
-    right = products.select("*", _every(blocks).alias("block"), product_slice)
-    # The rows are few for the work that they cause, so each tile gets a task of its own whatever its size.
-    tile = F.col("block") * slices + F.col("slice")
-    left, right = (side.withColumn("tile", tile).repartitionById(blocks * slices, "tile") for side in (left, right))
-    tiles = left.groupBy("tile").cogroup(right.groupBy("tile"))
-    best = tiles.applyInArrow(_tile_scorer(count), f"{_SUGGESTION}, score double")
-    if slices > 1:
-        best = top_per_group(best, ["customer_id"], [F.desc("score"), F.asc("product_id")], count, "suggestion_rank")
-    return best.drop("score")
-
-
-def _every(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
-def _suggest(bought: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    spark = bought.sparkSession
-    product_count, pairs = products.agg(F.count("*"), F.sum("buyers")).first()
-    if not pairs:
-        return spark.createDataFrame([], _SUGGESTION)
-    worthwhile = min(pairs // MIN_BLOCK_PAIRS, spark.sparkContext.defaultParallelism)
-    blocks = max(worthwhile, math.ceil(pairs / MAX_BLOCK_PAIRS))
-    # ALS exchanges factors between all pairs of its blocks, so it gets no more of them than a shuffle has.
-    tastes, appeals = _factorize(bought, products, min(blocks, shuffle_partitions(spark)))
-    customers = bought.select("customer_id").distinct().selectExpr("*", _USER).join(tastes, "user").drop("user")
-    slices = math.ceil(product_count / MAX_SLICE_PRODUCTS)
-    return materialize(best_unseen(customers, appeals, bought, count, blocks, slices))
-
-
-def _factorize(bought: DataFrame, products: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
-    """The ``factors`` of each ``user`` and of each product.
-
-    ALS keeps all buyers of an item in one task, so a best seller is trained as several items that each have a
-    share of its buyers. Preferences add up, and so do those items' factors.
-    """
-    split = products.selectExpr("product_id", f"ceil(buyers / {MAX_BLOCK_PAIRS}) AS shares")
-    interactions = lookup(bought, split, ["product_id"], spread_by="customer_id").selectExpr(
-        _USER, "hash(product_id, pmod(xxhash64(customer_id), shares)) AS item", "1F AS rating"
-    )
-    in_fixed_order = interactions.repartition(blocks, "user").sortWithinPartitions("user", "item")
-    model = ALS(numUserBlocks=blocks, numItemBlocks=blocks, **ALS_SETTINGS).fit(in_fixed_order)
 
-    items = split.selectExpr("product_id", "explode(sequence(0, shares - 1)) AS share")
-    parts = items.join(model.itemFactors, F.expr("id = hash(product_id, share)")).groupBy("product_id")
-    total = ", ".join(f"float(sum(features[{place}]))" for place in range(model.rank))
-    return model.userFactors.toDF("user", "factors"), parts.agg(F.expr(f"array({total}) AS factors"))
+def _companions(bought: DataFrame, products: DataFrame, steps: int, count: int) -> DataFrame:
+    """For each ``anchor`` product, those most often bought near it, with their ``affinity`` and ``popularity``."""
+    # Joining on the step as well as the customer spreads even the walk-in account's history over all tasks.
+    following = F.explode(F.sequence(F.col("step") + 1, F.col("step") + steps)).alias("step")
+    near = bought.select("customer_id", F.col("product_id").alias("anchor"), following).join(bought, ["customer_id", "step"])
+    both_ways = near.selectExpr("stack(2, anchor, product_id, product_id, anchor) AS (anchor, product_id)")
+    together = materialize(both_ways.groupBy("anchor", "product_id").count())
+    known = lookup(together, products, ["product_id"], spread_by="anchor")
+    closest = top_per_group(known, ["anchor"], [F.desc("count"), F.asc("place")], count, "closeness")
+    shares = closest.join(together.groupBy("anchor").agg(F.sum("count").alias("total")), "anchor")
+    affinity = _points(F.col("count") / (F.col("total") + SHRINKAGE))
+    return shares.select("anchor", "product_id", affinity.alias("affinity"), "popularity")
 
 
-def _tile_scorer(count: int):
-    """A task function that finds the best unseen products of one slice for one block of customers."""
-    max_scores = MAX_SCORES_AT_ONCE
-    schema = pa.schema(
-        {"customer_id": pa.int64(), "suggestion_rank": pa.int32(), "product_id": pa.int64(), "score": pa.float64()}
-    )
+def _best_sellers(customers: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """For each customer, enough of the most popular products that ``count`` of them must be new to it."""
+    places = customers.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("history") + count)).alias("place"))
+    return lookup(places, products, ["place"], spread_by="customer_id", how="inner")
 
-    def matrix(factors: pa.ListArray) -> np.ndarray:
-        return factors.flatten().to_numpy().reshape(len(factors), -1)
-
-    def score(customers: pa.Table, products: pa.Table) -> pa.Table:
-        if not len(products) or not len(customers):
-            return schema.empty_table()
-        products = products.sort_by("product_id")
-        ids, appeals = products["product_id"].to_numpy(), matrix(products["factors"].combine_chunks())
-        found = []
-        for batch in customers.to_batches(max(max_scores // len(ids), 1)):
-            scores, rows = matrix(batch["factors"]) @ appeals.T, np.arange(len(batch))
-            seen, owners = batch["seen"].flatten().to_numpy(), batch["seen"].value_parent_indices().to_numpy()
-            places = np.searchsorted(ids, seen).clip(max=len(ids) - 1)
-            in_slice = ids[places] == seen
-            scores[owners[in_slice], places[in_slice]] = -np.inf
-            for rank in range(1, count + 1):
-                best = scores.argmax(axis=1)
-                found.append((batch["customer_id"].to_numpy(), np.full(len(rows), rank), ids[best], scores[rows, best]))
-                scores[rows, best] = -np.inf
-        columns = [np.concatenate(parts) for parts in zip(*found)]
-        return pa.table(columns, schema=schema).filter(np.isfinite(columns[-1]))
-
-    return score
-
-
-def _test_pairs(pairs: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """The held-out pairs of customers with a history, and whether the baseline suggests them.
-
-    It does if fewer than ``count`` products are more popular, leaving out those that the customer has bought.
-    """
-    by_popularity = in_order(products.withColumn("negated", -F.col("buyers")), ["negated", "product_id"])
-    places = by_popularity.row_number("place").rows.select("product_id", "place")
-    # A customer has one row per product here, however often it bought.
-    customer, is_bought = Window.partitionBy("customer_id"), ~F.col("held_out")
-    judged = lookup(pairs, places, ["product_id"], spread_by="customer_id").withColumns(
-        {
-            "by_popularity": F.col("place") - F.count_if(is_bought).over(customer.orderBy("place")) <= count,
-            "has_history": F.bool_or(is_bought).over(customer),
-        }
-    )
-    return materialize(judged.where("held_out AND has_history").select(*_PAIR, "by_popularity"))
 
+def _best_unseen(scored: DataFrame, bought: DataFrame, count: int) -> DataFrame:
+    unseen = scored.join(bought, _PAIR, "left_anti")
+    best = top_per_group(unseen, ["customer_id"], [F.desc("score"), F.asc("product_id")], count, "suggestion_rank")
+    return best.select("customer_id", "suggestion_rank", "product_id")
 
-def _hit_rates(tests: DataFrame, suggestions: DataFrame) -> dict[str, float | None]:
-    model_hits = suggestions.join(tests, _PAIR, "left_semi").agg(F.count("*")).scalar()
-    totals = tests.agg(F.count("*").alias("test_pairs"), F.count_if("by_popularity").alias("baseline_hits"))
-    rates = totals.select(
-        "test_pairs",
-        F.try_divide(model_hits, "test_pairs").alias("model_hit_rate"),
-        F.try_divide("baseline_hits", "test_pairs").alias("baseline_hit_rate"),
-    )
-    return rates.first().asDict()
+
+def _points(share: Column) -> Column:
+    return F.floor(share * POINTS)

@@ -1,22 +1,19 @@
 """How likely each customer is to subscribe."""
 
-import logging
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.errors import DataError
 from tillstar.models.holdout import PREDICTION_PLACES, Evaluated, is_held_out
 from tillstar.storage import materialize
 from tillstar.warehouse.schema import GENDERS
 from tillstar.warehouse.star import Star
 
-log = logging.getLogger(__name__)
-
-# Shipping ids are folded into this many features, so that an id never seen in training still has one.
-SHIPPING_SLOTS = 16
+# Each shipping type that a training customer has used is a feature of its own.
+MAX_SHIPPING_TYPES = 500
 # What is averaged over a customer's purchases.
 HABITS = {
     "discount_share": "int(discount_applied)",
@@ -25,14 +22,13 @@ HABITS = {
     "log_interval": "ln(greatest(purchase_frequency_days, 1))",
     "log_amount": "ln(greatest(purchase_amount, 0.01))",
     "rating": "double(review_rating)",
-    **{f"shipping_{slot}": f"int(pmod(shipping_id, {SHIPPING_SLOTS}) <=> {slot})" for slot in range(SHIPPING_SLOTS)},
 }
 ATTRIBUTES = {
     "log_orders": "ln(orders)",
     "years": "least(age, 120)",
     **{f"gender_{place}": f"int(gender = '{gender}')" for place, gender in enumerate(GENDERS)},
 }
-FEATURES = [*HABITS, *ATTRIBUTES]
+_NOT_FEATURES = ("customer_id", "data_role", "subscription_status", "label")
 
 
 def subscription_scores(star: Star, penalty: float = 0.01) -> Evaluated:
@@ -50,29 +46,33 @@ def subscription_scores(star: Star, penalty: float = 0.01) -> Evaluated:
     area = None
     if classes >= {("test", 0), ("test", 1)}:
         area = BinaryClassificationEvaluator(rawPredictionCol="propensity").evaluate(scored.where("data_role = 'test'"))
-    log.info("area under the ROC curve on held-out customers: %s", area)
     return Evaluated(scored.select("customer_id", "data_role", "subscription_status", "propensity"), {"auc": area})
 
 
 def _fitted_chance(customers: DataFrame, penalty: float) -> Column:
     """The fitted model as a plain expression, which is cheaper to apply than the model's vector functions."""
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    features = customers.drop(*_NOT_FEATURES).columns
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
     training = assembler.transform(customers.where("data_role = 'train'"))
     model = LogisticRegression(regParam=penalty, tol=1e-5).fit(training)
-    weights = dict(zip(FEATURES, model.coefficients.toArray().tolist()))
-    log.info("what raises or lowers the odds of subscribing: %s", weights)
+    weights = dict(zip(features, model.coefficients.toArray().tolist()))
     terms = " + ".join(f"{weight!r}D * {name}" for name, weight in weights.items())
     return F.expr(f"round(1 / (1 + exp(-({model.intercept!r}D + {terms}))), {PREDICTION_PLACES})")
 
 
 def _customer_features(star: Star) -> DataFrame:
-    habits = (F.expr(f"sum({sql}) / count(*)").alias(name) for name, sql in HABITS.items())
-    buyers = star.fact.groupBy("customer_id").agg(F.count("*").alias("orders"), *habits)
+    taught = star.fact.where(~is_held_out("customer_id")).select("shipping_id").dropna().distinct()
+    shipping_ids = sorted(row.shipping_id for row in taught.take(MAX_SHIPPING_TYPES + 1))
+    if len(shipping_ids) > MAX_SHIPPING_TYPES:
+        raise DataError(f"the purchases use more than {MAX_SHIPPING_TYPES} shipping types")
+    habits = HABITS | {f"shipping_{place}": f"int(shipping_id <=> {key})" for place, key in enumerate(shipping_ids)}
+    means = (F.expr(f"sum({sql}) / count(*)").alias(name) for name, sql in habits.items())
+    buyers = star.fact.groupBy("customer_id").agg(F.count("*").alias("orders"), *means)
     return buyers.join(star.customers, "customer_id").select(
         "customer_id",
         F.when(is_held_out("customer_id"), "test").otherwise("train").alias("data_role"),
         "subscription_status",
         F.col("subscription_status").cast("double").alias("label"),
-        *HABITS,
+        *habits,
         *(F.expr(sql).alias(name) for name, sql in ATTRIBUTES.items()),
     )

@@ -47,6 +47,10 @@ SCHEMAS = {
     "staged_customers": f"stage_row bigint, {LOAD[CUSTOMERS].ddl}",
     "staged_purchases": f"stage_row bigint, {_STAGED_PURCHASE}",
     "delete_requests": ", ".join(["request_id bigint", *(f"{table.key} bigint" for table in DIMENSIONS)]),
+    "discount_trial": (
+        "trial_id bigint, customer_id bigint, product_id bigint, discount_applied boolean,"
+        " purchase_amount decimal(10,2), review_rating decimal(3,2)"
+    ),
     **{name: table.ddl for name, table in LOAD.items()},
 }
 
