@@ -55,6 +55,8 @@ def test_missing_tokens_are_null_only_when_exact(spark, tmp_path):
 def test_numbers_are_plain_decimals_that_fit_their_type(spark, tmp_path):
     expected = {
         " +7 ": (7, 7, 7.0),
+        "25.0": (25, 25, 25.0),
+        "-3.000 ": (-3, -3, -3.0),
         "19.995": (None, Decimal("20.00"), 19.995),
         "-.005": (None, Decimal("-0.01"), -0.005),
         "99999999.995": (None, None, 99999999.995),
@@ -85,8 +87,31 @@ def test_rejected_and_empty_lines_leave_no_gap_in_any_split(spark, tmp_path, eit
 def test_compressed_files_and_any_line_end_are_read(spark, tmp_path):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"Age,Color\n1,Red\n"))
     (tmp_path / "b.csv").write_bytes(b'Age,Color\r\n2,"Blue"\r\n3,Grey')
+    (tmp_path / "c.csv").write_bytes(b'Age,Color\r4,"Pink"\r\r5,5" Tan\r')
     rows = read_purchase_files(spark, str(tmp_path)).rows
-    assert rows_of(rows, "source_row", "age", "color") == [(1, 1, "Red"), (2, 2, "Blue"), (3, 3, "Grey")]
+    colors = ["Red", "Blue", "Grey", "Pink", '5" Tan']
+    assert rows_of(rows, "source_row", "age", "color") == [(row, row, color) for row, color in enumerate(colors, 1)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_breaks_in_quotes_stay_in_their_field_wherever_a_split_falls(spark, tmp_path, either_size, line_end):
+    notes = ["a\nb", '"\n"', "\r\n\n", ",\r", "plain", '\n",\n', "long\n" * 150, '","\n1,2'] * 6
+    buffer = io.StringIO()
+    records = [("Till\nNote", "Age", "Color"), *((note, age, note) for age, note in enumerate(notes, 2))]
+    csv.writer(buffer, lineterminator=line_end, quoting=csv.QUOTE_STRINGS).writerows(records)
+    csv_folder(tmp_path, a=["Age", 1], c=["Age,Color", '51,a "b'])
+    (tmp_path / "b.csv").write_bytes(f'{buffer.getvalue()}"x\ny",1,2,3\n5" nail,50\n'.encode())
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "0"}):
+        parsed = read_purchase_files(spark, str(tmp_path), ["till\nnote"])
+    texts = [(None, None), *zip(notes, notes), ('5" nail', None), (None, 'a "b')]
+    expected = [(row, row, *pair) for row, pair in enumerate(texts, 1)]
+    assert rows_of(parsed.rows, "source_row", "age", "till\nnote", "color") == expected
+    assert rows_of(parsed.rejected) == [("b.csv", '"x\ny",1,2,3')]
+
+
+def test_a_quote_that_never_closes_fails_with_its_file(spark, tmp_path):
+    with pytest.raises(DataError, match="open é.csv never closes"):
+        read(spark, tmp_path, fine=["Color", '"a', 'b"'], **{"open é": ["Age,Color", '1,"Red', "2,Blue"]})
 
 
 def test_missing_path_fails(spark, tmp_path):
@@ -119,10 +144,10 @@ def test_names_normalise_alike_in_python_and_in_spark(spark):
 
 
 def test_archived_exports_come_back_whole_from_their_parts(spark, tmp_path, as_if_large):
-    names = ["2025/Q1 (50%+).csv", "Z.csv", "_été.csv"]
+    names = ["2025/Q1 (50%+).csv", "Z.csv", "_été.csv", f"{'покупки_магазин_москва_' * 20}.csv"]
     lines = [{"file_name": name, "line_text": str(text)} for text in ["Age", *range(20)] for name in names]
     write_csv_files(table(spark, "csv_lines", *lines), str(tmp_path / "csv"))
-    assert len(list(tmp_path.glob("csv/*/*/part-*"))) > len(names)
+    assert len(list(tmp_path.glob("csv/export=*/*/part-*"))) > len(names)
     rows = read_purchase_files(spark, str(tmp_path / "csv")).rows.orderBy("source_row")
     assert rows.select("file_name", "age").collect() == [(name, age) for name in names for age in range(20)]
 

@@ -15,7 +15,7 @@ from tillstar.session import overridden
 from tillstar.sources.tables import read_star
 from tillstar.sources.versions import VersionedStore
 from tillstar.streaming import customers, ingest, monitor, queries, sales
-from tillstar.streaming.feed import MEMORY_SETTING, watch_feed
+from tillstar.streaming.feed import watch_feed
 from tillstar.streaming.sinks import LiveTable
 
 # The night on which clocks went forward in the session time zone that the test picks.
@@ -78,22 +78,27 @@ def test_job_resumes_without_losing_or_repeating_events(spark, tmp_path, make_jo
 
 
 @pytest.mark.parametrize(
-    ("make_job", "count", "memory", "expected"),
+    ("make_job", "count"),
     [
-        (sales.daily_sales, "order_count", "30 days", 3),
-        (monitor.quality_monitor, "event_count", "30 days", 3),
-        (sales.category_leaderboard, "order_count", "1 millisecond", 4),
+        (sales.daily_sales, "order_count"),
+        (monitor.quality_monitor, "event_count"),
+        (sales.category_leaderboard, "order_count"),
     ],
 )
-def test_a_repeat_is_recognised_for_as_long_as_events_are_remembered(
-    spark, tmp_path, make_job, count, memory, expected
-):
-    with overridden(spark, {MEMORY_SETTING: memory}):
-        for arrival, event_ids in enumerate([[5], [6], [5, 1]]):
-            upload(tmp_path / "inbox", arrival, *({"event_id": event_id} for event_id in event_ids))
-            job = make_job(watch_feed(spark, str(tmp_path / "inbox")), str(tmp_path / "job"))
-            result = job.catch_up(state_partitions=1)
-    assert result.first()[count] == expected
+def test_a_repeat_is_recognised_however_late_it_comes(spark, tmp_path, make_job, count):
+    for arrival, event_ids in enumerate([[5], [6], [5, 1]]):
+        upload(tmp_path / "inbox", arrival, *({"event_id": event_id} for event_id in event_ids))
+        job = make_job(watch_feed(spark, str(tmp_path / "inbox")), str(tmp_path / "job"))
+        result = job.catch_up(state_partitions=1)
+    assert result.first()[count] == 3
+
+
+def test_archived_exports_with_long_names_come_in_several_arrivals(spark, tmp_path):
+    names = [f"{'покупки_магазин_москва_' * 9}{month}.csv" for month in range(6)]
+    lines = [{"file_name": name, "line_text": text} for name in names for text in ("Age", "25.0")]
+    result = queries.stream_csv_folder_ingest(spark, data_folder(tmp_path / "data", csv_lines=lines), str(tmp_path))
+    assert rows_of(result, "file_name", "loaded_rows") == [(name, 1) for name in names]
+    assert len(list(tmp_path.glob("csv_arrivals/purchases/batch=*"))) == 3
 
 
 def test_csv_files_are_taken_up_once(spark, tmp_path):
@@ -112,7 +117,7 @@ def test_csv_files_are_taken_up_once(spark, tmp_path):
 
 def test_csv_arrivals_of_one_run_do_not_disturb_each_other(spark, tmp_path):
     inbox = csv_folder(tmp_path / "inbox", a=["Customer ID", 1], b=["Age,Customer ID", "9,2", "9,3"], c=["Age", "1,2"])
-    job = ingest.csv_arrivals(spark, inbox, str(tmp_path / "job"), files_per_arrival=1)
+    job = ingest.csv_arrivals(spark, inbox, str(tmp_path / "job"), bytes_per_arrival=1)
     shown = ("file_name", "loaded_rows", "rejected_lines", "customers")
     assert rows_of(job.catch_up(), *shown) == [("a.csv", 1, 0, 1), ("b.csv", 2, 0, 2), ("c.csv", 0, 1, 0)]
     assert len(list(tmp_path.glob("job/purchases/batch=*"))) == 3

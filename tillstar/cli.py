@@ -102,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=["csv", *FEED_JOBS, *WAREHOUSE_FEED_JOBS])
     stream.add_argument("--warehouse", metavar="PATH", help=f"needed by {', '.join(WAREHOUSE_FEED_JOBS)}")
     stream.add_argument("--changes", metavar="PATH", help=CHANGES_HELP)
-    stream.add_argument("--files", type=int, metavar="COUNT", help="the most files to take up in one batch")
+    stream.add_argument("--bytes", type=int, metavar="COUNT", help="the most bytes of files to take up in one batch")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, and look for arrivals this often")
 
     query = command("query", _query, "data")
@@ -175,11 +175,11 @@ def _stream(options: argparse.Namespace) -> None:
         raise SetupError(f"the {options.job} job needs --warehouse")
     spark = _session(options)
     if options.job == "csv":
-        job = ingest.csv_arrivals(spark, options.input, options.output, options.files)
+        job = ingest.csv_arrivals(spark, options.input, options.output, options.bytes)
     elif options.job in FEED_JOBS:
-        job = FEED_JOBS[options.job](watch_feed(spark, options.input, options.files), options.output)
+        job = FEED_JOBS[options.job](watch_feed(spark, options.input, options.bytes), options.output)
     else:
-        feed = watch_feed(spark, options.input, options.files)
+        feed = watch_feed(spark, options.input, options.bytes)
         job = WAREHOUSE_FEED_JOBS[options.job](feed, options.output, _star(options))
     job.start(options.every).awaitTermination()
 

@@ -1,20 +1,23 @@
 """Restoring CSV exports that were archived as a table of lines."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.ranges import RANGE, KeyRanges
 from tillstar.sources.tables import read_table
-from tillstar.storage import scratch_path
+from tillstar.storage import exists, scratch_path, write_parquet
 
 PARTS_PER_PARTITION = 2
+# Readers skip folders that start with an underscore, so this table is not taken for an export.
+_NAMES = "_exports/names"
 
 
 def write_csv_files(lines: DataFrame, folder: str) -> None:
     """Write archived lines (``file_name``, ``line_id``, ``line_text``) as the CSV files of ``folder``.
 
     One file can only be written by one task, so a large export is cut into consecutive parts that each start
-    with its header: ``export=<file name>/part=<number>/``. The CSV reader takes them as one export again.
+    with its header: ``export=<digest of its name>/part=<number>/``. The names, which may be too long for a folder, are
+    written last, to a table of their own. The CSV reader takes the parts as one export again.
     """
     ranges = KeyRanges.sample(lines.select("file_name", "line_id"), lines.count(), PARTS_PER_PARTITION)
     parts = ranges.assign(lines).withColumnRenamed(RANGE, "part")
@@ -27,21 +30,31 @@ def write_csv_files(lines: DataFrame, folder: str) -> None:
     (
         parts.unionByName(repeated_headers)
         .repartitionById(len(ranges), "part")
-        .selectExpr("url_encode(file_name) AS export", "lpad(string(part), 5, '0') AS part", "line_id", "line_text")
+        .selectExpr("sha2(file_name, 256) AS export", "lpad(string(part), 5, '0') AS part", "line_id", "line_text")
         .sortWithinPartitions("export", "part", "line_id")
         .drop("line_id")
         .write.partitionBy("export", "part")
         .mode("overwrite")
         .text(folder)
     )
+    names = lines.select("file_name").distinct().selectExpr("sha2(file_name, 256) AS export", "file_name")
+    write_parquet(names, f"{folder}/{_NAMES}")
 
 
-def export_name(path: Column) -> Column:
-    """The name of the export at a URI: the file's own, or that of the ``export=`` folder that holds its parts."""
-    part_of = F.regexp_extract(path, r"/export=([^/]*)/part=[0-9]+/[^/]*$", 1)
-    own_name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    # A folder's name was escaped three times: to ASCII, as a partition value and as a URI.
-    return F.when(part_of != "", F.url_decode(F.url_decode(F.url_decode(part_of)))).otherwise(own_name)
+def is_restored(spark: SparkSession, folder: str) -> bool:
+    """Whether :func:`write_csv_files` has written ``folder`` to the end."""
+    return exists(spark, f"{folder}/{_NAMES}/_SUCCESS")
+
+
+def with_export_names(files: DataFrame, folder: str) -> DataFrame:
+    """Add the ``file_name`` for each ``path`` below ``folder``: its own, or that of the export it is a part of."""
+    spark = files.sparkSession
+    own_name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+    if not is_restored(spark, folder):
+        return files.withColumn("file_name", own_name)
+    names = spark.read.schema("export string, file_name string").parquet(f"{folder}/{_NAMES}")
+    parts = files.withColumn("export", F.regexp_extract("path", r"/export=([0-9a-f]+)/part=[0-9]+/[^/]*$", 1))
+    return parts.join(names, "export", "left").withColumn("file_name", F.coalesce("file_name", own_name)).drop("export")
 
 
 def restore_csv_files(spark: SparkSession, data_dir: str) -> str:

@@ -1,7 +1,7 @@
 """CSV files as lines of text, and the expressions that take a line apart.
 
 Spark's CSV source binds all files of a folder by position and forgets line order, so exports are read as text
-instead. Each line is one record, which keeps even the largest file splittable between tasks.
+instead. That also keeps even the largest file splittable between tasks.
 """
 
 from pyspark.errors import AnalysisException
@@ -35,15 +35,20 @@ MISSING_TOKENS = (
 )
 
 INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
+# Data frame libraries write an integer column that has gaps as 25.0.
+WHOLE_PATTERN = r"^ *[+-]?[0-9]+(?:\.0*)? *\z"
 DECIMAL_PATTERN = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+) *\z"
 # A quoted or plain field and its closing comma. The possessive repeats keep long fields off the regex stack.
 _FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# Whole fields, and then a quoted one that is still open. A quote in the middle of a plain field is ordinary text.
+_OPEN_PATTERN = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,\r]*+[,\r])*+"(?:[^"]++|"")*+\z'
+_RECORD_PATTERN = r'(?:(?<![^,\r])"(?:[^"]++|"")*+"?|[^"\r]++|")++'
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Every ``line`` below ``path``, with its file's ``path`` and the byte offset of its ``split`` in that file."""
     try:
-        text = reader.option("recursiveFileLookup", "true").text(path)
+        text = reader.option("recursiveFileLookup", "true").text(path, lineSep="\n")
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"no CSV input at {path}") from error
@@ -56,6 +61,18 @@ def with_sequence(lines: DataFrame) -> DataFrame:
     return lines.withColumn("sequence", F.monotonically_increasing_id())
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return line.contains('"') & line.rlike(_OPEN_PATTERN)
+
+
+def without_line_ends(lines: DataFrame) -> DataFrame:
+    """Cut each ``line`` at the carriage returns outside its quotes, and leave out the empty ones."""
+    line = F.col("line")
+    records = F.when(line.contains("\r"), F.regexp_extract_all(line, F.lit(_RECORD_PATTERN), 0)).otherwise(F.array(line))
+    return lines.withColumn("line", F.explode(records)).where("line != ''")
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a CSV line. Quoted fields may hold commas and doubled quotes; backslashes are ordinary."""
 

@@ -1,33 +1,39 @@
 """Reading a folder of purchase CSV files whose headers differ in spelling, order and number.
 
 One scan finds the headers and a second one parses the lines. Rows get their numbers from a count per file split,
-which spares them a shuffle.
+which spares them a shuffle. Files that turn out to have line breaks inside quotes are parsed again, by whole records.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.errors import DataError
-from tillstar.functions.text import sql_text
+from tillstar.functions.text import sql_name, sql_text
 from tillstar.operators.groups import first_per_key
 from tillstar.operators.joins import fits_broadcast, lookup
 from tillstar.operators.ordering import in_order
-from tillstar.sources.csv_archive import export_name
+from tillstar.sources.csv_archive import with_export_names
+from tillstar.sources.csv_records import UnclosedQuoteError, join_records
 from tillstar.sources.csv_text import (
     DECIMAL_PATTERN,
-    INTEGER_PATTERN,
+    WHOLE_PATTERN,
+    ends_in_quotes,
     header_names,
     is_missing_sql,
     scan_lines,
     split_fields,
     with_sequence,
+    without_line_ends,
 )
 from tillstar.sources.tables import PURCHASE_COLUMNS
 from tillstar.storage import scratch_path, write_parquet
 
+MAX_EXTRA_COLUMNS = 1000
 _SPLIT = ["file_id", "split"]
+_PLACING = ("source_row", "file_name")
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,41 +49,81 @@ class ParsedCsv:
     rejected: DataFrame
 
 
-def read_purchase_files(spark: SparkSession, path: str) -> ParsedCsv:
+def read_purchase_files(spark: SparkSession, path: str, extra_columns: Sequence[str] = ()) -> ParsedCsv:
     """Read a CSV file, or all files below a folder, binding each file's columns by its own header.
 
-    Unknown columns are ignored. Absent columns, missing-value tokens and unreadable numbers give null.
+    Columns other than the purchase columns are ignored, except the ``extra_columns``, which are kept as text. Absent
+    columns, missing-value tokens and unreadable numbers give null. A line break inside quotes belongs to its field.
 
     Raises:
         FileNotFoundError: nothing is at ``path``.
-        DataError: two headers of a file normalise to the same name.
+        DataError: two headers of a file normalise to the same name, or a quote never closes.
     """
-    return parse_lines(scan_lines(spark.read, path), scratch_path(spark, "parsed"))
-
-
-def parse_lines(lines: DataFrame, scratch: str) -> ParsedCsv:
-    """Parse the output of ``scan_lines``. The result lasts until the next call with the same ``scratch`` folder."""
-    lines = lines.where("line != ''")
-    parsed = write_parquet(_typed(_with_layouts(lines, _file_layouts(lines, scratch))), f"{scratch}/lines")
+    return parse_lines(scan_lines(spark.read, path), path, scratch_path(spark, "parsed"), extra_columns)
+
+
+def load_purchase_table(spark: SparkSession, path: str, table: str, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """Replace the Parquet ``table`` with the rows of :func:`read_purchase_files`, and ``<table>_rejected`` too."""
+    parsed = read_purchase_files(spark, path, extra_columns)
+    write_parquet(parsed.rejected, f"{table}_rejected")
+    return write_parquet(parsed.rows, table)
+
+
+def extra_columns_of(spark: SparkSession, path: str) -> list[str]:
+    """The names that the files' headers have besides the purchase columns."""
+    headers = _headers(without_line_ends(scan_lines(spark.read, path).where("split = 0")))
+    names = headers.select(F.explode("names").alias("name")).distinct()
+    found = names.where(~F.col("name").isin("", *_PLACING, *PURCHASE_COLUMNS)).take(MAX_EXTRA_COLUMNS + 1)
+    if len(found) > MAX_EXTRA_COLUMNS:
+        raise DataError(f"the files at {path} have more than {MAX_EXTRA_COLUMNS} unknown columns")
+    return sorted(row.name for row in found)
+
+
+def parse_lines(lines: DataFrame, folder: str, scratch: str, extras: Sequence[str] = ()) -> ParsedCsv:
+    """Parse what ``scan_lines`` found in ``folder``. The result lasts until ``scratch`` is used again."""
+    single = without_line_ends(lines)
+    layouts = _file_layouts(single, folder, extras, f"{scratch}/headers")
+    parsed = write_parquet(_typed(_with_layouts(single, layouts), extras), f"{scratch}/lines")
+    torn = parsed.where(ends_in_quotes(F.col("rejected_line"))).select("path")
+    if torn.count():
+        torn = write_parquet(torn.distinct(), f"{scratch}/torn")
+        again = lookup(with_sequence(lines), torn, ["path"], spread_by="split", how="left_semi", keys_from=lines)
+        sound = lookup(parsed, torn, ["path"], spread_by="split", how="left_anti")
+        parsed = sound.unionByName(_parse_records(again, layouts, folder, scratch, extras))
     return ParsedCsv(
-        rows=_numbered(parsed.where("place IS NOT NULL"), scratch),
+        rows=_numbered(parsed.where("place IS NOT NULL"), scratch, extras),
         rejected=parsed.where("place IS NULL").selectExpr("file_name", "rejected_line AS line_text"),
     )
 
 
-def _file_layouts(lines: DataFrame, scratch: str) -> DataFrame:
-    """One row per file, with the ``width`` of its header and the slot of each purchase column (-1 if absent)."""
+def _parse_records(lines: DataFrame, files: DataFrame, folder: str, scratch: str, extras: Sequence[str]) -> DataFrame:
+    """Parse files in which a record can span lines."""
+
+    def in_file_order(rows: DataFrame) -> DataFrame:
+        return without_line_ends(rows.repartition("path", "split").sortWithinPartitions("sequence"))
+
+    try:
+        records = join_records(lines, scratch)
+    except UnclosedQuoteError as error:
+        raise UnclosedQuoteError(files.where(F.col("path") == error.path).first().file_name) from None
+    layouts = _file_layouts(in_file_order(records), folder, extras, f"{scratch}/record_headers")
+    layouts = layouts.drop("file_id").join(files.select("path", "file_id"), "path")
+    placed = in_file_order(lookup(records, layouts, ["path"], spread_by="split", how="inner", keys_from=lines))
+    return write_parquet(_typed(placed, extras), f"{scratch}/records")
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """Each file's ``path``, a ``file_id`` and the ``names`` in its first line."""
     first_lines = first_per_key(with_sequence(lines.where("split = 0")), ["path"], "sequence")
-    described = first_lines.select(
-        "path",
-        F.col("sequence").alias("file_id"),
-        export_name(F.col("path")).alias("file_name"),
-        header_names(F.col("line")).alias("names"),
-    )
-    headers = write_parquet(described, f"{scratch}/headers")
+    return first_lines.select("path", F.col("sequence").alias("file_id"), header_names(F.col("line")).alias("names"))
+
+
+def _file_layouts(lines: DataFrame, folder: str, extras: Sequence[str], table: str) -> DataFrame:
+    """One row per file, with the ``width`` of its header and the slot of each wanted column (-1 if absent)."""
+    headers = write_parquet(with_export_names(_headers(lines), folder), table)
     if ambiguous := headers.where("names != array_distinct(names)").first():
         raise DataError(f"two headers of {ambiguous.file_name} normalise to the same column name")
-    slots = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in PURCHASE_COLUMNS)
+    slots = ", ".join(f"int(array_position(names, {sql_text(name)})) - 1" for name in (*PURCHASE_COLUMNS, *extras))
     return headers.selectExpr("path", "file_id", "file_name", "size(names) AS width", f"array({slots}) AS slots")
 
 
@@ -90,37 +136,43 @@ def _with_layouts(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     return joined.sortWithinPartitions("sequence")
 
 
-def _typed(lines: DataFrame) -> DataFrame:
-    """The typed fields of each line. Lines without surplus fields get a ``place`` that rises by 1 along a split."""
-    texts = lines.withColumn("fields", split_fields(F.col("line"))).selectExpr(
+def _typed(lines: DataFrame, extras: Sequence[str]) -> DataFrame:
+    """The typed fields of each line. Whole lines without surplus fields get a ``place`` that rises by 1 in a split."""
+    columns = PURCHASE_COLUMNS | {f"extra_{index}": "string" for index in range(len(extras))}
+    line = F.col("line")
+    split = lines.withColumn("fields", split_fields(line))
+    texts = split.withColumn("unusable", (F.size("fields") > F.col("width")) | ends_in_quotes(line)).selectExpr(
         *_SPLIT,
         "file_name",
         "path",
-        "if(size(fields) > width, NULL, monotonically_increasing_id()) AS place",
-        "if(size(fields) > width, line, NULL) AS rejected_line",
-        *(f"get(fields, slots[{index}]) AS {name}" for index, name in enumerate(PURCHASE_COLUMNS)),
+        "if(unusable, NULL, monotonically_increasing_id()) AS place",
+        "if(unusable, line, NULL) AS rejected_line",
+        *(f"get(fields, slots[{index}]) AS {name}" for index, name in enumerate(columns)),
     )
-    values = (f"{_value_sql(name, data_type)} AS {name}" for name, data_type in PURCHASE_COLUMNS.items())
+    values = (f"{_value_sql(name, data_type)} AS {name}" for name, data_type in columns.items())
     return texts.selectExpr(*_SPLIT, "file_name", "path", "place", "rejected_line", *values)
 
 
-def _numbered(lines: DataFrame, scratch: str) -> DataFrame:
+def _numbered(lines: DataFrame, scratch: str, extras: Sequence[str]) -> DataFrame:
     """Drop each file's header, and shift each split's places so that they follow those of the split before."""
     sizes = lines.groupBy(*_SPLIT, "file_name", "path").agg(
         F.expr("count(*) - int(split = 0) AS split_rows"), F.max("place").alias("last_place")
     )
     ordered = in_order(write_parquet(sizes, f"{scratch}/splits"), ["file_name", "path", "split"])
     ends = ordered.running_sums({"last_row": "split_rows"}).rows.drop("file_name", "path")
+    kept = (f"extra_{index} AS {sql_name(name)}" for index, name in enumerate(extras))
     return (
         lookup(lines, ends, _SPLIT, spread_by="place", how="inner")
         .where("last_place - place < split_rows")
-        .selectExpr("last_row - (last_place - place) AS source_row", "file_name", *PURCHASE_COLUMNS)
+        .selectExpr("last_row - (last_place - place) AS source_row", "file_name", *PURCHASE_COLUMNS, *kept)
     )
 
 
 def _value_sql(field: str, data_type: str) -> str:
     if data_type == "string":
         return f"if({is_missing_sql(field)}, NULL, {field})"
-    pattern = INTEGER_PATTERN if data_type in ("int", "bigint") else DECIMAL_PATTERN
-    number = f"try_cast(if({field} RLIKE {sql_text(pattern)}, {field}, NULL) AS {data_type})"
+    if data_type in ("int", "bigint"):
+        digits = f"if({field} RLIKE {sql_text(WHOLE_PATTERN)}, substring_index({field}, '.', 1), NULL)"
+        return f"try_cast({digits} AS {data_type})"
+    number = f"try_cast(if({field} RLIKE {sql_text(DECIMAL_PATTERN)}, {field}, NULL) AS {data_type})"
     return f"nullif(nullif({number}, double('inf')), double('-inf'))" if data_type == "double" else number

@@ -1,6 +1,7 @@
 WITH lines AS (
     SELECT *,
-           [CASE WHEN regexp_full_match(cell, ' *[+-]?[0-9]+ *') THEN trim(cell) END FOR cell IN cells] AS integers,
+           [CASE WHEN regexp_full_match(cell, ' *[+-]?[0-9]+(\.0*)? *') THEN split_part(trim(cell), '.', 1) END
+            FOR cell IN cells] AS integers,
            [CASE WHEN regexp_full_match(cell, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *') THEN trim(cell) END
             FOR cell IN cells] AS decimals
     FROM (${sources/csv_fields})

@@ -1,53 +1,45 @@
 """The purchase feed as a stream: from a folder that shops upload to, or replayed from a stored table."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillstar.operators.joins import estimated_bytes
+from tillstar.session import shuffle_partitions
 from tillstar.sources.tables import SCHEMAS
 from tillstar.storage import exists
 from tillstar.streaming.job import StreamJob
 
 IS_LATE = "sent_at > purchased_at + INTERVAL 24 HOURS"
-MEMORY_SETTING = "spark.tillstar.rememberEventsFor"
+# However long the backlog, a batch takes no more than this for each shuffle partition.
+ARRIVAL_BYTES_PER_PARTITION = 32 * 2**20
 REPLAY_ARRIVALS = 3
 # A replay gives a task between this much and that much of the stored, compressed feed.
 MIN_TASK_BYTES = 2**19
 MAX_TASK_BYTES = 2**30
 
 
-def watch_feed(spark: SparkSession, folder: str, files_per_arrival: int | None = None) -> DataFrame:
-    """The stream of feed rows in the Parquet files that appear in ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS["purchase_feed"])
-    return (reader.option("maxFilesPerTrigger", files_per_arrival) if files_per_arrival else reader).parquet(folder)
+def arrivals_of(spark: SparkSession, bytes_per_arrival: int | None = None) -> DataStreamReader:
+    """A reader whose batches are whole files of at most ``bytes_per_arrival`` together, or else a single file."""
+    return spark.readStream.option("maxBytesPerTrigger", bytes_per_arrival or _most_bytes(spark))
 
 
-def distinct_events(feed: DataFrame) -> DataFrame:
-    """The first delivery of each event in a stream.
+def replay_bytes(files: DataFrame, arrivals: int = REPLAY_ARRIVALS) -> int:
+    """The batch size at which stored ``files`` come in so many arrivals, or in more if they are large."""
+    # The slack keeps files of slightly uneven size from making a further, tiny arrival.
+    return min(math.ceil(1.2 * estimated_bytes(files) / arrivals), _most_bytes(files.sparkSession))
 
-    A stream drops repeats only after it has shuffled them, so a shop that is stuck resending one event would
-    swamp one task. Each task therefore thins out its own rows first.
 
-    Event ids are remembered for good, unless the session sets ``spark.tillstar.rememberEventsFor`` to an interval
-    such as ``30 days``. That bounds the state and loses no event, but a repeat that comes later counts again.
-    """
+def watch_feed(spark: SparkSession, folder: str, bytes_per_arrival: int | None = None) -> DataFrame:
+    """The stream of feed rows in the Parquet files that appear in ``folder``."""
+    return arrivals_of(spark, bytes_per_arrival).schema(SCHEMAS["purchase_feed"]).parquet(folder)
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["event_id"], return_index=True)
-            yield batch.take(firsts)
 
-    thinned = feed.mapInArrow(thin_out, feed.schema)
-    memory = feed.sparkSession.conf.get(MEMORY_SETTING, None)
-    if memory is None:
-        return thinned.dropDuplicates(["event_id"])
-    stamped = thinned.withColumn("_arrived_at", F.current_timestamp()).withWatermark("_arrived_at", memory)
-    return stamped.dropDuplicatesWithinWatermark(["event_id"]).drop("_arrived_at")
+def distinct_events(feed: DataFrame) -> DataFrame:
+    """The first delivery of each event in a stream. Ids are remembered for good, as a repeat may come however late."""
+    return feed.dropDuplicates(["event_id"])
 
 
 def replay(
@@ -73,6 +65,9 @@ def replay(
             rows_per_file = math.ceil(feed.count() / (arrivals * tasks))
             feed.select(*columns).write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
         feed = spark.read.schema(feed.schema).parquet(path)
-    files_per_arrival = math.ceil(len(feed.inputFiles()) / arrivals)
-    stream = watch_feed(spark, path, files_per_arrival).select(*columns)
+    stream = watch_feed(spark, path, replay_bytes(feed, arrivals)).select(*columns)
     return make_job(stream, folder).catch_up(state_partitions=tasks)
+
+
+def _most_bytes(spark: SparkSession) -> int:
+    return ARRIVAL_BYTES_PER_PARTITION * shuffle_partitions(spark)

@@ -15,7 +15,7 @@ from tillstar.sources.csv_text import scan_lines
 from tillstar.sources.purchase_csv import parse_lines
 from tillstar.sources.tables import PURCHASE_DDL
 from tillstar.storage import cached, scratch_path
-from tillstar.streaming.feed import distinct_events
+from tillstar.streaming.feed import arrivals_of, distinct_events
 from tillstar.streaming.job import StreamJob
 from tillstar.streaming.sinks import AppendOnlyTable
 from tillstar.warehouse.star import Star
@@ -47,7 +47,7 @@ def cleaned_events(feed: DataFrame, folder: str, star: Star) -> StreamJob:
     return StreamJob(folder, events, write, lambda: accepted.read().union(quarantine.read()))
 
 
-def csv_arrivals(spark: SparkSession, inbox: str, folder: str, files_per_arrival: int | None = None) -> StreamJob:
+def csv_arrivals(spark: SparkSession, inbox: str, folder: str, bytes_per_arrival: int | None = None) -> StreamJob:
     """Append each CSV file that appears below ``inbox`` to the ``purchases`` table, once.
 
     Lines with surplus fields go to ``rejected_lines``. The job's result sums up what each file brought.
@@ -58,11 +58,11 @@ def csv_arrivals(spark: SparkSession, inbox: str, folder: str, files_per_arrival
     scratch = scratch_path(spark, "arrival")
 
     def write(lines: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(lines, scratch)
+        parsed = parse_lines(lines, inbox, scratch)
         outputs = {purchases: parsed.rows.drop("source_row"), rejected: parsed.rejected}
         run_together(spark, (partial(table.write, rows, batch_id) for table, rows in outputs.items()))
 
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_arrival) if files_per_arrival else spark.readStream
+    reader = arrivals_of(spark, bytes_per_arrival)
     return StreamJob(folder, scan_lines(reader, inbox), write, lambda: _file_summary(purchases.read(), rejected.read()))
 
 

@@ -8,11 +8,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.sources.csv_archive import write_csv_files
+from tillstar.sources.csv_archive import is_restored, write_csv_files
 from tillstar.sources.tables import read_star, read_table, table_path
-from tillstar.storage import exists, output_folder
+from tillstar.storage import output_folder
 from tillstar.streaming.customers import first_purchases, lifetime_spend
-from tillstar.streaming.feed import replay
+from tillstar.streaming.feed import replay, replay_bytes
 from tillstar.streaming.ingest import cleaned_events, csv_arrivals
 from tillstar.streaming.job import StreamJob
 from tillstar.streaming.monitor import quality_monitor
@@ -25,9 +25,9 @@ def stream_csv_folder_ingest(spark: SparkSession, data_dir: str, output_dir: str
     """Deliver the archived CSV exports to a watched folder, load each once, and sum up what each brought."""
     folder = f"{output_folder(spark, output_dir)}/csv_arrivals"
     inbox = f"{folder}/inbox"
-    if not exists(spark, f"{inbox}/_SUCCESS"):
+    if not is_restored(spark, inbox):
         write_csv_files(read_table(spark, data_dir, "csv_lines"), inbox)
-    return csv_arrivals(spark, inbox, folder).catch_up()
+    return csv_arrivals(spark, inbox, folder, replay_bytes(spark.read.text(inbox, recursiveFileLookup=True))).catch_up()
 
 
 def stream_clean_to_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
