@@ -1,15 +1,18 @@
 """Changes to the warehouse: what they store, and that repeating them or stopping halfway does no harm."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
 from tests.compare import rows_of
 from tests.samples import data_folder, star_of, table
+from tillstar.errors import DataError
 from tillstar.plans import maintenance
 from tillstar.quality.audit import broken_rules
 from tillstar.sources import versions
 from tillstar.warehouse.deletes import delete_customers, delete_unused_members
+from tillstar.warehouse.history import replace_customer_history
 from tillstar.warehouse.incremental import EVENT_QUARANTINE, load_feed
 from tillstar.warehouse.members import merge_duplicates
 from tillstar.warehouse.merges import (
@@ -19,6 +22,7 @@ from tillstar.warehouse.merges import (
     correct_purchases,
     upsert_customers,
 )
+from tillstar.warehouse.migration import UNMIGRATED_CUSTOMERS, migrate_to_strict
 from tillstar.warehouse.summary import refresh_summary
 from tillstar.warehouse.versioned import VersionedWarehouse
 
@@ -43,9 +47,9 @@ def stop(*_):
 def test_append_stores_loaded_rows_once_and_quarantines_the_rest_unchanged(spark, reopen):
     rows = [{"purchase_id": 11, "purchase_amount": "1.005"}, {"estimated_clv": "-0.123"}]
     staged = table(spark, "staged_purchases", *rows)
-    append_purchases(reopen(), staged)
-    assert rows_of(reopen().store.read(PURCHASE_QUARANTINE)) == [(*rows_of(staged)[1], "out_of_range")]
-    append_purchases(reopen(), staged)
+    for _ in range(2):
+        assert rows_of(append_purchases(reopen(), staged)) == [(1, 11, "loaded"), (2, 1, "out_of_range")]
+        assert rows_of(reopen().store.read(PURCHASE_QUARANTINE)) == [(*rows_of(staged)[1], "out_of_range")]
     assert rows_of(reopen().star.fact, "purchase_id", "purchase_amount", "review_rating_imputed") == [
         (1, 10, True),
         (2, 10, False),
@@ -54,6 +58,13 @@ def test_append_stores_loaded_rows_once_and_quarantines_the_rest_unchanged(spark
     ]
 
 
+def test_other_rows_under_the_same_numbers_are_judged_and_add_to_the_quarantine(spark, reopen):
+    append_purchases(reopen(), table(spark, "staged_purchases", {"purchase_id": 11}, {"size": None}))
+    refilled = table(spark, "staged_purchases", {"purchase_id": 12}, {"purchase_id": 11})
+    assert rows_of(append_purchases(reopen(), refilled)) == [(1, 12, "loaded"), (2, 11, "duplicate_key")]
+    assert rows_of(reopen().read(PURCHASE_QUARANTINE), "outcome") == [("duplicate_key",), ("missing_value",)]
+
+
 def test_upsert_takes_the_last_valid_row(spark, reopen):
     rows = [{"age": 41}, {"age": 42}, {"age": 17}, {"customer_id": 2}, {"customer_id": 8}, {"customer_id": None}]
     staged = table(spark, "staged_customers", *rows)
@@ -67,6 +78,7 @@ def test_upsert_takes_the_last_valid_row(spark, reopen):
     merged = contents(reopen())
     assert set(rows_of(upsert_customers(reopen(), staged), "merge_action")) == {("unchanged",)}
     assert contents(reopen()) == merged
+    assert rows_of(reopen().store.read(CUSTOMER_QUARANTINE), "stage_row") == [(3,), (6,)]
 
 
 def test_corrections_restate_derived_values_once(spark, reopen):
@@ -186,3 +198,66 @@ def test_pending_changes_build_on_each_other_and_appear_at_once(reopen, tmp_path
     applied = contents(reopen())
     maintenance.apply_pending(reopen(), staging_dir)
     assert contents(reopen()) == applied
+
+
+def test_a_corrected_purchase_of_a_removed_customer_stays_removed(reopen, tmp_path):
+    staging_dir = data_folder(
+        tmp_path / "staging",
+        staged_purchases=[{"purchase_id": 2, "customer_id": None}, {"purchase_amount": 4}, {"purchase_amount": -1}],
+        delete_requests=[{"customer_id": 2}],
+    )
+    for _ in range(2):
+        maintenance.apply_pending(reopen(), staging_dir)
+        assert rows_of(reopen().star.fact, "purchase_id", "purchase_amount") == [(1, 4), (10, 10)]
+        assert rows_of(reopen().read(PURCHASE_QUARANTINE), "stage_row", "outcome") == [(3, "out_of_range")]
+
+
+def test_migration_accounts_for_every_purchase_and_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
+    faults = [{}, {"customer_id": None}, {"customer_id": 2}, {"customer_id": 2, "season": ""}, {"season": "", "estimated_clv": -1}]
+    purchases = [fault | {"location_id": 2} for fault in faults]
+    base = star_of(spark, tmp_path, purchases, dim_customers=[{}, {"age": 121}], dim_locations=[{}, {}], dim_products=[{}, {}])
+
+    def reopen():
+        return VersionedWarehouse(spark, base, str(tmp_path / "versions"))
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(versions, "publish_text", stop)
+        migrate_to_strict(reopen())
+    assert reopen().star.fact.count() == 5
+    for _ in range(2):
+        assert rows_of(migrate_to_strict(reopen()), "purchase_id", "outcome", "location_id") == [
+            (1, "loaded", 1),
+            (2, "loaded", 1),
+            (3, "customer_refused", 2),
+            (4, "bad_label", 2),
+            (5, "out_of_range", 2),
+        ]
+        assert rows_of(reopen().read(UNMIGRATED_CUSTOMERS)) == [(2, 121, "Adult", "Female", False, "out_of_range")]
+        assert [len(rows) for rows in contents(reopen()).values()] == [1, 2, 1, 1, 1, 2]
+
+
+def test_a_migration_that_would_leave_an_orphan_publishes_nothing(spark, tmp_path):
+    warehouse = VersionedWarehouse(spark, star_of(spark, tmp_path, [{"product_id": 9}]), str(tmp_path / "versions"))
+    with pytest.raises(DataError, match="product_id"):
+        migrate_to_strict(warehouse)
+    assert warehouse.store.version == 0
+
+
+def test_a_state_that_returns_starts_a_new_version(spark, tmp_path, either_size):
+    states = [(1, "Yes", 10), (2, "yes", 0), (3, None, None), (3, "Yes", 5)]
+    events = [
+        {"event_id": event_id, "purchased_at": datetime(2025, 3, day), "subscription_status": status, "purchase_amount": amount}
+        for event_id, (day, status, amount) in enumerate(states)
+    ]
+    feed = table(spark, "purchase_feed", *reversed(events), events[0], *[{"event_id": 9, "purchased_at": None}] * 2)
+    replace_customer_history(feed, str(tmp_path))
+    history = replace_customer_history(feed, str(tmp_path))
+    shown = ("version_number", "subscription_status", "day(valid_from)", "day(valid_to)", "is_current", "order_count", "revenue")
+    assert rows_of(history.selectExpr(*shown)) == [
+        (1, True, 1, 2, False, 1, 10),
+        (2, None, 2, 3, False, 2, 0),
+        (3, True, 3, None, True, 1, 5),
+    ]
+    versioned, unplaced = (spark.read.parquet(str(tmp_path / f"{kind}_events")) for kind in ("versioned", "unplaced"))
+    assert rows_of(versioned, "event_id", "version_number") == [(0, 1), (1, 2), (2, 2), (3, 3)]
+    assert rows_of(unplaced, "event_id") == [(9,)]

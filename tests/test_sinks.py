@@ -8,15 +8,19 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tests.samples import star_of, table
+from tests.samples import data_folder, star_of, table
 from tillstar.errors import DatabaseError, DataError
+from tillstar.plans.queries import csv_exploration_run, warehouse_full_refresh
 from tillstar.plans.refresh import refresh_warehouse, table_extents
 from tillstar.session import overridden
+from tillstar.sources.catalog import recreate_tables
 from tillstar.sources.database import Database, publish_star, replace_table
 from tillstar.sources.layouts import CustomerLayout, SeasonLayout
 from tillstar.sources.star_csv import read_star_csv, write_star_csv
+from tillstar.sources.tables import read_star
 from tillstar.sources.versions import VersionedStore
 from tillstar.warehouse.schema import CUSTOMERS, FACT, STRICT
+from tillstar.warehouse.star import Star
 
 # Made-up texts that trip up careless writers and readers.
 AWKWARD = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "#", " ", "﻿", "😀", "nan", "null"]
@@ -81,6 +85,24 @@ def test_refresh_replaces_named_tables_but_not_with_broken_ones(spark, tmp_path)
     assert (FACT, 2, 7, 9) in rows_of(table_extents(star))
 
 
+def test_a_refresh_that_stops_before_the_fact_leaves_no_old_purchase(spark, tmp_path):
+    folder = str(tmp_path / "warehouse")
+    refresh_warehouse(star_of(spark, tmp_path / "old", [{}] * 5), folder, "stopped_refresh")
+    star = star_of(spark, tmp_path / "new", [{"customer_id": 8}], dim_customers=[{"customer_id": 8}])
+    failing = star["dim_payment"].where("raise_error('stopped') IS NULL")
+    with pytest.raises(Exception, match="stopped"):
+        recreate_tables(Star.of({**star.tables(), "dim_payment": failing}), "stopped_refresh", folder)
+    left = read_star(spark, folder)
+    assert rows_of(left.customers, "customer_id") == [(8,)] and left.fact.isEmpty()
+    assert_same_tables(refresh_warehouse(star, folder, "stopped_refresh"), star)
+
+
+def test_a_refresh_stores_its_first_five_locations(spark, tmp_path):
+    data_dir = data_folder(tmp_path / "data", dim_locations=[{"location_id": key} for key in (9, 3, 7, 1, 8, 2)])
+    warehouse_full_refresh(spark, data_dir, str(tmp_path))
+    assert [row[0] for row in rows_of(spark.read.parquet(str(tmp_path / "first_locations")))] == [1, 2, 3, 7, 8]
+
+
 def test_versions_appear_whole_and_stay_readable(spark, tmp_path):
     store = VersionedStore(spark, str(tmp_path))
     store.commit(replace={"a": spark.range(2), "b": spark.range(1)})
@@ -162,3 +184,11 @@ def test_connection_settings_come_from_the_environment_and_are_not_printed(monke
     database = Database.from_environment()
     assert database.properties["password"] == "made-up"
     assert "made-up" not in repr(database)
+
+
+def test_exploration_keeps_extra_columns_and_rejected_lines_and_fills_a_database(spark, tmp_path, database):
+    lines = ["Age,Till No.", "20,a", "30,", "40,NA", "50,b", "60,c", "70,too,many"]
+    data_dir = data_folder(tmp_path / "data", csv_lines=[{"line_text": line} for line in lines])
+    assert ("till_no.", 2, 2) in rows_of(csv_exploration_run(spark, data_dir, str(tmp_path), database))
+    assert rows_of(spark.read.parquet(str(tmp_path / "rejected_lines"))) == [("export.csv", "70,too,many")]
+    assert database.read(spark, "customer", "source_row").where("`till_no.` IS NOT NULL").count() == 3

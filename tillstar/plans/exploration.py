@@ -8,7 +8,7 @@ from tillstar.preparation.flat_table import replace_flat_table
 from tillstar.profiling.columns import describe_numbers, describe_texts, profile_columns
 from tillstar.session import run_together
 from tillstar.sources.database import Database, replace_table
-from tillstar.sources.purchase_csv import read_purchase_files
+from tillstar.sources.purchase_csv import extra_columns_of, read_purchase_files
 from tillstar.storage import write_parquet
 
 PROFILES = {"columns": profile_columns, "numbers": describe_numbers, "texts": describe_texts}
@@ -20,18 +20,21 @@ def explore_exports(
 ) -> DataFrame:
     """Profile a folder of purchase CSV files, and turn it into one flat table for analysts.
 
-    Below ``output_dir`` it replaces ``profile/columns``, ``profile/numbers``, ``profile/texts`` and
-    ``flat_customers``. Given a ``database``, the flat rows also replace its ``table``.
+    Columns that only some shops export are kept, as text. Below ``output_dir`` it replaces ``profile/columns``,
+    ``profile/numbers``, ``profile/texts``, ``rejected_lines``, ``flat_customers`` and ``flat_customers_report``.
+    Given a ``database``, the flat rows also replace its ``table``.
 
     Returns:
         Each column's missing values in the exports and in the flat table; null where one of them lacks the column.
     """
-    raw = read_purchase_files(spark, input_path).rows.drop("file_name")
+    parsed = read_purchase_files(spark, input_path, extra_columns_of(spark, input_path))
+    raw = parsed.rows.drop("file_name")
 
     def publish_profile(name: str) -> DataFrame:
         return write_parquet(PROFILES[name](raw.drop("source_row")), f"{output_dir}/profile/{name}")
 
     steps = [partial(publish_profile, name) for name in PROFILES]
+    steps.append(partial(write_parquet, parsed.rejected, f"{output_dir}/rejected_lines"))
     columns, *_, flat = run_together(spark, [*steps, partial(replace_flat_table, raw, f"{output_dir}/flat_customers")])
     if database is not None:
         replace_table(flat, database, table)

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from tillstar.quality.reconcile import row_changes
 from tillstar.sources.tables import read_table
 from tillstar.warehouse.deletes import delete_customers, delete_unused_members
-from tillstar.warehouse.merges import append_purchases, correct_purchases, upsert_customers
+from tillstar.warehouse.ledger import take_unseen
+from tillstar.warehouse.merges import merge_purchases, upsert_customers
 from tillstar.warehouse.versioned import VersionedWarehouse
 
 
@@ -14,19 +15,19 @@ def apply_pending(warehouse: VersionedWarehouse, staging_dir: str) -> DataFrame:
 
     Customers come first, so that their purchases are no orphans. A staged purchase whose id is taken is not
     appended, but it can correct the purchase with that id. Deletions come last, so that nothing brings a removed
-    customer back. Running the job again leaves the six tables as they are.
+    customer back. The version records which rows it applied, and later runs skip those.
 
     Returns:
         For each table, the number of rows that were inserted, updated and deleted.
     """
     before = warehouse.star
-    customers = read_table(before.spark, staging_dir, "staged_customers")
-    purchases = read_table(before.spark, staging_dir, "staged_purchases")
-    requests = read_table(before.spark, staging_dir, "delete_requests")
     with warehouse.one_version() as draft:
+        customers, purchases, requests = (
+            take_unseen(draft, f"applied_{name}", read_table(before.spark, staging_dir, name))
+            for name in ("staged_customers", "staged_purchases", "delete_requests")
+        )
         upsert_customers(draft, customers)
-        append_purchases(draft, purchases)
-        correct_purchases(draft, purchases)
+        merge_purchases(draft, purchases)
         delete_customers(draft, requests)
         delete_unused_members(draft, requests)
     return row_changes(before, warehouse.star)

@@ -7,9 +7,11 @@ from tillstar.plans.exploration import explore_exports
 from tillstar.plans.maintenance import apply_pending
 from tillstar.plans.publishing import load_and_publish, publish_dashboard, publish_reports
 from tillstar.plans.refresh import refresh_warehouse, table_extents
+from tillstar.profiling.columns import preview
 from tillstar.sources.csv_archive import restore_csv_files
+from tillstar.sources.database import Database
 from tillstar.sources.tables import read_star, read_table
-from tillstar.storage import output_folder
+from tillstar.storage import output_folder, write_parquet
 from tillstar.warehouse.schema import DIMENSIONS
 from tillstar.warehouse.versioned import open_warehouse
 
@@ -29,9 +31,12 @@ def etl_star_all_purchases(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-def csv_exploration_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_exploration_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: Database | None = None
+) -> DataFrame:
     """Profile the archived CSV exports, flatten them for analysts, and return each column's missing values."""
-    return explore_exports(spark, restore_csv_files(spark, data_dir), output_folder(spark, output_dir))
+    database = database or Database.from_environment()
+    return explore_exports(spark, restore_csv_files(spark, data_dir), output_folder(spark, output_dir), database)
 
 
 def apply_pending_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,8 +46,10 @@ def apply_pending_changes(spark: SparkSession, data_dir: str, output_dir: str |
 
 def warehouse_full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check the six tables, reload them as named catalog tables, and return each one's size and key range."""
-    folder = f"{output_folder(spark, output_dir)}/warehouse"
-    return table_extents(refresh_warehouse(read_star(spark, data_dir), folder))
+    folder = output_folder(spark, output_dir)
+    loaded = refresh_warehouse(read_star(spark, data_dir), f"{folder}/warehouse")
+    write_parquet(preview(loaded["dim_locations"], "location_id"), f"{folder}/first_locations")
+    return table_extents(loaded)
 
 
 def business_report_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,19 +1,15 @@
 """Reloading the warehouse's catalog tables from scratch."""
 
 import hashlib
-import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tillstar.profiling.columns import preview
 from tillstar.quality.audit import enforce
 from tillstar.sources.catalog import recreate_tables
 from tillstar.warehouse.schema import LOAD, Schema
 from tillstar.warehouse.star import Star
 
-log = logging.getLogger(__name__)
-
 
 def catalog_name_for(folder: str) -> str:
     """A catalog database name that belongs to ``folder``, for callers who do not choose one."""
@@ -21,16 +17,13 @@ def catalog_name_for(folder: str) -> str:
 
 
 def refresh_warehouse(star: Star, folder: str, catalog_name: str | None = None, schema: Schema = LOAD) -> Star:
-    """Replace the warehouse at ``folder`` with ``star``, as named tables, and log a few rows as a smoke test.
+    """Replace the warehouse at ``folder`` with ``star``, as named tables.
 
     Raises:
         DataError: ``star`` breaks a rule of ``schema``. Nothing has been dropped at that point.
     """
     enforce(star, schema)
-    catalog_name = catalog_name or catalog_name_for(folder)
-    loaded = recreate_tables(star, catalog_name, folder)
-    log.info("loaded %s; first locations: %s", catalog_name, preview(loaded["dim_locations"], "location_id").collect())
-    return loaded
+    return recreate_tables(star, catalog_name or catalog_name_for(folder), folder)
 
 
 def table_extents(star: Star) -> DataFrame:

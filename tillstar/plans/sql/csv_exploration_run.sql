@@ -14,3 +14,9 @@ FROM (
 FULL JOIN (
     UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM flat) ON COLUMNS(*) INTO NAME column_name VALUE missing_after
 ) USING (column_name)
+UNION ALL
+-- Columns that only some files have are carried over unchanged.
+SELECT name, count(*) - count(cells[list_position(names, name)]) AS missing, missing
+FROM (SELECT DISTINCT unnest(names) AS name FROM (${sources/csv_fields})), (${sources/csv_fields})
+WHERE NOT is_header AND NOT has_surplus AND name NOT IN (SELECT column_name FROM (DESCRIBE raw_purchases))
+GROUP BY name

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.functions.text import sql_name, sql_text
 from tillstar.session import run_together
 from tillstar.sources.tables import table_path
-from tillstar.storage import make_folder
+from tillstar.storage import exists, make_folder
 from tillstar.warehouse.schema import DIMENSIONS, FACT, LOAD, TABLE_NAMES
 from tillstar.warehouse.star import Star
 
@@ -15,11 +15,13 @@ from tillstar.warehouse.star import Star
 def recreate_tables(star: Star, database: str, folder: str) -> Star:
     """Drop, create and fill the six typed tables of a catalog database, and return them. No rule is checked.
 
-    The tables' files form a data folder at ``folder``. Each load replaces a table's content, so a run that
-    follows a half-finished one ends with complete tables.
+    The tables' files form a data folder at ``folder``. Dropping such a table leaves its files, so an earlier fact is
+    emptied first, and then the dimensions: a stop never leaves old rows beside new ones whose ids mean something else.
+    A run that follows a half-finished one ends with complete tables.
     """
     spark = star.spark
     location = make_folder(spark, folder)
+    used = [name for name in reversed(TABLE_NAMES) if exists(spark, table_path(location, name))]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION {sql_text(location)}")
     for name in reversed(TABLE_NAMES):
         spark.sql(f"DROP TABLE IF EXISTS {_qualified(database, name)}")
@@ -27,11 +29,13 @@ def recreate_tables(star: Star, database: str, folder: str) -> Star:
         files = sql_text(make_folder(spark, table_path(location, name)))
         spark.sql(f"CREATE TABLE {_qualified(database, name)} ({table.ddl}) USING parquet LOCATION {files}")
 
-    def load(name: str) -> None:
-        star[name].selectExpr(*LOAD[name].columns).write.insertInto(_qualified(database, name), overwrite=True)
+    def load(name: str, rows: DataFrame) -> None:
+        rows.selectExpr(*LOAD[name].columns).write.insertInto(_qualified(database, name), overwrite=True)
 
-    run_together(spark, (partial(load, table.name) for table in DIMENSIONS))
-    load(FACT)
+    for name in used:
+        load(name, star[name].limit(0))
+    run_together(spark, (partial(load, table.name, star[table.name]) for table in DIMENSIONS))
+    load(FACT, star.fact)
     return open_tables(spark, database)
 
 

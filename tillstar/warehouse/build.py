@@ -1,6 +1,7 @@
 """Splitting flat purchases into the fact and its dimensions."""
 
-from collections.abc import Mapping
+import itertools
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -28,9 +29,8 @@ def build_star(cleaned: Cleaned) -> Star:
     All ids follow from the data alone, so every run gives the same ones.
     """
     purchases, order_by = cleaned.rows, cleaned.order_by
-    steps = (partial(build_dimension, purchases, table, order_by) for table in LOOKUP_DIMENSIONS)
-    numbering, *members = run_together(purchases.sparkSession, [partial(purchase_numbering, cleaned), *steps])
-    dimensions = {table.name: rows for table, rows in zip(LOOKUP_DIMENSIONS, members)}
+    steps = [partial(purchase_numbering, cleaned), partial(build_dimensions, purchases, LOOKUP_DIMENSIONS, order_by)]
+    numbering, dimensions = run_together(purchases.sparkSession, steps)
     fact = build_fact(cleaned, dimensions, numbering).drop(order_by)
     customers = as_customers(purchases) if cleaned.one_per_customer else build_customers(purchases, order_by)
     return Star.of({CUSTOMERS: customers, **dimensions, FACT: fact})
@@ -86,10 +86,31 @@ def build_dimension(
     if stored is not None:
         members = join_matching_nulls(members, stored.select(*table.attributes), table.attributes, "left_anti")
         last_id = largest_id(stored, table)
-    numbered = in_order(materialize(members), ["first_seen"]).row_number("number").rows
-    return numbered.select((F.col("number") + last_id).alias(table.key), *table.attributes)
+    return _numbered(materialize(members), table, last_id)
+
+
+def build_dimensions(purchases: DataFrame, tables: Sequence[Table], order_by: str = "source_row") -> dict[str, DataFrame]:
+    """:func:`build_dimension` for several tables, by name, from a single scan of the purchases."""
+    named = purchases.withColumnsRenamed(WAREHOUSE_NAMES)
+    sets = [list(table.attributes) for table in tables]
+    dimension = F.coalesce(*(F.when(F.grouping(table.attributes[0]) == 0, table.name) for table in tables))
+    grouped = named.groupingSets(sets, *itertools.chain(*sets))
+    members = materialize(grouped.agg(dimension.alias("dimension"), F.min(order_by).alias("first_seen")))
+    sizes = dict(members.groupBy("dimension").count().collect())
+
+    def numbered(table: Table) -> DataFrame:
+        own = members.where(F.col("dimension") == table.name)
+        return materialize(_numbered(own, table, row_count=sizes.get(table.name, 0)))
+
+    built = run_together(purchases.sparkSession, (partial(numbered, table) for table in tables))
+    return {table.name: rows for table, rows in zip(tables, built)}
 
 
 def largest_id(rows: DataFrame, table: Table) -> int:
     """The highest key of a table, or 0 if it is empty."""
     return rows.agg(F.max(table.key)).first()[0] or 0
+
+
+def _numbered(members: DataFrame, table: Table, last_id: int = 0, row_count: int | None = None) -> DataFrame:
+    numbered = in_order(members, ["first_seen"], row_count).row_number("number").rows
+    return numbered.select((F.col("number") + last_id).alias(table.key), *table.attributes)

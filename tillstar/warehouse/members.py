@@ -1,5 +1,6 @@
 """The members of the product, location, shipping and payment dimensions: their use, and merging repeated ones."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.joins import lookup
 from tillstar.session import run_together
 from tillstar.storage import materialize
-from tillstar.warehouse.schema import FACT, LOAD, LOOKUP_DIMENSIONS, Table
+from tillstar.warehouse.schema import FACT, LOOKUP_DIMENSIONS, Table
 from tillstar.warehouse.star import Star
 from tillstar.warehouse.versioned import Warehouse
 
@@ -41,24 +42,31 @@ def merge_duplicates(warehouse: Warehouse) -> DataFrame:
         A log of each removed member, with its ``kept_id`` and its ``purchases_moved``.
     """
     star = warehouse.star
-    repeats = run_together(star.spark, (partial(_repeated_members, star, table) for table in LOOKUP_DIMENSIONS))
-    fact, removed = star.fact, []
-    for table, repeated in zip(LOOKUP_DIMENSIONS, repeats):
-        fact = lookup(fact, repeated, [table.key], spread_by="purchase_id", keys_from=star.fact)
-        fact = fact.withColumn(table.key, F.coalesce("kept_id", table.key)).drop("kept_id")
-        removed.append(repeated.select(F.lit(table.name), "*").toDF(*MEMBER, "kept_id"))
+    repeats = run_together(star.spark, (partial(repeated_members, star, table) for table in LOOKUP_DIMENSIONS))
+    named = zip(LOOKUP_DIMENSIONS, repeats)
+    removed = (repeated.select(F.lit(table.name), "*").toDF(*MEMBER, "kept_id") for table, repeated in named)
     log = reduce(DataFrame.union, removed).join(member_uses(star.fact), MEMBER, "left")
     warehouse.commit(
         replace={
             **{table.name: lowest_ids(star, table) for table in LOOKUP_DIMENSIONS},
-            FACT: fact.select(*LOAD[FACT].columns),
+            FACT: with_kept_ids(star.fact, {repeated.columns[0]: repeated for repeated in repeats}, star.fact),
             MERGE_LOG: log.select(*MEMBER, "kept_id", F.zeroifnull("uses").alias("purchases_moved")),
         }
     )
     return warehouse.read(MERGE_LOG)
 
 
-def _repeated_members(star: Star, table: Table) -> DataFrame:
+def with_kept_ids(purchases: DataFrame, repeats: Mapping[str, DataFrame], stored: DataFrame) -> DataFrame:
+    """Point some of the ``stored`` purchases at the kept ids of the :func:`repeated_members`, given by key."""
+    rows = purchases
+    for key, repeated in repeats.items():
+        rows = lookup(rows, repeated, [key], spread_by="purchase_id", keys_from=stored)
+        rows = rows.withColumn(key, F.coalesce("kept_id", key)).drop("kept_id")
+    return rows.select(*purchases.columns)
+
+
+def repeated_members(star: Star, table: Table) -> DataFrame:
+    """The key of each member whose text has a lower id too, and that ``kept_id``."""
     kept = lowest_ids(star, table).withColumnRenamed(table.key, "kept_id")
     paired = lookup(star[table.name], kept, table.attributes, spread_by=table.key, match_nulls=True)
     return materialize(paired.where(F.col(table.key) != F.col("kept_id")).select(table.key, "kept_id"))

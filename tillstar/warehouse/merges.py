@@ -1,7 +1,7 @@
 """Applying staged rows to the warehouse: appends, upserts and corrections.
 
 Each job publishes a single version, so a stop leaves the previous one in place. Applying the same rows a second
-time leaves the six tables as they are.
+time leaves the six tables and the quarantines as they are.
 """
 
 from pyspark.sql import DataFrame
@@ -12,30 +12,45 @@ from tillstar.operators.groups import last_per_key
 from tillstar.quality.rules import table_rules
 from tillstar.quality.staging import LOADED, conform, decide_outcomes
 from tillstar.storage import materialize
+from tillstar.warehouse.ledger import DIGEST, unseen, with_digest
 from tillstar.warehouse.schema import CUSTOMERS, FACT, LOAD, STRICT, VALID_AMOUNT, VALID_RATING, Schema
 from tillstar.warehouse.versioned import Warehouse
 
 PURCHASE_QUARANTINE = "quarantined_purchases"
 CUSTOMER_QUARANTINE = "quarantined_customers"
+PURCHASE_LEDGER = "judged_purchases"
+CUSTOMER_LEDGER = "refused_customers"
+CORRECTION = "correction"
 
 
 def append_purchases(warehouse: Warehouse, staged: DataFrame, schema: Schema = STRICT) -> DataFrame:
     """Append the staged purchases that meet every rule, and return each staged row's outcome.
 
-    The refused rows of this run become the quarantine table, unchanged and with their outcome.
+    Refused rows are added to the quarantine, unchanged and with their outcome. A row that an earlier run has judged
+    keeps its outcome and is stored nowhere again.
     """
-    outcomes = materialize(decide_outcomes(staged, schema[FACT], warehouse.star))
-    decided = staged.join(outcomes.select("stage_row", "outcome"), "stage_row")
-    is_loaded = F.col("outcome") == LOADED
-    warehouse.commit(
-        replace={PURCHASE_QUARANTINE: decided.where(~is_loaded)},
-        append={FACT: conform(decided.where(is_loaded), schema[FACT]).selectExpr(*schema[FACT].columns)},
-    )
-    return outcomes
+    rows = unseen(warehouse, PURCHASE_LEDGER, staged)
+    _store_outcomes(warehouse, rows, materialize(decide_outcomes(rows, schema[FACT], warehouse.star)), schema)
+    return warehouse.read(PURCHASE_LEDGER).join(with_digest(staged), ["stage_row", DIGEST], "left_semi").drop(DIGEST)
+
+
+def merge_purchases(draft: Warehouse, staged: DataFrame, schema: Schema = STRICT) -> None:
+    """Append new staged purchases and apply the others as corrections. Only rows that are neither are quarantined.
+
+    A correction names a purchase that is stored or being loaded, and has an amount and a rating that can be stored.
+    """
+    rows = unseen(draft, PURCHASE_LEDGER, staged)
+    outcomes, is_loaded = materialize(decide_outcomes(rows, schema[FACT], draft.star)), F.col("outcome") == LOADED
+    known = draft.star.fact.select("purchase_id").union(outcomes.where(is_loaded).select("purchase_id"))
+    corrections = _usable_corrections(rows).join(known, "purchase_id", "left_semi").select("stage_row", "new_amount")
+    outcome = F.when(~is_loaded & F.isnotnull("new_amount"), CORRECTION).otherwise(F.col("outcome"))
+    outcomes = materialize(outcomes.join(corrections, "stage_row", "left").withColumn("outcome", outcome))
+    _store_outcomes(draft, rows, outcomes, schema)
+    correct_purchases(draft, staged)
 
 
 def upsert_customers(warehouse: Warehouse, staged: DataFrame, schema: Schema = LOAD) -> DataFrame:
-    """Merge each customer's latest valid staged row into the dimension, and quarantine this run's invalid rows.
+    """Merge each customer's latest valid staged row into the dimension, and quarantine the invalid rows.
 
     Returns the new dimension with a ``merge_action`` of ``inserted``, ``updated`` or ``unchanged``.
     """
@@ -48,25 +63,17 @@ def upsert_customers(warehouse: Warehouse, staged: DataFrame, schema: Schema = L
     )
     action = "CASE WHEN stored IS NULL THEN 'inserted' WHEN staged != stored THEN 'updated' ELSE 'unchanged' END"
     merged = paired.withColumn("merged", F.coalesce("staged", "stored"))
+    refused = unseen(warehouse, CUSTOMER_LEDGER, staged.where(invalid))
     warehouse.commit(
-        replace={
-            CUSTOMERS: merged.selectExpr(table.key, "merged.*", f"{action} AS merge_action"),
-            CUSTOMER_QUARANTINE: staged.where(invalid),
-        }
+        replace={CUSTOMERS: merged.selectExpr(table.key, "merged.*", f"{action} AS merge_action")},
+        append={CUSTOMER_QUARANTINE: refused.drop(DIGEST), CUSTOMER_LEDGER: refused.select("stage_row", DIGEST)},
     )
     return warehouse.read(CUSTOMERS)
 
 
 def latest_corrections(staged: DataFrame) -> DataFrame:
     """Per purchase id, the ``new_amount`` and ``new_rating`` of its last staged row in which both can be stored."""
-    rounded = staged.selectExpr(
-        "stage_row",
-        "purchase_id",
-        f"try_cast(purchase_amount AS {LOAD[FACT].field('purchase_amount').type}) AS new_amount",
-        f"try_cast(review_rating AS {LOAD[FACT].field('review_rating').type}) AS new_rating",
-    )
-    usable = rounded.where(f"purchase_id IS NOT NULL AND new_amount {VALID_AMOUNT} AND new_rating {VALID_RATING}")
-    return last_per_key(usable, ["purchase_id"], "stage_row").drop("stage_row")
+    return last_per_key(_usable_corrections(staged), ["purchase_id"], "stage_row").drop("stage_row")
 
 
 def correct_purchases(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -91,3 +98,24 @@ def correct_purchases(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     )
     warehouse.commit(replace={FACT: updated.selectExpr(*table.columns, "corrected")})
     return warehouse.read(FACT)
+
+
+def _usable_corrections(staged: DataFrame) -> DataFrame:
+    rounded = staged.selectExpr(
+        "stage_row",
+        "purchase_id",
+        f"try_cast(purchase_amount AS {LOAD[FACT].field('purchase_amount').type}) AS new_amount",
+        f"try_cast(review_rating AS {LOAD[FACT].field('review_rating').type}) AS new_rating",
+    )
+    return rounded.where(f"purchase_id IS NOT NULL AND new_amount {VALID_AMOUNT} AND new_rating {VALID_RATING}")
+
+
+def _store_outcomes(warehouse: Warehouse, rows: DataFrame, outcomes: DataFrame, schema: Schema) -> None:
+    decided, outcome = rows.join(outcomes.select("stage_row", "outcome"), "stage_row"), F.col("outcome")
+    warehouse.commit(
+        append={
+            FACT: conform(decided.where(outcome == LOADED), schema[FACT]).selectExpr(*schema[FACT].columns),
+            PURCHASE_QUARANTINE: decided.where(~outcome.isin(LOADED, CORRECTION)).drop(DIGEST),
+            PURCHASE_LEDGER: decided.select("stage_row", DIGEST, "purchase_id", "outcome"),
+        }
+    )

@@ -4,22 +4,22 @@ Changes never touch the data folder. They are published as versions below ``outp
 given the same ``output_dir`` build on each other's versions.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.functions.text import yes_no
 from tillstar.operators.groups import first_per_key
-from tillstar.session import run_together
 from tillstar.sources.tables import read_star, read_table
 from tillstar.sources.versions import VersionedStore
-from tillstar.storage import materialize, output_folder
+from tillstar.storage import output_folder
 from tillstar.warehouse.build import build_customers, build_dimension
 from tillstar.warehouse.deletes import delete_customers, delete_unused_members
+from tillstar.warehouse.history import replace_customer_history
 from tillstar.warehouse.incremental import load_feed
 from tillstar.warehouse.members import merge_duplicates
 from tillstar.warehouse.merges import append_purchases, correct_purchases, upsert_customers
+from tillstar.warehouse.migration import migrate_to_strict
 from tillstar.warehouse.schema import LOAD
 from tillstar.warehouse.summary import refresh_summary
 from tillstar.warehouse.versioned import VersionedWarehouse, open_warehouse
@@ -38,12 +38,9 @@ def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the locations, shipping types and payment methods in the customers' first rows."""
-    columns = ("location", "shipping_type", "payment_method")
-    names = ("dim_locations", "dim_shipping", "dim_payment")
-    firsts = _first_rows(spark, data_dir, *columns)
-    combinations = materialize(firsts.groupBy(*columns).agg(F.min("source_row").alias("source_row")))
-    dimensions = run_together(spark, (partial(build_dimension, combinations, LOAD[name]) for name in names))
-    labelled = (rows.select(F.lit(name), "*") for name, rows in zip(names, dimensions))
+    firsts = _first_rows(spark, data_dir, "location", "shipping_type", "payment_method")
+    dimensions = build_dimensions(firsts, [LOAD[name] for name in ("dim_locations", "dim_shipping", "dim_payment")])
+    labelled = (rows.select(F.lit(name), "*") for name, rows in dimensions.items())
     return reduce(DataFrame.union, labelled).toDF("table_name", "member_id", "member_name")
 
 
@@ -91,6 +88,18 @@ def duplicate_member_merge(spark: SparkSession, data_dir: str, output_dir: str |
     return merge_duplicates(_warehouse(spark, data_dir, output_dir))
 
 
+def strict_schema_migration(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Move the warehouse into the strict schema, set aside the rows that cannot go, and account for each purchase."""
+    purchases = migrate_to_strict(_warehouse(spark, data_dir, output_dir))
+    ids = ("customer_id", "location_id", "shipping_id", "payment_id")
+    return purchases.select("purchase_id", "outcome", *ids, "purchase_amount")
+
+
+def customer_history_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep every version of each customer's attributes in the feed, with its period of validity and its sales."""
+    return replace_customer_history(read_table(spark, data_dir, "purchase_feed"), output_folder(spark, output_dir))
+
+
 def _first_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     raw = read_table(spark, data_dir, "raw_purchases")
     return first_per_key(raw.select("customer_id", "source_row", *columns), ["customer_id"], "source_row")

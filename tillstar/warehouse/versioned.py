@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import copy
+from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ class Warehouse(Protocol):
     def star(self) -> Star:
         """The six tables as they are now, without the columns in which a merge notes what it did."""
 
+    def __contains__(self, name: str) -> bool:
+        """Whether a change has written this table, log or quarantine."""
+
     def read(self, name: str) -> DataFrame:
         """A table, log or quarantine that a change has written, with all its columns."""
 
@@ -45,6 +49,9 @@ class VersionedWarehouse(Warehouse):
         store = copy(self.store)
         return _overlay(self._base, lambda name: store.read(name) if name in store else None)
 
+    def __contains__(self, name: str) -> bool:
+        return name in self.store
+
     def read(self, name: str) -> DataFrame:
         return self.store.read(name)
 
@@ -58,26 +65,41 @@ class VersionedWarehouse(Warehouse):
 
         Until then they are only plans, so a table is written once however many of them touch it.
         """
-        draft = _Draft(self.star)
+        draft = _Draft(self)
         yield draft
-        self.commit(replace=draft.tables)
+        self.commit(draft.replaced, draft.appended)
 
 
 class _Draft(Warehouse):
-    def __init__(self, base: Star):
-        self._base = base
-        self.tables: dict[str, DataFrame] = {}
+    """The six tables are always replaced as a whole. Logs and quarantines can also be extended."""
+
+    def __init__(self, published: Warehouse):
+        self._published, self._base = published, published.star
+        self.replaced: dict[str, DataFrame] = {}
+        self.appended: dict[str, DataFrame] = {}
 
     @property
     def star(self) -> Star:
-        return _overlay(self._base, dict(self.tables).get)
+        return _overlay(self._base, dict(self.replaced).get)
+
+    def __contains__(self, name: str) -> bool:
+        return name in self.replaced or name in self.appended or name in self._published
 
     def read(self, name: str) -> DataFrame:
-        return self.tables[name]
+        if name in self.replaced:
+            return self.replaced[name]
+        return _joined(self._published.read(name) if name in self._published else None, self.appended.get(name))
 
     def commit(self, replace: Tables | None = None, append: Tables | None = None) -> None:
-        self.tables.update(replace or {})
-        self.tables.update({name: self.star[name].unionByName(rows) for name, rows in (append or {}).items()})
+        for name, rows in (replace or {}).items():
+            self.replaced[name] = rows
+            self.appended.pop(name, None)
+        for name, rows in (append or {}).items():
+            if name in LOAD:
+                self.replaced[name] = self.star[name].unionByName(rows)
+            else:
+                changes = self.replaced if name in self.replaced else self.appended
+                changes[name] = _joined(changes.get(name), rows)
 
 
 def open_warehouse(spark: SparkSession, data_dir: str, changes_dir: str) -> VersionedWarehouse:
@@ -91,3 +113,7 @@ def _overlay(base: Star, changed: Callable[[str], DataFrame | None]) -> Star:
         return base[name] if rows is None else rows.selectExpr(*LOAD[name].columns)
 
     return Star(open_table)
+
+
+def _joined(*parts: DataFrame | None) -> DataFrame:
+    return reduce(DataFrame.unionByName, (part for part in parts if part is not None))
