@@ -7,14 +7,16 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
+from tillstar.functions.arithmetic import money_sum
 from tillstar.operators.cooccurrence import cooccurrences
 from tillstar.operators.groups import first_per_key, last_per_key, most_frequent
-from tillstar.operators.joins import join_matching_nulls, lookup
-from tillstar.operators.ordering import in_order
+from tillstar.operators.joins import join_matching_nulls, lookup, without_lone_keys
+from tillstar.operators.ordering import in_order, ntiles
 from tillstar.operators.quantiles import ValueCounts
 from tillstar.operators.ranges import RANGE, KeyRanges
 from tillstar.operators.sequences import sums_up_to, trailing_sums
@@ -59,9 +61,9 @@ def test_groups_that_span_ranges_are_stitched_together(spark, either_size, order
 
 @pytest.mark.parametrize("size", [0, 1, 3, 4, 6, 201])
 def test_tiles_equal_ntile(spark, as_if_large, size):
-    rows = lopsided(spark, size)
-    actual = rows.select("id", in_order(rows, ["amount", "id"]).tile(4))
-    assert rows_of(actual) == rows_of(rows.select("id", F.ntile(4).over(Window.orderBy("amount", "id"))))
+    rows, columns = lopsided(spark, size).withColumn("negated", -F.col("amount")), ["amount", "negated"]
+    expected = (F.ntile(4).over(Window.orderBy(column, "id")) for column in columns)
+    assert rows_of(rows.select("id", *ntiles(rows, columns, ["id"], 4, size))) == rows_of(rows.select("id", *expected))
 
 
 def test_a_group_with_most_rows_is_cut_into_many_ranges(spark, as_if_large):
@@ -157,3 +159,19 @@ def test_cooccurrences_equal_counting_every_pair(spark, min_baskets):
     with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         actual = rows_of(cooccurrences(members, "b", "i", min_baskets, tile_width=16))
     assert actual == sorted((*pair, count) for pair, count in pairs.items() if count >= min_baskets)
+
+
+def test_a_total_beyond_64_bits_of_cents_never_wraps(spark):
+    amounts = spark.range(2).selectExpr("CAST(9e16 AS decimal(20,2)) AS amount")
+    with pytest.raises(ArithmeticException):
+        amounts.agg(money_sum("amount")).collect()
+    with overridden(spark, {"spark.sql.ansi.enabled": "false"}):
+        assert amounts.agg(money_sum("amount")).first()[0] == 18 * 10**16
+
+
+def test_lone_keys_are_dropped_and_a_frequent_key_stays_whole_but_spread(spark):
+    rows = spark.range(30_000).selectExpr("id", "CASE WHEN id < 10000 THEN -1 WHEN id < 10100 THEN id DIV 2 ELSE id END AS key")
+    with overridden(spark, UNMERGED_PARTITIONS):
+        shared = without_lone_keys(rows, ["key"], spread_by="id", size="size")
+        assert largest_partition(shared) < 3_500
+    assert shared.where("id < 10100").count() == 10_100 and shared.count() < 10_110

@@ -1,6 +1,5 @@
 """Cleaning, filling and deriving features."""
 
-import logging
 from decimal import Decimal
 
 import pytest
@@ -83,14 +82,17 @@ def test_features_at_their_edges(spark, source, feature, expected):
     assert column(add_features(raw(spark, *({source: value} for value in expected))), feature) == [*expected.values()]
 
 
-def test_flat_table_cuts_ages_at_quartiles_and_is_replaced(spark, tmp_path, caplog):
-    rows = raw(spark, *({"age": age} for age in [10, 20, 30, 40, 50]), {"age": None, "promo_code_used": None})
+def test_flat_table_cuts_ages_at_quartiles_and_is_replaced(spark, tmp_path):
+    gaps = dict.fromkeys(["age", "promo_code_used", "review_rating"])
+    rows = raw(spark, *({"age": age} for age in [10, 20, 30, 40, 50]), gaps)
     replace_flat_table(rows, str(tmp_path / "flat"))
-    with caplog.at_level(logging.INFO, "tillstar"):
-        flat = replace_flat_table(rows, str(tmp_path / "flat"))
+    flat = replace_flat_table(rows, str(tmp_path / "flat"))
     assert column(flat, "age_group") == ["Young Adult", "Young Adult", "Adult", "Middle-aged", "Senior", None]
-    for expected in ("before the fill", "after the fill", "differs from discount_applied in 1 rows"):
-        assert expected in caplog.text
+    assert rows_of(spark.read.parquet(str(tmp_path / "flat_report")).where("row_count > 0")) == [
+        ("differs_from_discount", "promo_code_used", 1),
+        *(("missing_after", name, 1) for name in ("age", "age_group")),
+        *(("missing_before", name, 1) for name in gaps),
+    ]
 
 
 @pytest.mark.parametrize("ages", [[20, 20, 20, 20, 50], [None]])

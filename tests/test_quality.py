@@ -11,6 +11,7 @@ from tillstar.quality.purchases import gate_batches
 from tillstar.quality.queries import load_rule_audit
 from tillstar.quality.reconcile import row_changes, stale_features
 from tillstar.quality.rules import schema_rules
+from tillstar.sources.tables import read_star
 from tillstar.warehouse.schema import FACT, LOAD, STRICT
 
 
@@ -128,6 +129,13 @@ def test_features_that_were_left_behind_are_counted(spark, tmp_path):
     }
 
 
+def test_the_stored_spelling_of_no_band_is_no_mismatch(spark, tmp_path, medium_data):
+    purchases = [{"previous_purchases": history, "loyalty_segment": "nan"} for history in (101, -1, 100)]
+    found = stale_features(star_of(spark, tmp_path, purchases))
+    assert dict(rows_of(found, "column_name", "mismatches"))["loyalty_segment"] == 1
+    assert set(rows_of(stale_features(read_star(spark, medium_data)), "mismatches")) == {(0,)}
+
+
 def test_drift_is_zero_for_the_same_mix_and_one_for_disjoint_values(spark):
     columns = ["same", "shifted", "disjoint"]
     stored = spark.createDataFrame([("a", "a", "a"), ("b", "b", "a")], columns)

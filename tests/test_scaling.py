@@ -7,8 +7,11 @@ import pytest
 
 from tests.compare import assert_matches_sql, plan_of, rows_of
 from tests.samples import table, upload
+from tillstar.operators.joins import estimated_bytes
 from tillstar.preparation.cleaning import clean
 from tillstar.registry import expected_sql, named_queries
+from tillstar.session import overridden
+from tillstar.sources.tables import read_star
 from tillstar.streaming.feed import distinct_events, watch_feed
 from tillstar.warehouse.build import build_star
 
@@ -90,13 +93,44 @@ def test_chosen_categories_are_ranked_among_all_in_one_scan(spark, small_data):
     assert sum("purchase_amount" in columns for columns in scans) == 1
 
 
-def test_copies_of_one_event_are_thinned_out_before_the_shuffle(spark, tmp_path):
+def test_copies_of_one_event_are_dropped_without_python(spark, tmp_path, capsys):
     upload(tmp_path / "inbox", "stuck_shop", *[{"event_id": 1}] * 5_000, {"event_id": 2})
     writer = distinct_events(watch_feed(spark, str(tmp_path / "inbox"))).writeStream.format("noop")
     stream = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint"))
     stream.awaitTermination()
     (state,) = stream.lastProgress.stateOperators
-    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (2, 4_999)
+    stream.explain()
+    assert not re.search("Python|Arrow", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize(
+    ("name", "source", "scans"),
+    [
+        ("etl_star_all_purchases", "raw_purchases", 5),
+        ("flat_customer_table", "raw_purchases", 4),
+        ("dashboard_refresh", "fact_purchases", 3),
+        ("rfm_segments", "clv_cents", 4),
+    ],
+)
+def test_number_of_passes_over_the_largest_input(spark, small_data, name, source, scans):
+    history = spark._jsparkSession.sharedState().statusStore()
+    spark.sparkContext.setJobDescription(name)
+    QUERIES[name](spark, small_data).write.format("noop").mode("overwrite").save()
+    spark.sparkContext.setJobDescription(None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(history.executionsList())
+    plans = (execution.physicalPlanDescription() for execution in executions if execution.description() == name)
+    nodes = (node for plan in plans for node in plan.split("\n\n"))
+    assert 0 < sum("ReadSchema" in node and source in node for node in nodes) <= scans
+
+
+def test_large_customer_tables_are_joined_after_aggregating_and_without_salt(spark, small_data):
+    shipping_bytes = estimated_bytes(read_star(spark, small_data)["dim_shipping"])
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": str(shipping_bytes)}):
+        report = QUERIES["shipping_economics"](spark, small_data)
+        assert "_salt" not in plan_of(report)
+        assert_matches_sql(report, small_data, expected_sql(QUERIES["shipping_economics"]))
 
 
 @pytest.mark.parametrize("name", ["etl_star_all_purchases", "stream_shipping_economics"])

@@ -1,6 +1,6 @@
 """Sums, quotients and percentages. Money is never a float, so totals are exact and rounded only once."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MONEY = "decimal(20,2)"
@@ -11,9 +11,14 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def cents_type() -> str:
+    """The type of whole cents. Sums of 64-bit integers raise on overflow only in ANSI mode, and otherwise wrap."""
+    return "bigint" if SparkSession.active().conf.get("spark.sql.ansi.enabled").lower() == "true" else "decimal(20,0)"
+
+
 def cents(amount: Column | str) -> Column:
     """A decimal with two places as a whole number. Spark adds and compares those about twice as fast."""
-    return (as_column(amount) * 100).cast("bigint")
+    return (as_column(amount) * 100).cast(cents_type())
 
 
 def from_cents(whole_cents: Column | str) -> Column:

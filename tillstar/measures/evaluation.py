@@ -23,7 +23,7 @@ from tillstar.measures.definitions import (
 from tillstar.measures.selection import Filters, Selection
 from tillstar.measures.tallies import TALLIES, tally
 from tillstar.operators.joins import join_matching_nulls
-from tillstar.operators.sequences import sums_up_to, trailing_sums
+from tillstar.operators.sequences import rows_near, sums_up_to, trailing_sums
 from tillstar.storage import materialize
 from tillstar.warehouse.star import Star
 
@@ -60,12 +60,7 @@ def evaluate(
     else:
         groups = _tally_groups(purchases, selection, tallies)
     if "_last_purchase" in inputs:
-        groups = materialize(groups)
-        last_purchases = groups.selectExpr("_last_purchase AS purchase_id")
-        if "_running_revenue" in inputs:
-            groups = groups.join(_running_revenue(star, selection, last_purchases), "_last_purchase", "left")
-        if "_span_revenue" in inputs:
-            groups = groups.join(_span_totals(star, moving_span, last_purchases), "_last_purchase", "left")
+        groups = _with_sequence_sums(materialize(groups), star, selection, inputs, moving_span)
     if "_gender_label" in inputs:
         groups = _with_gender_label(groups, star, selection).withColumn("_season_label", _season_label(selection))
     return groups.withColumn("_target", F.lit(sales_target)).selectExpr(*selection.by, *formulas_of(measures))
@@ -103,17 +98,25 @@ def _tally_and_rank_groups(purchases: DataFrame, selection: Selection, names: Se
     return lined_up.withColumn("_category_rank", (ahead + 1).cast("int")).where("_rival IS NULL")
 
 
-def _running_revenue(star: Star, selection: Selection, last_purchases: DataFrame) -> DataFrame:
-    """Revenue up to each group's last purchase, over all groups but within the filters."""
-    selected = star.purchases(*selection.filters).where(selection.condition)
-    sums = sums_up_to(selected, "purchase_id", cents("purchase_amount"), at=last_purchases)
-    return sums.toDF("_last_purchase", "_running_revenue")
-
+def _with_sequence_sums(
+    groups: DataFrame, star: Star, selection: Selection, inputs: Sequence[str], span: int
+) -> DataFrame:
+    """Add what leads up to each group's last purchase. The purchases around those are fetched once for both sums.
 
-def _span_totals(star: Star, span: int, last_purchases: DataFrame) -> DataFrame:
-    """Orders and revenue over the ids that lead up to each group's last purchase, whatever is selected."""
-    sums = trailing_sums(star.fact, "purchase_id", cents("purchase_amount"), span, at=last_purchases)
-    return sums.toDF("_last_purchase", "_span_orders", "_span_revenue")
+    The running revenue is over all groups but within the filters; the span's totals ignore the selection.
+    """
+    last = groups.selectExpr("_last_purchase AS purchase_id")
+    purchases = star.purchases(*selection.filters).select(
+        "purchase_id", cents("purchase_amount").alias("cents"), selection.condition.alias("selected")
+    )
+    near = materialize(rows_near(purchases, "purchase_id", last, span))
+    if "_running_revenue" in inputs:
+        sums = sums_up_to(purchases.where("selected"), "purchase_id", "cents", last, near.where("selected"))
+        groups = groups.join(sums.toDF("_last_purchase", "_running_revenue"), "_last_purchase", "left")
+    if "_span_revenue" in inputs:
+        sums = trailing_sums(near, "purchase_id", "cents", span, at=last)
+        groups = groups.join(sums.toDF("_last_purchase", "_span_orders", "_span_revenue"), "_last_purchase", "left")
+    return groups
 
 
 def _with_gender_label(groups: DataFrame, star: Star, selection: Selection) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.arithmetic import cents_type
 from tillstar.functions.features import IS_DETRACTOR, IS_PROMOTER
 
 
@@ -27,13 +28,13 @@ class Tally:
     overrides: str | None = None
 
 
-# Money is tallied in whole cents.
-AMOUNT_CENTS = "bigint(purchase_amount * 100)"
+# Money is tallied in whole cents, whose type is filled in for the session.
+AMOUNT_CENTS = "CAST(purchase_amount * 100 AS {cents})"
 
 TALLIES = {
     "_revenue": Tally(f"sum({AMOUNT_CENTS})"),
     "_orders": Tally("count(*)"),
-    "_clv": Tally("sum(bigint(estimated_clv * 100))"),
+    "_clv": Tally("sum(CAST(estimated_clv * 100 AS {cents}))"),
     "_clv_rows": Tally("count(estimated_clv)"),
     "_promo_revenue": Tally(f"sum(if(discount_applied, {AMOUNT_CENTS}, NULL))", overrides="discount_applied"),
     "_promoters": Tally(f"count_if({IS_PROMOTER})", overrides="review_rating"),
@@ -74,4 +75,4 @@ def combined(names: Iterable[str], within_customer: bool = False) -> list[Column
 
 
 def _aggregates(names: Iterable[str]) -> list[Column]:
-    return [F.expr(f"{TALLIES[name].sql} AS {name}") for name in names]
+    return [F.expr(f"{TALLIES[name].sql.format(cents=cents_type())} AS {name}") for name in names]

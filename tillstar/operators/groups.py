@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from tillstar.functions.text import sql_name
+from tillstar.operators.joins import estimated_bytes
 from tillstar.session import shuffle_partitions
 
 SKETCHES_PER_CORE = 4
+MAX_BYTES_PER_SKETCH = 2**32
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
@@ -44,12 +46,14 @@ def aggregate_to_rows(df: DataFrame, rows: Iterable[Mapping[str, str]], by: Sequ
 
 
 def for_sketching(df: DataFrame) -> DataFrame:
-    """``df`` in a number of tasks that follows the size of the cluster, not that of the data.
+    """``df`` in a number of tasks that follows the size of the cluster, unless each would then read over 4 GB.
 
     Every task emits a sketch for each group that it meets, and a single task then merges all of a group's sketches.
     """
     spark = df.sparkSession
-    return df.coalesce(max(SKETCHES_PER_CORE * spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+    by_size = min(estimated_bytes(df) // MAX_BYTES_PER_SKETCH, 2**31 - 1)
+    by_cores = SKETCHES_PER_CORE * spark.sparkContext.defaultParallelism
+    return df.coalesce(max(by_size, by_cores, shuffle_partitions(spark)))
 
 
 def _one_per_key(df: DataFrame, keys: Sequence[str], pick: str, order_by: str) -> DataFrame:

@@ -6,7 +6,7 @@ import math
 import operator
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import sql_name
@@ -72,6 +72,19 @@ def lookup(
     return joined.drop(_SALT)
 
 
+def without_lone_keys(rows: DataFrame, keys: Sequence[str], *, spread_by: str, size: str) -> DataFrame:
+    """Drop, in one shuffle, the rows whose key no other row has. A few of them may stay; no other row is lost.
+
+    The column ``size`` has the number of rows with the key. Frequent keys are salted as in :func:`lookup`, and for
+    those it is an estimate of at least ``SALTS_PER_PARTITION``.
+    """
+    salted = rows.withColumn(_SALT, _salts_per_key(rows, keys))
+    # A single long as the key lets Spark sort by radix.
+    part = F.xxhash64(*keys, F.pmod(F.hash(spread_by), _SALT))
+    counted = salted.withColumn(size, F.count("*").over(Window.partitionBy(part)) * F.col(_SALT))
+    return counted.where(F.col(size) > 1).drop(_SALT)
+
+
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Into how many parts each key must be cut so that no part has more than one partition's share of the rows.
 

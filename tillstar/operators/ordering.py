@@ -6,6 +6,7 @@ carried in from a small table of per-range totals.
 
 import bisect
 import itertools
+import json
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -34,6 +35,26 @@ def in_order(df: DataFrame, order_by: Sequence[str], row_count: int | None = Non
     return Ordered(KeyRanges.sample(df.select(*order_by), row_count), row_count, df)
 
 
+def ntiles(df: DataFrame, columns: Sequence[str], tie_break: Sequence[str], tiles: int, row_count: int) -> list[Column]:
+    """For each of ``columns``, an expression equal to SQL's ``ntile`` in the order of that column and ``tie_break``.
+
+    Only the keys at which a tile starts are looked up, so the rows themselves are never shuffled. The orders are laid
+    end to end for that, and so share their scans.
+    """
+    size, spare = divmod(row_count, tiles)
+    starts = [start for index in range(1, tiles) if (start := index * size + min(index, spare)) < row_count]
+    stacked = df.select(F.posexplode(F.array(*columns)).alias("_order", "_value"), *tie_break)
+    ordered = in_order(stacked, stacked.columns, row_count * len(columns))
+    firsts = ordered.keys_at([order * row_count + start for order in range(len(columns)) for start in starts])
+
+    def tile(order: int, column: str) -> Column:
+        key = F.struct(F.lit(order).alias("_order"), F.col(column).alias("_value"), *tie_break)
+        own = (ordered.ranges.literal(first) for first in firsts if json.loads(first)["_order"] == order)
+        return sum(((key >= first).cast("int") for first in own), F.lit(1))
+
+    return list(itertools.starmap(tile, enumerate(columns)))
+
+
 @dataclass(frozen=True, eq=False)
 class Ordered:
     """Rows cut into ranges of a sort key. Calculations chain, and share one shuffle; ``rows`` is the outcome."""
@@ -78,24 +99,7 @@ class Ordered:
             found = found._then(partial(_carry_in, carried, within, F.coalesce))
         return found._then(lambda rows: rows.withColumn(name, F.col(name)["value"]))
 
-    def tile(self, tiles: int) -> Column:
-        """An expression equal to SQL's ``ntile``: equal-sized tiles from 1, the first ones taking spare rows.
-
-        Only the keys at which a tile starts are looked up, so the rows themselves are never shuffled.
-        """
-        size, spare = divmod(self.row_count, tiles)
-        starts = [start for index in range(1, tiles) if (start := index * size + min(index, spare)) < self.row_count]
-        reached = [(self.ranges.key >= self.ranges.literal(first)).cast("int") for first in self._keys_at(starts)]
-        return sum(reached, F.lit(1))
-
-    def _then(self, step: Step) -> Self:
-        return replace(self, _steps=(*self._steps, step))
-
-    @cached_property
-    def _placed(self) -> DataFrame:
-        return self.ranges.assign(self._input)
-
-    def _keys_at(self, positions: Sequence[int]) -> list[str]:
+    def keys_at(self, positions: Sequence[int]) -> list[str]:
         """The keys, as JSON, at the given positions from 0. Only the ranges that hold them are sorted."""
         if not positions:
             return []
@@ -108,6 +112,13 @@ class Ordered:
         found = candidates.withColumn("_position", position).where(F.col("_position").isin(positions))
         return [row[0] for row in found.select(F.to_json(self.ranges.key)).collect()]
 
+    def _then(self, step: Step) -> Self:
+        return replace(self, _steps=(*self._steps, step))
+
+    @cached_property
+    def _placed(self) -> DataFrame:
+        return self.ranges.assign(self._input)
+
     def _inside_range(self, within: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(RANGE, *within).orderBy(*self.ranges.key_type.names)
 

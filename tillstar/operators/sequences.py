@@ -31,7 +31,7 @@ def trailing_sums(
         {"_block": _block(id_column, bits) + F.col("_copy"), "_offset": offset - F.col("_copy") * width}
     )
     if at is not None:
-        placed = _in_blocks_of(placed, at, id_column, bits)
+        placed = placed.join(at.select(_block(id_column, bits).alias("_block")), "_block", "left_semi")
 
     # Two growing frames cost one addition per row, where a sliding frame would add up the whole span each time.
     in_block = Window.partitionBy("_block").orderBy("_offset")
@@ -47,17 +47,29 @@ def trailing_sums(
     return originals if at is None else originals.join(at, id_column, "left_semi")
 
 
-def sums_up_to(rows: DataFrame, id_column: str, value: Column | str, at: DataFrame) -> DataFrame:
+def rows_near(rows: DataFrame, id_column: str, at: DataFrame, span: int) -> DataFrame:
+    """The rows in the blocks that hold the ids of ``at`` and the ``span`` ids below each."""
+    last = _block(id_column, BLOCK_BITS)
+    first = last + F.shiftright(F.pmod(id_column, F.lit(2**BLOCK_BITS)) - span, BLOCK_BITS)
+    blocks = at.select(F.explode(F.sequence(first, last)).alias("_block"))
+    return rows.join(blocks, last == F.col("_block"), "left_semi")
+
+
+def sums_up_to(
+    rows: DataFrame, id_column: str, value: Column | str, at: DataFrame, near: DataFrame | None = None
+) -> DataFrame:
     """For each id of ``rows`` that is in ``at``, the ``running_sum`` of ``value`` over all ids up to it.
 
-    Blocks that hold none of those ids contribute just their total, so their rows are never sorted.
+    Blocks that hold none of those ids contribute just their total, so their rows are never sorted. If the
+    :func:`rows_near` those ids are at hand, passing them saves a scan.
     """
-    placed = rows.select(id_column, as_column(value).alias("_value"), _block(id_column, BLOCK_BITS).alias("_block"))
-    totals = materialize(placed.groupBy("_block").agg(F.sum("_value").alias("_block_sum")))
+    columns = (id_column, as_column(value).alias("_value"), _block(id_column, BLOCK_BITS).alias("_block"))
+    near = rows_near(rows, id_column, at, 0) if near is None else near
+    totals = materialize(rows.select(*columns).groupBy("_block").agg(F.sum("_value").alias("_block_sum")))
     running = in_order(totals, ["_block"]).running_sums({"_through_block": "_block_sum"}).rows
     inside = F.sum("_value").over(Window.partitionBy("_block").orderBy(id_column))
     return (
-        _in_blocks_of(placed, at, id_column, BLOCK_BITS)
+        near.select(*columns)
         .withColumn("_inside", inside)
         .join(at, id_column, "left_semi")
         .join(running, "_block")
@@ -67,7 +79,3 @@ def sums_up_to(rows: DataFrame, id_column: str, value: Column | str, at: DataFra
 
 def _block(id_column: str, bits: int) -> Column:
     return F.shiftright(F.col(id_column).cast("bigint"), bits)
-
-
-def _in_blocks_of(placed: DataFrame, ids: DataFrame, id_column: str, bits: int) -> DataFrame:
-    return placed.join(ids.select(_block(id_column, bits).alias("_block")), "_block", "left_semi")

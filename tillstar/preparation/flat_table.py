@@ -1,19 +1,19 @@
 """One wide table for exploration, in which every row of an export is kept and nothing is validated."""
 
-import logging
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.functions.features import AGE_GROUPS, frequency_days
 from tillstar.operators.quantiles import ValueCounts
 from tillstar.preparation.cleaning import REDUNDANT_COLUMN, normalize_names
 from tillstar.preparation.enrichment import quantile_band
 from tillstar.preparation.imputation import MedianFill
-from tillstar.profiling.columns import column_agreement, null_counts
-from tillstar.session import run_together
+from tillstar.profiling.columns import null_counts, profile_columns
+from tillstar.session import run_together, small_frame
 from tillstar.storage import write_parquet
 
-log = logging.getLogger(__name__)
+_COMPUTED = ("review_rating", "age_group", "purchase_frequency_days")
+_AGREES = "_agrees"
 
 
 def flatten(raw: DataFrame, row_id: str = "source_row") -> DataFrame:
@@ -32,20 +32,21 @@ def flatten(raw: DataFrame, row_id: str = "source_row") -> DataFrame:
 
 
 def replace_flat_table(raw: DataFrame, path: str, row_id: str = "source_row") -> DataFrame:
-    """Replace the flat table at ``path``, log what the fill and the dropped column amount to, and return it."""
-    raw = normalize_names(raw)
-    flat, missing, _ = run_together(
-        raw.sparkSession,
-        [lambda: write_parquet(flatten(raw, row_id), path), lambda: null_counts(raw), lambda: _report_redundancy(raw)],
-    )
-    copied = {name: missing[name] for name in flat.columns if name in missing and name != "review_rating"}
-    log.info("missing values before the fill: %s", missing)
-    log.info("missing values after the fill: %s", copied | null_counts(flat.drop(*copied)))
-    return flat
-
+    """Replace the flat table at ``path`` and return it.
 
-def _report_redundancy(raw: DataFrame) -> None:
-    if REDUNDANT_COLUMN in raw.columns:
-        mismatches = column_agreement(raw, "discount_applied", REDUNDANT_COLUMN).first().mismatch_count
-        level = logging.WARNING if mismatches else logging.INFO
-        log.log(level, "%s differs from discount_applied in %d rows", REDUNDANT_COLUMN, mismatches)
+    ``<path>_report`` gets a ``finding``, ``column_name`` and ``row_count`` for each column's ``missing_before`` and
+    ``missing_after``, and for the rows in which the dropped column ``differs_from_discount``.
+    """
+    raw, spark = normalize_names(raw), raw.sparkSession
+    # Null just where the two columns disagree, so that one count of nulls serves both findings.
+    agreement = {_AGREES: F.when(F.col("discount_applied") == F.col(REDUNDANT_COLUMN), True)}
+    counted = raw.withColumns(agreement) if REDUNDANT_COLUMN in raw.columns else raw
+    flat, before = run_together(spark, [lambda: write_parquet(flatten(raw, row_id), path), lambda: null_counts(counted)])
+    findings = [("differs_from_discount", REDUNDANT_COLUMN, before.pop(_AGREES))] if _AGREES in before else []
+    copied = {name: before[name] for name in flat.columns if name in before and name not in _COMPUTED}
+    for finding, counts in (("missing_before", before), ("missing_after", copied)):
+        findings += [(finding, *entry) for entry in counts.items()]
+    computed = profile_columns(flat.select(*_COMPUTED)).select(F.lit("missing_after"), "column_name", "null_count")
+    report = small_frame(spark, findings, "finding string, column_name string, row_count bigint").coalesce(1)
+    write_parquet(report.union(computed), f"{path}_report")
+    return flat

@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.text import sql_name
 from tillstar.operators.joins import lookup
 from tillstar.operators.quantiles import ValueCounts
 from tillstar.storage import materialize
@@ -62,7 +63,8 @@ class MedianFill:
         """Fill nulls with their group's median, or with ``fallback`` where the group has none."""
         medians = self.groups.select(*self.values.by, "group_median")
         filled = F.coalesce(self.column, "group_median", F.lit(fallback))
-        return lookup(df, medians, self.values.by, spread_by=spread_by).withColumn(self.column, filled)[df.columns]
+        with_medians = lookup(df, medians, self.values.by, spread_by=spread_by)
+        return with_medians.withColumn(self.column, filled).select(*map(sql_name, df.columns))
 
     def _median(self, filled_in: DataFrame | None) -> float | None:
         counts = self.values.counts.select("value", "weight")

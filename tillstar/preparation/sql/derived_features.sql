@@ -1,7 +1,9 @@
 -- The six features of each row of a relation named purchases.
 SELECT source_row,
-       ['Young Adult', 'Adult', 'Middle-aged', 'Senior'][
-           coalesce(1 + (age > 25)::INT + (age > 40)::INT + (age > 60)::INT, 4)] AS age_group,
+       CASE WHEN age <= 25 THEN 'Young Adult'
+            WHEN age <= 40 THEN 'Adult'
+            WHEN age <= 60 THEN 'Middle-aged'
+            ELSE 'Senior' END AS age_group,
        CASE WHEN frequency_of_purchases = 'Weekly' THEN 7
             WHEN frequency_of_purchases IN ('Bi-Weekly', 'Fortnightly') THEN 14
             WHEN frequency_of_purchases IN ('Quarterly', 'Every 3 Months') THEN 90

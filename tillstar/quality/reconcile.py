@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import features
@@ -27,12 +27,17 @@ def stale_features(star: Star) -> DataFrame:
     }
     findings = []
     for table, derived in definitions.items():
-        mismatches = (F.count_if(~F.col(name).eqNullSafe(value)).alias(name) for name, value in derived.items())
+        mismatches = (F.count_if(~_agrees(F.col(name), value)).alias(name) for name, value in derived.items())
         counted = star[table].agg(F.lit(table).alias("table_name"), F.count("*").alias("checked_rows"), *mismatches)
         findings.append(counted.unpivot(["table_name", "checked_rows"], list(derived), "column_name", "mismatches"))
     return reduce(DataFrame.union, findings).select("table_name", "column_name", "checked_rows", "mismatches")
 
 
+def _agrees(stored: Column, derived: Column) -> Column:
+    """A stored feature cannot be null, so a value outside all bands is stored as the text ``nan``."""
+    return stored.eqNullSafe(derived) | (derived.isNull() & (stored.cast("string") == "nan"))
+
+
 def _table_changes(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
     # Only a 64-bit digest of each row is shuffled. The hash skips nulls, so it is also told where they are.
     digest = F.xxhash64(*table.attributes, *map(F.isnull, table.attributes))

@@ -3,9 +3,10 @@ WITH purchases AS (
            estimated_annual_spend IS DISTINCT FROM sign(purchase_frequency_days) * 0.01
                * (((purchase_amount * 100)::BIGINT * 730 // nullif(abs(purchase_frequency_days::BIGINT), 0) + 1) // 2)
                AS estimated_annual_spend,
-           sentiment_class <> ['Detractor', 'Passive', 'Promoter'][
-               1 + (review_rating > 3)::INT + (review_rating > 4)::INT] AS sentiment_class,
-           loyalty_segment IS DISTINCT FROM
+           sentiment_class <> CASE WHEN review_rating <= 3 THEN 'Detractor'
+                                   WHEN review_rating <= 4 THEN 'Passive'
+                                   ELSE 'Promoter' END AS sentiment_class,
+           nullif(loyalty_segment, 'nan') IS DISTINCT FROM
                CASE WHEN previous_purchases BETWEEN 0 AND 4 THEN 'New'
                     WHEN previous_purchases BETWEEN 5 AND 14 THEN 'Regular'
                     WHEN previous_purchases BETWEEN 15 AND 29 THEN 'Loyal'
@@ -19,6 +20,8 @@ FROM (
 )
 UNION ALL
 SELECT 'dim_customers', 'age_group', count(*),
-       count(*) FILTER (age_group <> ['Young Adult', 'Adult', 'Middle-aged', 'Senior'][
-           1 + (age > 25)::INT + (age > 40)::INT + (age > 60)::INT])
+       count(*) FILTER (age_group <> CASE WHEN age <= 25 THEN 'Young Adult'
+                                          WHEN age <= 40 THEN 'Adult'
+                                          WHEN age <= 60 THEN 'Middle-aged'
+                                          ELSE 'Senior' END)
 FROM dim_customers

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.arithmetic import money_sum, percent, rounded_mean
+from tillstar.functions.arithmetic import cents, from_cents, money_sum, percent, rounded_mean
 from tillstar.functions.features import IS_DETRACTOR, IS_PROMOTER
+from tillstar.operators.joins import fits_broadcast, lookup
 from tillstar.warehouse.star import Star
 
 
@@ -23,10 +24,25 @@ def promotion_matrix(star: Star) -> DataFrame:
 
 def shipping_comparison(star: Star) -> DataFrame:
     """Volume, order value, rating and the subscribers' share of purchases per shipping type, busiest first."""
-    shipments = star.purchases("subscription_status", "shipping_type", how="inner").groupBy("shipping_type")
-    return shipments.agg(
-        F.count("*").alias("shipment_volume"),
-        rounded_mean("purchase_amount", "decimal(10,2)").alias("average_order_value"),
-        rounded_mean("review_rating", "decimal(3,2)").alias("average_customer_rating"),
-        percent(F.count_if("subscription_status"), F.count("*")).alias("subscriber_ratio_pct"),
-    ).orderBy(F.desc("shipment_volume"), "shipping_type")
+    subscribers = star.customers.select("customer_id", "subscription_status")
+    sums = {"orders": F.lit(1), "amount": cents("purchase_amount"), "rating": cents("review_rating")}
+    sales = star.fact.withColumns(sums)
+    if not fits_broadcast(subscribers):
+        # With one row per customer and shipping type, the walk-in account is no longer a frequent key.
+        sales = sales.groupBy("customer_id", "shipping_id").agg(*(F.sum(name).alias(name) for name in sums))
+    shipments = lookup(
+        sales.join(subscribers, "customer_id"),
+        star["dim_shipping"],
+        ["shipping_id"],
+        spread_by="customer_id",
+        how="inner",
+        keys_from=star.fact,
+    )
+    orders, of_subscribers = F.sum("orders"), F.expr("sum(if(subscription_status, orders, 0))")
+    totals = shipments.groupBy("shipping_type").agg(
+        orders.alias("shipment_volume"),
+        (from_cents(F.sum("amount")) / orders).cast("decimal(10,2)").alias("average_order_value"),
+        (from_cents(F.sum("rating")) / orders).cast("decimal(3,2)").alias("average_customer_rating"),
+        percent(of_subscribers, orders).alias("subscriber_ratio_pct"),
+    )
+    return totals.orderBy(F.desc("shipment_volume"), "shipping_type")

@@ -4,21 +4,19 @@ There are no purchase dates, so the usual days between purchases stand in for re
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.arithmetic import percent
 from tillstar.operators.groups import last_per_key
-from tillstar.operators.ordering import in_order
-from tillstar.session import run_together
+from tillstar.operators.ordering import ntiles
 from tillstar.storage import materialize
 from tillstar.warehouse.star import Star
 
 QUARTERS = 4
 SCORED_BY = {"r_score": "days", "f_score": "history", "m_score": "clv_cents"}
-# With one integer type for all three, their orders are worked out by the same generated code.
+# With one integer type for all three, their orders can be worked out together.
 _SCORED_COLUMNS = (
     "bigint(purchase_frequency_days) AS days",
     "bigint(previous_purchases) AS history",
@@ -42,11 +40,7 @@ def with_scores(rows: DataFrame, tie_break: Sequence[str], row_count: int, frequ
     In that order weekly buyers get the lowest recency score. ``frequent_scores_high`` reverses it.
     """
     ranked = rows.withColumn("days", -F.col("days")) if frequent_scores_high else rows
-
-    def quarter(column: str) -> Column:
-        return in_order(ranked, [column, *tie_break], row_count).tile(QUARTERS)
-
-    scores = run_together(rows.sparkSession, (partial(quarter, column) for column in SCORED_BY.values()))
+    scores = ntiles(ranked, list(SCORED_BY.values()), tie_break, QUARTERS, row_count)
     return ranked.withColumns(dict(zip(SCORED_BY, scores))).drop(*SCORED_BY.values())
 
 

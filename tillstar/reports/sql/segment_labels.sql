@@ -1,9 +1,9 @@
--- The rows of a relation named scored, with the segment that the digits of their three scores match first.
-SELECT * EXCLUDE code,
-       CASE WHEN code ~ '[34][34][34]' THEN 'Champions (Frequent, Loyal, High Spend)'
-            WHEN code ~ '[234][34][234]' THEN 'Loyal Customers (Regular, Moderate-High Spend)'
-            WHEN code ~ '[34][12].' THEN 'Promising (Recent Buyers, Low Frequency)'
-            WHEN code ~ '[12][34][34]' THEN 'At-Risk Value (High Value but Inactive)'
-            WHEN code ~ '1[12].' THEN 'Lost Customers (Infrequent, Low Spend)'
+-- The rows of a relation named scored, with the first segment that their three scores fit.
+SELECT *,
+       CASE WHEN r_score >= 3 AND f_score >= 3 AND m_score >= 3 THEN 'Champions (Frequent, Loyal, High Spend)'
+            WHEN r_score >= 2 AND f_score >= 3 AND m_score >= 2 THEN 'Loyal Customers (Regular, Moderate-High Spend)'
+            WHEN r_score >= 3 AND f_score <= 2 THEN 'Promising (Recent Buyers, Low Frequency)'
+            WHEN r_score <= 2 AND f_score >= 3 AND m_score >= 3 THEN 'At-Risk Value (High Value but Inactive)'
+            WHEN r_score <= 1 AND f_score <= 2 THEN 'Lost Customers (Infrequent, Low Spend)'
             ELSE 'Needs Attention (Average/Mixed Profile)' END AS customer_segment
-FROM (SELECT *, concat(r_score, f_score, m_score) AS code FROM scored)
+FROM scored

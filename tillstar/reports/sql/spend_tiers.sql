@@ -1,5 +1,6 @@
 -- The rows of a relation named spend (customer_id, cents), with their percentile and tier.
 SELECT *, percent_rank() OVER (ORDER BY cents DESC) AS share_above,
-       ['Top 20% (High Value Customers)', 'Mid 20%-50% (Core Customers)', 'Bottom 50% (Long Tail Customers)'][
-           1 + (share_above > 0.2)::INT + (share_above > 0.5)::INT] AS customer_tier
+       CASE WHEN share_above <= 0.2 THEN 'Top 20% (High Value Customers)'
+            WHEN share_above <= 0.5 THEN 'Mid 20%-50% (Core Customers)'
+            ELSE 'Bottom 50% (Long Tail Customers)' END AS customer_tier
 FROM spend
