@@ -15,7 +15,8 @@ TOP, MID, TAIL = "Top 20% (High Value Customers)", "Mid 20%-50% (Core Customers)
 SPENDING = [
     {"customer_id": 1, "purchase_amount": 60, "discount_applied": True},
     {"customer_id": 1, "purchase_amount": 40, "product_id": None},
-    *({"customer_id": who, "purchase_amount": amount} for who, amount in {None: 50, 2: 30, 3: 30, 4: 20, 5: 10}.items()),
+    {"customer_id": None, "purchase_amount": 50},
+    *({"customer_id": who, "purchase_amount": amount} for who, amount in enumerate([30, 30, 20, 10], start=2)),
 ]
 
 
@@ -30,7 +31,8 @@ def rows(columns, *values):
 
 
 def test_pareto_curve_gives_tied_customers_the_same_place(run):
-    expected = [(1, 100, 100, 0), (2, 30, 210, 0.4), (3, 30, 210, 0.4), (4, 20, 230, 0.8), (5, 10, 240, 1), (None, 50, 150, 0.2)]
+    expected = [(1, 100, 100, 0), (2, 30, 210, 0.4), (3, 30, 210, 0.4), (4, 20, 230, 0.8), (5, 10, 240, 1)]
+    expected += [(None, 50, 150, 0.2)]
     assert rows_of(run("pareto_curve", fact_purchases=SPENDING)) == [(*row[:3], 240, row[3]) for row in expected]
 
 
@@ -47,7 +49,8 @@ def test_tier_category_mix_counts_the_null_category_but_not_the_null_customer(ru
 
 
 def test_tiers_of_an_export_take_each_first_row_even_if_it_has_no_amount(run):
-    export = rows("customer_id purchase_amount", (1, 50), (1, 900), (2, None), (2, 800), (None, 700), (3, 50), (4, 20), (5, 5))
+    amounts = [(1, 50), (1, 900), (2, None), (2, 800), (None, 700), (3, 50), (4, 20), (5, 5)]
+    export = rows("customer_id purchase_amount", *amounts)
     assert rows_of(run("raw_to_pareto_tiers", raw_purchases=export)) == [(TAIL, 2, 25, 20, 12.5), (TOP, 2, 100, 80, 50)]
 
 
@@ -77,7 +80,8 @@ def test_customer_summary_covers_customers_without_purchases_products_or_given_r
         {"customer_id": 2, "review_rating_imputed": True, "product_id": None},
         {"customer_id": None},
     ]
-    found = run("customer_summary", fact_purchases=fact, dim_customers=[{}] * 3, dim_products=[{}, {"category": "Coats"}])
+    products = [{}, {"category": "Coats"}]
+    found = run("customer_summary", fact_purchases=fact, dim_customers=[{}] * 3, dim_products=products)
     assert rows_of(found) == [
         (1, "Adult", 4, 1, 40, 3.5, "Coats", 4, "Loyal"),
         (2, "Adult", 1, 0, 10, None, None, 5, "New"),
@@ -86,16 +90,18 @@ def test_customer_summary_covers_customers_without_purchases_products_or_given_r
 
 
 def test_loyalty_migration_compares_first_and_latest_purchase_of_returning_customers(run):
-    segments = [(1, "New"), (1, "Regular"), (1, "Loyal"), (2, "New"), (2, "New"), (3, "New"), (None, "New"), (None, "Loyal")]
+    histories = {1: ["New", "Regular", "Loyal"], 2: ["New", "New"], 3: ["New"], None: ["New", "Loyal"]}
+    segments = [(who, segment) for who, history in histories.items() for segment in history]
     found = run("loyalty_migration", fact_purchases=rows("customer_id loyalty_segment", *segments))
     assert rows_of(found) == [("New", "Loyal", 1, 0.5, 30), ("New", "New", 1, 0.5, 20)]
 
 
 def test_cohorts_count_each_sale_once_and_skip_months_without_any(run):
     january, march = datetime(2025, 1, 31, 23, 59), datetime(2025, 3, 1)
-    sales = [(1, 1, january, 10), (2, 2, january, 10), (3, 1, march, 5), (3, 1, march, 5), (4, 1, march, 1), (5, 3, march, 7)]
+    sales = [(1, 1, january, 10), (2, 2, january, 10), *[(3, 1, march, 5)] * 2, (4, 1, march, 1), (5, 3, march, 7)]
     ignored = [(6, 3, january, 0), (7, None, january, 9), (8, 2, None, 9)]
-    found = run("cohort_retention", purchase_feed=rows("event_id customer_id purchased_at purchase_amount", *sales, *ignored))
+    feed = rows("event_id customer_id purchased_at purchase_amount", *sales, *ignored)
+    found = run("cohort_retention", purchase_feed=feed)
     assert rows_of(found) == [
         (date(2025, 1, 1), 0, 2, 2, 20, 1),
         (date(2025, 1, 1), 2, 1, 2, 6, 0.5),
@@ -104,7 +110,8 @@ def test_cohorts_count_each_sale_once_and_skip_months_without_any(run):
 
 
 def test_stated_frequency_is_the_latest_one_and_twice_the_gap_still_counts(run):
-    sales = [(1, 1, "Annually"), (1, 2, "Weekly"), (1, 29, "Weekly"), (2, 1, "Weekly"), (2, 21, "Weekly"), (3, 1, "Weekly"), (4, 1, "Daily")]
+    weekly = [(1, 2), (1, 29), (2, 1), (2, 21), (3, 1)]
+    sales = [(1, 1, "Annually"), *((who, day, "Weekly") for who, day in weekly), (4, 1, "Daily")]
     dated = ((who, datetime(2025, 3, day), label) for who, day, label in sales)
     found = run("stated_frequency_check", purchase_feed=rows("customer_id purchased_at frequency_of_purchases", *dated))
     assert rows_of(found) == [(7, 3, 2, 17, 0.5), (None, 1, 0, None, None)]
@@ -145,7 +152,8 @@ def test_profile_counts_only_null_as_missing(run):
 
 
 def test_numbers_have_interpolated_quartiles_and_a_sample_deviation(run):
-    export = rows("age review_rating previous_purchases", (10, None, 3), *((age, None, None) for age in (10, 20, 60, None)))
+    numbers = [(10, None, 3), *((age, None, None) for age in (10, 20, 60, None))]
+    export = rows("age review_rating previous_purchases", *numbers)
     found = run("describe_numeric", raw_purchases=export).where("value_count < 5")
     assert_same_rows(
         found.collect(),
@@ -181,7 +189,8 @@ def test_required_values_leave_out_dimension_ids_and_empty_text(run):
 
 def test_duplicate_keys_compare_unrounded_values_and_ignore_null_keys(run):
     amounts = [(5, "1.001"), (5, "1.002"), (6, None), (6, None), (7, 1), (None, 1), (None, 1)]
-    found = run("staged_duplicate_keys", staged_customers=[{}], staged_purchases=rows("purchase_id purchase_amount", *amounts))
+    purchases = rows("purchase_id purchase_amount", *amounts)
+    found = run("staged_duplicate_keys", staged_customers=[{}], staged_purchases=purchases)
     assert rows_of(found) == [
         ("staged_customers", 1, 1, 1, True, 1, 1),
         ("staged_purchases", 5, 2, 2, False, 1, 2),

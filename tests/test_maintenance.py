@@ -213,9 +213,11 @@ def test_a_corrected_purchase_of_a_removed_customer_stays_removed(reopen, tmp_pa
 
 
 def test_migration_accounts_for_every_purchase_and_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
-    faults = [{}, {"customer_id": None}, {"customer_id": 2}, {"customer_id": 2, "season": ""}, {"season": "", "estimated_clv": -1}]
+    faults = [{}, {"customer_id": None}, {"customer_id": 2}, {"customer_id": 2, "season": ""}]
+    faults += [{"season": "", "estimated_clv": -1}]
     purchases = [fault | {"location_id": 2} for fault in faults]
-    base = star_of(spark, tmp_path, purchases, dim_customers=[{}, {"age": 121}], dim_locations=[{}, {}], dim_products=[{}, {}])
+    dimensions = {"dim_customers": [{}, {"age": 121}], "dim_locations": [{}, {}], "dim_products": [{}, {}]}
+    base = star_of(spark, tmp_path, purchases, **dimensions)
 
     def reopen():
         return VersionedWarehouse(spark, base, str(tmp_path / "versions"))
@@ -246,13 +248,14 @@ def test_a_migration_that_would_leave_an_orphan_publishes_nothing(spark, tmp_pat
 def test_a_state_that_returns_starts_a_new_version(spark, tmp_path, either_size):
     states = [(1, "Yes", 10), (2, "yes", 0), (3, None, None), (3, "Yes", 5)]
     events = [
-        {"event_id": event_id, "purchased_at": datetime(2025, 3, day), "subscription_status": status, "purchase_amount": amount}
+        dict(event_id=event_id, purchased_at=datetime(2025, 3, day), subscription_status=status, purchase_amount=amount)
         for event_id, (day, status, amount) in enumerate(states)
     ]
     feed = table(spark, "purchase_feed", *reversed(events), events[0], *[{"event_id": 9, "purchased_at": None}] * 2)
     replace_customer_history(feed, str(tmp_path))
     history = replace_customer_history(feed, str(tmp_path))
-    shown = ("version_number", "subscription_status", "day(valid_from)", "day(valid_to)", "is_current", "order_count", "revenue")
+    period = ("day(valid_from)", "day(valid_to)", "is_current")
+    shown = ("version_number", "subscription_status", *period, "order_count", "revenue")
     assert rows_of(history.selectExpr(*shown)) == [
         (1, True, 1, 2, False, 1, 10),
         (2, None, 2, 3, False, 2, 0),

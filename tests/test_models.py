@@ -74,9 +74,12 @@ def test_undetermined_coefficients_are_null(spark, tmp_path, history):
 def trial_star(spark, tmp_path_factory):
     """Four kinds of customer, by id modulo 4: the odd ones subscribe, and kinds 2 and 3 are old."""
     customers = [
-        {"customer_id": who, "age": 70 if who % 4 >= 2 else 25, "subscription_status": who % 2 == 1} for who in range(400)
+        {"customer_id": who, "age": 70 if who % 4 >= 2 else 25, "subscription_status": who % 2 == 1}
+        for who in range(400)
+    ]
+    rows = [
+        {"customer_id": who, "previous_purchases": who % 47, "discount_applied": who % 3 == 0} for who in range(300)
     ]
-    rows = [{"customer_id": who, "previous_purchases": who % 47, "discount_applied": who % 3 == 0} for who in range(300)]
     return star_of(spark, tmp_path_factory.mktemp("trial"), rows, dim_customers=customers)
 
 
@@ -103,7 +106,8 @@ def test_each_verdict_is_given_to_the_customers_it_was_planted_for(spark, trial_
     assert len(uplifts) == 400
     for row in uplifts:
         kind = row.customer_id % 4
-        assert (np.log1p(row.spend_uplift), row.rating_uplift) == pytest.approx((on_spend[kind], on_rating[kind]), abs=0.03)
+        assert np.log1p(row.spend_uplift) == pytest.approx(on_spend[kind], abs=0.03)
+        assert row.rating_uplift == pytest.approx(on_rating[kind], abs=0.03)
         assert row.spend_uplift_low < row.spend_uplift < row.spend_uplift_high
         assert row.verdict == verdicts[kind]
 

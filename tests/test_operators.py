@@ -170,7 +170,7 @@ def test_a_total_beyond_64_bits_of_cents_never_wraps(spark):
 
 
 def test_lone_keys_are_dropped_and_a_frequent_key_stays_whole_but_spread(spark):
-    rows = spark.range(30_000).selectExpr("id", "CASE WHEN id < 10000 THEN -1 WHEN id < 10100 THEN id DIV 2 ELSE id END AS key")
+    rows = spark.range(30_000).selectExpr("id", "if(id < 10000, -1, if(id < 10100, id DIV 2, id)) AS key")
     with overridden(spark, UNMERGED_PARTITIONS):
         shared = without_lone_keys(rows, ["key"], spread_by="id", size="size")
         assert largest_partition(shared) < 3_500

@@ -59,4 +59,5 @@ def _visits_between_jumps(chances: DataFrame, count: int, follow: float) -> Data
     """
     starts = chances.sparkSession.range(count + 1).selectExpr("0L", "id", "1D")
     squarings = math.ceil(math.log2(math.log(TOLERANCE, follow)))
-    return repeatedly_squared(chances.union(starts), squarings, min(count + 1, TILE_SIDE)).where("row = 0 AND column > 0")
+    power = repeatedly_squared(chances.union(starts), squarings, min(count + 1, TILE_SIDE))
+    return power.where("row = 0 AND column > 0")

@@ -114,10 +114,13 @@ def _seed_centres(points: DataFrame, clusters: int, seed: int) -> np.ndarray:
     """
     centres = np.empty((0, len(AXES)))
     for number in range(clusters):
-        weighed = points.selectExpr("*", f"{f'array_min({_distances_sql(centres)})' if number else 'double(NULL)'} AS gap")
-        draws = (f"(pmod(xxhash64(customer_id, {seed}, {number}, {n}), {2**52}) + 0.5D)" for n in range(CANDIDATES_PER_CENTRE))
+        gap = f"array_min({_distances_sql(centres)})" if number else "double(NULL)"
+        weighed = points.withColumn("gap", F.expr(gap))
+        hashes = (f"xxhash64(customer_id, {seed}, {number}, {race})" for race in range(CANDIDATES_PER_CENTRE))
+        draws = (f"(pmod({hashed}, {2**52}) + 0.5D)" for hashed in hashes)
         times = (f"-ln({draw} / {2**52}) / (coalesce(gap, 1) + {SAME_POINT}D)" for draw in draws)
         drawn = np.array(weighed.selectExpr(*(f"min_by(array({', '.join(_POINT)}), {time})" for time in times)).first())
-        remaining = weighed.selectExpr(*(f"sum(least(gap, {_distances_sql(point[None])}[0]))" for point in drawn)).first()
+        gaps = (f"sum(least(gap, {_distances_sql(point[None])}[0]))" for point in drawn)
+        remaining = weighed.selectExpr(*gaps).first()
         centres = np.vstack([centres, drawn[np.argmin(remaining)]])
     return centres

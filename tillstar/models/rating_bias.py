@@ -40,7 +40,7 @@ def adjusted_ratings(fact: DataFrame, penalty: float = PENALTY, max_steps: int =
             if residual <= TOLERANCE * penalty:
                 break
         else:
-            raise ConvergenceError(f"product effects may still be off by {residual / penalty:g} after {max_steps} steps")
+            raise ConvergenceError(f"effects may still be off by {residual / penalty:g} after {max_steps} steps")
     return state.select("product_id", "rating_count", "mean_rating", (mean + F.col("effect")).alias("adjusted_rating"))
 
 

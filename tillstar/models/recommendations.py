@@ -42,7 +42,8 @@ def recommend(fact: DataFrame, count: int = 10, steps: int = 10, companions: int
     customers = bought.groupBy("customer_id").agg(F.count("*").alias("history"))
 
     def suggest() -> DataFrame:
-        nearby = lookup(bought.toDF("customer_id", "anchor", "step"), related, ["anchor"], spread_by="customer_id", how="inner")
+        anchors = bought.withColumnRenamed("product_id", "anchor")
+        nearby = lookup(anchors, related, ["anchor"], spread_by="customer_id", how="inner")
         candidates = nearby.unionByName(_best_sellers(customers, products, count), allowMissingColumns=True)
         score = (F.zeroifnull(F.sum("affinity")) + F.max("popularity")).alias("score")
         return materialize(_best_unseen(candidates.groupBy(*_PAIR).agg(score), bought, count))
@@ -51,7 +52,7 @@ def recommend(fact: DataFrame, count: int = 10, steps: int = 10, companions: int
         tests = materialize(pairs.where("first_bought IS NULL").join(customers, "customer_id"))
         popular = _best_sellers(tests.select(*customers.columns).distinct(), products, count)
         baseline = _best_unseen(popular.withColumn("score", -F.col("place")), bought, count)
-        return materialize(tests.join(baseline, _PAIR, "left").select(*_PAIR, F.col("suggestion_rank").alias("baseline")))
+        return materialize(tests.join(baseline.withColumnRenamed("suggestion_rank", "baseline"), _PAIR, "left"))
 
     suggestions, tests = run_together(fact.sparkSession, [suggest, judge_baseline])
     figures = tests.join(suggestions, _PAIR, "left").agg(
@@ -74,7 +75,8 @@ def _companions(bought: DataFrame, products: DataFrame, steps: int, count: int)
     """For each ``anchor`` product, those most often bought near it, with their ``affinity`` and ``popularity``."""
     # Joining on the step as well as the customer spreads even the walk-in account's history over all tasks.
     following = F.explode(F.sequence(F.col("step") + 1, F.col("step") + steps)).alias("step")
-    near = bought.select("customer_id", F.col("product_id").alias("anchor"), following).join(bought, ["customer_id", "step"])
+    anchors = bought.select("customer_id", F.col("product_id").alias("anchor"), following)
+    near = anchors.join(bought, ["customer_id", "step"])
     both_ways = near.selectExpr("stack(2, anchor, product_id, product_id, anchor) AS (anchor, product_id)")
     together = materialize(both_ways.groupBy("anchor", "product_id").count())
     known = lookup(together, products, ["product_id"], spread_by="anchor")

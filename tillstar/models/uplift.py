@@ -58,7 +58,8 @@ def discount_uplift(star: Star, trial: DataFrame, standard_errors: float = 3.0)
         .when(F.col("spend_uplift_high") < 0, "gives_revenue_away")
         .otherwise("no_clear_effect")
     )
-    return customers.selectExpr("customer_id", "order_count", "discounted_orders", *figures).withColumn("verdict", verdict)
+    estimated = customers.selectExpr("customer_id", "order_count", "discounted_orders", *figures)
+    return estimated.withColumn("verdict", verdict)
 
 
 def _customer_traits(star: Star) -> DataFrame:

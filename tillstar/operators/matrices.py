@@ -21,15 +21,21 @@ def repeatedly_squared(entries: DataFrame, times: int, side: int = TILE_SIDE) ->
         return as_tile(key, np.bincount(group["place"].to_numpy(), group["value"].to_numpy(), side * side))
 
     def multiply(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        left, right = ((tile.values.to_numpy().reshape(side, side) for tile in group[name]) for name in ("left", "right"))
+        factors = group.select(["left", "right"]).columns
+        left, right = ((tile.values.to_numpy().reshape(side, side) for tile in column) for column in factors)
         return as_tile(key, sum(map(np.matmul, left, right)))
 
     placed = entries.selectExpr(
-        f"row DIV {side} AS down", f"column DIV {side} AS across", f"row % {side} * {side} + column % {side} AS place", "value"
+        f"row DIV {side} AS down",
+        f"column DIV {side} AS across",
+        f"row % {side} * {side} + column % {side} AS place",
+        "value",
     )
     tiles = materialize(placed.groupBy("down", "across").applyInArrow(gather, _TILES))
     for _ in range(times):
         factors = tiles.toDF("down", "between", "left").join(tiles.toDF("between", "across", "right"), "between")
         tiles = materialize(factors.groupBy("down", "across").applyInArrow(multiply, _TILES))
     cells = tiles.select("down", "across", F.posexplode("cells").alias("place", "value")).where("value != 0")
-    return cells.selectExpr(f"down * {side} + place DIV {side} AS row", f"across * {side} + place % {side} AS column", "value")
+    return cells.selectExpr(
+        f"down * {side} + place DIV {side} AS row", f"across * {side} + place % {side} AS column", "value"
+    )

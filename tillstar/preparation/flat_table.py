@@ -41,7 +41,8 @@ def replace_flat_table(raw: DataFrame, path: str, row_id: str = "source_row") ->
     # Null just where the two columns disagree, so that one count of nulls serves both findings.
     agreement = {_AGREES: F.when(F.col("discount_applied") == F.col(REDUNDANT_COLUMN), True)}
     counted = raw.withColumns(agreement) if REDUNDANT_COLUMN in raw.columns else raw
-    flat, before = run_together(spark, [lambda: write_parquet(flatten(raw, row_id), path), lambda: null_counts(counted)])
+    steps = [lambda: write_parquet(flatten(raw, row_id), path), lambda: null_counts(counted)]
+    flat, before = run_together(spark, steps)
     findings = [("differs_from_discount", REDUNDANT_COLUMN, before.pop(_AGREES))] if _AGREES in before else []
     copied = {name: before[name] for name in flat.columns if name in before and name not in _COMPUTED}
     for finding, counts in (("missing_before", before), ("missing_after", copied)):

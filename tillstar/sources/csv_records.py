@@ -4,7 +4,7 @@ Whether a line starts inside quotes depends on all lines before it. So each file
 cases, a table of one row per split settles which case holds, and no file has to pass through a single task.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstar.errors import DataError

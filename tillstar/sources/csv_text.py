@@ -69,7 +69,8 @@ def ends_in_quotes(line: Column) -> Column:
 def without_line_ends(lines: DataFrame) -> DataFrame:
     """Cut each ``line`` at the carriage returns outside its quotes, and leave out the empty ones."""
     line = F.col("line")
-    records = F.when(line.contains("\r"), F.regexp_extract_all(line, F.lit(_RECORD_PATTERN), 0)).otherwise(F.array(line))
+    between_returns = F.regexp_extract_all(line, F.lit(_RECORD_PATTERN), 0)
+    records = F.when(line.contains("\r"), between_returns).otherwise(F.array(line))
     return lines.withColumn("line", F.explode(records)).where("line != ''")
 
 

@@ -89,7 +89,9 @@ def build_dimension(
     return _numbered(materialize(members), table, last_id)
 
 
-def build_dimensions(purchases: DataFrame, tables: Sequence[Table], order_by: str = "source_row") -> dict[str, DataFrame]:
+def build_dimensions(
+    purchases: DataFrame, tables: Sequence[Table], order_by: str = "source_row"
+) -> dict[str, DataFrame]:
     """:func:`build_dimension` for several tables, by name, from a single scan of the purchases."""
     named = purchases.withColumnsRenamed(WAREHOUSE_NAMES)
     sets = [list(table.attributes) for table in tables]

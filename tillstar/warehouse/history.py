@@ -41,8 +41,9 @@ def replace_customer_history(feed: DataFrame, folder: str) -> DataFrame:
 
 def _versioned_events(feed: DataFrame) -> DataFrame:
     """Both passes run over ranges of the order, so the walk-in account's events are split between tasks."""
-    described = feed.withColumn("subscription_status", yes_no("subscription_status")).withColumn("state", F.struct(*STATE))
-    events = materialize(described.selectExpr("event_id", "customer_id", _MICROS, "purchase_amount", "state").distinct())
+    flagged = feed.withColumn("subscription_status", yes_no("subscription_status"))
+    columns = ("event_id", "customer_id", F.expr(_MICROS), "purchase_amount", F.struct(*STATE).alias("state"))
+    events = materialize(flagged.select(*columns).distinct())
     ordered = in_order(events, _ORDER)
     compared = ordered.previous("before", "state", within=["customer_id"]).rows
     marked = materialize(compared.withColumn("is_new", F.expr("int(NOT state <=> before)")).drop("before"))

@@ -23,7 +23,8 @@ def unseen(warehouse: Warehouse, ledger: str, staged: DataFrame) -> DataFrame:
     rows = with_digest(staged)
     if ledger not in warehouse:
         return rows
-    return materialize(rows.join(warehouse.read(ledger), [staged.columns[0], DIGEST], "left_anti").select(*rows.columns))
+    new_rows = rows.join(warehouse.read(ledger), [staged.columns[0], DIGEST], "left_anti")
+    return materialize(new_rows.select(*rows.columns))
 
 
 def take_unseen(draft: Warehouse, ledger: str, staged: DataFrame) -> DataFrame:

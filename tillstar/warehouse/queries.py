@@ -7,13 +7,14 @@ given the same ``output_dir`` build on each other's versions.
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.functions.text import yes_no
 from tillstar.operators.groups import first_per_key
 from tillstar.sources.tables import read_star, read_table
 from tillstar.sources.versions import VersionedStore
 from tillstar.storage import output_folder
-from tillstar.warehouse.build import build_customers, build_dimension
+from tillstar.warehouse.build import build_customers, build_dimension, build_dimensions
 from tillstar.warehouse.deletes import delete_customers, delete_unused_members
 from tillstar.warehouse.history import replace_customer_history
 from tillstar.warehouse.incremental import load_feed

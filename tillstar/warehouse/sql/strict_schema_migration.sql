@@ -1,6 +1,7 @@
 WITH judged AS (
     SELECT fact_purchases.*,
-           CASE WHEN purchase_frequency_days <= 0 OR least(previous_purchases, estimated_clv, estimated_annual_spend) < 0
+           CASE WHEN purchase_frequency_days <= 0
+                    OR previous_purchases < 0 OR estimated_clv < 0 OR estimated_annual_spend < 0
                 THEN 'out_of_range'
                 WHEN season NOT IN ('Spring', 'Summer', 'Fall', 'Winter')
                     OR sentiment_class NOT IN ('Detractor', 'Passive', 'Promoter')
