@@ -26,8 +26,12 @@ def test_links_that_bypass_the_leader_are_found_across_tiles(spark):
     draw = random.Random(2)
     values = {node: draw.randrange(400) for node in range(150)}
     buckets = [range(120), *(draw.sample(range(150), size) for size in (1, 2, 3, 40))]
-    items = spark.createDataFrame([(node, 0, value) for node, value in values.items()], "node long, sketch int, content int")
-    comparison = Comparison(lambda nodes: items.join(nodes, "node"), lambda a, b: a == b, lambda a, b: F.abs(a - b) <= 1)
+    items = spark.createDataFrame(values.items(), "node long, content int").withColumn("sketch", F.lit(0))
+    comparison = Comparison(
+        load=lambda nodes: items.join(nodes, "node"),
+        plausible=lambda one, other: one == other,
+        similar=lambda one, other: F.abs(one - other) <= 1,
+    )
     members = [(number, node) for number, bucket in enumerate(buckets) for node in bucket]
     found = group_similar(spark.createDataFrame(members, "bucket long, node long"), comparison, tile_side=7)
     pairs = (pair for bucket in buckets for pair in itertools.combinations(bucket, 2))

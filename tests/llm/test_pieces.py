@@ -72,7 +72,7 @@ def test_any_unicode(pair, texts):
 
 
 def test_round_trip_with_nulls_repeats_a_very_long_text_and_clashing_columns(spark, model):
-    rows = [(1, None), (2, ""), (3, " twice\n"), (3, " twice\n"), (4, random_text(500_000, seed=3)), (None, "a" * 20_000)]
+    rows = [(1, None), (2, ""), *[(3, " twice\n")] * 2, (4, random_text(500_000, seed=3)), (None, "a" * 20_000)]
     encoded = encode(with_clashing_columns(spark.createDataFrame(rows, DOCS), "n_tokens", "0"), model, keep_text=False)
     assert rows_of(decode(encoded, model), "doc_id", "text", "`0`") == [(*row, "mine") for row in rows]
 

@@ -80,6 +80,7 @@ def test_a_single_empty_example_teaches_nothing(spark):
 
 def test_query_finds_held_out_toxic_documents(spark, data_root):
     folder = str(data_root / "sf0.1")
-    held_out = toxicity_scores(spark, folder).where("held_out").join(read_corpus_table(spark, folder, "labels"), "doc_id")
+    labels = read_corpus_table(spark, folder, "labels")
+    held_out = toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
     predicted, toxic = np.array(rows_of(held_out, "predicted", "toxic"), bool).T
     assert predicted[toxic].mean() > 0.9 and toxic[predicted].mean() > 0.9

@@ -33,7 +33,8 @@ TAGGED = compile_template(
 )
 _TAGGED_TURN = re.compile(r"<turn>(.*?)<text>(.*?)</turn>\n", re.DOTALL)
 
-_RENDERED = pa.struct({"text": pa.string(), "loss_spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
+_SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
+_RENDERED = pa.struct({"text": pa.string(), "loss_spans": pa.list_(_SPAN)})
 _DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
@@ -52,7 +53,8 @@ def format_conversations(
     """
     rows = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     rows = rows.withColumn("unnumbered", F.isnull("turn").cast("int"))
-    long_ones = settle(rows.groupBy("conv_id").agg(F.count("*").alias("length")).where(F.col("length") > turns_per_part))
+    lengths = rows.groupBy("conv_id").agg(F.count("*").alias("length"))
+    long_ones = settle(lengths.where(F.col("length") > turns_per_part))
     rows = lookup(rows, long_ones, ["conv_id"], spread_by="turn", match_nulls=True)
 
     whole = rows.where(F.isnull("length")).groupBy("conv_id").agg(_messages("unnumbered", "turn"))
@@ -79,7 +81,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """
     in_parts = formatted.where("n_parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
     schema = f"conv_id {dict(formatted.dtypes)['conv_id']}, {_DIGESTS}"
-    return formatted.where("n_parts = 1").mapInArrow(_digest_all, schema).union(in_parts.mapInArrow(_digest_all, schema))
+    whole = formatted.where("n_parts = 1")
+    return whole.mapInArrow(_digest_all, schema).union(in_parts.mapInArrow(_digest_all, schema))
 
 
 def _messages(*order: str) -> Column:

@@ -17,7 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     That smallest node has no row itself, just like a node without links. Links to null are ignored.
     """
     one, other = (links[place] for place in range(2))
-    edges = settle(links.where(one != other).select(F.greatest(one, other), F.least(one, other)).toDF("node", "lower").distinct())
+    downward = links.where(one != other).select(F.greatest(one, other), F.least(one, other))
+    edges = settle(downward.toDF("node", "lower").distinct())
     while not _are_stars(edges):
         edges = settle(_small_star(settle(_large_star(edges))))
     return edges.toDF("node", "component")

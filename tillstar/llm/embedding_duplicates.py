@@ -76,7 +76,8 @@ def embedding_duplicates(
     by_vector = lookup(placed, smallest, ["group"], spread_by="node").select("vector", "n_links", "component_id")
     linked = lookup(rows.where(usable), by_vector, ["vector"], spread_by="id").select("id", "n_links", "component_id")
     result = linked.union(rows.where(~usable).select("id", F.lit(0), "id"))
-    return result.select("*", F.col("id").eqNullSafe(F.col("component_id"))).toDF(id_column, *result.columns[1:], "kept")
+    kept = F.col("id").eqNullSafe(F.col("component_id"))
+    return result.select(F.col("id").alias(id_column), "n_links", "component_id", kept.alias("kept"))
 
 
 def _sign_codes(hyperplanes: Hyperplanes, vectors: pa.Array) -> list[pa.Array]:
@@ -109,7 +110,8 @@ def _cells(nodes: DataFrame, tile_vectors: int) -> DataFrame:
         F.collect_list(F.when(~comes_first, F.col("member"))).alias("others"),
         F.every(F.col("tile") == F.col("partner")).alias("with_itself"),
     )
-    return cells.where("size(ones) > 0 AND (with_itself OR size(others) > 0)").select("length", "table", "ones", "others")
+    filled = cells.where("size(ones) > 0 AND (with_itself OR size(others) > 0)")
+    return filled.select("length", "table", "ones", "others")
 
 
 def _compare_cells(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -134,7 +134,9 @@ def train_languages(
 
     schema = "features array<int>, weights array<float>"
     vectors = with_computed(_sample(rows, max_examples), "text", vectorise, schema, keep_column=False)
-    fitted = vectors.groupBy("lang").applyInArrow(lambda own: _cluster(own, centroids), "lang string, centroid array<float>")
+    fitted = vectors.groupBy("lang").applyInArrow(
+        lambda examples: _cluster(examples, centroids), "lang string, centroid array<float>"
+    )
     fitted = fitted.toArrow().sort_by("lang")
     languages = tuple(fitted["lang"].to_pylist())
     matrix = pc.list_flatten(fitted["centroid"]).to_numpy().reshape(-1, FEATURES).T.copy()
@@ -156,7 +158,8 @@ def _inverse_document_frequencies(rows: DataFrame, vectoriser: _Vectoriser) -> n
         # The entry after the last feature counts all documents.
         documents = np.zeros(FEATURES + 1, np.int64)
         for batch in slices(batches, "text"):
-            documents += np.append(np.bincount(vectoriser.counts(batch["text"]).features, minlength=FEATURES), len(batch))
+            documents[:-1] += np.bincount(vectoriser.counts(batch["text"]).features, minlength=FEATURES)
+            documents[-1] += len(batch)
         yield pa.record_batch({"feature": np.flatnonzero(documents), "documents": documents[documents > 0]})
 
     totals = rows.mapInArrow(tally, "feature long, documents long").groupBy("feature").sum("documents").toArrow()

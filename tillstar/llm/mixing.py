@@ -70,7 +70,7 @@ def plan_mix(
     )
     sources = settle(weights(settle(rows.groupBy("source").agg(F.sum("size").alias("source_size")))))
     target = F.least(F.col("weight") * _words_per_weight(sources, share, max_rate), F.col("source_size") * max_rate)
-    targets = sources.select("source", "source_size", F.when(F.col("weight") > 0, target).otherwise(0.0).alias("target"))
+    targets = sources.withColumn("target", F.when(F.col("weight") > 0, target).otherwise(0.0))
     rate = F.least(F.zeroifnull(F.try_divide("target", "source_size")), F.lit(max_rate))
     return unboxed(
         lookup(rows, targets, ["source"], spread_by="draw", match_nulls=True),

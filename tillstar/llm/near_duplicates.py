@@ -56,7 +56,7 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, resemblance: Resemblance = Resemblance(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Exactly one row of each of the :func:`near_duplicate_classes`, with all its columns: that with the smallest id."""
+    """Exactly one row of each of the :func:`near_duplicate_classes`, with all columns: that with the smallest id."""
     rows = _keyed(docs, id_column, text_column)
     keepers = _classes(rows, text_column, resemblance).select("class_id", "class_digest").toDF("id", "digest")
     staying = join_matching_nulls(rows, keepers.distinct().hint("shuffle_hash"), ["id", "digest"], "left_semi")

@@ -99,7 +99,8 @@ def _require_supported(proto: ModelProto) -> None:
     kinds, trainer = ModelProto.SentencePiece, proto.trainer_spec
     lacking = {
         "word and character models": trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE),
-        "user-defined or unused pieces": any(entry.type in (kinds.USER_DEFINED, kinds.UNUSED) for entry in proto.pieces),
+        "user-defined pieces": any(entry.type == kinds.USER_DEFINED for entry in proto.pieces),
+        "unused pieces": any(entry.type == kinds.UNUSED for entry in proto.pieces),
         "spaces as suffixes": trainer.treat_whitespace_as_suffix,
         "unmarked spaces": not proto.normalizer_spec.escape_whitespaces,
         "denormalisation rules": bool(proto.denormalizer_spec.precompiled_charsmap),

@@ -173,5 +173,6 @@ def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
         offsets = offsets - np.searchsorted(np.flatnonzero(~stays), offsets)
         kept.append(binary_array(words.data[stays], offsets).cast(pa.string()))
     n_removed = [sum(end - start for start, end in found) for found in removed]
-    columns = [pc.if_else(texts.is_valid(), pa.concat_arrays(kept), None), n_words, n_removed, pa.array(removed, spans.type)]
+    kept = pc.if_else(texts.is_valid(), pa.concat_arrays(kept), None)
+    columns = [kept, n_words, n_removed, pa.array(removed, spans.type)]
     return pa.StructArray.from_arrays(columns, ["text", "n_words", "n_removed", "removed_spans"])

@@ -126,7 +126,8 @@ class _Parser:
                 value = Node("filter", self._word(), (value,))
             return value
         if _LEVELS[level] == ("not",):
-            return Node("apply", "not", (self._operation(level),)) if self._accept("not") else self._operation(level + 1)
+            negated = self._accept("not")
+            return Node("apply", "not", (self._operation(level),)) if negated else self._operation(level + 1)
         value = self._operation(level + 1)
         while sign := self._accept(*_LEVELS[level]):
             other = self._operation(level + 1)

@@ -129,7 +129,8 @@ def train_toxicity(
 def _sample(texts: DataFrame, size: int) -> DataFrame:
     """The ``size`` distinct texts with the smallest keys."""
     distinct = settle(texts.dropDuplicates(["key"]))
-    return distinct.where(F.col("key") <= distinct.select("key").orderBy("key").limit(size).agg(F.max("key")).first()[0])
+    largest_key = distinct.select("key").orderBy("key").limit(size).agg(F.max("key")).first()[0]
+    return distinct.where(F.col("key") <= largest_key)
 
 
 def _uses(texts: DataFrame, terms: pd.Index | None = None) -> DataFrame:
