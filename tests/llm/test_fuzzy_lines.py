@@ -35,7 +35,7 @@ def edit_distance(one, other):
 def test_fingerprints_are_majority_votes_at_every_lane_width(spark):
     sizes = [1, 2, 126, 127, 128, 32_767, 32_768]
     lines = [" ".join(f"w{number}" for number in range(size)) for size in sizes]
-    frame = spark.createDataFrame(list(zip(range(7), lines, sizes)), "node long, line string, n_words int")
+    frame = spark.createDataFrame(list(zip(range(7), lines, sizes)), "node long, line string, max_words int")
     found = [bits_of(longs) for _, longs in rows_of(simhash(frame, 256))]
     assert np.array_equal(found, fingerprints_bit_by_bit(spark, lines))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.components import connected_components
 from tillstar.llm.frames import settle
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, without_lone_keys
 
 TILE_SIDE = 256
 
@@ -35,8 +35,7 @@ class Comparison:
 
 def group_similar(members: DataFrame, comparison: Comparison, tile_side: int = TILE_SIDE) -> DataFrame:
     """The :func:`connected_components` of the links among ``members``, which are rows of ``bucket`` and ``node``."""
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = settle(lookup(members, settle(sizes), ["bucket"], spread_by="node", how="inner"))
+    shared = settle(without_lone_keys(members, ["bucket"], spread_by="node", size="size"))
     # The original of a family shares the most buckets with its variants, so it makes the best leader.
     nodes = shared.groupBy("node").agg(F.sum("size").alias("company"))
     leader = F.max_by("node", F.struct("company", "node")).alias("leader")
@@ -85,7 +84,8 @@ def _pairs_across_groups(placed: DataFrame, sketches: DataFrame, comparison: Com
         dealt(unsettled, "other", "columns", "rows").hint("shuffle_hash"), ["bucket", "rows", "columns"]
     )
     pairs = tiles.where("one.group != other.group AND (NOT other.outside OR one.node < other.node)")
-    return pairs.where(comparison.plausible(F.col("one.sketch"), F.col("other.sketch"))).select("one.node", "other.node")
+    plausible = comparison.plausible(F.col("one.sketch"), F.col("other.sketch"))
+    return pairs.where(plausible).select("one.node", "other.node")
 
 
 def _verified(pairs: DataFrame, items: DataFrame, comparison: Comparison) -> DataFrame:

@@ -1,10 +1,11 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. Everything here is a DataFrame expression.
 
-Lines with the same words are merged first. Each distinct line gets a SimHash, which is cut into blocks: by the
+Identical lines are merged first. Each distinct line is normalised and gets a SimHash, which is cut into blocks: by the
 pigeonhole principle, fingerprints that differ in fewer bits than there are blocks agree in a whole block. Lines that
 share a block are verified by edit similarity, and each connected group keeps its first occurrence.
 """
 
+import string
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ BLOCK_BITS = 32
 MAX_DIFFERING_SHARE = 1 / 3
 
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
+# The second class adds only the space. It lists the ASCII letters and digits too, which Java then skips in a fast loop.
+_PHRASE = f"(?:[{_WORD_CHARACTERS}][{string.ascii_lowercase}{string.digits} ]*+)++"
 _FIRST_SYMBOL, _SYMBOLS = 0x10000, 0x100000
 
 
@@ -51,24 +54,24 @@ def remove_repeated_lines(
     lines = settle(_distinct_lines(rows.select("document", text.alias("text"))))
     fingerprints = settle(simhash(lines, bits))
     comparison = Comparison(
-        load=lambda nodes: _spelled(lines.join(fingerprints.join(nodes, "node"), "node")),
+        load=lambda nodes: _spelled(_join_few(lines, _join_few(fingerprints, nodes, "node"), "node")),
         plausible=lambda one, other: hamming_distance(one, other, bits) <= MAX_DIFFERING_SHARE * bits,
         similar=partial(_edit_similar, min_similarity),
     )
     groups = group_similar(_blocks(fingerprints, bits), comparison)
-    placed = lines.select("node", "first").join(groups, "node", "left")
+    placed = _join_few(lines.select("node", "first"), groups, "node", "left")
     winners = placed.groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first")).select("first.*")
     wanted = settle(winners.groupBy("document").agg(F.collect_list("number").alias("wanted")))
-    return _keep_lines(rows.join(wanted.hint("shuffle_hash"), "document", "left"), text_column)
+    return _keep_lines(_join_few(rows, wanted, "document", "left"), text_column)
 
 
 def normalised(line: Column | str) -> Column:
-    """The runs of letters and digits in ``line``, in lower case and separated by single spaces."""
-    return F.trim(F.regexp_replace(F.lower(line), f"[^{_WORD_CHARACTERS}]+", " "))
+    """The runs of letters and digits in ``line``, in lower case and separated by one or more spaces."""
+    return F.array_join(F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0), " ")
 
 
 def simhash(lines: DataFrame, bits: int) -> DataFrame:
-    """``node`` and ``fingerprint``, an array of longs, for rows of ``node``, a normalised ``line`` and its ``n_words``.
+    """``node`` and ``fingerprint``, an array of longs, for rows of ``node``, a normalised ``line`` and ``max_words``.
 
     Each bit is the majority vote of that bit in the hashes of the line's distinct words. The votes for several bits
     are counted in the lanes of one long. The lanes are as narrow as the line's length allows, which changes no bit.
@@ -76,24 +79,30 @@ def simhash(lines: DataFrame, bits: int) -> DataFrame:
     tiers, shorter = [], 0
     for lane_bits in (8, 16, 32):
         most_votes = 2 ** (lane_bits - 1) - 1
-        tiers.append(_simhash_in_lanes(lines.where(F.col("n_words").between(shorter + 1, most_votes)), bits, lane_bits))
+        fitting = lines.where(F.col("max_words").between(shorter + 1, most_votes))
+        tiers.append(_simhash_in_lanes(fitting, bits, lane_bits))
         shorter = most_votes
     return reduce(DataFrame.union, tiers)
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """Each normalised ``line`` once, with a ``node`` number, its ``n_words`` and where it occurs ``first``."""
+    """Each distinct ``line``, normalised, with a ``node`` number, its ``max_words`` and where it occurs ``first``."""
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    firsts = lines.groupBy(normalised("line").alias("line")).agg(F.min(F.struct("document", "number")).alias("first"))
-    n_words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
-    numbered = firsts.select(F.monotonically_increasing_id().alias("node"), "line", n_words.alias("n_words"), "first")
-    return numbered.where("line != ''")
+    firsts = lines.groupBy("line").agg(F.min(F.struct("document", "number")).alias("first"))
+    numbered = firsts.select(F.monotonically_increasing_id().alias("node"), normalised("line").alias("line"), "first")
+    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    return numbered.where("line != ''").withColumn("max_words", spaces + 1)
+
+
+def _join_few(many: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A hash join, which spares sorting the wide side."""
+    return many.join(few.hint("shuffle_hash"), key, how)
 
 
 def _simhash_in_lanes(lines: DataFrame, bits: int, lane_bits: int) -> DataFrame:
     parts, shifts = range(bits // 64), range(lane_bits)
     ones = f"{sum(1 << lane for lane in range(0, 64, lane_bits))}L"
-    words = lines.select("node", F.explode(F.array_distinct(F.split("line", " "))).alias("word"))
+    words = lines.select("node", F.explode(F.array_distinct(F.split("line", " "))).alias("word")).where("word != ''")
     hashes = words.selectExpr("node", *(f"xxhash64(xxhash64(word), {part}) AS hash_{part}" for part in parts))
     counts = (
         f"sum(shiftright(hash_{part}, {shift}) & {ones}) AS votes_{part}_{shift}" for part in parts for shift in shifts
@@ -121,7 +130,8 @@ def _blocks(fingerprints: DataFrame, bits: int) -> DataFrame:
 def _spelled(lines: DataFrame) -> DataFrame:
     """Write each word as one of a million characters, so that Spark's ``levenshtein`` counts edits of words."""
     code_points = F.transform(
-        F.split("line", " "), lambda word: F.lpad(F.hex(_FIRST_SYMBOL + F.pmod(F.xxhash64(word), _SYMBOLS)), 8, "0")
+        F.array_remove(F.split("line", " "), ""),
+        lambda word: F.lpad(F.hex(_FIRST_SYMBOL + F.pmod(F.xxhash64(word), _SYMBOLS)), 8, "0"),
     )
     content = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
     return lines.select("node", F.col("fingerprint").alias("sketch"), content.alias("content"))
