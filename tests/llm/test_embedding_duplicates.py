@@ -41,6 +41,16 @@ def test_each_link_is_counted_once_whatever_the_tiles(spark, either_size, tile_v
     assert rows_of(found) == by_brute_force(matrix)
 
 
+def test_close_families_are_counted_as_cliques_with_their_links_to_the_outside(spark):
+    random = np.random.default_rng(3)
+    centre, aside = np.identity(16)[:2]
+    spreads = [(centre, 0.005, 1200), (centre + 0.31 * aside, 0.01, 200), (centre, 0.07, 100)]
+    matrix = np.vstack([mean + random.normal(scale=scale, size=(count, 16)) for mean, scale, count in spreads])
+    matrix = random.permutation(np.vstack([matrix, matrix[:3]]))
+    found = embedding_duplicates(frame(spark, matrix), 0.95, Hyperplanes(tables=24, bits=4), tile_vectors=100)
+    assert rows_of(found) == by_brute_force(matrix)
+
+
 def test_default_tables_find_pairs_just_above_the_threshold_and_none_below(spark):
     random = np.random.default_rng(2)
     units = random.normal(size=(800, 64))

@@ -3,9 +3,13 @@
 Identical vectors are merged first. In each of several tables, a vector's bucket is the signs of its products with
 random hyperplanes. Buckets are cut into cells of bounded size, and a cell's exact cosines are one matrix product.
 A cell reports only how many links each vector has and enough edges to connect them, so pairs never become rows.
+
+Vectors within half the threshold angle of one vector are all linked with each other. Such cliques are picked out of
+crowded buckets and just counted, so that a large family of close copies costs linear time.
 """
 
 import functools
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -19,10 +23,11 @@ from tillstar.errors import RequestError
 from tillstar.llm.batches import matrix_rows, run_starts, with_computed
 from tillstar.llm.components import connected_components
 from tillstar.llm.frames import boxed, field, settle
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, without_lone_keys
 
 TILE_VECTORS = 512
 _PAIRS_AT_ONCE = 1 << 20
+_BUCKET = ["length", "table", "code"]
 
 
 @dataclass(frozen=True)
@@ -49,12 +54,12 @@ def embedding_duplicates(
 ) -> DataFrame:
     """For each row: its id, ``n_links``, ``component_id`` (the smallest id that links reach) and ``kept``.
 
-    Two rows are linked if they share a bucket and their cosine, in double precision, is at least ``threshold``.
+    Two rows that share a bucket or clique are linked if their cosine, in double precision, is at least ``threshold``.
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither do
     vectors of different lengths. Repeated rows are copies and link with each other. A null id is a component id only
     if the component has no other. Other columns are ignored, and no rows give no rows.
     """
-    if not (0 < hyperplanes.bits < 32 and hyperplanes.tables > 0 and threshold <= 1):
+    if not (0 < hyperplanes.bits < 32 and hyperplanes.tables > 0 and -1 <= threshold <= 1):
         raise RequestError(f"cannot search for a cosine of {threshold} with {hyperplanes}")
     rows = boxed(vectors).select(field(id_column).alias("id"), field(vector_column).alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
@@ -63,9 +68,14 @@ def embedding_duplicates(
     coded = with_computed(distinct, "vector", functools.partial(_sign_codes, hyperplanes), "codes array<int>")
     nodes = settle(coded.withColumn("node", F.monotonically_increasing_id()))
 
-    compare = functools.partial(_compare_cells, threshold)
-    found = _cells(nodes, tile_vectors).mapInArrow(compare, "node long, root long, links long")
-    found = settle(found.groupBy("node", "root").agg(F.sum("links").alias("links")))
+    members = nodes.select("node", F.size("vector").alias("length"), F.posexplode("codes").alias("table", "code"))
+    shared = settle(without_lone_keys(members, _BUCKET, spread_by="node", size="size"))
+    cliques = settle(_cliques(shared, nodes, threshold, tile_vectors))
+    cells = _cells(shared.join(cliques.select("node", "clique"), "node", "left"), nodes, tile_vectors)
+    found = cells.mapInArrow(functools.partial(_compare_cells, threshold), "node long, root long, links long")
+    sizes = cliques.groupBy("clique").agg(F.sum("copies").alias("rows"))
+    in_cliques = lookup(cliques, sizes, ["clique"], spread_by="node").selectExpr("node", "clique", "rows - copies")
+    found = settle(found.union(in_cliques).groupBy("node", "root").agg(F.sum("links").alias("links")))
     placed = (
         nodes.join(connected_components(found.select("node", "root")), "node", "left")
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -82,30 +92,55 @@ def embedding_duplicates(
 
 def _sign_codes(hyperplanes: Hyperplanes, vectors: pa.Array) -> list[pa.Array]:
     """Each vector's bucket in each table."""
-    lengths = pc.list_value_length(vectors).to_numpy()
     codes = np.empty((len(vectors), hyperplanes.tables), np.int32)
-    for length in np.unique(lengths):
-        normals = np.random.default_rng(hyperplanes.seed).normal(size=(length, hyperplanes.tables * hyperplanes.bits))
-        signs = _unit_rows(vectors.filter(lengths == length)) @ normals > 0
-        codes[lengths == length] = signs.reshape(len(signs), hyperplanes.tables, -1) @ 2 ** np.arange(hyperplanes.bits)
+    for chosen, units in _by_length(vectors):
+        shape = (units.shape[1], hyperplanes.tables * hyperplanes.bits)
+        signs = units @ np.random.default_rng(hyperplanes.seed).normal(size=shape) > 0
+        codes[chosen] = signs.reshape(len(signs), hyperplanes.tables, -1) @ 2 ** np.arange(hyperplanes.bits)
     return [matrix_rows(codes)]
 
 
-def _cells(nodes: DataFrame, tile_vectors: int) -> DataFrame:
-    """Shared buckets, cut into tiles: a row for each tile with itself (no ``others``) and with each later one."""
-    bucket = ["length", "table", "code"]
-    members = nodes.select("node", F.size("vector").alias("length"), F.posexplode("codes").alias("table", "code"))
-    sizes = members.groupBy(*bucket).count().where("count > 1")
-    tiles = settle(sizes.select(*bucket, F.ceil(F.col("count") / tile_vectors).alias("tiles")))
-    shared = lookup(members, tiles, bucket, spread_by="node", how="inner")
-    placed = shared.join(nodes, "node").select(
-        *bucket,
-        F.struct("node", "copies", "codes", "vector").alias("member"),
-        F.pmod(F.xxhash64("node"), "tiles").alias("tile"),
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("partner"),
+def _cliques(shared: DataFrame, nodes: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """``node``, ``copies`` and ``clique``: the first leader of a crowded bucket that is within half the angle."""
+    # Ranked by a hash of their values, the same vectors lead on every run.
+    ranked = nodes.select("node", "copies", "vector", F.xxhash64("vector").alias("rank"))
+    crowded = settle(shared.groupBy(*_BUCKET).count().where(F.col("count") > crowd))
+    members = lookup(shared, crowded, _BUCKET, spread_by="node", how="left_semi")
+    leaders = members.join(ranked, "node").groupBy(*_BUCKET).agg(F.min_by("node", "rank").alias("leader"))
+    pairs = lookup(members, leaders, _BUCKET, spread_by="node", keys_from=shared).select("node", "leader")
+    pairs = settle(pairs.distinct())
+    centres = ranked.selectExpr("node AS leader", "vector AS centre", "rank")
+    compared = lookup(pairs.join(nodes, "node"), centres, ["leader"], spread_by="node", keys_from=pairs)
+    # The margin is far above any rounding error, so a clique holds no pair that is below the threshold.
+    is_close = F.arrow_udf(_cosines, "double")("vector", "centre") >= math.sqrt((1 + threshold) / 2) + 1e-9
+    return compared.where(is_close).groupBy("node", "copies").agg(F.min_by("leader", "rank").alias("clique"))
+
+
+def _cells(members: DataFrame, nodes: DataFrame, tile_vectors: int) -> DataFrame:
+    """Buckets, cut into tiles: a row for each tile with itself (no ``others``) and with each later one.
+
+    A bucket's largest clique has ``inner`` tiles of its own, which meet only the ``outer`` ones.
+    """
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("count", "clique")))
+    inside = F.zeroifnull(largest["count"])
+    layouts = members.groupBy(*_BUCKET, "clique").count().groupBy(*_BUCKET)
+    layouts = layouts.agg(
+        largest["clique"].alias("largest"),
+        F.ceil(inside / tile_vectors).alias("inner"),
+        F.ceil((F.sum("count") - inside) / tile_vectors).alias("outer"),
+    )
+    inner, outer, is_inside = F.col("inner"), F.col("outer"), F.col("clique") == F.col("largest")
+    tiled = lookup(members, settle(layouts.where(outer > 0)), _BUCKET, spread_by="node", how="inner")
+    # A vector outside all cliques gets a negative number as one of its own.
+    clique, draw = F.coalesce("clique", -1 - F.col("node")).alias("clique"), F.xxhash64("node")
+    placed = tiled.join(nodes, "node").select(
+        *_BUCKET,
+        F.struct("node", "copies", clique, "codes", "vector").alias("member"),
+        F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("tile"),
+        F.explode(F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)).alias("partner"),
     )
     comes_first = F.col("tile") <= F.col("partner")
-    cells = placed.groupBy(*bucket, F.least("tile", "partner"), F.greatest("tile", "partner")).agg(
+    cells = placed.groupBy(*_BUCKET, F.least("tile", "partner"), F.greatest("tile", "partner")).agg(
         F.collect_list(F.when(comes_first, F.col("member"))).alias("ones"),
         F.collect_list(F.when(~comes_first, F.col("member"))).alias("others"),
         F.every(F.col("tile") == F.col("partner")).alias("with_itself"),
@@ -135,6 +170,8 @@ def _compare_stack(threshold: float, cells: pa.RecordBatch) -> pa.RecordBatch:
 
     # A pair belongs to the first table in which it shares a bucket, so it is counted once.
     pairs, tables = rows[:, :, None] < columns[:, None, :], cells["table"].to_numpy()[:, None]
+    cliques = members.field("clique").to_numpy()
+    pairs &= cliques[rows][:, :, None] != cliques[columns][:, None, :]
     for earlier in range(tables.max()):
         pairs &= np.where(earlier < tables, codes[rows, earlier], -1)[:, :, None] != codes[columns, earlier][:, None, :]
         if not pairs.any():
@@ -163,6 +200,21 @@ def _roots(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
     return roots
 
 
+def _cosines(ones: pa.Array, others: pa.Array) -> pa.Array:
+    """The cosine of each vector with its equally long partner."""
+    cosines = np.empty(len(ones))
+    for chosen, units in _by_length(ones):
+        cosines[chosen] = np.vecdot(units, _unit_rows(others.filter(chosen)))
+    return pa.array(cosines)
+
+
+def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that occurs, a mask of the vectors that have it, and their :func:`_unit_rows`."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    for length in np.unique(lengths):
+        yield lengths == length, _unit_rows(vectors.filter(lengths == length))
+
+
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
     """Equally long vectors at length 1. Scaling them first keeps their squares from overflowing or vanishing."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
