@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept and th
 Parquet before the next one starts, so a lost executor never costs more than part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.llm.exact_duplicates import drop_copies
@@ -14,6 +16,7 @@ from tillstar.llm.pieces import encode, load_model
 from tillstar.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM
 from tillstar.llm.tables import read_corpus_table
 from tillstar.llm.toxicity import drop_toxic, learn_from_labels
+from tillstar.session import build_session
 from tillstar.sources.tables import table_path
 
 
@@ -61,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -17,6 +17,12 @@ from tillstar.operators.joins import lookup
 from tillstar.operators.ordering import in_order
 
 TURNS_PER_PART = 1000
+# Samples of this key decide where long conversations are cut, so it must stay short however long the texts are.
+_ORDER = {
+    "unnumbered": "int(turn IS NULL)",
+    "number": "turn",
+    "tie_break": "struct(left(role, 32) AS role, left(text, 64) AS opening, xxhash64(role, text) AS rest)",
+}
 
 # A format that can be read back exactly. Only what the assistant says is under the loss mask.
 TAGGED = compile_template(
@@ -47,17 +53,17 @@ def format_conversations(
     lie in that text, in code points with exclusive ends. A conversation is one row, unless it has more than
     ``turns_per_part`` turns. It is then rendered in parts, numbered from 0, whose texts join up to the whole.
 
-    Every row is a turn, repeated rows too. Turns are ordered by number, null last, then by role and text. A null role
-    or text is empty, texts may have any length, and the rows with a null ``conv_id`` are one conversation. Other
-    columns are ignored, and no rows give no rows.
+    Every row is a turn, repeated rows too. Turns are ordered by number, null last; ties go by role, by the text's
+    opening and then by a hash. A null role or text is empty, texts may have any length, and the rows with a null
+    ``conv_id`` are one conversation. Other columns are ignored, and no rows give no rows.
     """
     rows = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    rows = rows.withColumn("unnumbered", F.isnull("turn").cast("int"))
+    rows = rows.withColumns({name: F.expr(sql) for name, sql in _ORDER.items()})
     lengths = rows.groupBy("conv_id").agg(F.count("*").alias("length"))
     long_ones = settle(lengths.where(F.col("length") > turns_per_part))
     rows = lookup(rows, long_ones, ["conv_id"], spread_by="turn", match_nulls=True)
 
-    whole = rows.where(F.isnull("length")).groupBy("conv_id").agg(_messages("unnumbered", "turn"))
+    whole = rows.where(F.isnull("length")).groupBy("conv_id").agg(_messages(*_ORDER))
     parts = whole.withColumns({"part": F.lit(0), "length": F.size("messages"), "n_parts": F.lit(1)})
     if long_turns := long_ones.agg(F.sum("length")).first()[0]:
         parts = parts.unionByName(_split(rows.where(F.isnotnull("length")), long_turns, turns_per_part))
@@ -92,7 +98,7 @@ def _messages(*order: str) -> Column:
 
 def _split(rows: DataFrame, row_count: int, turns_per_part: int) -> DataFrame:
     """Number the turns of long conversations across tasks, and gather them into parts."""
-    ordered = in_order(rows, ["conv_id", "unnumbered", "turn", "role", "text"], row_count)
+    ordered = in_order(rows, ["conv_id", *_ORDER], row_count)
     numbered = ordered.row_number("place", within=["conv_id"]).rows
     part = F.floor((F.col("place") - 1) / turns_per_part).cast("int")
     parts = numbered.groupBy("conv_id", "length", part.alias("part")).agg(_messages("place"))

@@ -5,7 +5,7 @@ broadcast, so the tasks that read the losing copies drop them on the spot. All o
 where no group holds more than 1 / (counters + 1) of the rows.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.frames import ROW, boxed, field, settle, text_digest, unboxed
@@ -30,13 +30,12 @@ def mark_copies(
     """
     digests = _digests(docs, id_column, text_column)
     rows = digests.join(_winners(digests, counters), "digest", "left")
-    beaten = _is_beaten(F.col("id"))
-    group = Window.partitionBy("digest")
-    decided = rows.where(beaten).select("id", "winner", "copies", F.lit(False), "digest")
-    shuffled = rows.where(~beaten).select(
+    is_frequent, group = F.isnotnull("copies"), Window.partitionBy("digest")
+    decided = rows.where(is_frequent).selectExpr("id", "winner.id", "copies", "entry = winner.entry", "digest")
+    shuffled = rows.where(~is_frequent).select(
         "id",
         F.max("id").over(group),
-        F.coalesce("copies", F.count("*").over(group)),
+        F.count("*").over(group),
         F.row_number().over(group.orderBy(F.desc("id"))) == 1,
         "digest",
     )
@@ -51,11 +50,14 @@ def drop_copies(
     rows = boxed(docs).withColumn("digest", text_digest(field(text_column))).join(winners, "digest", "left")
     others = F.to_json(F.col(ROW).dropFields(f"`{text_column}`"))
     rank = F.row_number().over(Window.partitionBy("digest").orderBy(field(id_column).desc(), others))
-    return unboxed(rows.where(~_is_beaten(field(id_column))).withColumn("rank", rank).where("rank = 1"))
+    contenders = rows.where(F.isnull("copies") | field(id_column).eqNullSafe(F.col("winner.id")))
+    return unboxed(contenders.withColumn("rank", rank).where("rank = 1"))
 
 
 def _digests(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    return settle(boxed(docs).select(field(id_column).alias("id"), text_digest(field(text_column)).alias("digest")))
+    """Each row's ``id`` and ``digest``, and an ``entry`` number that tells repeated rows apart."""
+    columns = (field(id_column), text_digest(field(text_column)), F.monotonically_increasing_id())
+    return settle(boxed(docs).select(*columns).toDF("id", "digest", "entry"))
 
 
 def _winners(digests: DataFrame, counters: int | None) -> DataFrame:
@@ -63,9 +65,6 @@ def _winners(digests: DataFrame, counters: int | None) -> DataFrame:
     counters = counters or max(MIN_COUNTERS, shuffle_partitions(digests.sparkSession))
     candidates = misra_gries(digests, "digest", counters).select(F.col("key").alias("digest"))
     frequent = digests.join(F.broadcast(candidates), "digest", "left_semi")
-    verified = frequent.groupBy("digest").agg(F.max("id").alias("winner"), F.count("*").alias("copies"))
+    winner = F.max(F.struct("id", "entry")).alias("winner")
+    verified = frequent.groupBy("digest").agg(winner, F.count("*").alias("copies"))
     return F.broadcast(settle(verified.where("copies > 1")))
-
-
-def _is_beaten(row_id: Column) -> Column:
-    return F.col("copies").isNotNull() & ~row_id.eqNullSafe(F.col("winner"))
