@@ -15,13 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.errors import DataError
 from tillstar.llm.batches import list_array, matrix_rows, offsets_of, run_starts, slices, text_slices, with_computed
 from tillstar.llm.frames import boxed, field, settle, unboxed
-from tillstar.operators.groups import top_per_group
 
 UNDETERMINED = "und"
 FEATURE_BITS = 16
@@ -168,10 +167,16 @@ def _inverse_document_frequencies(rows: DataFrame, vectoriser: _Vectoriser) -> n
 
 
 def _sample(rows: DataFrame, size: int) -> DataFrame:
-    """Each language's ``size`` distinct texts with the smallest hashes. No other text is shuffled."""
-    keyed = rows.withColumn("key", F.xxhash64("text"))
-    smallest = top_per_group(keyed.select("lang", "key").distinct(), ["lang"], [F.col("key")], size, "rank")
-    limits = settle(smallest.groupBy("lang").agg(F.max("key").alias("limit")))
+    """Each language's distinct texts with the smallest hashes, ``size`` at most. No other text is shuffled.
+
+    The cut is read from a histogram of the hashes in bands that widen by 4% each, so no language is ever sorted.
+    """
+    keyed = rows.withColumn("key", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    bands = keyed.groupBy("lang", F.floor(25 * F.log1p("key")))
+    counted = bands.agg(F.count_distinct("key").alias("texts"), F.min("key").alias("low"), F.max("key").alias("high"))
+    fits = F.sum("texts").over(Window.partitionBy("lang").orderBy("low")) <= size
+    limit = F.coalesce(F.max(F.when(F.col("fits"), F.col("high"))), F.min("low")).alias("limit")
+    limits = settle(counted.withColumn("fits", fits).groupBy("lang").agg(limit))
     if (languages := limits.count()) > MAX_LANGUAGES:
         raise DataError(f"the labels name {languages} languages, and a model can hold {MAX_LANGUAGES}")
     return keyed.join(F.broadcast(limits), "lang").where("key <= limit").dropDuplicates(["lang", "key"])
