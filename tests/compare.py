@@ -2,6 +2,7 @@
 
 import io
 import math
+import uuid
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -29,6 +30,20 @@ def plan_of(df):
     return printed.getvalue()
 
 
+def executed_plans(spark, make_frame):
+    """The plans of all that runs while a frame is made and computed, its stored steps included."""
+    label = uuid.uuid4().hex
+    spark.sparkContext.setJobDescription(label)
+    try:
+        make_frame().write.format("noop").mode("overwrite").save()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    history = spark._jsparkSession.sharedState().statusStore().executionsList()
+    executions = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(history)
+    return [execution.physicalPlanDescription() for execution in executions if execution.description() == label]
+
+
 def rows_of(df, *columns):
     """The rows as tuples, in a fixed order."""
     return in_fixed_order((df.select(*columns) if columns else df).collect())

@@ -5,7 +5,7 @@ import threading
 
 import pytest
 
-from tests.compare import assert_matches_sql, plan_of, rows_of
+from tests.compare import assert_matches_sql, executed_plans, plan_of, rows_of
 from tests.samples import table, upload
 from tillstar.operators.joins import estimated_bytes
 from tillstar.preparation.cleaning import clean
@@ -107,22 +107,19 @@ def test_copies_of_one_event_are_dropped_without_python(spark, tmp_path, capsys)
 @pytest.mark.parametrize(
     ("name", "source", "scans"),
     [
-        ("etl_star_all_purchases", "raw_purchases", 5),
+        ("etl_star_all_purchases", "raw_purchases", 4),
         ("flat_customer_table", "raw_purchases", 4),
         ("dashboard_refresh", "fact_purchases", 3),
-        ("rfm_segments", "clv_cents", 4),
+        ("rfm_segments", "clv_cents", 2),
     ],
 )
 def test_number_of_passes_over_the_largest_input(spark, small_data, name, source, scans):
-    history = spark._jsparkSession.sharedState().statusStore()
-    spark.sparkContext.setJobDescription(name)
-    QUERIES[name](spark, small_data).write.format("noop").mode("overwrite").save()
-    spark.sparkContext.setJobDescription(None)
-    spark._jsc.sc().listenerBus().waitUntilEmpty()
-    executions = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(history.executionsList())
-    plans = (execution.physicalPlanDescription() for execution in executions if execution.description() == name)
+    # An adaptive plan would list a scan both as first planned and as run.
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plans = executed_plans(spark, lambda: QUERIES[name](spark, small_data))
     nodes = (node for plan in plans for node in plan.split("\n\n"))
-    assert 0 < sum("ReadSchema" in node and source in node for node in nodes) <= scans
+    read = [columns for node in nodes if source in node for columns in scanned_columns(node)]
+    assert len(read) == scans, read
 
 
 def test_large_customer_tables_are_joined_after_aggregating_and_without_salt(spark, small_data):
