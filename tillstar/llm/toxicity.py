@@ -24,6 +24,7 @@ from tillstar.llm.frames import ROW, boxed, field, or_empty, settle, unboxed
 from tillstar.llm.hashing import span_hashes, split_words
 from tillstar.llm.pu_learning import SparseRows, fit_nnpu, sigmoid
 
+MAX_EXAMPLES = 5000
 STEM_BYTES = range(4, 9)
 MAX_CANDIDATES = 300_000
 MAX_TERMS = 2048
@@ -68,19 +69,20 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, *, text_
     return unboxed(scored.where(F.col("score") < threshold).select(ROW))
 
 
-def learn_from_labels(docs: DataFrame, labels: DataFrame, **limits: int) -> ToxicityModel:
+def learn_from_labels(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """:func:`train_toxicity` on ``docs`` (``doc_id``, ``text``), some of which ``labels`` marks as ``toxic`` 1 or 0.
 
-    Documents marked 1 are the examples. Marks of 0 serve only to estimate the prior, so the labelled documents should
-    be a random sample. Null marks, null ids and ids without a document are ignored; of several marks, 1 wins.
+    A hash sample of at most ``max_examples`` documents marked 1 are the examples. Marks of 0 serve only to estimate the
+    prior, so the labelled documents should be a random sample. Null marks, null ids and ids without a document are
+    ignored; of several marks, 1 wins.
     """
     marks = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     marks = settle(marks.join(docs.select("doc_id"), "doc_id", "left_semi"))
     toxic, labelled = marks.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
     # Too high a prior lets clean texts be flagged at no cost, so the estimate is lowered by two standard errors.
     prior = toxic / labelled / (1 + 2 / math.sqrt(toxic)) if toxic else 0.0
-    examples = docs.join(marks.where("toxic = 1").select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
-    return train_toxicity(examples, docs, prior, **limits)
+    chosen = marks.where("toxic = 1").orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    return train_toxicity(docs.join(F.broadcast(chosen), "doc_id", "left_semi"), docs, prior, max_examples=max_examples)
 
 
 def train_toxicity(
@@ -88,7 +90,7 @@ def train_toxicity(
     unlabelled: DataFrame,
     prior: float,
     *,
-    max_examples: int = 5000,
+    max_examples: int = MAX_EXAMPLES,
     shard_rows: int = 25_000,
     text_column: str = "text",
 ) -> ToxicityModel:
@@ -137,16 +139,24 @@ def _uses(texts: DataFrame, terms: pd.Index | None = None) -> DataFrame:
     """Each ``term`` with the ``documents`` that have it and its ``uses``: any term, or just the given ones."""
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            index, counts = _count_terms(batch["text"], terms)
-            documents = np.bincount(counts.column, minlength=len(index))
-            uses = np.bincount(counts.column, np.minimum(counts.value, MAX_USES), len(index)).astype(np.int64)
-            yield pa.record_batch({"term": index.to_numpy(), "documents": documents, "uses": uses}).filter(uses > 0)
+        counted = (_count_terms(batch["text"], terms) for batch in slices(batches, "text"))
+        if terms is None:
+            yield from (_totals(found, [counts]) for found, counts in counted)
+        else:
+            yield _totals(terms, (counts for _, counts in counted))
 
     tallies = texts.mapInArrow(tally, "term long, documents long, uses long")
     return tallies.groupBy("term").agg(F.sum("documents").alias("documents"), F.sum("uses").alias("uses"))
 
 
+def _totals(terms: pd.Index, parts: Iterable[SparseRows]) -> pa.RecordBatch:
+    documents, uses = np.zeros((2, len(terms)), np.int64)
+    for counts in parts:
+        np.add.at(documents, counts.column, 1)
+        np.add.at(uses, counts.column, np.minimum(counts.value, MAX_USES))
+    return pa.record_batch({"term": terms.to_numpy(), "documents": documents, "uses": uses}).filter(uses > 0)
+
+
 def _count_terms(texts: pa.Array, terms: pd.Index | None) -> tuple[pd.Index, SparseRows]:
     """The given ``terms``, or else all that occur, and how often each text has each of them."""
     words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " "), _WORD_BYTES)
