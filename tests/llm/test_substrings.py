@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tests.compare import rows_of
-from tests.llm.corpus import DOCS, random_text, with_clashing_columns, words_of
+from tests.llm.corpus import DOCS, assert_query_matches_sql, random_text, with_clashing_columns, words_of
 from tillstar.errors import RequestError
 from tillstar.llm.queries import substring_dedup
 from tillstar.llm.substrings import remove_repeated_passages
@@ -84,3 +84,7 @@ def test_query_digests_the_kept_words(spark, medium_data):
     kept = kept_by_brute_force(rows, 20)
     expected = [(doc_id, hashlib.sha256(" ".join(words).encode()).hexdigest()) for doc_id, words in kept.items()]
     assert rows_of(substring_dedup(spark, medium_data), "doc_id", "kept_sha256") == expected
+
+
+def test_query_matches_its_sql(spark, small_data):
+    assert_query_matches_sql(spark, substring_dedup, small_data)

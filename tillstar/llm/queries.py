@@ -38,7 +38,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the words that it loses as repeats of 20-word windows, and a digest of those that stay."""
     cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), window=20)
     kept_words = F.array_join(F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0), " ")
-    return cut.select("doc_id", "n_words", "n_removed", text_digest(kept_words).alias("kept_sha256"), "removed_spans")
+    return cut.select("doc_id", "n_words", "n_removed", text_digest(kept_words).alias("kept_sha256"))
 
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
