@@ -35,4 +35,5 @@ def test_links_that_bypass_the_leader_are_found_across_tiles(spark):
     members = [(number, node) for number, bucket in enumerate(buckets) for node in bucket]
     found = group_similar(spark.createDataFrame(members, "bucket long, node long"), comparison, tile_side=7)
     pairs = (pair for bucket in buckets for pair in itertools.combinations(bucket, 2))
-    assert rows_of(found) == expected_rows(values, [(a, b) for a, b in pairs if abs(values[a] - values[b]) <= 1])
+    links = [(one, other) for one, other in pairs if abs(values[one] - values[other]) <= 1]
+    assert rows_of(found.where("node != component"), "node", "component") == expected_rows(values, links)

@@ -4,12 +4,14 @@ import itertools
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.llm.corpus import DOCS, edited, random_text, smallest_connected, with_clashing_columns
-from tillstar.llm.fuzzy_lines import remove_repeated_lines, simhash
+from tillstar.llm.fuzzy_lines import remove_repeated_lines
 from tillstar.llm.queries import fuzzy_line_dedup
+from tillstar.llm.simhash import simhash
 
 
 def fingerprints_bit_by_bit(spark, lines):
@@ -32,11 +34,11 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def test_fingerprints_are_majority_votes_at_every_lane_width(spark):
-    sizes = [1, 2, 126, 127, 128, 32_767, 32_768]
-    lines = [" ".join(f"w{number}" for number in range(size)) for size in sizes]
-    frame = spark.createDataFrame(list(zip(range(7), lines, sizes)), "node long, line string, max_words int")
-    found = [bits_of(longs) for _, longs in rows_of(simhash(frame, 256))]
+@pytest.mark.parametrize("lane_bits", [16, 32])
+def test_fingerprints_are_majority_votes_at_every_lane_width(spark, lane_bits):
+    lines = [" ".join(f"w{number}" for number in range(size)) for size in (1, 2, 3, 4, 128, 32_767)]
+    frame = spark.createDataFrame(list(enumerate(map(str.split, ["", *lines]))), "node long, words array<string>")
+    found = [bits_of(longs) for _, longs in rows_of(simhash(frame, 256, lane_bits))]
     assert np.array_equal(found, fingerprints_bit_by_bit(spark, lines))
 
 
@@ -83,6 +85,14 @@ def test_a_footer_with_many_variants_and_a_very_long_document(spark):
     assert sum(removed.values()) >= 490
 
 
+def test_very_long_lines_are_verified_also_when_an_insertion_shifts_them(spark):
+    huge, long = random_text(100_000, seed=1, vocabulary=10**9), random_text(3000, seed=2)
+    shifted = " ".join([*long.split()[-300:], long])
+    rows = list(enumerate([huge, edited(huge, 20, seed=3), long, shifted]))
+    removed = rows_of(remove_repeated_lines(spark.createDataFrame(rows, DOCS)), "doc_id", "n_removed")
+    assert removed == [(0, 0), (1, 1), (2, 0), (3, 1)]
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(spark.createDataFrame([], DOCS)).collect() == []
 

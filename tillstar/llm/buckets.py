@@ -34,7 +34,11 @@ class Comparison:
 
 
 def group_similar(members: DataFrame, comparison: Comparison, tile_side: int = TILE_SIDE) -> DataFrame:
-    """The :func:`connected_components` of the links among ``members``, which are rows of ``bucket`` and ``node``."""
+    """Link ``members``, which are rows of ``bucket`` and ``node``.
+
+    Returns the loaded rows of the nodes that share a bucket, each with its ``component``: the smallest node that is
+    connected to it.
+    """
     shared = settle(without_lone_keys(members, ["bucket"], spread_by="node", size="size"))
     # The original of a family shares the most buckets with its variants, so it makes the best leader.
     nodes = shared.groupBy("node").agg(F.sum("size").alias("company"))
@@ -47,7 +51,8 @@ def group_similar(members: DataFrame, comparison: Comparison, tile_side: int = T
     placed = followers.where("size > 2").join(groups, "node", "left")
     placed = placed.select("bucket", "node", F.coalesce("component", "node").alias("group"))
     remaining = _pairs_across_groups(placed, items.select("node", "sketch"), comparison, tile_side)
-    return connected_components(groups.union(_verified(remaining, items, comparison)))
+    groups = connected_components(groups.union(_verified(remaining, items, comparison)))
+    return items.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def hamming_distance(one: Column, other: Column, bits: int) -> Column:

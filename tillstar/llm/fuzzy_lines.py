@@ -6,7 +6,7 @@ share a block are verified by edit similarity, and each connected group keeps it
 """
 
 import string
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillstar.errors import RequestError
 from tillstar.llm.buckets import Comparison, group_similar, hamming_distance
 from tillstar.llm.frames import ROW, boxed, field, settle, unboxed
+from tillstar.llm.simhash import simhash
 
 BLOCK_BITS = 32
 # Unrelated lines differ in half of their bits, and lines with four words of five in common in a fifth.
@@ -23,6 +24,10 @@ _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 # The second class adds only the space. It lists the ASCII letters and digits too, which Java then skips in a fast loop.
 _PHRASE = f"(?:[{_WORD_CHARACTERS}][{string.ascii_lowercase}{string.digits} ]*+)++"
 _FIRST_SYMBOL, _SYMBOLS = 0x10000, 0x100000
+# A line of up to this size has fewer than 2^15 words.
+_NARROW_LANE_BYTES = 65_000
+_SKETCH_WORDS = 32
+_STRETCH_WORDS = 500
 
 
 def remove_repeated_lines(
@@ -50,48 +55,42 @@ def remove_repeated_lines(
     row_id, text = field(id_column), field(text_column)
     document = F.struct(row_id.isNull().alias("no_id"), row_id.alias("id"), F.xxhash64(text).alias("variant"))
     rows = boxed(docs).withColumn("document", document)
+    texts = rows.select("document", text.alias("text"))
 
-    lines = settle(_distinct_lines(rows.select("document", text.alias("text"))))
-    fingerprints = settle(simhash(lines, bits))
+    lines = settle(_distinct_lines(texts, bits).withColumn("node", F.monotonically_increasing_id()))
     comparison = Comparison(
-        load=lambda nodes: _spelled(_join_few(lines, _join_few(fingerprints, nodes, "node"), "node")),
-        plausible=lambda one, other: hamming_distance(one, other, bits) <= MAX_DIFFERING_SHARE * bits,
-        similar=partial(_edit_similar, min_similarity),
+        load=lambda nodes: _spelled(_join_few(lines, nodes, "node"), texts),
+        plausible=partial(_plausible, bits, min_similarity),
+        similar=partial(_similar, min_similarity),
     )
-    groups = group_similar(_blocks(fingerprints, bits), comparison)
-    placed = _join_few(lines.select("node", "first"), groups, "node", "left")
-    winners = placed.groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first")).select("first.*")
-    wanted = settle(winners.groupBy("document").agg(F.collect_list("number").alias("wanted")))
+    grouped = group_similar(_blocks(lines, bits), comparison)
+    firsts = grouped.groupBy("component").agg(F.min_by("node", F.struct("document", "number")).alias("node"))
+    lost = grouped.join(firsts, "node", "left_anti").selectExpr("document", "number AS lost")
+    numbers = F.array_except(F.collect_list("number"), F.collect_list("lost")).alias("wanted")
+    wanted = settle(lines.unionByName(lost, allowMissingColumns=True).groupBy("document").agg(numbers))
     return _keep_lines(_join_few(rows, wanted, "document", "left"), text_column)
 
 
-def normalised(line: Column | str) -> Column:
-    """The runs of letters and digits in ``line``, in lower case and separated by one or more spaces."""
-    return F.array_join(F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0), " ")
+def _words(line: Column | str) -> Column:
+    """The runs of letters and digits in ``line``, in lower case, with empty texts among them."""
+    return F.split(F.array_join(F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0), " "), " ")
 
 
-def simhash(lines: DataFrame, bits: int) -> DataFrame:
-    """``node`` and ``fingerprint``, an array of longs, for rows of ``node``, a normalised ``line`` and ``max_words``.
-
-    Each bit is the majority vote of that bit in the hashes of the line's distinct words. The votes for several bits
-    are counted in the lanes of one long. The lanes are as narrow as the line's length allows, which changes no bit.
-    """
-    tiers, shorter = [], 0
-    for lane_bits in (8, 16, 32):
-        most_votes = 2 ** (lane_bits - 1) - 1
-        fitting = lines.where(F.col("max_words").between(shorter + 1, most_votes))
-        tiers.append(_simhash_in_lanes(fitting, bits, lane_bits))
-        shorter = most_votes
-    return reduce(DataFrame.union, tiers)
+def _distinct_lines(texts: DataFrame, bits: int) -> DataFrame:
+    """The ``fingerprint`` of each distinct line that has a word, and the ``document`` and ``number`` it first has."""
 
+    def of_size(fewest_bytes: int, most_bytes: int, lane_bits: int) -> DataFrame:
+        long_enough = texts.where(F.octet_length("text") >= fewest_bytes)
+        lines = long_enough.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+        fitting = lines.where(F.octet_length("line").between(fewest_bytes, most_bytes))
+        # The votes are grouped by the two halves of this digest as well, so they need no shuffle of their own.
+        copies = fitting.groupBy(*(F.xxhash64(F.lit(half), "line").alias(f"digest{half}") for half in range(2)))
+        firsts = copies.agg(F.min(F.struct("document.*", "number")).alias("first"), F.any_value("line").alias("line"))
+        words = F.array_except(_words("line"), F.lit([""])).alias("words")
+        return simhash(firsts.select("digest0", "digest1", "first.*", words), bits, lane_bits)
 
-def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """Each distinct ``line``, normalised, with a ``node`` number, its ``max_words`` and where it occurs ``first``."""
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    firsts = lines.groupBy("line").agg(F.min(F.struct("document", "number")).alias("first"))
-    numbered = firsts.select(F.monotonically_increasing_id().alias("node"), normalised("line").alias("line"), "first")
-    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
-    return numbered.where("line != ''").withColumn("max_words", spaces + 1)
+    lines = of_size(1, _NARROW_LANE_BYTES, 16).union(of_size(_NARROW_LANE_BYTES + 1, 2**31 - 1, 32))
+    return lines.select(F.struct(*texts.select("document.*").columns).alias("document"), "number", "fingerprint")
 
 
 def _join_few(many: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -99,25 +98,6 @@ def _join_few(many: DataFrame, few: DataFrame, key: str, how: str = "inner") ->
     return many.join(few.hint("shuffle_hash"), key, how)
 
 
-def _simhash_in_lanes(lines: DataFrame, bits: int, lane_bits: int) -> DataFrame:
-    parts, shifts = range(bits // 64), range(lane_bits)
-    ones = f"{sum(1 << lane for lane in range(0, 64, lane_bits))}L"
-    words = lines.select("node", F.explode(F.array_distinct(F.split("line", " "))).alias("word")).where("word != ''")
-    hashes = words.selectExpr("node", *(f"xxhash64(xxhash64(word), {part}) AS hash_{part}" for part in parts))
-    counts = (
-        f"sum(shiftright(hash_{part}, {shift}) & {ones}) AS votes_{part}_{shift}" for part in parts for shift in shifts
-    )
-    # With this head start, a lane reaches its second highest bit just when more than half of the words voted for it.
-    head_start = f"({2 ** (lane_bits - 2) - 1} - count(*) DIV 2) * {ones} AS head_start"
-    votes = hashes.groupBy("node").agg(*map(F.expr, (head_start, *counts)))
-
-    def majority(part: int, shift: int) -> str:
-        return f"shiftleft(shiftright(votes_{part}_{shift} + head_start, {lane_bits - 2}) & {ones}, {shift})"
-
-    longs = (" | ".join(majority(part, shift) for shift in shifts) for part in parts)
-    return votes.selectExpr("node", f"array({', '.join(longs)}) AS fingerprint")
-
-
 def _blocks(fingerprints: DataFrame, bits: int) -> DataFrame:
     """A ``bucket`` for each block of each fingerprint, made of the block's number and its bits."""
     keys = (
@@ -127,14 +107,37 @@ def _blocks(fingerprints: DataFrame, bits: int) -> DataFrame:
     return fingerprints.selectExpr(f"explode(array({', '.join(keys)})) AS bucket", "node")
 
 
-def _spelled(lines: DataFrame) -> DataFrame:
-    """Write each word as one of a million characters, so that Spark's ``levenshtein`` counts edits of words."""
+def _spelled(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch some lines again, each word as one of a million characters, so that ``levenshtein`` counts word edits."""
+    wanted = lines.groupBy("document").agg(F.collect_list(F.struct("node", "number", "fingerprint")).alias("wanted"))
+    split = _join_few(texts, wanted, "document").withColumn("lines", F.split("text", "\n"))
+    found = split.select("document", "lines", F.inline("wanted")).withColumn("line", F.get("lines", "number"))
+    found = found.drop("lines").dropDuplicates(["document", "node"])
     code_points = F.transform(
-        F.array_remove(F.split("line", " "), ""),
+        F.array_remove(_words("line"), ""),
         lambda word: F.lpad(F.hex(_FIRST_SYMBOL + F.pmod(F.xxhash64(word), _SYMBOLS)), 8, "0"),
     )
-    content = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
-    return lines.select("node", F.col("fingerprint").alias("sketch"), content.alias("content"))
+    spelled = found.withColumn("content", F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32"))
+    short = F.when(F.length("content") <= _SKETCH_WORDS, F.col("content")).alias("short")
+    return spelled.select("node", "document", "number", F.struct("fingerprint", short).alias("sketch"), "content")
+
+
+def _plausible(bits: int, min_similarity: float, one: Column, other: Column) -> Column:
+    """Short lines of one pattern crowd into the same buckets, so their sketches are enough to verify them."""
+    close = hamming_distance(one["fingerprint"], other["fingerprint"], bits) <= MAX_DIFFERING_SHARE * bits
+    return close & F.coalesce(_edit_similar(min_similarity, one["short"], other["short"]), F.lit(True))
+
+
+def _similar(min_similarity: float, one: Column, other: Column) -> Column:
+    """Edit similarity costs the square of the length, so long lines first try an upper bound, stretch by stretch."""
+    longer = F.greatest(F.length(one), F.length(other))
+    starts = F.sequence(F.lit(1), longer, F.lit(_STRETCH_WORDS))
+
+    def add_edits(edits: Column, start: Column) -> Column:
+        return edits + F.levenshtein(*(F.substring(line, start, _STRETCH_WORDS) for line in (one, other)))
+
+    surely = (longer > _STRETCH_WORDS) & (F.aggregate(starts, F.lit(0), add_edits) < longer * (1 - min_similarity) - 1)
+    return surely | _edit_similar(min_similarity, one, other)
 
 
 def _edit_similar(min_similarity: float, one: Column, other: Column) -> Column:

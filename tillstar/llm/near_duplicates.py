@@ -116,7 +116,8 @@ def _classes(rows: DataFrame, text_column: str, resemblance: Resemblance) -> Dat
         load, partial(_may_reach, resemblance.threshold), lambda *pair: overlap(*pair) >= resemblance.threshold
     )
     groups = group_similar(nodes.select(F.explode("bands").alias("bucket"), "node"), comparison)
-    placed = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    placed = nodes.join(groups.select("node", "component"), "node", "left")
+    placed = placed.withColumn("group", F.coalesce("component", "node"))
     first = F.min(F.struct(F.isnull("id"), "id", "digest"))
     classes = placed.groupBy("group").agg(
         first["id"].alias("class_id"), first["digest"].alias("class_digest"), F.sum("copies").alias("class_size")
