@@ -21,6 +21,9 @@ def slices(batches: Iterable[pa.RecordBatch], column: str | int, size: int = SLI
         measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
         for start, stop in runs_of_size(measure(values).fill_null(0).to_numpy() + _ROW_SIZE, size):
             yield batch.slice(start, stop - start)
+    # A worker outlives its task, and its allocators would hold on to their peak for the rest of the application.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:

@@ -11,7 +11,7 @@ from tillstar.llm.batches import binary_array, expand, list_array, offsets_of, r
 from tillstar.llm.transducers import Arcs, Lexicon, MergeFilter, Rewriter
 
 SPACE_MARK = "▁"
-_LATTICE_BYTES = 1 << 17
+_LATTICE_BYTES = 1 << 16
 
 
 @dataclass(frozen=True, eq=False)

@@ -24,7 +24,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 UNKNOWN_PENALTY = 10.0
 
 # A word that repeats within this much text is solved once.
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def encode(
