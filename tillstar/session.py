@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many steps generate more classes than the default cache holds, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
