@@ -106,7 +106,7 @@ class Ordered:
         starts = self._offsets({"rows": F.count("*")})["rows"] if len(self.ranges) > 1 else [0]
         numbers = {bisect.bisect_right(starts, position) - 1 for position in positions}
         wanted = reduce(operator.or_, map(self.ranges.holds, numbers))
-        candidates = self._placed.where(wanted) if len(self.ranges) > 1 else self.ranges.distribute(self._input)
+        candidates = self.ranges.distribute(self._input.where(wanted))
         range_start = F.expr(f"map({', '.join(f'{number}, {starts[number]}L' for number in numbers)})[{RANGE}]")
         position = range_start + F.row_number().over(self._inside_range(())) - 1
         found = candidates.withColumn("_position", position).where(F.col("_position").isin(positions))

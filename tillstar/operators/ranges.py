@@ -4,10 +4,13 @@ The bounds come from a sample and become literals of the plan, so a recomputed p
 ranges. They affect how evenly work is spread, never a result.
 """
 
+import itertools
+import json
 import math
+import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,8 +76,14 @@ class KeyRanges:
 
     def holds(self, number: int) -> Column:
         """Whether a row lies in the range with this number."""
-        above = self.key > self.literal(self.bounds[number - 1]) if number > 0 else F.lit(True)
-        return above & (self.key <= self.literal(self.bounds[number])) if number < len(self.bounds) else above
+        lower, upper = self.bounds[max(number - 1, 0) : number], self.bounds[number : number + 1]
+        tests = [*(self.key > self.literal(key) for key in lower), *(self.key <= self.literal(key) for key in upper)]
+        if lower and upper:
+            # Leading columns on which both bounds agree rule most rows out before any struct is built.
+            low, high = (json.loads(key, parse_float=str) for key in lower + upper)
+            fixed = itertools.takewhile(lambda name: low.get(name) == high.get(name), self.key_type.names)
+            tests = [*(F.col(name).eqNullSafe(self.literal(upper[0])[name]) for name in fixed), *tests]
+        return reduce(operator.and_, tests, F.lit(True))
 
     def literal(self, key: str) -> Column:
         """A key, given as JSON, as a constant."""
