@@ -5,7 +5,6 @@ pigeonhole principle, fingerprints that differ in fewer bits than there are bloc
 share a block are verified by edit similarity, and each connected group keeps its first occurrence.
 """
 
-import string
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +20,8 @@ BLOCK_BITS = 32
 MAX_DIFFERING_SHARE = 1 / 3
 
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
-# The second class adds only the space. It lists the ASCII letters and digits too, which Java then skips in a fast loop.
-_PHRASE = f"(?:[{_WORD_CHARACTERS}][{string.ascii_lowercase}{string.digits} ]*+)++"
+# The second class adds only the space. It lists the word characters of Latin-1 too, which Java skips in a fast loop.
+_PHRASE = f"(?:[{_WORD_CHARACTERS}][{''.join(filter(str.isalnum, map(chr, range(256))))} ]*+)++"
 _FIRST_SYMBOL, _SYMBOLS = 0x10000, 0x100000
 # A line of up to this size has fewer than 2^15 words.
 _NARROW_LANE_BYTES = 65_000
@@ -67,7 +66,9 @@ def remove_repeated_lines(
     firsts = grouped.groupBy("component").agg(F.min_by("node", F.struct("document", "number")).alias("node"))
     lost = grouped.join(firsts, "node", "left_anti").selectExpr("document", "number AS lost")
     numbers = F.array_except(F.collect_list("number"), F.collect_list("lost")).alias("wanted")
-    wanted = settle(lines.unionByName(lost, allowMissingColumns=True).groupBy("document").agg(numbers))
+    # Spark sorts these rows, and does so much faster by a leading number than by a struct alone.
+    by_document = lines.unionByName(lost, allowMissingColumns=True).groupBy("document.variant", "document")
+    wanted = settle(by_document.agg(numbers).select("document", "wanted"))
     return _keep_lines(_join_few(rows, wanted, "document", "left"), text_column)
 
 
