@@ -71,7 +71,7 @@ def embedding_duplicates(
     members = nodes.select("node", F.size("vector").alias("length"), F.posexplode("codes").alias("table", "code"))
     shared = settle(without_lone_keys(members, _BUCKET, spread_by="node", size="size"))
     cliques = settle(_cliques(shared, nodes, threshold, tile_vectors))
-    cells = _cells(shared.join(cliques.select("node", "clique"), "node", "left"), nodes, tile_vectors)
+    cells = _cells(settle(shared.join(cliques.select("node", "clique"), "node", "left")), nodes, tile_vectors)
     found = cells.mapInArrow(functools.partial(_compare_cells, threshold), "node long, root long, links long")
     sizes = cliques.groupBy("clique").agg(F.sum("copies").alias("rows"))
     in_cliques = lookup(cliques, sizes, ["clique"], spread_by="node").selectExpr("node", "clique", "rows - copies")
