@@ -71,7 +71,7 @@ class _Vectoriser:
 
     def unit_vectors(self, texts: pa.Array) -> _Vectors:
         counts = self.counts(texts)
-        weights, rows = (1 + np.log(counts.values)) * self.idf[counts.features], counts.rows()
+        weights, rows = counts.values * self.idf[counts.features], counts.rows()
         return counts._replace(values=(weights / np.sqrt(np.bincount(rows, weights**2))[rows]).astype(np.float32))
 
 
