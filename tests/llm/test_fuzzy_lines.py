@@ -1,6 +1,7 @@
 """Fuzzy line deduplication against bit-by-bit fingerprints and a comparison of all pairs of lines."""
 
 import itertools
+import random
 import re
 
 import numpy as np
@@ -45,14 +46,12 @@ def test_fingerprints_are_majority_votes_at_every_lane_width(spark, lane_bits):
 def test_keeps_what_comparing_all_pairs_keeps(spark, either_size):
     originals = [random_text(size, seed=size) for size in (8, 20, 40, 60, 150)]
     lines = [edited(line, changes, seed) for line in originals for seed, changes in enumerate([0, 0, 1, 1, 1, 2, 3, 7])]
-    # These have the fingerprint of an original, but are many edits away from it.
+    # These have the words of an original, but are many edits away from it.
     lines += [" ".join(reversed(line.split())) for line in lines[24:28]]
-    prints = fingerprints_bit_by_bit(spark, lines)
 
     def linked(one, other):
-        equal, words = prints[one] == prints[other], (lines[one].split(), lines[other].split())
-        close = equal.reshape(8, 32).all(axis=1).any() and equal.mean() >= 2 / 3
-        return close and 5 * edit_distance(*words) <= max(map(len, words))
+        words = lines[one].split(), lines[other].split()
+        return 5 * edit_distance(*words) <= max(map(len, words))
 
     links = [pair for pair in itertools.combinations(range(len(lines)), 2) if linked(*pair)]
     firsts = sorted(set(smallest_connected(range(len(lines)), links).values()))
@@ -62,6 +61,37 @@ def test_keeps_what_comparing_all_pairs_keeps(spark, either_size):
     assert len(firsts) < len(set(lines)) - 8
 
 
+def test_every_pair_at_the_threshold_is_found_and_none_beyond_it(spark):
+    pairs = []
+    for size, first, kind in itertools.product((5, 10, 20, 50, 200), range(5), ("replaced", "dropped", "beyond")):
+        # The edits lie evenly apart and hit the longest words, which spoils as many keys as edits can.
+        words = [f"p{len(pairs)}w{place}" + "long" * 3 * (place % 5 == first) for place in range(size)]
+        copy = [word if "long" not in word else "" if kind == "dropped" else f"{word}er" for word in words]
+        if kind == "beyond":
+            copy[first - 1] += "extra"
+        pairs.append((" ".join(words) + "\n" + " ".join(copy), int(kind != "beyond")))
+    texts, expected = zip(*pairs)
+    cut = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), DOCS))
+    assert rows_of(cut, "doc_id", "n_removed") == list(enumerate(expected))
+
+
+@pytest.mark.parametrize("percent", [40, 60, 80, 100])
+def test_no_link_is_missed_at_any_similarity_when_words_repeat(spark, percent):
+    draw, lines = random.Random(percent), []
+    for family in range(150):
+        vocabulary = [f"f{family}" + "x" * length for length in range(6)]
+        original = draw.choices(vocabulary, k=draw.randint(1, 40))
+        copy = list(original)
+        for _ in range(draw.randint(0, len(original) * (110 - percent) // 40)):
+            place = draw.randrange(len(copy) + 1)
+            copy[place : place + draw.randint(0, 1)] = draw.choices(vocabulary, k=draw.randint(0, 1))
+        lines.append((original, copy or original))
+    expected = [int(100 * edit_distance(*pair) <= (100 - percent) * max(map(len, pair))) for pair in lines]
+    rows = [(doc_id, f"{' '.join(one)}\n{' '.join(other)}.") for doc_id, (one, other) in enumerate(lines)]
+    cut = remove_repeated_lines(spark.createDataFrame(rows, DOCS), percent / 100)
+    assert rows_of(cut, "doc_id", "n_removed") == list(enumerate(expected))
+
+
 def test_nulls_blank_lines_repeated_rows_and_clashing_columns(spark):
     first = "Größe: XL!\n\n---\nsize xl"
     rows = [(1, first), (1, first), (2, "  GRÖßE -- xl\r\n\n---\nnew\nNew."), (3, None), (4, ""), (None, "new\nlast")]
@@ -82,7 +112,7 @@ def test_a_footer_with_many_variants_and_a_very_long_document(spark):
     rows += [(500, "\n".join([*(f"entry{number}" for number in range(50_000)), footer]))]
     removed = dict(rows_of(remove_repeated_lines(spark.createDataFrame(rows, DOCS)), "doc_id", "n_removed"))
     assert (removed[0], removed[500], max(removed.values())) == (0, 1, 1)
-    assert sum(removed.values()) >= 490
+    assert sum(removed.values()) == 500
 
 
 def test_very_long_lines_are_verified_also_when_an_insertion_shifts_them(spark):

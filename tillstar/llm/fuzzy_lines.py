@@ -1,30 +1,28 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. Everything here is a DataFrame expression.
 
-Identical lines are merged first. Each distinct line is normalised and gets a SimHash, which is cut into blocks: by the
-pigeonhole principle, fingerprints that differ in fewer bits than there are blocks agree in a whole block. Lines that
-share a block are verified by edit similarity, and each connected group keeps its first occurrence.
+Identical lines are merged first. Each distinct line is normalised and cut into overlapping runs of words. An edit
+spoils only a few runs, so by the pigeonhole principle similar lines share one of their first runs in any fixed order.
+Lines that share such a run are verified by edit similarity, and each connected group keeps its first occurrence.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.errors import RequestError
-from tillstar.llm.buckets import Comparison, group_similar, hamming_distance
+from tillstar.llm.buckets import Comparison, group_similar
 from tillstar.llm.frames import ROW, boxed, field, settle, unboxed
-from tillstar.llm.simhash import simhash
+from tillstar.operators.joins import without_lone_keys
 
-BLOCK_BITS = 32
-# Unrelated lines differ in half of their bits, and lines with four words of five in common in a fifth.
-MAX_DIFFERING_SHARE = 1 / 3
+# These change the cost, but no result. Longer runs meet by chance less often, but a line needs more of them.
+MAX_RUN_WORDS = 3
+KEY_PASSES = 4
 
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 # The second class adds only the space. It lists the word characters of Latin-1 too, which Java skips in a fast loop.
 _PHRASE = f"(?:[{_WORD_CHARACTERS}][{''.join(filter(str.isalnum, map(chr, range(256))))} ]*+)++"
 _FIRST_SYMBOL, _SYMBOLS = 0x10000, 0x100000
-# A line of up to this size has fewer than 2^15 words.
-_NARROW_LANE_BYTES = 65_000
 _SKETCH_WORDS = 32
 _STRETCH_WORDS = 500
 
@@ -39,11 +37,10 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Every row with its repeated lines cut, ``n_lines`` and ``n_removed``, which replace columns of the same name.
 
-    A line is normalised to its runs of letters and digits, in lower case. Two lines are linked if their SimHashes of
-    ``bits`` bits share a block of 32 and are close overall, and one minus their edit distance in words, over the
-    longer one's words, is at least ``min_similarity``. Lines that differ in fewer than ``bits / 32`` bits always share
-    a block; beyond that it is a matter of chance, which falls as the share of changed words rises. Of each connected
-    group, the first line of the document with the smallest id stays.
+    A line is normalised to its runs of letters and digits, in lower case. Two lines are linked if one minus their edit
+    distance in words, over the longer one's words, is at least ``min_similarity``. No such pair is missed. Of each
+    connected group, the first line of the document with the smallest id stays. ``bits`` is the size of the bitmap of
+    words that rules out hopeless pairs early; it changes the cost, but no result.
 
     Texts and lines of any length are read whole. Lines without a letter or digit always stay, and a null text stays
     null with no lines. Null ids come last, and different texts under one id are ordered by a hash. Rows with the same
@@ -56,13 +53,13 @@ def remove_repeated_lines(
     rows = boxed(docs).withColumn("document", document)
     texts = rows.select("document", text.alias("text"))
 
-    lines = settle(_distinct_lines(texts, bits).withColumn("node", F.monotonically_increasing_id()))
+    lines = settle(_distinct_lines(texts, min_similarity).withColumn("node", F.monotonically_increasing_id()))
     comparison = Comparison(
-        load=lambda nodes: _spelled(_join_few(lines, nodes, "node"), texts),
+        load=lambda nodes: _spelled(_join_few(lines, nodes, "node"), texts, bits),
         plausible=partial(_plausible, bits, min_similarity),
         similar=partial(_similar, min_similarity),
     )
-    grouped = group_similar(_blocks(lines, bits), comparison)
+    grouped = group_similar(_shared_keys(lines), comparison)
     firsts = grouped.groupBy("component").agg(F.min_by("node", F.struct("document", "number")).alias("node"))
     lost = grouped.join(firsts, "node", "left_anti").selectExpr("document", "number AS lost")
     numbers = F.array_except(F.collect_list("number"), F.collect_list("lost")).alias("wanted")
@@ -77,21 +74,38 @@ def _words(line: Column | str) -> Column:
     return F.split(F.array_join(F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0), " "), " ")
 
 
-def _distinct_lines(texts: DataFrame, bits: int) -> DataFrame:
-    """The ``fingerprint`` of each distinct line that has a word, and the ``document`` and ``number`` it first has."""
+def _distinct_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``keys`` of each distinct line that has a word, and the ``document`` and ``number`` it first has."""
+    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    worded = lines.where(F.col("line").rlike(f"[{_WORD_CHARACTERS}]"))
+    copies = worded.groupBy(*(F.xxhash64(F.lit(half), "line").alias(f"digest{half}") for half in range(2)))
+    firsts = copies.agg(F.min(F.struct("document", "number")).alias("first"), F.any_value("line").alias("line"))
+    return _keyed(firsts.select("first.*", "line"), min_similarity)
 
-    def of_size(fewest_bytes: int, most_bytes: int, lane_bits: int) -> DataFrame:
-        long_enough = texts.where(F.octet_length("text") >= fewest_bytes)
-        lines = long_enough.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        fitting = lines.where(F.octet_length("line").between(fewest_bytes, most_bytes))
-        # The votes are grouped by the two halves of this digest as well, so they need no shuffle of their own.
-        copies = fitting.groupBy(*(F.xxhash64(F.lit(half), "line").alias(f"digest{half}") for half in range(2)))
-        firsts = copies.agg(F.min(F.struct("document.*", "number")).alias("first"), F.any_value("line").alias("line"))
-        words = F.array_except(_words("line"), F.lit([""])).alias("words")
-        return simhash(firsts.select("digest0", "digest1", "first.*", words), bits, lane_bits)
 
-    lines = of_size(1, _NARROW_LANE_BYTES, 16).union(of_size(_NARROW_LANE_BYTES + 1, 2**31 - 1, 32))
-    return lines.select(F.struct(*texts.select("document.*").columns).alias("document"), "number", "fingerprint")
+def _keyed(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Replace each ``line`` by ``keys``, of which it shares at least one with every line that is similar enough.
+
+    Padded at both ends, n words have n + width - 1 runs, and an edit spoils at most ``width`` of them. So the longer
+    line of a pair loses at most ``n * width * (1 - min_similarity)`` runs, which the choice of width keeps below all.
+    The shorter line has the same surviving runs, so that bound holds for its own n too. With all runs in one order,
+    only lost runs come before the first shared one, and one key more than the bound must reach it.
+    """
+    width = max(size for size in range(1, MAX_RUN_WORDS + 1) if size * (1 - min_similarity) <= 1)
+    padding = F.array_repeat(F.lit(""), width - 1)
+    padded = lines.withColumn("words", F.concat(padding, F.array_remove(_words("line"), ""), padding))
+    size = F.size("words") - 2 * (width - 1)
+
+    def run_at(start: Column) -> Column:
+        return F.concat_ws(" ", *(F.get("words", start + place) for place in range(width)))
+
+    def key(run: Column) -> Column:
+        """A hash whose highest byte sorts long runs first, since those tend to be the rare ones."""
+        return F.shiftleft(-F.octet_length(run).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(run), 8))
+
+    keys = F.sort_array(F.transform(F.transform(F.sequence(F.lit(0), size + width - 2), run_at), key))
+    first_keys = F.array_distinct(F.slice(keys, 1, _most_edits(min_similarity, size.cast("long") * width) + 1))
+    return padded.withColumn("keys", first_keys).drop("line", "words")
 
 
 def _join_few(many: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -99,33 +113,52 @@ def _join_few(many: DataFrame, few: DataFrame, key: str, how: str = "inner") ->
     return many.join(few.hint("shuffle_hash"), key, how)
 
 
-def _blocks(fingerprints: DataFrame, bits: int) -> DataFrame:
-    """A ``bucket`` for each block of each fingerprint, made of the block's number and its bits."""
-    keys = (
-        f"{number << BLOCK_BITS}L | (shiftright(fingerprint[{start // 64}], {start % 64}) & {2**BLOCK_BITS - 1}L)"
-        for number, start in enumerate(range(0, bits, BLOCK_BITS))
-    )
-    return fingerprints.selectExpr(f"explode(array({', '.join(keys)})) AS bucket", "node")
+def _shared_keys(lines: DataFrame) -> DataFrame:
+    """A ``bucket`` for each key that is not one line's alone. Most are, so only a part is shuffled at a time."""
+    members = lines.select(F.explode("keys").alias("bucket"), "node")
+    parts = (members.where(F.pmod("bucket", KEY_PASSES) == part) for part in range(KEY_PASSES))
+    shared = (without_lone_keys(part, ["bucket"], spread_by="node", size="size").drop("size") for part in parts)
+    return reduce(DataFrame.union, map(settle, shared))
 
 
-def _spelled(lines: DataFrame, texts: DataFrame) -> DataFrame:
+def _spelled(lines: DataFrame, texts: DataFrame, bits: int) -> DataFrame:
     """Fetch some lines again, each word as one of a million characters, so that ``levenshtein`` counts word edits."""
-    wanted = lines.groupBy("document").agg(F.collect_list(F.struct("node", "number", "fingerprint")).alias("wanted"))
+    wanted = lines.groupBy("document").agg(F.collect_list(F.struct("node", "number")).alias("wanted"))
     split = _join_few(texts, wanted, "document").withColumn("lines", F.split("text", "\n"))
     found = split.select("document", "lines", F.inline("wanted")).withColumn("line", F.get("lines", "number"))
     found = found.drop("lines").dropDuplicates(["document", "node"])
-    code_points = F.transform(
-        F.array_remove(_words("line"), ""),
-        lambda word: F.lpad(F.hex(_FIRST_SYMBOL + F.pmod(F.xxhash64(word), _SYMBOLS)), 8, "0"),
-    )
-    spelled = found.withColumn("content", F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32"))
-    short = F.when(F.length("content") <= _SKETCH_WORDS, F.col("content")).alias("short")
-    return spelled.select("node", "document", "number", F.struct("fingerprint", short).alias("sketch"), "content")
+    symbols = F.transform(F.array_remove(_words("line"), ""), lambda word: F.pmod(F.xxhash64(word), _SYMBOLS))
+    code_points = F.transform("symbols", lambda symbol: F.lpad(F.hex(_FIRST_SYMBOL + symbol), 8, "0"))
+    content = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
+    spelled = found.withColumn("symbols", symbols).withColumn("content", content)
+    short = F.when(F.size("symbols") <= _SKETCH_WORDS, F.col("content")).alias("short")
+    sketch = F.struct(F.size("symbols").alias("size"), *_bitmap("symbols", bits), short)
+    return spelled.select("node", "document", "number", sketch.alias("sketch"), "content")
+
+
+def _bitmap(symbols: str, bits: int) -> list[Column]:
+    """The longs ``bitmap0``, ``bitmap1`` and so on, in which each symbol sets one of ``bits`` bits."""
+    marks = (f"if(symbol % {bits} DIV 64 = {part}, shiftleft(1L, int(symbol % 64)), 0L)" for part in range(bits // 64))
+    return [
+        F.expr(f"aggregate({symbols}, 0L, (marked, symbol) -> marked | {mark}) AS bitmap{part}")
+        for part, mark in enumerate(marks)
+    ]
 
 
 def _plausible(bits: int, min_similarity: float, one: Column, other: Column) -> Column:
-    """Short lines of one pattern crowd into the same buckets, so their sketches are enough to verify them."""
-    close = hamming_distance(one["fingerprint"], other["fingerprint"], bits) <= MAX_DIFFERING_SHARE * bits
+    """Lower bounds of the edit distance: each bit that only one line sets takes an edit, as does each word it is short.
+
+    Short lines of one pattern crowd into the same buckets, so their sketches are enough to verify them.
+    """
+    longer = F.greatest(one["size"], other["size"])
+    most_edits = _most_edits(min_similarity, longer)
+
+    def fewest_edits(source: Column, target: Column) -> Column:
+        parts = (f"bitmap{part}" for part in range(bits // 64))
+        unmatched = sum(F.bit_count(source[part].bitwiseAND(F.bitwise_not(target[part]))) for part in parts)
+        return unmatched + longer - source["size"]
+
+    close = (fewest_edits(one, other) <= most_edits) & (fewest_edits(other, one) <= most_edits)
     return close & F.coalesce(_edit_similar(min_similarity, one["short"], other["short"]), F.lit(True))
 
 
@@ -143,9 +176,12 @@ def _similar(min_similarity: float, one: Column, other: Column) -> Column:
 
 def _edit_similar(min_similarity: float, one: Column, other: Column) -> Column:
     longer = F.greatest(F.length(one), F.length(other))
+    return F.call_function("levenshtein", one, other, _most_edits(min_similarity, longer)) >= 0
+
+
+def _most_edits(min_similarity: float, words: Column) -> Column:
     # The small term keeps a share such as 1 - 0.8 from being rounded down to one edit too few.
-    most_edits = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
-    return F.call_function("levenshtein", one, other, most_edits) >= 0
+    return F.floor(words * (1 - min_similarity) + 1e-9).cast("int")
 
 
 def _keep_lines(rows: DataFrame, text_column: str) -> DataFrame:
