@@ -17,7 +17,7 @@ from tillstar.models.clusters import cluster_customers
 from tillstar.models.order_value import TERMS, order_value_coefficients
 from tillstar.models.rating_bias import adjusted_ratings
 from tillstar.models.rating_prediction import predict_ratings
-from tillstar.models.recommendations import recommend
+from tillstar.models.recommendations import POINTS, POPULARITY_WEIGHT, SHRINKAGE, recommend
 from tillstar.models.subscription import subscription_scores
 from tillstar.models.uplift import discount_uplift
 from tillstar.session import overridden
@@ -274,6 +274,20 @@ def test_suggestions_beat_popularity_whatever_the_held_out_rows_and_partitions(s
         assert rows_of(recommend(star.fact.where("purchase_id % 5 != 0").repartition(5)).rows) == rows_of(model.rows)
 
 
+def test_suggestions_are_those_of_scoring_every_product_from_every_pair(spark):
+    draw, owned = np.random.default_rng(5), np.zeros((150, 200), dtype=np.int64)
+    for history in owned:
+        history[draw.choice(200, draw.integers(1, 40), replace=False)] = 1
+    rows = [(5 * number + 1, *pair) for number, pair in enumerate(np.argwhere(owned).tolist())]
+    together = owned.T @ owned
+    np.fill_diagonal(together, 0)
+    affinity = np.floor(together / (together.sum(axis=1, keepdims=True) + SHRINKAGE) * POINTS)
+    scores = owned @ affinity + np.floor(owned.sum(axis=0) / owned.sum() * POPULARITY_WEIGHT * POINTS)
+    best = np.argsort(-np.where(owned, -1, scores), axis=1, kind="stable")[:, :10]
+    model = recommend(spark.createDataFrame(rows, "purchase_id long, customer_id long, product_id long"))
+    assert rows_of(model.rows) == [(who, place + 1, what) for (who, place), what in np.ndenumerate(best)]
+
+
 def test_planted_tastes_are_found_beside_an_account_that_bought_nearly_all(spark, tmp_path, either_size):
     draw = np.random.default_rng(3)
     # Each customer likes one of forty shelves of twelve products. Everybody also buys product -1.
