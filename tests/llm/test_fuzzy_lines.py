@@ -3,6 +3,8 @@
 import itertools
 import random
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -10,9 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.llm.corpus import DOCS, edited, random_text, smallest_connected, with_clashing_columns
+from tillstar.llm import fuzzy_lines
+from tillstar.llm.buckets import group_similar
 from tillstar.llm.fuzzy_lines import remove_repeated_lines
 from tillstar.llm.queries import fuzzy_line_dedup
 from tillstar.llm.simhash import simhash
+from tillstar.storage import scratch_path
 
 
 def fingerprints_bit_by_bit(spark, lines):
@@ -123,6 +128,21 @@ def test_very_long_lines_are_verified_also_when_an_insertion_shifts_them(spark):
     assert removed == [(0, 0), (1, 1), (2, 0), (3, 1)]
 
 
+def test_lines_that_share_runs_only_by_chance_drop_out_before_any_comparison(spark, monkeypatch):
+    lines = [random_text(60, seed, vocabulary=30) for seed in range(500)]
+    rows, candidates = list(enumerate([*lines, edited(lines[0], 12, seed=1)])), []
+
+    def counting(members, comparison):
+        candidates.append(members.select("node").distinct().count())
+        return group_similar(members, comparison)
+
+    monkeypatch.setattr(fuzzy_lines, "group_similar", counting)
+    cut = remove_repeated_lines(spark.createDataFrame(rows, DOCS))
+    assert rows_of(cut.where("n_removed > 0"), "doc_id") == [(500,)]
+    assert 2 <= sum(candidates) < 10
+    assert not list(Path(urlparse(scratch_path(spark, "any")).path).parent.glob("brief-*"))
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(spark.createDataFrame([], DOCS)).collect() == []
 

@@ -16,6 +16,8 @@ from tillstar.llm.frames import settle
 from tillstar.operators.joins import lookup, without_lone_keys
 
 TILE_SIDE = 256
+# A trial of one pair per node is made if it would take less than this share of the comparisons.
+TRIAL_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,12 @@ def group_similar(members: DataFrame, comparison: Comparison, tile_side: int = T
     placed = followers.where("size > 2").join(groups, "node", "left")
     placed = placed.select("bucket", "node", F.coalesce("component", "node").alias("group"))
     remaining = _pairs_across_groups(placed, items.select("node", "sketch"), comparison, tile_side)
+    remaining = settle(remaining.toDF("one", "other").distinct())
+    # A family that the leaders left in pieces has links by the square, of which a few are enough to join it.
+    trial = _one_pair_per_node(remaining)
+    if trial.count() < TRIAL_SHARE * remaining.count():
+        groups = connected_components(groups.union(_verified(trial, items, comparison)))
+        remaining = _still_apart(remaining, groups)
     groups = connected_components(groups.union(_verified(remaining, items, comparison)))
     return items.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
@@ -93,12 +101,24 @@ def _pairs_across_groups(placed: DataFrame, sketches: DataFrame, comparison: Com
     return pairs.where(plausible).select("one.node", "other.node")
 
 
-def _verified(pairs: DataFrame, items: DataFrame, comparison: Comparison) -> DataFrame:
-    pairs = settle(pairs.toDF("one", "other").distinct())
-    joined = pairs
+def _one_pair_per_node(pairs: DataFrame) -> DataFrame:
+    both_ways = pairs.selectExpr("stack(2, one, other, other, one) AS (one, other)")
+    return both_ways.groupBy("one").agg(F.min_by("other", F.xxhash64("one", "other")))
+
+
+def _still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    placed = pairs
     for side, opposite in (("one", "other"), ("other", "one")):
-        details = items.select(F.col("node").alias(side), F.struct("sketch", "content").alias(f"{side}_item"))
-        joined = lookup(joined, details, [side], spread_by=opposite, how="inner", keys_from=pairs)
-    one, other = F.col("one_item"), F.col("other_item")
-    linked = comparison.plausible(one["sketch"], other["sketch"]) & comparison.similar(one["content"], other["content"])
-    return joined.where(linked).select("one", "other")
+        placed = lookup(placed, groups.toDF(side, f"{side}_group"), [side], spread_by=opposite, keys_from=pairs)
+    return placed.where("coalesce(one_group, one) != coalesce(other_group, other)").select("one", "other")
+
+
+def _verified(pairs: DataFrame, items: DataFrame, comparison: Comparison) -> DataFrame:
+    """The linked ones of ``pairs``. A content is shuffled once per pair, so the sketches are compared first."""
+    linked = pairs = settle(pairs.toDF("one", "other").distinct())
+    for detail, holds in (("sketch", comparison.plausible), ("content", comparison.similar)):
+        for side, opposite in (("one", "other"), ("other", "one")):
+            details = items.select(F.col("node").alias(side), F.col(detail).alias(f"{side}_item"))
+            linked = lookup(linked, details, [side], spread_by=opposite, how="inner", keys_from=pairs)
+        linked = linked.where(holds(F.col("one_item"), F.col("other_item"))).select("one", "other")
+    return linked

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.session import overridden
-from tillstar.storage import materialize
+from tillstar.storage import materialize, write_parquet
 
 ROW = "row"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -38,10 +38,10 @@ def text_digest(text: Column | str) -> Column:
     return F.sha2(or_empty(text), 256)
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Store ``df`` on shared storage, and let Spark release the shuffle files behind it at once.
+def settle(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Store ``df`` on shared storage, at ``path`` if given, and let Spark release the shuffle files behind it at once.
 
     Later steps read the stored table, so these files are never needed again, and each can be as large as the corpus.
     """
     with overridden(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(df)
+        return write_parquet(df, path) if path else materialize(df)

@@ -2,7 +2,8 @@
 
 Identical lines are merged first. Each distinct line is normalised and cut into overlapping runs of words. An edit
 spoils only a few runs, so by the pigeonhole principle similar lines share one of their first runs in any fixed order.
-Lines that share such a run are verified by edit similarity, and each connected group keeps its first occurrence.
+The order is from rare to common, so most lines begin with runs that no other line has, and drop out. Those that
+share such a run are verified by edit similarity, and each connected group keeps its first occurrence.
 """
 
 from functools import partial, reduce
@@ -14,10 +15,12 @@ from tillstar.errors import RequestError
 from tillstar.llm.buckets import Comparison, group_similar
 from tillstar.llm.frames import ROW, boxed, field, settle, unboxed
 from tillstar.operators.joins import without_lone_keys
+from tillstar.session import overridden
+from tillstar.storage import short_lived_folder
 
 # These change the cost, but no result. Longer runs meet by chance less often, but a line needs more of them.
-MAX_RUN_WORDS = 3
-KEY_PASSES = 4
+MAX_RUN_WORDS = 4
+KEY_PASSES = 8
 
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 # The second class adds only the space. It lists the word characters of Latin-1 too, which Java skips in a fast loop.
@@ -53,20 +56,29 @@ def remove_repeated_lines(
     rows = boxed(docs).withColumn("document", document)
     texts = rows.select("document", text.alias("text"))
 
-    lines = settle(_distinct_lines(texts, min_similarity).withColumn("node", F.monotonically_increasing_id()))
+    with short_lived_folder(docs.sparkSession) as folder:
+        lines = _distinct_lines(texts).withColumn("node", F.monotonically_increasing_id())
+        # This is the largest table, and it lies beside every shuffle, so it is worth a stronger codec.
+        with overridden(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+            lines = settle(lines, f"{folder}/lines")
+        wanted = settle(_wanted_lines(lines, min_similarity, bits))
+    return _keep_lines(_join_few(rows, wanted, "document", "left"), text_column)
+
+
+def _wanted_lines(lines: DataFrame, min_similarity: float, bits: int) -> DataFrame:
+    """For each ``document``, the numbers of its lines that are ``wanted`` as the first of their group."""
     comparison = Comparison(
-        load=lambda nodes: _spelled(_join_few(lines, nodes, "node"), texts, bits),
+        load=partial(_spelled, lines, bits),
         plausible=partial(_plausible, bits, min_similarity),
         similar=partial(_similar, min_similarity),
     )
-    grouped = group_similar(_shared_keys(lines), comparison)
+    grouped = group_similar(_shared_keys(lines, min_similarity), comparison)
     firsts = grouped.groupBy("component").agg(F.min_by("node", F.struct("document", "number")).alias("node"))
     lost = grouped.join(firsts, "node", "left_anti").selectExpr("document", "number AS lost")
     numbers = F.array_except(F.collect_list("number"), F.collect_list("lost")).alias("wanted")
     # Spark sorts these rows, and does so much faster by a leading number than by a struct alone.
     by_document = lines.unionByName(lost, allowMissingColumns=True).groupBy("document.variant", "document")
-    wanted = settle(by_document.agg(numbers).select("document", "wanted"))
-    return _keep_lines(_join_few(rows, wanted, "document", "left"), text_column)
+    return by_document.agg(numbers).select("document", "wanted")
 
 
 def _words(line: Column | str) -> Column:
@@ -74,63 +86,61 @@ def _words(line: Column | str) -> Column:
     return F.split(F.array_join(F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0), " "), " ")
 
 
-def _distinct_lines(texts: DataFrame, min_similarity: float) -> DataFrame:
-    """The ``keys`` of each distinct line that has a word, and the ``document`` and ``number`` it first has."""
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """The hashed ``words`` of each distinct line that has any, their ``size``, and its first place in the corpus."""
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     worded = lines.where(F.col("line").rlike(f"[{_WORD_CHARACTERS}]"))
     copies = worded.groupBy(*(F.xxhash64(F.lit(half), "line").alias(f"digest{half}") for half in range(2)))
     firsts = copies.agg(F.min(F.struct("document", "number")).alias("first"), F.any_value("line").alias("line"))
-    return _keyed(firsts.select("first.*", "line"), min_similarity)
+    words = F.transform(F.array_remove(_words("line"), ""), lambda word: F.xxhash64(word))
+    return firsts.select("first.*", words.alias("words")).withColumn("size", F.size("words"))
+
 
+def _join_few(many: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A hash join, which spares sorting the wide side."""
+    return many.join(few.hint("shuffle_hash"), key, how)
 
-def _keyed(lines: DataFrame, min_similarity: float) -> DataFrame:
-    """Replace each ``line`` by ``keys``, of which it shares at least one with every line that is similar enough.
+
+def _shared_keys(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Rows of ``bucket`` and ``node``, so that a line shares a bucket with every line that is similar enough.
 
     Padded at both ends, n words have n + width - 1 runs, and an edit spoils at most ``width`` of them. So the longer
     line of a pair loses at most ``n * width * (1 - min_similarity)`` runs, which the choice of width keeps below all.
-    The shorter line has the same surviving runs, so that bound holds for its own n too. With all runs in one order,
-    only lost runs come before the first shared one, and one key more than the bound must reach it.
+    The shorter line has the same surviving runs, so that bound holds for its own n too. All survivors are repeated
+    runs, and the rarest of them is still there when a line gives up one fewer than their number of its commonest.
     """
     width = max(size for size in range(1, MAX_RUN_WORDS + 1) if size * (1 - min_similarity) <= 1)
-    padding = F.array_repeat(F.lit(""), width - 1)
-    padded = lines.withColumn("words", F.concat(padding, F.array_remove(_words("line"), ""), padding))
-    size = F.size("words") - 2 * (width - 1)
-
-    def run_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(F.get("words", start + place) for place in range(width)))
+    size = F.col("size")
+    surviving = size + width - 1 - _most_edits(min_similarity, size.cast("long") * width)
+    rarest = F.slice(F.sort_array("keys"), 1, F.greatest(F.size("keys") - F.col("surviving") + 1, F.lit(0)))
+    with short_lived_folder(lines.sparkSession) as folder:
+        parts = (settle(_repeated_runs(lines, width, part), f"{folder}/{part}") for part in range(KEY_PASSES))
+        bounds = lines.select("node", surviving.alias("surviving"))
+        by_line = reduce(DataFrame.union, parts).unionByName(bounds, allowMissingColumns=True).groupBy("node")
+        repeated = by_line.agg(F.flatten(F.collect_list("keys")).alias("keys"), F.max("surviving").alias("surviving"))
+        return settle(repeated.select(F.explode(F.array_distinct(rarest)).alias("bucket"), "node"))
 
-    def key(run: Column) -> Column:
-        """A hash whose highest byte sorts long runs first, since those tend to be the rare ones."""
-        return F.shiftleft(-F.octet_length(run).cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(run), 8))
 
-    keys = F.sort_array(F.transform(F.transform(F.sequence(F.lit(0), size + width - 2), run_at), key))
-    first_keys = F.array_distinct(F.slice(keys, 1, _most_edits(min_similarity, size.cast("long") * width) + 1))
-    return padded.withColumn("keys", first_keys).drop("line", "words")
+def _repeated_runs(lines: DataFrame, width: int, part: int) -> DataFrame:
+    """Each line's ``keys`` for its runs that occur more than once. Most do not, so a part is shuffled at a time.
 
-
-def _join_few(many: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """A hash join, which spares sorting the wide side."""
-    return many.join(few.hint("shuffle_hash"), key, how)
-
-
-def _shared_keys(lines: DataFrame) -> DataFrame:
-    """A ``bucket`` for each key that is not one line's alone. Most are, so only a part is shuffled at a time."""
-    members = lines.select(F.explode("keys").alias("bucket"), "node")
-    parts = (members.where(F.pmod("bucket", KEY_PASSES) == part) for part in range(KEY_PASSES))
-    shared = (without_lone_keys(part, ["bucket"], spread_by="node", size="size").drop("size") for part in parts)
-    return reduce(DataFrame.union, map(settle, shared))
-
-
-def _spelled(lines: DataFrame, texts: DataFrame, bits: int) -> DataFrame:
-    """Fetch some lines again, each word as one of a million characters, so that ``levenshtein`` counts word edits."""
-    wanted = lines.groupBy("document").agg(F.collect_list(F.struct("node", "number")).alias("wanted"))
-    split = _join_few(texts, wanted, "document").withColumn("lines", F.split("text", "\n"))
-    found = split.select("document", "lines", F.inline("wanted")).withColumn("line", F.get("lines", "number"))
-    found = found.drop("lines").dropDuplicates(["document", "node"])
-    symbols = F.transform(F.array_remove(_words("line"), ""), lambda word: F.pmod(F.xxhash64(word), _SYMBOLS))
+    A key is a hash whose highest byte sorts rare runs first.
+    """
+    ends = lines.select("node", "words", F.explode(F.sequence(F.lit(0), F.col("size") + width - 2)).alias("end"))
+    run = F.xxhash64(*(F.get("words", F.col("end") - back) for back in range(width)))
+    runs = ends.select(run.alias("run"), "node").where(F.pmod("run", KEY_PASSES) == part)
+    repeated = without_lone_keys(runs, ["run"], spread_by="node", size="uses", frequent_size=2**62)
+    key = F.shiftleft(F.floor(2 * F.log2("uses")), 56).bitwiseOR(F.shiftrightunsigned("run", 8))
+    return repeated.repartition("node").groupBy("node").agg(F.collect_list(key).alias("keys"))
+
+
+def _spelled(lines: DataFrame, bits: int, nodes: DataFrame) -> DataFrame:
+    """Fetch some lines, each word as one of a million characters, so that ``levenshtein`` counts word edits."""
+    symbols = F.transform("words", lambda word: F.pmod(word, _SYMBOLS).cast("int"))
+    found = _join_few(lines.select("node", "document", "number", symbols.alias("symbols")), nodes, "node")
     code_points = F.transform("symbols", lambda symbol: F.lpad(F.hex(_FIRST_SYMBOL + symbol), 8, "0"))
     content = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
-    spelled = found.withColumn("symbols", symbols).withColumn("content", content)
+    spelled = found.withColumn("content", content)
     short = F.when(F.size("symbols") <= _SKETCH_WORDS, F.col("content")).alias("short")
     sketch = F.struct(F.size("symbols").alias("size"), *_bitmap("symbols", bits), short)
     return spelled.select("node", "document", "number", sketch.alias("sketch"), "content")
