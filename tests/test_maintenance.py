@@ -1,15 +1,17 @@
 """Changes to the warehouse: what they store, and that repeating them or stopping halfway does no harm."""
 
+import re
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
-from tests.compare import rows_of
+from tests.compare import executed_plans, rows_of
 from tests.samples import data_folder, star_of, table
 from tillstar.errors import DataError
 from tillstar.plans import maintenance
 from tillstar.quality.audit import broken_rules
+from tillstar.session import overridden
 from tillstar.sources import versions
 from tillstar.warehouse.deletes import delete_customers, delete_unused_members
 from tillstar.warehouse.history import replace_customer_history
@@ -264,3 +266,20 @@ def test_a_state_that_returns_starts_a_new_version(spark, tmp_path, either_size)
     versioned, unplaced = (spark.read.parquet(str(tmp_path / f"{kind}_events")) for kind in ("versioned", "unplaced"))
     assert rows_of(versioned, "event_id", "version_number") == [(0, 1), (1, 2), (2, 2), (3, 3)]
     assert rows_of(unplaced, "event_id") == [(9,)]
+
+
+def test_keys_that_are_small_only_while_compressed_are_not_broadcast(spark, tmp_path):
+    numbers = range(1, 5_001)
+    base = star_of(spark, tmp_path, [{"customer_id": who} for who in numbers], dim_customers=[{}] * len(numbers))
+    staging_dir = data_folder(
+        tmp_path / "staging",
+        staged_purchases=[{"purchase_id": 2 * who, "customer_id": who} for who in numbers],
+        delete_requests=[{"customer_id": who} for who in numbers[1:]],
+    )
+    warehouse = VersionedWarehouse(spark, base, str(tmp_path / "versions"))
+    # An adaptive plan may still broadcast what it has measured to be small.
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k", "spark.sql.adaptive.enabled": "false"}):
+        plans = executed_plans(spark, lambda: maintenance.apply_pending(warehouse, staging_dir))
+    broadcast = "".join(re.findall(r"\) BroadcastExchange\nInput (.*)", "".join(plans)))
+    assert "product_id" in broadcast and not re.search("customer_id|purchase_id|stage_row", broadcast)
+    assert rows_of(warehouse.star.fact, "purchase_id", "customer_id") == [(1, 1)]

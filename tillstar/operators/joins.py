@@ -14,6 +14,8 @@ from tillstar.session import shuffle_partitions
 
 KEY_SAMPLE_FRACTION = 0.01
 SALTS_PER_PARTITION = 4
+# Spark judges a table by its compressed size. As a broadcast hash table, narrow rows take about this many times more.
+BROADCAST_EXPANSION = 32
 _SALT = "_salt"
 
 
@@ -22,9 +24,14 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(df: DataFrame) -> bool:
+def fits_broadcast(df: DataFrame, expansion: int = 1) -> bool:
     """Whether ``df`` is within the session's broadcast threshold, so that Spark joins it without a shuffle."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(df) * expansion <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def shuffled_if_large(df: DataFrame) -> DataFrame:
+    """A narrow join side that grows with the data. It is broadcast only if it is within the threshold once unpacked."""
+    return df if fits_broadcast(df, BROADCAST_EXPANSION) else df.hint("shuffle_hash")
 
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -49,6 +56,7 @@ def lookup(
     how: str = "left",
     match_nulls: bool = False,
     keys_from: DataFrame | None = None,
+    growing: bool = False,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row per key, however unevenly the keys are used.
 
@@ -61,12 +69,14 @@ def lookup(
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         match_nulls: whether a null key finds the table's row with a null key.
         keys_from: a frame with the same keys as ``rows`` that is cheaper to sample.
+        growing: whether to judge the table's size as :func:`shuffled_if_large` does.
     """
     keys = list(on)
-    if keys and not fits_broadcast(table):
+    if keys and not fits_broadcast(table, BROADCAST_EXPANSION if growing else 1):
         salts = _salts_per_key(rows if keys_from is None else keys_from, keys)
         rows = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
         table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        table = table.hint("shuffle_hash") if growing else table
         keys.append(_SALT)
     joined = join_matching_nulls(rows, table, keys, how) if match_nulls or not keys else rows.join(table, keys, how)
     return joined.drop(_SALT)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.text import sql_text
 from tillstar.operators.groups import aggregate_to_rows
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, shuffled_if_large
 from tillstar.quality.rules import Kind, table_rules
 from tillstar.storage import materialize
 from tillstar.warehouse.schema import Table
@@ -105,9 +105,10 @@ def decide_outcomes(staged: DataFrame, table: Table, star: Star) -> DataFrame:
     """
     judged = materialize(_with_row_faults(staged, table, star))
     earliest = judged.where("fault IS NULL").groupBy(table.key).agg(F.min("stage_row").alias("stage_row"))
-    accepted = earliest.join(star[table.name], table.key, "left_anti").selectExpr("stage_row", "true AS accepted")
+    stored = shuffled_if_large(star[table.name].select(table.key))
+    accepted = earliest.join(stored, table.key, "left_anti").selectExpr("stage_row", "true AS accepted")
     outcome = f"coalesce(fault, if(accepted, '{LOADED}', 'duplicate_key')) AS outcome"
-    return judged.join(accepted, "stage_row", "left").selectExpr("stage_row", table.key, outcome)
+    return judged.join(shuffled_if_large(accepted), "stage_row", "left").selectExpr("stage_row", table.key, outcome)
 
 
 def _with_row_faults(staged: DataFrame, table: Table, star: Star) -> DataFrame:
@@ -119,7 +120,7 @@ def _with_row_faults(staged: DataFrame, table: Table, star: Star) -> DataFrame:
     orphaned = ["false"]
     for rule in table_rules(table, Kind.FOREIGN_KEY):
         known = star[rule.parent].selectExpr(rule.column, f"true AS _known_{rule.column}")
-        rows = lookup(rows, known, [rule.column], spread_by="stage_row", keys_from=staged)
+        rows = lookup(rows, known, [rule.column], spread_by="stage_row", keys_from=staged, growing=True)
         orphaned.append(f"({rule.column} IS NOT NULL AND _known_{rule.column} IS NULL)")
     faults = {
         "missing_value": any_broken(Kind.REQUIRED),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstar.errors import DataError
 from tillstar.functions.arithmetic import money_or_zero, money_sum
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, shuffled_if_large
 from tillstar.storage import materialize
 from tillstar.warehouse.members import MEMBER, member_uses, members_named_in
 from tillstar.warehouse.schema import CUSTOMERS, FACT, LOOKUP_DIMENSIONS
@@ -29,9 +29,10 @@ def delete_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     ids = named.select("customer_id")
     theirs = _purchases_by(star, ids, "left_semi").groupBy("customer_id")
     sales = theirs.agg(F.count("*").alias("orders"), money_sum("purchase_amount").alias("spend"))
+    stored = star.customers.selectExpr("customer_id", "'deleted' AS outcome")
     log = (
-        named.join(star.customers.selectExpr("customer_id", "'deleted' AS outcome"), "customer_id", "left")
-        .join(sales, "customer_id", "left")
+        named.join(shuffled_if_large(stored), "customer_id", "left")
+        .join(shuffled_if_large(sales), "customer_id", "left")
         .select(
             "customer_id",
             "request_count",
@@ -42,7 +43,7 @@ def delete_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     )
     warehouse.commit(
         replace={
-            CUSTOMERS: star.customers.join(ids, "customer_id", "left_anti"),
+            CUSTOMERS: star.customers.join(shuffled_if_large(ids), "customer_id", "left_anti"),
             FACT: _purchases_by(star, ids, "left_anti"),
             CUSTOMER_LOG: log,
         }
@@ -81,10 +82,11 @@ def delete_unused_members(warehouse: Warehouse, requests: DataFrame) -> DataFram
 
 
 def _purchases_by(star: Star, ids: DataFrame, how: str) -> DataFrame:
-    return lookup(star.fact, ids, ["customer_id"], spread_by="purchase_id", how=how).select(*star.fact.columns)
+    found = lookup(star.fact, ids, ["customer_id"], spread_by="purchase_id", how=how, growing=True)
+    return found.select(*star.fact.columns)
 
 
 def _confirm_absent(star: Star, ids: DataFrame) -> None:
-    customers = star.customers.join(ids, "customer_id", "left_semi").select("customer_id")
+    customers = star.customers.join(shuffled_if_large(ids), "customer_id", "left_semi").select("customer_id")
     if left := customers.union(_purchases_by(star, ids, "left_semi").select("customer_id")).count():
         raise DataError(f"{left} rows of removed customers are still stored")

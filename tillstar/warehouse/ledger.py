@@ -7,6 +7,7 @@ refilled with other rows under the same numbers. To have a row judged anew, stag
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.joins import shuffled_if_large
 from tillstar.storage import materialize
 from tillstar.warehouse.versioned import Warehouse
 
@@ -23,7 +24,8 @@ def unseen(warehouse: Warehouse, ledger: str, staged: DataFrame) -> DataFrame:
     rows = with_digest(staged)
     if ledger not in warehouse:
         return rows
-    new_rows = rows.join(warehouse.read(ledger), [staged.columns[0], DIGEST], "left_anti")
+    identity = [staged.columns[0], DIGEST]
+    new_rows = rows.join(shuffled_if_large(warehouse.read(ledger).select(identity)), identity, "left_anti")
     return materialize(new_rows.select(*rows.columns))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import features
 from tillstar.operators.groups import last_per_key
+from tillstar.operators.joins import shuffled_if_large
 from tillstar.quality.rules import table_rules
 from tillstar.quality.staging import LOADED, conform, decide_outcomes
 from tillstar.storage import materialize
@@ -31,7 +32,8 @@ def append_purchases(warehouse: Warehouse, staged: DataFrame, schema: Schema = S
     """
     rows = unseen(warehouse, PURCHASE_LEDGER, staged)
     _store_outcomes(warehouse, rows, materialize(decide_outcomes(rows, schema[FACT], warehouse.star)), schema)
-    return warehouse.read(PURCHASE_LEDGER).join(with_digest(staged), ["stage_row", DIGEST], "left_semi").drop(DIGEST)
+    asked = shuffled_if_large(with_digest(staged).select("stage_row", DIGEST))
+    return warehouse.read(PURCHASE_LEDGER).join(asked, ["stage_row", DIGEST], "left_semi").drop(DIGEST)
 
 
 def merge_purchases(draft: Warehouse, staged: DataFrame, schema: Schema = STRICT) -> None:
@@ -42,7 +44,8 @@ def merge_purchases(draft: Warehouse, staged: DataFrame, schema: Schema = STRICT
     rows = unseen(draft, PURCHASE_LEDGER, staged)
     outcomes, is_loaded = materialize(decide_outcomes(rows, schema[FACT], draft.star)), F.col("outcome") == LOADED
     known = draft.star.fact.select("purchase_id").union(outcomes.where(is_loaded).select("purchase_id"))
-    corrections = _usable_corrections(rows).join(known, "purchase_id", "left_semi").select("stage_row", "new_amount")
+    corrections = _usable_corrections(rows).join(shuffled_if_large(known), "purchase_id", "left_semi")
+    corrections = shuffled_if_large(corrections.select("stage_row", "new_amount"))
     outcome = F.when(~is_loaded & F.isnotnull("new_amount"), CORRECTION).otherwise(F.col("outcome"))
     outcomes = materialize(outcomes.join(corrections, "stage_row", "left").withColumn("outcome", outcome))
     _store_outcomes(draft, rows, outcomes, schema)
@@ -83,7 +86,8 @@ def correct_purchases(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """
     table = LOAD[FACT]
     differs = F.expr("coalesce(new_amount != purchase_amount OR new_rating != review_rating, false)")
-    matched = warehouse.star.fact.join(latest_corrections(staged), table.key, "left").withColumn("corrected", differs)
+    corrections = shuffled_if_large(latest_corrections(staged))
+    matched = warehouse.star.fact.join(corrections, table.key, "left").withColumn("corrected", differs)
     restated = {
         "purchase_amount": F.col("new_amount"),
         "review_rating": F.col("new_rating"),
@@ -111,7 +115,8 @@ def _usable_corrections(staged: DataFrame) -> DataFrame:
 
 
 def _store_outcomes(warehouse: Warehouse, rows: DataFrame, outcomes: DataFrame, schema: Schema) -> None:
-    decided, outcome = rows.join(outcomes.select("stage_row", "outcome"), "stage_row"), F.col("outcome")
+    decided = rows.join(shuffled_if_large(outcomes.select("stage_row", "outcome")), "stage_row")
+    outcome = F.col("outcome")
     warehouse.commit(
         append={
             FACT: conform(decided.where(outcome == LOADED), schema[FACT]).selectExpr(*schema[FACT].columns),
