@@ -30,6 +30,19 @@ def plan_of(df):
     return printed.getvalue()
 
 
+def executed_stages(spark, make_frame):
+    """Spark's figures for the stages that run while a frame is made and computed, its stored steps included."""
+    label, tracker = uuid.uuid4().hex, spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(label, label)
+    try:
+        make_frame().write.format("noop").mode("overwrite").save()
+    finally:
+        spark._jsc.clearJobGroup()
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(label) for stage in tracker.getJobInfo(job).stageIds}
+    return [spark._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
 def executed_plans(spark, make_frame):
     """The plans of all that runs while a frame is made and computed, its stored steps included."""
     label = uuid.uuid4().hex

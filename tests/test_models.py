@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, duck_over, rows_of
+from tests.compare import assert_same_rows, duck_over, executed_stages, rows_of
 from tests.samples import star_of
 from tillstar.errors import ConvergenceError
 from tillstar.models import queries
@@ -288,6 +288,15 @@ def test_suggestions_are_those_of_scoring_every_product_from_every_pair(spark):
     assert rows_of(model.rows) == [(who, place + 1, what) for (who, place), what in np.ndenumerate(best)]
 
 
+def test_candidates_for_suggestions_never_become_rows(spark):
+    draw, customers = np.random.default_rng(7), 4_000
+    pairs = [(who, int(what)) for who in range(customers) for what in draw.choice(100, 3, replace=False)]
+    rows = [(5 * number + 1, *pair) for number, pair in enumerate(pairs)]
+    fact = spark.createDataFrame(rows, "purchase_id long, customer_id long, product_id long")
+    stages = executed_stages(spark, lambda: recommend(fact).rows)
+    assert max(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages) == 10 * customers
+
+
 def test_planted_tastes_are_found_beside_an_account_that_bought_nearly_all(spark, tmp_path, either_size):
     draw = np.random.default_rng(3)
     # Each customer likes one of forty shelves of twelve products. Everybody also buys product -1.

@@ -1,21 +1,20 @@
 """Suggesting products that a customer has not bought yet.
 
 Two products go together if the same customers buy them. A product's score is its popularity plus its affinity to each
-product that the customer has bought. The search starts with the closest companions and the best sellers, and widens
-until no other product can reach the suggestions, so these are the ones that scoring every product would give. All
-counts and scores are whole numbers, which no order of summing can change.
+product that the customer has bought. Only products that cannot reach the suggestions are skipped, so these are the
+ones that scoring every product would give. All counts and scores are whole numbers, which no order of summing can
+change.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.models.holdout import Evaluated, is_held_out
 from tillstar.operators.cooccurrence import cooccurrences
 from tillstar.operators.groups import top_per_group
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, shuffled_if_large
 from tillstar.operators.ordering import in_order
+from tillstar.operators.top_scores import top_scores
 from tillstar.session import run_together
 from tillstar.storage import materialize
 
@@ -23,45 +22,38 @@ from tillstar.storage import materialize
 SHRINKAGE = 100
 POPULARITY_WEIGHT = 0.1
 POINTS = 10**9
-WIDENING = 10
 _PAIR = ["customer_id", "product_id"]
 
 
-def recommend(fact: DataFrame, count: int = 10, *, companions: int = 30) -> Evaluated:
+def recommend(fact: DataFrame, count: int = 10) -> Evaluated:
     """Suggest ``count`` new products to every customer, or all that it has not bought if those are fewer.
 
     Held-out purchases influence nothing. The figures are the shares of their new (customer, product) pairs that
     the model suggests, and that suggesting the most widely bought products does. Ties go to the lowest id.
-
-    Args:
-        companions: with how many companions of each product the search starts. This changes the cost, but no result.
     """
     known = fact.where("customer_id IS NOT NULL AND product_id IS NOT NULL")
     first_bought = F.min(F.when(~is_held_out("purchase_id"), F.col("purchase_id"))).alias("first_bought")
     pairs = materialize(known.groupBy(*_PAIR).agg(first_bought))
     bought = materialize(pairs.where("first_bought IS NOT NULL").select(*_PAIR))
     products = materialize(_by_popularity(bought, bought.count()))
-    related = materialize(_companions(bought, products))
+    members = lookup(bought, products, ["product_id"], spread_by="customer_id")
+    members = materialize(members.select("customer_id", "place"))
     customers = bought.groupBy("customer_id").agg(F.count("*").alias("history"))
 
     def suggest() -> DataFrame:
-        proven, waiting, depth = [], bought, max(companions, count, 1)
-        while not proven or not waiting.isEmpty():
-            best = materialize(_best_within(waiting, products, related, count, depth))
-            unproven = best.where("score <= ceiling").select("customer_id")
-            proven.append(best.join(unproven, "customer_id", "left_anti"))
-            waiting = lookup(waiting, unproven.distinct(), ["customer_id"], spread_by="product_id", how="left_semi")
-            waiting, depth = materialize(waiting), depth * WIDENING
-        return reduce(DataFrame.union, proven).select("customer_id", "suggestion_rank", "product_id")
+        items = products.selectExpr("product_id AS item", "popularity AS base", "place")
+        best = top_scores(members.toDF("basket", "anchor"), items, _affinities(members), count)
+        return materialize(best.toDF("customer_id", "suggestion_rank", "product_id"))
 
     def judge_baseline() -> DataFrame:
-        tests = materialize(pairs.where("first_bought IS NULL").join(customers, "customer_id"))
+        tests = materialize(pairs.where("first_bought IS NULL").join(shuffled_if_large(customers), "customer_id"))
         popular = _best_sellers(tests.select(*customers.columns).distinct(), products, count)
         baseline = _best_unseen(popular.withColumn("score", -F.col("place")), bought, count)
-        return materialize(tests.join(baseline.withColumnRenamed("suggestion_rank", "baseline"), _PAIR, "left"))
+        baseline = shuffled_if_large(baseline.withColumnRenamed("suggestion_rank", "baseline"))
+        return materialize(tests.join(baseline, _PAIR, "left"))
 
     suggestions, tests = run_together(fact.sparkSession, [suggest, judge_baseline])
-    figures = tests.join(suggestions, _PAIR, "left").agg(
+    figures = tests.join(shuffled_if_large(suggestions), _PAIR, "left").agg(
         F.count("*").alias("test_pairs"),
         F.try_divide(F.count("suggestion_rank"), F.count("*")).alias("model_hit_rate"),
         F.try_divide(F.count("baseline"), F.count("*")).alias("baseline_hit_rate"),
@@ -77,52 +69,13 @@ def _by_popularity(bought: DataFrame, pair_count: int) -> DataFrame:
     return placed.select("product_id", "place", popularity.alias("popularity"))
 
 
-def _companions(bought: DataFrame, products: DataFrame) -> DataFrame:
-    """For each ``anchor`` product, all that share a buyer with it, their ``affinity`` and its rank, ``closeness``."""
-    members = lookup(bought, products, ["product_id"], spread_by="customer_id").select("customer_id", "place")
+def _affinities(members: DataFrame) -> DataFrame:
+    """For the place of each ``anchor`` product, the ``place`` of all that share a buyer with it, and their weight."""
     counted = materialize(cooccurrences(members, "customer_id", "place"))
-    together = counted.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (anchor_place, place)", "baskets")
-    totals = together.groupBy("anchor_place").agg(F.sum("baskets").alias("total"))
-    anchors = products.selectExpr("place AS anchor_place", "product_id AS anchor").join(totals, "anchor_place")
-    known = lookup(together, products, ["place"], spread_by="anchor_place")
-    known = lookup(known, materialize(anchors), ["anchor_place"], spread_by="place", keys_from=together)
-    closeness = F.row_number().over(Window.partitionBy("anchor").orderBy(F.desc("baskets"), "place"))
-    affinity = _points(F.col("baskets") / (F.col("total") + SHRINKAGE))
-    return known.select("anchor", "product_id", affinity.alias("affinity"), "popularity", closeness.alias("closeness"))
-
-
-def _best_within(bought: DataFrame, products: DataFrame, related: DataFrame, count: int, depth: int) -> DataFrame:
-    """The best by full ``score`` among ``depth`` companions of each product bought and ``depth`` new best sellers.
-
-    No other product can score more than ``ceiling``, which is null if there is no other.
-    """
-    # No companion beyond the depth has more affinity than the first of them.
-    omitted = related.where(F.col("closeness") == depth + 1).selectExpr("anchor", "affinity AS omitted")
-    anchors = bought.withColumnRenamed("product_id", "anchor")
-    anchors = materialize(lookup(anchors, materialize(omitted), ["anchor"], spread_by="customer_id"))
-    customers = anchors.groupBy("customer_id").agg(F.count("*").alias("history"), _total("omitted").alias("slack"))
-
-    closest = materialize(related.where(F.col("closeness") <= depth).drop("closeness"))
-    nearby = lookup(anchors, closest, ["anchor"], spread_by="customer_id", how="inner")
-    candidates = nearby.unionByName(_best_sellers(customers, products, depth), allowMissingColumns=True)
-    least = (_total("affinity") + F.max("popularity")).alias("least")
-    bounded = candidates.groupBy(*_PAIR).agg(least, _total("omitted").alias("used_slack"))
-    bounded = materialize(bounded.join(bought, _PAIR, "left_anti"))
-
-    leading = top_per_group(bounded, ["customer_id"], [F.desc("least")], count, "rank")
-    bars = leading.groupBy("customer_id").agg(F.min("least").alias("bar")).join(customers, "customer_id")
-    bars = materialize(bars)
-    contenders = lookup(bounded, bars, ["customer_id"], spread_by="product_id", how="inner")
-    contenders = materialize(contenders.where("least + slack - used_slack >= bar").select(*_PAIR, "least"))
-
-    cut_short = anchors.where("omitted > 0")
-    asked = lookup(contenders, cut_short, ["customer_id"], spread_by="product_id", how="inner")
-    rest = asked.join(related.where(F.col("closeness") > depth), ["anchor", "product_id"]).select(*_PAIR, "affinity")
-    scored = rest.union(contenders).groupBy(*_PAIR).agg(F.sum("affinity").alias("score"))
-    best = _best(scored, count).join(bars.withColumn("place", F.col("history") + depth + 1), "customer_id")
-    places = bars.select((F.col("history") + depth + 1).alias("place"))
-    best = lookup(best, products.drop("product_id"), ["place"], spread_by="customer_id", keys_from=places)
-    return best.selectExpr(*_PAIR, "suggestion_rank", "score", "slack + popularity AS ceiling")
+    together = counted.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (anchor, place)", "baskets")
+    totals = materialize(together.groupBy("anchor").agg(F.sum("baskets").alias("total")))
+    affinity = _points(F.col("baskets") / (F.col("total") + SHRINKAGE)).cast("int")
+    return lookup(together, totals, ["anchor"], spread_by="place").select("anchor", "place", affinity.alias("weight"))
 
 
 def _best_sellers(customers: DataFrame, products: DataFrame, count: int) -> DataFrame:
@@ -132,7 +85,7 @@ def _best_sellers(customers: DataFrame, products: DataFrame, count: int) -> Data
 
 
 def _best_unseen(scored: DataFrame, bought: DataFrame, count: int) -> DataFrame:
-    unseen = scored.join(bought, _PAIR, "left_anti")
+    unseen = scored.join(bought.hint("merge"), _PAIR, "left_anti")
     return _best(unseen, count).select("customer_id", "suggestion_rank", "product_id")
 
 
@@ -140,9 +93,5 @@ def _best(scored: DataFrame, count: int) -> DataFrame:
     return top_per_group(scored, ["customer_id"], [F.desc("score"), F.asc("product_id")], count, "suggestion_rank")
 
 
-def _total(column: str) -> Column:
-    return F.zeroifnull(F.sum(column))
-
-
 def _points(share: Column) -> Column:
     return F.floor(share * POINTS)

@@ -1,10 +1,10 @@
 WITH bought AS (
-    SELECT customer_id, product_id, row_number() OVER (PARTITION BY customer_id ORDER BY min(purchase_id)) AS step
+    SELECT customer_id, product_id
     FROM fact_purchases
     WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND purchase_id % 5 <> 0
     GROUP BY customer_id, product_id
 ), products AS (
-    SELECT product_id, count(*) AS buyers, floor(count(*) / sum(count(*)) OVER () * 1e-1 * 1e9) AS popularity
+    SELECT product_id, floor(count(*) / sum(count(*)) OVER () * 1e-1 * 1e9) AS popularity
     FROM bought
     GROUP BY product_id
 ), companions AS (
@@ -12,10 +12,8 @@ WITH bought AS (
            other.product_id,
            floor(count(*) / (sum(count(*)) OVER (PARTITION BY one.product_id) + 100) * 1e9) AS affinity
     FROM bought AS one
-    JOIN bought AS other ON one.customer_id = other.customer_id AND abs(one.step - other.step) BETWEEN 1 AND 10
-    JOIN products ON products.product_id = other.product_id
-    GROUP BY one.product_id, other.product_id, buyers
-    QUALIFY row_number() OVER (PARTITION BY anchor ORDER BY count(*) DESC, buyers DESC, other.product_id) <= 30
+    JOIN bought AS other ON one.customer_id = other.customer_id AND one.product_id <> other.product_id
+    GROUP BY one.product_id, other.product_id
 ), affinities AS (
     SELECT customer_id, companions.product_id, sum(affinity) AS affinity
     FROM bought JOIN companions ON bought.product_id = anchor
