@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of
+from tests.compare import executed_stages, rows_of
 from tests.samples import csv_folder, table
 from tillstar.errors import DataError
 from tillstar.functions.text import normalize_name, normalized_name
@@ -109,6 +109,21 @@ def test_line_breaks_in_quotes_stay_in_their_field_wherever_a_split_falls(spark,
     assert rows_of(parsed.rejected) == [("b.csv", '"x\ny",1,2,3')]
 
 
+def test_records_of_several_lines_are_joined_without_shuffling_them(spark, tmp_path):
+    count, found = 3_000, []
+    lines = [f'{age},"Red\n\n""{age}"""' for age in range(1, count + 1)]
+
+    def load():
+        found.append(read(spark, tmp_path, a=["Age,Color", *lines]).rows)
+        return found[0]
+
+    small = {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}
+    with overridden(spark, {**small, "spark.sql.execution.arrow.maxBytesPerBatch": "50"}):
+        assert sum(stage.shuffleWriteRecords() for stage in executed_stages(spark, load)) < count / 10
+    expected = [(age, age, f'Red\n\n"{age}"') for age in range(1, count + 1)]
+    assert rows_of(found[0], "source_row", "age", "color") == expected
+
+
 def test_a_quote_that_never_closes_fails_with_its_file(spark, tmp_path):
     with pytest.raises(DataError, match="open é.csv never closes"):
         read(spark, tmp_path, fine=["Color", '"a', 'b"'], **{"open é": ["Age,Color", '1,"Red', "2,Blue"]})

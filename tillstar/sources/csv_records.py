@@ -2,50 +2,62 @@
 
 Whether a line starts inside quotes depends on all lines before it. So each file split is worked through for both
 cases, a table of one row per split settles which case holds, and no file has to pass through a single task.
+Lines are joined in the task that reads them. Only the rest of a record that runs past its split is shuffled.
 """
 
+import itertools
+import operator
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstar.errors import DataError
-from tillstar.sources.csv_text import ends_in_quotes
+from tillstar.operators.joins import fits_broadcast
+from tillstar.sources.csv_text import ends_in_quotes, with_sequence
 from tillstar.storage import write_parquet
 
-_SPLIT = ["path", "split"]
+# The task code travels with each job, so that executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_SPLIT = ["file_id", "split"]
+_SPLIT_DDL = "file_id bigint, split bigint"
+_CASES = ("from_outside", "from_inside")
+Batches = Iterator[pa.RecordBatch]
 
 
-def join_records(lines: DataFrame, scratch: str) -> DataFrame:
-    """Turn rows of ``path``, ``split``, ``sequence`` and ``line`` into such rows for whole records.
+def join_records(lines: DataFrame, files: DataFrame, scratch: str) -> DataFrame:
+    """Turn rows of ``file_id``, ``split`` and ``line`` into such rows for whole records.
 
-    A record has the place of its first line. Raises ``DataError`` if a file ends inside quotes.
+    The lines of a split must be together and in order, and its records will be too. A record belongs to the split of
+    its first line. Raises ``DataError``, with the ``file_name`` from ``files``, if a file ends inside quotes.
     """
-    line, along_split = F.col("line"), Window.partitionBy(*_SPLIT).orderBy("sequence")
-    own = {"from_outside": ends_in_quotes(line), "from_inside": ends_in_quotes(F.concat(F.lit('"'), line))}
-    lines = _chained(lines.withColumns(own), along_split)
-    earlier = along_split.rowsBetween(Window.unboundedPreceding, -1)
-    ended = {f"ended_{case}": F.count_if(~F.col(case)).over(earlier) for case in own}
-    lines = write_parquet(lines.withColumns(ended), f"{scratch}/quoted_lines")
-
-    splits = lines.groupBy(*_SPLIT).agg(
-        *(F.max_by(case, "sequence").alias(case) for case in own),
-        *(F.count_if(~F.col(case)).alias(f"ended_{case}") for case in own),
-    )
-    along_file = Window.partitionBy("path").orderBy("split")
-    records = F.when(F.col("starts_inside"), F.col("ended_from_inside")).otherwise(F.col("ended_from_outside"))
-    starts = (
-        _chained(splits, along_file)
-        .withColumn("starts_inside", F.lag("from_outside", 1, False).over(along_file))
-        .withColumn("records_before", F.sum(records).over(along_file) - records)
-        .withColumn("unclosed", F.col("from_outside") & F.lead("split").over(along_file).isNull())
+    line = F.col("line")
+    own = (ends_in_quotes(text).alias(case) for case, text in zip(_CASES, (line, F.concat(F.lit('"'), line))))
+    lines = lines.select(*_SPLIT, line.cast("binary").alias("text"), *own)
+
+    splits = lines.drop("text").mapInArrow(_split_ends, f"{_SPLIT_DDL}, from_outside boolean, from_inside boolean")
+    along_file = Window.partitionBy("file_id").orderBy("split")
+    starts = _chained(splits, along_file).select(
+        *_SPLIT,
+        F.lag("from_outside", 1, False).over(along_file).alias("starts_inside"),
+        (F.col("from_outside") & F.lead("split").over(along_file).isNull()).alias("unclosed"),
     )
-    starts = write_parquet(starts.select(*_SPLIT, "starts_inside", "records_before", "unclosed"), f"{scratch}/starts")
-    if unclosed := starts.where("unclosed").first():
-        raise UnclosedQuoteError(unclosed.path)
+    starts = write_parquet(starts, f"{scratch}/starts")
+    if unclosed := starts.where("unclosed").join(files, "file_id").first():
+        raise UnclosedQuoteError(unclosed.file_name)
 
-    parts = F.sort_array(F.collect_list(F.struct("split", "sequence", "line"))).alias("parts")
-    grouped = lines.join(starts, _SPLIT).groupBy("path", F.col("records_before") + records).agg(parts)
-    whole = F.array_join("parts.line", "\n").alias("line")
-    return grouped.select("path", *(F.col("parts")[0][name].alias(name) for name in ("split", "sequence")), whole)
+    started = _with_split_values(lines, starts.drop("unclosed"))
+    pieces = started.mapInArrow(_pieces, f"{_SPLIT_DDL}, text binary, continues boolean, unfinished boolean")
+    rests = write_parquet(_rests(pieces), f"{scratch}/rests")
+    records = _with_split_values(pieces.where("NOT continues"), rests, only="unfinished")
+    texts = (F.col(name).cast("string") for name in ("text", "rest"))
+    return records.select(*_SPLIT, F.concat_ws("\n", *texts).alias("line"))
 
 
 class UnclosedQuoteError(DataError):
@@ -56,6 +68,88 @@ class UnclosedQuoteError(DataError):
         self.path = path
 
 
+def _with_split_values(rows: DataFrame, values: DataFrame, only: str = "true") -> DataFrame:
+    """Add a split's ``values`` to its rows that meet ``only``, keeping the rows of a split together and in order."""
+    values = values.withColumnsRenamed({"file_id": "of_file", "split": "of_split"})
+    matching = F.expr(f"file_id = of_file AND split = of_split AND {only}")
+    if fits_broadcast(values):
+        joined = rows.join(F.broadcast(values), matching, "left")
+    else:
+        joined = with_sequence(rows).join(values, matching, "left").sortWithinPartitions("sequence")
+    return joined.drop("of_file", "of_split", "sequence")
+
+
+def _rests(pieces: DataFrame) -> DataFrame:
+    """For each split whose last record is unfinished, the ``rest`` of that record from the splits after it."""
+    along_file = Window.partitionBy("file_id").orderBy("split", F.desc("continues"))
+    origin = F.max(F.when(~F.col("continues"), F.col("split"))).over(along_file)
+    later = pieces.where("continues OR unfinished").withColumn("origin", origin).where("continues")
+    parts = F.sort_array(F.collect_list(F.struct("split", F.col("text").cast("string").alias("text"))))
+    return later.groupBy("file_id", "origin").agg(F.array_join(parts["text"], "\n")).toDF(*_SPLIT, "rest")
+
+
+def _split_ends(batches: Batches) -> Batches:
+    """Whether each split ends inside quotes, if it starts outside and if it starts inside."""
+    for split, parts in _by_split(batches):
+        ends = [False, True]
+        for part in parts:
+            ends = [bool(_inside_after(part, start)[-1]) for start in ends]
+        yield pa.record_batch([[value] for value in (*split, *ends)], [*_SPLIT, *_CASES])
+
+
+def _pieces(batches: Batches) -> Batches:
+    """What each split has of each record. Its first piece may continue a record, and its last may be unfinished."""
+    for split, parts in _by_split(batches):
+        first = next(parts)
+        continues = inside = first["starts_inside"][0].as_py()
+        waiting = []
+        for part in itertools.chain([first], parts):
+            states, texts = _inside_after(part, inside), part["text"]
+            inside, ends = bool(states[-1]), np.flatnonzero(~states) + 1
+            if len(ends):
+                yield _joined(split, [*waiting, texts], ends + sum(map(len, waiting)), continues, False)
+                waiting, texts, continues = [], texts[ends[-1] :], False
+            waiting.append(texts)
+        if inside:
+            yield _joined(split, waiting, np.array([sum(map(len, waiting))]), continues, True)
+
+
+def _joined(split: tuple, texts: list[pa.Array], ends: np.ndarray, continues: bool, unfinished: bool) -> pa.RecordBatch:
+    """One piece for the lines up to each of ``ends``."""
+    lines = pa.concat_arrays(texts)
+    grouped = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), lines)
+    return pa.record_batch(
+        {
+            **{name: np.full(len(ends), value) for name, value in zip(_SPLIT, split)},
+            "text": pc.binary_join(grouped, pa.scalar(b"\n", lines.type)),
+            "continues": (np.arange(len(ends)) == 0) & continues,
+            "unfinished": np.full(len(ends), unfinished),
+        }
+    )
+
+
+def _by_split(batches: Batches) -> Iterator[tuple[tuple, Batches]]:
+    """Each split's ``file_id`` and offset, with its rows."""
+
+    def cut() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            keys = np.column_stack([batch[name].to_numpy() for name in _SPLIT])
+            changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            for start, stop in itertools.pairwise([0, *changes.tolist(), len(batch)]):
+                yield tuple(keys[start].tolist()), batch.slice(start, stop - start)
+
+    for split, parts in itertools.groupby(cut(), operator.itemgetter(0)):
+        yield split, (part for _, part in parts)
+
+
+def _inside_after(lines: pa.RecordBatch, start: bool) -> np.ndarray:
+    """Whether each of some consecutive lines ends inside quotes, by the rule of :func:`_chained`."""
+    outside, inside = (lines[case].to_numpy(zero_copy_only=False) for case in _CASES)
+    flips = np.cumsum(outside & ~inside)
+    last_set = np.maximum.accumulate(np.where(outside == inside, np.arange(len(lines)), -1))
+    return (np.where(last_set < 0, start, outside[last_set] - flips[last_set]) + flips) % 2 == 1
+
+
 def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
     """Extend whether each row ends inside quotes, from outside or inside, to all rows of its window up to it.
 
@@ -64,6 +158,6 @@ def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
     outside, inside = F.col("from_outside"), F.col("from_inside")
     flipped = steps.withColumn("flips", F.count_if(outside & ~inside).over(order))
     last_set = F.last(F.when(outside == inside, outside.cast("int") - F.col("flips")), ignorenulls=True).over(order)
-    cases = enumerate(("from_outside", "from_inside"))
+    cases = enumerate(_CASES)
     states = {case: (F.coalesce(last_set, F.lit(start)) + F.col("flips")) % 2 == 1 for start, case in cases}
     return flipped.withColumns(states).drop("flips")

@@ -16,7 +16,7 @@ from tillstar.operators.groups import first_per_key
 from tillstar.operators.joins import fits_broadcast, lookup
 from tillstar.operators.ordering import in_order
 from tillstar.sources.csv_archive import with_export_names
-from tillstar.sources.csv_records import UnclosedQuoteError, join_records
+from tillstar.sources.csv_records import join_records
 from tillstar.sources.csv_text import (
     DECIMAL_PATTERN,
     WHOLE_PATTERN,
@@ -86,8 +86,9 @@ def parse_lines(lines: DataFrame, folder: str, scratch: str, extras: Sequence[st
     parsed = write_parquet(_typed(_with_layouts(single, layouts), extras), f"{scratch}/lines")
     torn = parsed.where(ends_in_quotes(F.col("rejected_line"))).select("path")
     if torn.count():
-        torn = write_parquet(torn.distinct(), f"{scratch}/torn")
-        again = lookup(with_sequence(lines), torn, ["path"], spread_by="split", how="left_semi", keys_from=lines)
+        torn = layouts.join(torn.distinct(), "path").select("path", "file_id")
+        torn = write_parquet(torn, f"{scratch}/torn")
+        again = _with_layouts(lines, torn)
         sound = lookup(parsed, torn, ["path"], spread_by="split", how="left_anti")
         parsed = sound.unionByName(_parse_records(again, layouts, folder, scratch, extras))
     return ParsedCsv(
@@ -98,17 +99,12 @@ def parse_lines(lines: DataFrame, folder: str, scratch: str, extras: Sequence[st
 
 def _parse_records(lines: DataFrame, files: DataFrame, folder: str, scratch: str, extras: Sequence[str]) -> DataFrame:
     """Parse files in which a record can span lines."""
-
-    def in_file_order(rows: DataFrame) -> DataFrame:
-        return without_line_ends(rows.repartition("path", "split").sortWithinPartitions("sequence"))
-
-    try:
-        records = join_records(lines, scratch)
-    except UnclosedQuoteError as error:
-        raise UnclosedQuoteError(files.where(F.col("path") == error.path).first().file_name) from None
-    layouts = _file_layouts(in_file_order(records), folder, extras, f"{scratch}/record_headers")
-    layouts = layouts.drop("file_id").join(files.select("path", "file_id"), "path")
-    placed = in_file_order(lookup(records, layouts, ["path"], spread_by="split", how="inner", keys_from=lines))
+    files = files.select("file_id", "path", "file_name")
+    records = without_line_ends(join_records(lines, files, scratch))
+    with_paths = _with_layouts(records, files.drop("file_name"), "file_id")
+    layouts = _file_layouts(with_paths, folder, extras, f"{scratch}/record_headers")
+    layouts = write_parquet(layouts.drop("file_id", "file_name").join(files, "path"), f"{scratch}/record_layouts")
+    placed = _with_layouts(records, layouts, "file_id")
     return write_parquet(_typed(placed, extras), f"{scratch}/records")
 
 
@@ -127,12 +123,12 @@ def _file_layouts(lines: DataFrame, folder: str, extras: Sequence[str], table: s
     return headers.selectExpr("path", "file_id", "file_name", "size(names) AS width", f"array({slots}) AS slots")
 
 
-def _with_layouts(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def _with_layouts(lines: DataFrame, layouts: DataFrame, key: str = "path") -> DataFrame:
     """Add each file's layout to its lines, keeping the lines of a split together and in order."""
     if fits_broadcast(layouts):
-        return lines.join(F.broadcast(layouts), "path")
+        return lines.join(F.broadcast(layouts), key)
     # The lines of a split share their salt, so they reach the same task.
-    joined = lookup(with_sequence(lines), layouts, ["path"], spread_by="split", how="inner")
+    joined = lookup(with_sequence(lines), layouts, [key], spread_by="split", how="inner")
     return joined.sortWithinPartitions("sequence")
 
 
