@@ -2,12 +2,13 @@
 
 import pytest
 
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, executed_stages, rows_of
 from tests.samples import star_of
 from tillstar.measures import visuals
 from tillstar.measures.evaluation import evaluate
 from tillstar.measures.queries import OVERVIEW_SELECTIONS
 from tillstar.measures.subtotals import with_subtotals
+from tillstar.session import overridden
 from tillstar.sources.tables import read_star
 
 
@@ -62,6 +63,15 @@ def test_subtotals_agree_with_the_evaluator(star, by):
         assert_same_rows(actual.collect(), evaluate(star, measures, kept).collect())
 
 
+@pytest.mark.parametrize("purchases", [1_000, 3_000])
+def test_subtotals_take_more_tasks_for_more_purchases(spark, tmp_path, purchases):
+    star = star_of(spark, tmp_path, [{"customer_id": number // 2} for number in range(purchases)])
+    with overridden(spark, {"spark.tillstar.maxCellsPerTask": "200"}):
+        totals = with_subtotals(star, ["order_count", "total_customers"], ["category", "season"])
+    assert max(stage.numTasks() for stage in executed_stages(spark, lambda: totals)) == 4 * purchases // 200
+    assert rows_of(totals, "order_count", "total_customers") == [(purchases, purchases // 2)] * 4
+
+
 def test_mistakes_in_a_request_are_named(star):
     with pytest.raises(ValueError, match="profit"):
         evaluate(star, ["profit"])

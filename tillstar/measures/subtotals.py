@@ -1,5 +1,6 @@
 """Measures at every level of totalling, with exact or sketched distinct customers."""
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
@@ -10,11 +11,14 @@ from tillstar.errors import RequestError
 from tillstar.measures.definitions import formulas_of, inputs_of
 from tillstar.measures.tallies import TALLIES, combined, tally_per_customer
 from tillstar.operators.groups import for_sketching
+from tillstar.session import shuffle_partitions
 from tillstar.warehouse.schema import CUSTOMERS, LOAD
 from tillstar.warehouse.star import Star
 
 # 2 ** 14 registers give a standard error of 0.8% in 16 KB per sketch.
 SKETCH_PRECISION = 14
+MAX_CELLS_PER_TASK_SETTING = "spark.tillstar.maxCellsPerTask"
+MAX_CELLS_PER_TASK = 500_000
 
 
 def with_subtotals(star: Star, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -24,7 +28,8 @@ def with_subtotals(star: Star, measures: Sequence[str], by: Sequence[str]) -> Da
 
     A cube with distinct counts would shuffle every purchase once per level. Here each customer's cells are
     brought together once, and all levels are formed where they lie. A customer's own attributes split nobody,
-    so they are joined after that and totalled by plain addition.
+    so they are joined after that and totalled by plain addition. A task holds the cells that it forms in memory,
+    so the number of tasks follows the number of purchases.
     """
     names = inputs_of(measures)
     if not TALLIES.keys() >= set(names):
@@ -33,11 +38,19 @@ def with_subtotals(star: Star, measures: Sequence[str], by: Sequence[str]) -> Da
     personal = {column: bit for column, bit in bits.items() if column in LOAD[CUSTOMERS].columns}
     varying = {column: bit for column, bit in bits.items() if column not in personal}
 
-    cells = tally_per_customer(star.purchases(*varying), list(varying), names).repartition("customer_id")
+    most_cells = int(star.spark.conf.get(MAX_CELLS_PER_TASK_SETTING, str(MAX_CELLS_PER_TASK)))
+    purchase_count = star.fact.count()
+    at_once = min(star.spark.sparkContext.defaultParallelism, shuffle_partitions(star.spark))
+    shares, tasks = (max(math.ceil(purchase_count * copies / most_cells), at_once) for copies in (1, 2 ** len(varying)))
+
+    # Tallying even shares first leaves few rows of even the most frequent customer.
+    dealt = star.purchases(*varying).withColumn("_share", F.pmod(F.hash("purchase_id"), shares))
+    cells = tally_per_customer(dealt.repartitionById(shares, "_share"), ["_share", *varying], names)
+    cells = cells.drop("_share").repartition(tasks, "customer_id")
     levels = _at_all_levels(cells.withColumn("total_level", F.lit(0)), varying)
     customers = levels.groupBy("customer_id", "total_level", *varying).agg(*combined(names, within_customer=True))
     if personal:
-        customers = customers.join(star.customers, "customer_id", "left")
+        customers = customers.join(star.customers.hint("merge"), "customer_id", "left")
     groups = customers.groupBy("total_level", *by).agg(*combined(names))
     totals = _at_all_levels(groups, personal).groupBy("total_level", *by).agg(*combined(names))
     return totals.selectExpr("total_level", *by, *formulas_of(measures))
