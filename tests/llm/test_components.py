@@ -37,3 +37,20 @@ def test_links_that_bypass_the_leader_are_found_across_tiles(spark):
     pairs = (pair for bucket in buckets for pair in itertools.combinations(bucket, 2))
     links = [(one, other) for one, other in pairs if abs(values[one] - values[other]) <= 1]
     assert rows_of(found.where("node != component"), "node", "component") == expected_rows(values, links)
+
+
+def test_pooled_buckets_and_leaders_by_length_give_the_groups_of_all_pairs(spark):
+    draw = random.Random(3)
+    values = {node: draw.randrange(150) for node in range(200)}
+    items = spark.createDataFrame(values.items(), "node long, content int").selectExpr("*", "content DIV 5 AS sketch")
+    comparison = Comparison(
+        load=lambda nodes: items.join(nodes, "node"),
+        plausible=lambda one, other: F.abs(one - other) <= 1,
+        similar=lambda one, other: F.abs(one - other) <= 1,
+        length=lambda sketch: sketch,
+        exhaustive=True,
+    )
+    members = [(bucket, node) for node, value in values.items() for bucket in range(value, value + 30)]
+    found = group_similar(spark.createDataFrame(members, "bucket long, node long"), comparison, tile_side=7)
+    links = [(one, other) for one, other in itertools.combinations(values, 2) if abs(values[one] - values[other]) <= 1]
+    assert rows_of(found.where("node != component"), "node", "component") == expected_rows(values, links)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.llm.corpus import DOCS, edited, random_text, smallest_connected, with_clashing_columns
-from tillstar.llm import fuzzy_lines
+from tillstar.llm import buckets, fuzzy_lines
 from tillstar.llm.buckets import group_similar
 from tillstar.llm.fuzzy_lines import remove_repeated_lines
 from tillstar.llm.queries import fuzzy_line_dedup
@@ -143,6 +143,60 @@ def test_lines_that_share_runs_only_by_chance_drop_out_before_any_comparison(spa
     assert not list(Path(urlparse(scratch_path(spark, "any")).path).parent.glob("brief-*"))
 
 
+def test_near_copies_meet_in_one_bucket_however_many_runs_they_share(spark, monkeypatch, either_size):
+    line, memberships = random_text(200, seed=1), []
+
+    def counting(members, comparison):
+        memberships.append(members.count())
+        return group_similar(members, comparison)
+
+    monkeypatch.setattr(fuzzy_lines, "group_similar", counting)
+    cut = remove_repeated_lines(spark.createDataFrame([(0, line), (1, edited(line, 2, seed=2))], DOCS))
+    assert rows_of(cut, "doc_id", "n_removed") == [(0, 0), (1, 1)]
+    assert memberships == [2]
+
+
+def test_lines_that_repeat_a_few_words_are_told_apart_without_an_edit_distance(spark, monkeypatch):
+    # These stuttering lines are made up for the test. Only the last two are similar, and just at the threshold.
+    phrases = [f"of the {random_text(3, seed)}" for seed in range(30)] + ["of the very same end", "of the very same"]
+    rows, plausible = list(enumerate("".join(f"{word} " * 50 for word in text.split()) for text in phrases)), []
+
+    def counting(members, comparison):
+        items = comparison.load(members.select("node").distinct())
+        pairs = items.alias("one").join(items.alias("other"), F.expr("one.node < other.node"))
+        plausible.append(pairs.where(comparison.plausible(F.col("one.sketch"), F.col("other.sketch"))).count())
+        return group_similar(members, comparison)
+
+    monkeypatch.setattr(fuzzy_lines, "group_similar", counting)
+    cut = remove_repeated_lines(spark.createDataFrame(rows, DOCS))
+    assert rows_of(cut.where("n_removed > 0"), "doc_id") == [(31,)]
+    assert 1 <= sum(plausible) < len(phrases)
+
+
+def test_copies_cut_off_anywhere_are_joined_without_listing_their_pairs(spark, monkeypatch, either_size):
+    line, listed, pairs_across_groups = random_text(100, seed=1), [], buckets._pairs_across_groups
+    copies = [" ".join([*line.split()[: 20 + number % 80], f"end{number}"]) for number in range(400)]
+    rows = list(enumerate([*copies, edited(line, 22, seed=2)]))
+
+    def counting(*arguments):
+        pairs = pairs_across_groups(*arguments)
+        listed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(buckets, "_pairs_across_groups", counting)
+    cut = remove_repeated_lines(spark.createDataFrame(rows, DOCS))
+    assert rows_of(cut.where("n_removed = 0"), "doc_id") == [(0,), (400,)]
+    assert sum(listed) < len(rows)
+
+
+def test_no_link_is_missed_when_every_run_counts_as_common(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "KEY_SAMPLE_FRACTION", 1.0)
+    line = random_text(40, seed=1)
+    rows = list(enumerate([line, edited(line, 8, seed=2), edited(line, 9, seed=3)]))
+    cut = remove_repeated_lines(spark.createDataFrame(rows, DOCS))
+    assert rows_of(cut, "doc_id", "n_removed") == [(0, 0), (1, 1), (2, 0)]
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(spark.createDataFrame([], DOCS)).collect() == []
 

@@ -8,7 +8,7 @@ made, in tiles. So the groups are exactly those that comparing every pair of eve
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.components import connected_components
@@ -18,6 +18,10 @@ from tillstar.operators.joins import lookup, without_lone_keys
 TILE_SIDE = 256
 # A trial of one pair per node is made if it would take less than this share of the comparisons.
 TRIAL_SHARE = 0.25
+# A bucket with more members than this also gets a leader for each length.
+CROWD = 16
+# How many of its other buckets a member carries along, to recognise a partner that it has already met.
+REMEMBERED_BUCKETS = 8
 
 
 @dataclass(frozen=True)
@@ -28,11 +32,15 @@ class Comparison:
         load: gives ``node``, a small ``sketch`` and the full ``content`` for a frame of nodes.
         plausible: a cheap test of two sketches.
         similar: the exact test of two contents.
+        length: the length in a sketch, if one family can span many lengths. It changes the cost, but no result.
+        exhaustive: whether any two nodes that pass both tests share a bucket, so that pooling buckets adds no link.
     """
 
     load: Callable[[DataFrame], DataFrame]
     plausible: Callable[[Column, Column], Column]
     similar: Callable[[Column, Column], Column]
+    length: Callable[[Column], Column] | None = None
+    exhaustive: bool = False
 
 
 def group_similar(members: DataFrame, comparison: Comparison, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -42,20 +50,24 @@ def group_similar(members: DataFrame, comparison: Comparison, tile_side: int = T
     connected to it.
     """
     shared = settle(without_lone_keys(members, ["bucket"], spread_by="node", size="size"))
-    # The original of a family shares the most buckets with its variants, so it makes the best leader.
     nodes = shared.groupBy("node").agg(F.sum("size").alias("company"))
-    leader = F.max_by("node", F.struct("company", "node")).alias("leader")
-    leaders = shared.join(nodes, "node").groupBy("bucket").agg(leader)
+    leaders = _leaders(shared.join(nodes, "node"), "bucket")
     followers = settle(lookup(shared, leaders, ["bucket"], spread_by="node").where("node != leader"))
 
     items = settle(comparison.load(nodes.select("node")))
-    groups = connected_components(_verified(followers.select("node", "leader"), items, comparison))
+    likely = followers.select("node", "leader")
+    if comparison.length:
+        lengths = items.select("node", comparison.length(F.col("sketch")).alias("length"))
+        likely = likely.union(_pairs_by_length(shared.where(F.col("size") > CROWD).join(lengths, "node")))
+    groups = connected_components(_verified(likely, items, comparison))
     placed = followers.where("size > 2").join(groups, "node", "left")
     placed = placed.select("bucket", "node", F.coalesce("component", "node").alias("group"))
+    if comparison.exhaustive:
+        placed = _pooled(placed)
     remaining = _pairs_across_groups(placed, items.select("node", "sketch"), comparison, tile_side)
     remaining = settle(remaining.toDF("one", "other").distinct())
     # A family that the leaders left in pieces has links by the square, of which a few are enough to join it.
-    trial = _one_pair_per_node(remaining)
+    trial = settle(_one_pair_per_node(remaining))
     if trial.count() < TRIAL_SHARE * remaining.count():
         groups = connected_components(groups.union(_verified(trial, items, comparison)))
         remaining = _still_apart(remaining, groups)
@@ -68,21 +80,57 @@ def hamming_distance(one: Column, other: Column, bits: int) -> Column:
     return sum(F.bit_count(one[part].bitwiseXOR(other[part])) for part in range(bits // 64))
 
 
+def _leaders(members: DataFrame, *keys: str) -> DataFrame:
+    """The original of a family shares the most buckets with its variants, so it makes the best ``leader``."""
+    return members.groupBy(*keys).agg(F.max_by("node", F.struct("company", "node")).alias("leader"))
+
+
+def _pairs_by_length(members: DataFrame) -> DataFrame:
+    """Pair each member with the leader of its length in the bucket, and that leader with the next shorter one.
+
+    Copies that were cut off at different places form a chain, most of which is out of any one leader's reach.
+    """
+    members = settle(members.withColumn("company", F.sum("size").over(Window.partitionBy("node"))))
+    leaders = _leaders(members, "bucket", "length")
+    shorter = F.lag("leader").over(Window.partitionBy("bucket").orderBy("length"))
+    equals = lookup(members, leaders, ["bucket", "length"], spread_by="node", growing=True).select("node", "leader")
+    return equals.union(leaders.select("leader", shorter)).where("node != leader")
+
+
+def _mixed_buckets(placed: DataFrame) -> DataFrame:
+    """The buckets with several groups, each with its ``largest`` and its numbers of ``members`` and ``outsiders``."""
+    largest, members = F.max(F.struct("count", "group")), F.sum("count")
+    outsiders = (members - largest["count"]).alias("outsiders")
+    by_bucket = placed.groupBy("bucket", "group").count().groupBy("bucket")
+    return by_bucket.agg(largest["group"].alias("largest"), members.alias("members"), outsiders).where("outsiders > 0")
+
+
+def _pooled(placed: DataFrame) -> DataFrame:
+    """Make one bucket of all those with the same largest group, wherever that leaves fewer pairs to compare.
+
+    An outsider would otherwise be compared with a large family again in each of the buckets that they share.
+    """
+    placed = settle(placed)
+    marked = settle(lookup(placed, _mixed_buckets(placed), ["bucket"], spread_by="node", how="inner", growing=True))
+    nodes = marked.groupBy("largest", "node", "group").agg(F.sum("members").alias("partners"))
+    outside = F.col("group") != F.col("largest")
+    cheaper = F.count_if(outside) * F.count("*") < F.sum(F.when(outside, F.col("partners")))
+    pools = nodes.groupBy("largest").agg(F.when(cheaper, F.xxhash64("largest")).alias("pool"))
+    pooled = lookup(marked, pools, ["largest"], spread_by="node", growing=True)
+    return settle(pooled.select(F.coalesce("pool", "bucket").alias("bucket"), "node", "group").distinct())
+
+
 def _pairs_across_groups(placed: DataFrame, sketches: DataFrame, comparison: Comparison, tile_side: int) -> DataFrame:
     """The plausible pairs that share a bucket but no group. Pairs within a bucket's largest group are never formed."""
-    largest = F.max(F.struct("count", "group"))
-    mixed = (
-        placed.groupBy("bucket", "group")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            largest["group"].alias("largest"),
-            F.ceil((F.sum("count") - largest["count"]) / tile_side).alias("rows"),
-            F.ceil(F.sum("count") / tile_side).alias("columns"),
-        )
-        .where("rows > 0")
+    mixed = _mixed_buckets(placed).select(
+        "bucket",
+        "largest",
+        F.ceil(F.col("outsiders") / tile_side).alias("rows"),
+        F.ceil(F.col("members") / tile_side).alias("columns"),
     )
-    unsettled = settle(lookup(placed, mixed, ["bucket"], spread_by="node", how="inner").join(sketches, "node"))
+    unsettled = lookup(placed, mixed, ["bucket"], spread_by="node", how="inner").join(sketches, "node")
+    before = Window.partitionBy("node").orderBy("bucket").rowsBetween(-REMEMBERED_BUCKETS, -1)
+    unsettled = settle(unsettled.withColumn("earlier", F.collect_list("bucket").over(before)))
     outside = F.col("group") != F.col("largest")
 
     def dealt(members: DataFrame, name: str, one_of: str, all_of: str) -> DataFrame:
@@ -90,7 +138,7 @@ def _pairs_across_groups(placed: DataFrame, sketches: DataFrame, comparison: Com
             "bucket",
             F.pmod(F.xxhash64("node"), one_of).alias(one_of),
             F.explode(F.sequence(F.lit(0), F.col(all_of) - 1)).alias(all_of),
-            F.struct("node", "group", "sketch", outside.alias("outside")).alias(name),
+            F.struct("node", "group", "sketch", "earlier", outside.alias("outside")).alias(name),
         )
 
     tiles = dealt(unsettled.where(outside), "one", "rows", "columns").join(
@@ -98,12 +146,13 @@ def _pairs_across_groups(placed: DataFrame, sketches: DataFrame, comparison: Com
     )
     pairs = tiles.where("one.group != other.group AND (NOT other.outside OR one.node < other.node)")
     plausible = comparison.plausible(F.col("one.sketch"), F.col("other.sketch"))
-    return pairs.where(plausible).select("one.node", "other.node")
+    # A pair is listed in the first bucket that it shares, so the later ones need not list it again.
+    return pairs.where(plausible & ~F.arrays_overlap("one.earlier", "other.earlier")).select("one.node", "other.node")
 
 
 def _one_pair_per_node(pairs: DataFrame) -> DataFrame:
     both_ways = pairs.selectExpr("stack(2, one, other, other, one) AS (one, other)")
-    return both_ways.groupBy("one").agg(F.min_by("other", F.xxhash64("one", "other")))
+    return both_ways.groupBy("one").agg(F.min_by("other", F.xxhash64("one", "other")).alias("other"))
 
 
 def _still_apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:

@@ -8,14 +8,14 @@ share such a run are verified by edit similarity, and each connected group keeps
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.errors import RequestError
 from tillstar.llm.buckets import Comparison, group_similar
 from tillstar.llm.frames import ROW, boxed, field, settle, unboxed
-from tillstar.operators.joins import without_lone_keys
-from tillstar.session import overridden
+from tillstar.operators.joins import KEY_SAMPLE_FRACTION, lookup
+from tillstar.session import overridden, shuffle_partitions
 from tillstar.storage import short_lived_folder
 
 # These change the cost, but no result. Longer runs meet by chance less often, but a line needs more of them.
@@ -71,6 +71,8 @@ def _wanted_lines(lines: DataFrame, min_similarity: float, bits: int) -> DataFra
         load=partial(_spelled, lines, bits),
         plausible=partial(_plausible, bits, min_similarity),
         similar=partial(_similar, min_similarity),
+        length=lambda sketch: sketch["size"],
+        exhaustive=True,
     )
     grouped = group_similar(_shared_keys(lines, min_similarity), comparison)
     firsts = grouped.groupBy("component").agg(F.min_by("node", F.struct("document", "number")).alias("node"))
@@ -113,25 +115,59 @@ def _shared_keys(lines: DataFrame, min_similarity: float) -> DataFrame:
     size = F.col("size")
     surviving = size + width - 1 - _most_edits(min_similarity, size.cast("long") * width)
     rarest = F.slice(F.sort_array("keys"), 1, F.greatest(F.size("keys") - F.col("surviving") + 1, F.lit(0)))
+    common = _common_runs(lines, width)
     with short_lived_folder(lines.sparkSession) as folder:
-        parts = (settle(_repeated_runs(lines, width, part), f"{folder}/{part}") for part in range(KEY_PASSES))
+        parts = (settle(_repeated_runs(lines, width, part, common), f"{folder}/{part}") for part in range(KEY_PASSES))
         bounds = lines.select("node", surviving.alias("surviving"))
         by_line = reduce(DataFrame.union, parts).unionByName(bounds, allowMissingColumns=True).groupBy("node")
         repeated = by_line.agg(F.flatten(F.collect_list("keys")).alias("keys"), F.max("surviving").alias("surviving"))
-        return settle(repeated.select(F.explode(F.array_distinct(rarest)).alias("bucket"), "node"))
+        members = repeated.select(F.explode(F.array_distinct(rarest)).alias("bucket"), "node")
+        return settle(_distinct_buckets(settle(members, f"{folder}/members")))
 
 
-def _repeated_runs(lines: DataFrame, width: int, part: int) -> DataFrame:
+def _distinct_buckets(members: DataFrame) -> DataFrame:
+    """One bucket for each set of two or more members. Near copies meet in most of their runs, and once is enough."""
+    digests = (F.bit_xor(F.xxhash64(F.lit(half), "node")).alias(f"digest{half}") for half in range(2))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size"), *digests).where("size > 1")
+    chosen = settle(shared.groupBy("digest0", "digest1").agg(F.min("bucket").alias("bucket")))
+    return lookup(members, chosen, ["bucket"], spread_by="node", how="left_semi", growing=True)
+
+
+def _runs(lines: DataFrame, width: int) -> DataFrame:
+    """The hash of every ``run`` of each ``node``, and the ``part`` in which it is counted."""
+    ends = lines.select("node", "words", F.explode(F.sequence(F.lit(0), F.col("size") + width - 2)).alias("end"))
+    words = [F.get("words", F.col("end") - back) for back in range(width)]
+    # Each pass asks for the part of every run, so that takes only a few bits of each word instead of a hash.
+    mixed = sum(F.shiftright(F.coalesce(word, F.lit(0)), 8 * place) for place, word in enumerate(words, start=1))
+    return ends.select(F.xxhash64(*words).alias("run"), "node", F.pmod(mixed, KEY_PASSES).alias("part"))
+
+
+def _common_runs(lines: DataFrame, width: int) -> list[int]:
+    """The runs that could fill a task by themselves, judged by a sample of the lines. They affect only the cost."""
+    counted = _runs(lines.sample(KEY_SAMPLE_FRACTION, seed=0), width).groupBy("run").count().where("count > 1")
+    tasks = KEY_PASSES * shuffle_partitions(lines.sparkSession)
+    return [run for run, _ in counted.orderBy(F.desc("count"), "run").take(tasks)]
+
+
+def _repeated_runs(lines: DataFrame, width: int, part: int, common: list[int]) -> DataFrame:
     """Each line's ``keys`` for its runs that occur more than once. Most do not, so a part is shuffled at a time.
 
-    A key is a hash whose highest byte sorts rare runs first.
+    A key is a hash whose highest byte sorts rare runs first. The ``common`` runs come last whatever their number, so
+    their rows may be spread over all tasks.
     """
-    ends = lines.select("node", "words", F.explode(F.sequence(F.lit(0), F.col("size") + width - 2)).alias("end"))
-    run = F.xxhash64(*(F.get("words", F.col("end") - back) for back in range(width)))
-    runs = ends.select(run.alias("run"), "node").where(F.pmod("run", KEY_PASSES) == part)
-    repeated = without_lone_keys(runs, ["run"], spread_by="node", size="uses", frequent_size=2**62)
-    key = F.shiftleft(F.floor(2 * F.log2("uses")), 56).bitwiseOR(F.shiftrightunsigned("run", 8))
-    return repeated.repartition("node").groupBy("node").agg(F.collect_list(key).alias("keys"))
+    is_common = F.expr(f"run IN ({', '.join(f'{run}L' for run in common)})") if common else F.lit(False)
+    runs = _runs(lines, width).where(F.col("part") == part)
+    # A single long as the key lets Spark sort by radix, and the run is repeated beside it only where the two differ.
+    spread = runs.select(
+        F.when(is_common, F.xxhash64("run", "node")).otherwise(F.col("run")).alias("slot"),
+        F.when(is_common, F.col("run")).alias("common"),
+        "node",
+    )
+    counted = spread.withColumn("uses", F.count("*").over(Window.partitionBy("slot")))
+    uses = F.nvl2("common", F.lit(2**62), "uses")
+    key = F.shiftleft(F.floor(2 * F.log2(uses)), 56).bitwiseOR(F.shiftrightunsigned(F.coalesce("common", "slot"), 8))
+    repeated = counted.where(uses > 1).select("node", key.alias("key"))
+    return repeated.repartition("node").groupBy("node").agg(F.collect_list("key").alias("keys"))
 
 
 def _spelled(lines: DataFrame, bits: int, nodes: DataFrame) -> DataFrame:
@@ -140,9 +176,11 @@ def _spelled(lines: DataFrame, bits: int, nodes: DataFrame) -> DataFrame:
     found = _join_few(lines.select("node", "document", "number", symbols.alias("symbols")), nodes, "node")
     code_points = F.transform("symbols", lambda symbol: F.lpad(F.hex(_FIRST_SYMBOL + symbol), 8, "0"))
     content = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
-    spelled = found.withColumn("content", content)
+    spelled = _with_heavy_cells(found).select("*", content.alias("content"), *_bitmap("symbols", bits))
+    parts = [f"bitmap{part}" for part in range(bits // 64)]
+    occupied = F.expr(" | ".join(parts)).alias("occupied")
     short = F.when(F.size("symbols") <= _SKETCH_WORDS, F.col("content")).alias("short")
-    sketch = F.struct(F.size("symbols").alias("size"), *_bitmap("symbols", bits), short)
+    sketch = F.struct(F.size("symbols").alias("size"), *parts, occupied, "heavy", "repeats", short)
     return spelled.select("node", "document", "number", sketch.alias("sketch"), "content")
 
 
@@ -155,18 +193,39 @@ def _bitmap(symbols: str, bits: int) -> list[Column]:
     ]
 
 
+def _with_heavy_cells(lines: DataFrame) -> DataFrame:
+    """Deal ``symbols`` into 64 cells, and mark in the long ``heavy`` those with at least ``repeats``, the median count.
+
+    A bitmap tells little about a line that says a few words again and again. For all other lines, both are zero.
+    """
+    repetitive = "2 * size(array_distinct(symbols)) <= size(symbols)"
+    counted = "cell -> struct(size(cells) - size(array_remove(cells, cell)) AS uses, shiftleft(1L, cell) AS mark)"
+    marks = "aggregate(tally, 0L, (marked, cell) -> marked | if(cell.uses >= repeats, cell.mark, 0L))"
+    return (
+        lines.withColumn("cells", F.expr(f"if({repetitive}, transform(symbols, symbol -> symbol % 64), array())"))
+        .withColumn("tally", F.expr(f"sort_array(transform(array_distinct(cells), {counted}))"))
+        .withColumn("repeats", F.expr("zeroifnull(get(tally, int(size(tally) / 2)).uses)"))
+        .withColumn("heavy", F.expr(marks))
+        .drop("cells", "tally")
+    )
+
+
 def _plausible(bits: int, min_similarity: float, one: Column, other: Column) -> Column:
     """Lower bounds of the edit distance: each bit that only one line sets takes an edit, as does each word it is short.
 
+    A heavy cell that the other line leaves empty takes an edit for each of its repeats.
     Short lines of one pattern crowd into the same buckets, so their sketches are enough to verify them.
     """
     longer = F.greatest(one["size"], other["size"])
     most_edits = _most_edits(min_similarity, longer)
+    parts = [f"bitmap{part}" for part in range(bits // 64)]
 
     def fewest_edits(source: Column, target: Column) -> Column:
-        parts = (f"bitmap{part}" for part in range(bits // 64))
-        unmatched = sum(F.bit_count(source[part].bitwiseAND(F.bitwise_not(target[part]))) for part in parts)
-        return unmatched + longer - source["size"]
+        def unmatched(marks: str, among: str) -> Column:
+            return F.bit_count(source[marks].bitwiseAND(F.bitwise_not(target[among])))
+
+        by_bits = sum(unmatched(part, part) for part in parts)
+        return F.greatest(by_bits, source["repeats"] * unmatched("heavy", "occupied")) + longer - source["size"]
 
     close = (fewest_edits(one, other) <= most_edits) & (fewest_edits(other, one) <= most_edits)
     return close & F.coalesce(_edit_similar(min_similarity, one["short"], other["short"]), F.lit(True))
