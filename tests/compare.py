@@ -93,3 +93,15 @@ def _same(left, right, tolerance):
     if isinstance(left, float) and right is not None:
         return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right
+
+
+def shuffled_rows(spark, action):
+    """The number of rows that the jobs of ``action`` write to shuffles."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    earlier = set(tracker.getJobIdsForGroup())
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds}
+    attempts = map(context.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages))
+    return sum(attempt.shuffleWriteRecords() for attempt in attempts)

@@ -10,9 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of
+from tests.compare import rows_of, shuffled_rows
 from tests.llm.corpus import DOCS, edited, random_text, smallest_connected, with_clashing_columns
-from tillstar.llm import buckets, fuzzy_lines
+from tillstar.llm import buckets, fuzzy_lines, packing
 from tillstar.llm.buckets import group_similar
 from tillstar.llm.fuzzy_lines import remove_repeated_lines
 from tillstar.llm.queries import fuzzy_line_dedup
@@ -197,6 +197,27 @@ def test_no_link_is_missed_when_every_run_counts_as_common(spark, monkeypatch):
     assert rows_of(cut, "doc_id", "n_removed") == [(0, 0), (1, 1), (2, 0)]
 
 
+def test_runs_are_counted_without_shuffling_a_row_for_each(spark):
+    lines = [random_text(2000, seed) for seed in range(200)]
+    docs = spark.createDataFrame(list(enumerate([*lines, edited(lines[0], 400, seed=1)])), DOCS)
+    removed = []
+    shuffled = shuffled_rows(spark, lambda: removed.extend(rows_of(remove_repeated_lines(docs), "doc_id", "n_removed")))
+    assert removed == [(doc_id, int(doc_id == 200)) for doc_id in range(201)]
+    assert 0 < shuffled < 2000 * 200 / 10
+
+
+def test_no_link_is_missed_across_many_cells_and_tasks_or_odd_spacing(spark, monkeypatch):
+    monkeypatch.setattr(packing, "CELL_ENTRIES", 16)
+    monkeypatch.setattr(packing, "TASK_ENTRIES", 256)
+    lines = [random_text(30, seed) for seed in range(100)]
+    copies = [edited(line, 6 + seed % 2, seed) for seed, line in enumerate(lines)]
+    rows = list(enumerate([*lines, *(f"{'-' * 20} {copy.replace(' ', '   ')} , " for copy in copies)]))
+    settings = spark.conf.getAll
+    cut = remove_repeated_lines(spark.createDataFrame(rows, DOCS))
+    assert rows_of(cut.where("n_removed > 0"), "doc_id") == [(doc_id,) for doc_id in range(100, 200, 2)]
+    assert spark.conf.getAll == settings
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(spark.createDataFrame([], DOCS)).collect() == []
 

@@ -8,26 +8,31 @@ share such a run are verified by edit similarity, and each connected group keeps
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.errors import RequestError
 from tillstar.llm.buckets import Comparison, group_similar
 from tillstar.llm.frames import ROW, boxed, field, settle, unboxed
-from tillstar.operators.joins import KEY_SAMPLE_FRACTION, lookup
+from tillstar.llm.packing import SMALL_ROW_GROUPS, packed, sized_for_packing, unpacked, without_lone_entries
+from tillstar.operators.joins import KEY_SAMPLE_FRACTION, estimated_bytes, lookup
 from tillstar.session import overridden, shuffle_partitions
 from tillstar.storage import short_lived_folder
 
 # These change the cost, but no result. Longer runs meet by chance less often, but a line needs more of them.
 MAX_RUN_WORDS = 4
-KEY_PASSES = 8
+KEY_PASSES = 2
+COMMON_RUNS_PER_PARTITION = 8
 
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 # The second class adds only the space. It lists the word characters of Latin-1 too, which Java skips in a fast loop.
-_PHRASE = f"(?:[{_WORD_CHARACTERS}][{''.join(filter(str.isalnum, map(chr, range(256))))} ]*+)++"
+# That loop serves only a greedy star; the possessive group around it prevents backtracking all the same.
+_PHRASE = f"(?:[{_WORD_CHARACTERS}][{''.join(filter(str.isalnum, map(chr, range(256))))} ]*)++"
 _FIRST_SYMBOL, _SYMBOLS = 0x10000, 0x100000
+# A run's key is a rank that sorts rare runs first, followed by a digest.
+_RANK_BITS, _DIGEST_BITS = 6, 42
 _SKETCH_WORDS = 32
-_STRETCH_WORDS = 500
+_LEAST_STRETCH_WORDS, _STRETCH_WORDS = 8, 500
 
 
 def remove_repeated_lines(
@@ -59,9 +64,9 @@ def remove_repeated_lines(
     with short_lived_folder(docs.sparkSession) as folder:
         lines = _distinct_lines(texts).withColumn("node", F.monotonically_increasing_id())
         # This is the largest table, and it lies beside every shuffle, so it is worth a stronger codec.
-        with overridden(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        with overridden(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd", **SMALL_ROW_GROUPS}):
             lines = settle(lines, f"{folder}/lines")
-        wanted = settle(_wanted_lines(lines, min_similarity, bits))
+        wanted = settle(_wanted_lines(_renumbered(lines.where("size > 0")), min_similarity, bits))
     return _keep_lines(_join_few(rows, wanted, "document", "left"), text_column)
 
 
@@ -83,19 +88,32 @@ def _wanted_lines(lines: DataFrame, min_similarity: float, bits: int) -> DataFra
     return by_document.agg(numbers).select("document", "wanted")
 
 
-def _words(line: Column | str) -> Column:
-    """The runs of letters and digits in ``line``, in lower case, with empty texts among them."""
-    return F.split(F.array_join(F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0), " "), " ")
-
-
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """The hashed ``words`` of each distinct line that has any, their ``size``, and its first place in the corpus."""
+    """Each distinct ``line``, normalised to words between single spaces, with their number and its first place."""
+    texts = _computed_once(texts, "document")
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    worded = lines.where(F.col("line").rlike(f"[{_WORD_CHARACTERS}]"))
-    copies = worded.groupBy(*(F.xxhash64(F.lit(half), "line").alias(f"digest{half}") for half in range(2)))
+    copies = lines.groupBy(*(F.xxhash64(F.lit(half), "line").alias(f"digest{half}") for half in range(2)))
     firsts = copies.agg(F.min(F.struct("document", "number")).alias("first"), F.any_value("line").alias("line"))
-    words = F.transform(F.array_remove(_words("line"), ""), lambda word: F.xxhash64(word))
-    return firsts.select("first.*", words.alias("words")).withColumn("size", F.size("words"))
+    phrases = F.trim(F.array_join(F.regexp_extract_all(F.lower("line"), F.lit(_PHRASE), 0), " "))
+    line = F.col("line")
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+    return (
+        firsts.select("first.*", phrases.alias("line"))
+        .withColumn("line", F.when(line.contains("  "), F.regexp_replace(line, "  +", " ")).otherwise(line))
+        .withColumn("size", F.when(line == "", 0).otherwise(spaces + 1))
+    )
+
+
+def _computed_once(df: DataFrame, column: str) -> DataFrame:
+    """Spark would put off computing ``column``, and then do it again for each row of a later explode."""
+    return df.withColumn(column, F.explode(F.array(column)))
+
+
+def _renumbered(lines: DataFrame) -> DataFrame:
+    """Close the wide gaps that ``monotonically_increasing_id`` leaves, so that a ``node`` takes few bits."""
+    partition, row = F.shiftright("node", 33), F.col("node").bitwiseAND((1 << 33) - 1)
+    most_rows = (lines.agg(F.max(row)).first()[0] or 0) + 1
+    return lines.withColumn("node", partition * most_rows + row)
 
 
 def _join_few(many: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -114,15 +132,25 @@ def _shared_keys(lines: DataFrame, min_similarity: float) -> DataFrame:
     width = max(size for size in range(1, MAX_RUN_WORDS + 1) if size * (1 - min_similarity) <= 1)
     size = F.col("size")
     surviving = size + width - 1 - _most_edits(min_similarity, size.cast("long") * width)
-    rarest = F.slice(F.sort_array("keys"), 1, F.greatest(F.size("keys") - F.col("surviving") + 1, F.lit(0)))
-    common = _common_runs(lines, width)
-    with short_lived_folder(lines.sparkSession) as folder:
-        parts = (settle(_repeated_runs(lines, width, part, common), f"{folder}/{part}") for part in range(KEY_PASSES))
-        bounds = lines.select("node", surviving.alias("surviving"))
-        by_line = reduce(DataFrame.union, parts).unionByName(bounds, allowMissingColumns=True).groupBy("node")
-        repeated = by_line.agg(F.flatten(F.collect_list("keys")).alias("keys"), F.max("surviving").alias("surviving"))
-        members = repeated.select(F.explode(F.array_distinct(rarest)).alias("bucket"), "node")
-        return settle(_distinct_buckets(settle(members, f"{folder}/members")))
+    with short_lived_folder(lines.sparkSession) as folder, overridden(lines.sparkSession, SMALL_ROW_GROUPS):
+        keys = _repeated_runs(lines, width, folder)
+        # This number is below every key, so it becomes the first of a line's values.
+        bounds = settle(lines.select("node", surviving.cast("long").alias("value")), f"{folder}/bounds")
+        return settle(_distinct_buckets(_rarest_keys(keys.union(bounds), f"{folder}/members")))
+
+
+def _rarest_keys(values: DataFrame, path: str) -> DataFrame:
+    """Rows of ``bucket`` and ``node``. A node's least ``value`` is its number of survivors; the others are its keys."""
+    key_bits, node = _RANK_BITS + _DIGEST_BITS, F.col("node")
+    entries, last_node = values.agg(F.count("*"), F.zeroifnull(F.max(node))).first()
+    with sized_for_packing(values.sparkSession, estimated_bytes(values), entries) as cells:
+        cells = max(cells, (last_node >> (64 - key_bits)) + 1)
+        dealt = values.select((node % cells).alias("cell"), F.expr(f"node DIV {cells} AS key"), "value")
+        rarest = F.slice("values", 2, F.greatest(F.size("values") - F.get("values", 0).cast("int"), F.lit(0)))
+        members = unpacked(packed(dealt, key_bits), key_bits).select(
+            F.explode(F.array_distinct(rarest)).alias("bucket"), (F.col("key") * cells + F.col("cell")).alias("node")
+        )
+        return settle(members, path)
 
 
 def _distinct_buckets(members: DataFrame) -> DataFrame:
@@ -135,48 +163,68 @@ def _distinct_buckets(members: DataFrame) -> DataFrame:
 
 def _runs(lines: DataFrame, width: int) -> DataFrame:
     """The hash of every ``run`` of each ``node``, and the ``part`` in which it is counted."""
-    ends = lines.select("node", "words", F.explode(F.sequence(F.lit(0), F.col("size") + width - 2)).alias("end"))
-    words = [F.get("words", F.col("end") - back) for back in range(width)]
-    # Each pass asks for the part of every run, so that takes only a few bits of each word instead of a hash.
-    mixed = sum(F.shiftright(F.coalesce(word, F.lit(0)), 8 * place) for place, word in enumerate(words, start=1))
-    return ends.select(F.xxhash64(*words).alias("run"), "node", F.pmod(mixed, KEY_PASSES).alias("part"))
+    padded = lines.select("node", F.split(F.concat("line", F.lit(" " * (width - 1))), " ").alias("words"))
+    # Before an inner explode, Spark would split each line once more, to see whether it has any words.
+    ends = padded.select("*", F.posexplode_outer("words").alias("end", "word"))
+    run = F.xxhash64("word", *(F.get("words", F.col("end") - back) for back in range(1, width)))
+    return ends.select(run.alias("run"), "node", F.pmod(F.hash("word"), KEY_PASSES).alias("part"))
 
 
 def _common_runs(lines: DataFrame, width: int) -> list[int]:
     """The runs that could fill a task by themselves, judged by a sample of the lines. They affect only the cost."""
     counted = _runs(lines.sample(KEY_SAMPLE_FRACTION, seed=0), width).groupBy("run").count().where("count > 1")
-    tasks = KEY_PASSES * shuffle_partitions(lines.sparkSession)
-    return [run for run, _ in counted.orderBy(F.desc("count"), "run").take(tasks)]
+    most = COMMON_RUNS_PER_PARTITION * shuffle_partitions(lines.sparkSession)
+    return [run for run, _ in counted.orderBy(F.desc("count"), "run").take(most)]
 
 
-def _repeated_runs(lines: DataFrame, width: int, part: int, common: list[int]) -> DataFrame:
-    """Each line's ``keys`` for its runs that occur more than once. Most do not, so a part is shuffled at a time.
+def _repeated_runs(lines: DataFrame, width: int, folder: str) -> DataFrame:
+    """For each ``node``, the key of every run that occurs more than once as a ``value``, stored below ``folder``.
 
-    A key is a hash whose highest byte sorts rare runs first. The ``common`` runs come last whatever their number, so
-    their rows may be spread over all tasks.
+    Most runs do not repeat, so a part of them is shuffled at a time.
     """
-    is_common = F.expr(f"run IN ({', '.join(f'{run}L' for run in common)})") if common else F.lit(False)
-    runs = _runs(lines, width).where(F.col("part") == part)
-    # A single long as the key lets Spark sort by radix, and the run is repeated beside it only where the two differ.
-    spread = runs.select(
-        F.when(is_common, F.xxhash64("run", "node")).otherwise(F.col("run")).alias("slot"),
-        F.when(is_common, F.col("run")).alias("common"),
-        "node",
-    )
-    counted = spread.withColumn("uses", F.count("*").over(Window.partitionBy("slot")))
-    uses = F.nvl2("common", F.lit(2**62), "uses")
-    key = F.shiftleft(F.floor(2 * F.log2(uses)), 56).bitwiseOR(F.shiftrightunsigned(F.coalesce("common", "slot"), 8))
-    repeated = counted.where(uses > 1).select("node", key.alias("key"))
-    return repeated.repartition("node").groupBy("node").agg(F.collect_list("key").alias("keys"))
+    count, last_node = lines.agg(F.zeroifnull(F.sum(F.col("size") + width - 1)), F.zeroifnull(F.max("node"))).first()
+    with sized_for_packing(lines.sparkSession, estimated_bytes(lines), count // KEY_PASSES) as cells:
+        keyed = partial(_keyed_repeats, _common_runs(lines, width), cells, last_node.bit_length())
+        parts = (keyed(_runs(lines, width).where(F.col("part") == part)) for part in range(KEY_PASSES))
+        return reduce(DataFrame.union, (settle(keys, f"{folder}/{part}") for part, keys in enumerate(parts)))
+
+
+def _keyed_repeats(common: list[int], cells: int, node_bits: int, runs: DataFrame) -> DataFrame:
+    """Key each repeated run by the lines that have it, so that the many runs of two near copies get a single key.
+
+    The ``common`` runs come last whatever their number, so they may be spread over cells of their own, below zero.
+    """
+    cell = F.when(_run_is_among(common), -1 - F.col("node") % cells).otherwise(F.shiftrightunsigned("run", 32) % cells)
+    dealt = runs.select(cell.alias("cell"), F.col("run").alias("key"), F.col("node").alias("value"))
+    spread = F.col("cell") < 0
+    repeated = unpacked(without_lone_entries(packed(dealt, node_bits), node_bits, spread), node_bits)
+    rank = F.when(spread, (1 << _RANK_BITS) - 1).otherwise(F.floor(2 * F.log2(F.size("values"))))
+    digest = F.when(spread, F.xxhash64("key")).otherwise(F.xxhash64("values"))
+    key = F.shiftleft(rank, _DIGEST_BITS).bitwiseOR(F.shiftrightunsigned(digest, 64 - _DIGEST_BITS))
+    keyed = _computed_once(repeated.withColumn("value", key), "value")
+    return keyed.select(F.explode_outer("values").alias("node"), "value")
+
+
+def _run_is_among(runs: list[int]) -> Column:
+    """Whether ``run`` is one of ``runs``. A bitmap spares nearly all others the much slower search of a set."""
+    if not runs:
+        return F.lit(False)
+    marks = [0] * len(runs)
+    for run in runs:
+        marks[(run >> 5) % len(runs)] |= 1 << (run & 31)
+    bitmap, listed = (", ".join(f"{number}L" for number in numbers) for numbers in (marks, runs))
+    marked = f"bit_get(get(array({bitmap}), int(pmod(shiftright(run, 5), {len(runs)}))), int(run & 31)) = 1"
+    return F.expr(f"{marked} AND run IN ({listed})")
 
 
 def _spelled(lines: DataFrame, bits: int, nodes: DataFrame) -> DataFrame:
     """Fetch some lines, each word as one of a million characters, so that ``levenshtein`` counts word edits."""
-    symbols = F.transform("words", lambda word: F.pmod(word, _SYMBOLS).cast("int"))
-    found = _join_few(lines.select("node", "document", "number", symbols.alias("symbols")), nodes, "node")
+    symbols = F.transform(F.split("line", " "), lambda word: F.xxhash64(word).bitwiseAND(_SYMBOLS - 1).cast("int"))
+    found = _join_few(lines, nodes, "node").select("node", "document", "number", symbols.alias("symbols"))
     code_points = F.transform("symbols", lambda symbol: F.lpad(F.hex(_FIRST_SYMBOL + symbol), 8, "0"))
     content = F.decode(F.unhex(F.array_join(code_points, "")), "UTF-32")
-    spelled = _with_heavy_cells(found).select("*", content.alias("content"), *_bitmap("symbols", bits))
+    marked = found.withColumn("places", F.array_distinct(F.transform("symbols", lambda symbol: symbol % bits)))
+    spelled = _with_heavy_cells(marked).select("*", content.alias("content"), *_bitmap("places", bits))
     parts = [f"bitmap{part}" for part in range(bits // 64)]
     occupied = F.expr(" | ".join(parts)).alias("occupied")
     short = F.when(F.size("symbols") <= _SKETCH_WORDS, F.col("content")).alias("short")
@@ -184,12 +232,11 @@ def _spelled(lines: DataFrame, bits: int, nodes: DataFrame) -> DataFrame:
     return spelled.select("node", "document", "number", sketch.alias("sketch"), "content")
 
 
-def _bitmap(symbols: str, bits: int) -> list[Column]:
-    """The longs ``bitmap0``, ``bitmap1`` and so on, in which each symbol sets one of ``bits`` bits."""
-    marks = (f"if(symbol % {bits} DIV 64 = {part}, shiftleft(1L, int(symbol % 64)), 0L)" for part in range(bits // 64))
+def _bitmap(places: str, bits: int) -> list[Column]:
+    """The longs ``bitmap0``, ``bitmap1`` and so on, of ``bits`` bits in all, with those at ``places`` set."""
+    steps = (f"if(shiftright(at, 6) = {part}, marked | shiftleft(1L, at), marked)" for part in range(bits // 64))
     return [
-        F.expr(f"aggregate({symbols}, 0L, (marked, symbol) -> marked | {mark}) AS bitmap{part}")
-        for part, mark in enumerate(marks)
+        F.expr(f"aggregate({places}, 0L, (marked, at) -> {step}) AS bitmap{part}") for part, step in enumerate(steps)
     ]
 
 
@@ -234,13 +281,17 @@ def _plausible(bits: int, min_similarity: float, one: Column, other: Column) ->
 def _similar(min_similarity: float, one: Column, other: Column) -> Column:
     """Edit similarity costs the square of the length, so long lines first try an upper bound, stretch by stretch."""
     longer = F.greatest(F.length(one), F.length(other))
-    starts = F.sequence(F.lit(1), longer, F.lit(_STRETCH_WORDS))
 
-    def add_edits(edits: Column, start: Column) -> Column:
-        return edits + F.levenshtein(*(F.substring(line, start, _STRETCH_WORDS) for line in (one, other)))
+    def surely(stretch: Column) -> Column:
+        def add_edits(edits: Column, start: Column) -> Column:
+            return edits + F.levenshtein(*(F.substring(line, start, stretch) for line in (one, other)))
+
+        most_edits = F.aggregate(F.sequence(F.lit(1), longer, stretch), F.lit(0), add_edits)
+        return (longer > stretch) & (most_edits < longer * (1 - min_similarity) - 1)
 
-    surely = (longer > _STRETCH_WORDS) & (F.aggregate(starts, F.lit(0), add_edits) < longer * (1 - min_similarity) - 1)
-    return surely | _edit_similar(min_similarity, one, other)
+    # Short stretches are the cheapest, but long ones forgive more of a shift. A word takes four bytes.
+    short = _LEAST_STRETCH_WORDS + F.sqrt(F.octet_length(one) / 4).cast("int")
+    return surely(short) | surely(F.lit(_STRETCH_WORDS)) | _edit_similar(min_similarity, one, other)
 
 
 def _edit_similar(min_similarity: float, one: Column, other: Column) -> Column:
@@ -253,10 +304,15 @@ def _most_edits(min_similarity: float, words: Column) -> Column:
     return F.floor(words * (1 - min_similarity) + 1e-9).cast("int")
 
 
+def _has_words(line: Column) -> Column:
+    """A pattern decodes all of its input first, so the start of the line is tried before the whole."""
+    return F.substring(line, 1, 8).rlike(f"[{_WORD_CHARACTERS}]") | line.rlike(f"[{_WORD_CHARACTERS}]")
+
+
 def _keep_lines(rows: DataFrame, text_column: str) -> DataFrame:
     """Rebuild each text from its ``wanted`` lines and those that have no words."""
     split = rows.select(ROW, "wanted", F.split(field(text_column), "\n").alias("lines"))
-    wordless = F.transform("lines", lambda line, number: F.when(~line.rlike(f"[{_WORD_CHARACTERS}]"), number))
+    wordless = F.transform("lines", lambda line, number: F.when(~_has_words(line), number))
     staying = F.sort_array(F.concat(F.array_compact(wordless), F.coalesce("wanted", F.array())))
     return unboxed(
         split.withColumn("staying", staying),
