@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import re
 from decimal import Decimal
 
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.compare import executed_stages, rows_of
+from tests.compare import executed_plans, executed_stages, rows_of
 from tests.samples import csv_folder, table
 from tillstar.errors import DataError
 from tillstar.functions.text import normalize_name, normalized_name
@@ -124,6 +125,42 @@ def test_records_of_several_lines_are_joined_without_shuffling_them(spark, tmp_p
     assert rows_of(found[0], "source_row", "age", "color") == expected
 
 
+@pytest.mark.parametrize(
+    ("color", "split_bytes", "scans"),
+    [("Red", 70, 2), ("Red\n\nBlue", 70, 3), (f"{'Red' * 100}\n" * 160, 200_000, 4)],
+    ids=["single lines", "short records", "long records"],
+)
+def test_files_are_parsed_once_and_in_few_scans(spark, tmp_path, color, split_bytes, scans):
+    ages, found = range(1, 31), []
+
+    def load():
+        found.append(read(spark, tmp_path, a=["Age,Color", *(f'{age},"{color}"' for age in ages)]).rows)
+        return found[0]
+
+    # An adaptive plan would list a scan both as first planned and as run.
+    fixed_plans = {"spark.sql.adaptive.enabled": "false"}
+    with overridden(spark, {**fixed_plans, "spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        plans = executed_plans(spark, load)
+    assert len(re.findall(r"\) Scan text", "".join(plans))) == scans
+    assert sum("AS rejected_line" in plan for plan in plans) == 1
+    assert rows_of(found[0], "source_row", "age", "color") == [(age, age, color) for age in ages]
+
+
+def test_a_late_line_break_is_found_among_empty_and_repeated_records(spark, tmp_path, either_size):
+    late = ["", "Age,Color", *["1,Red"] * 40, ",", "", '2,"a', 'b"\r3,"c', 'd"', "4,x,surplus"]
+    files = {"a": late, "b": [], "c": ["Color"], "d": ['Color\r"e', 'f"'], "e": ["Age", 5, 5]}
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.openCostInBytes": "0"}):
+        parsed = read(spark, tmp_path, **files)
+    expected = [*[(1, "Red")] * 40, (None, None), (2, "a\nb"), (3, "c\nd"), (None, "e\nf"), (5, None), (5, None)]
+    assert rows_of(parsed.rows, "source_row", "age", "color") == [(row, *pair) for row, pair in enumerate(expected, 1)]
+    assert rows_of(parsed.rejected) == [("a.csv", "4,x,surplus")]
+
+
+def test_files_without_any_line_give_no_rows(spark, tmp_path):
+    parsed = read(spark, tmp_path, a=[], b=["", ""])
+    assert rows_of(parsed.rows) == rows_of(parsed.rejected) == []
+
+
 def test_a_quote_that_never_closes_fails_with_its_file(spark, tmp_path):
     with pytest.raises(DataError, match="open é.csv never closes"):
         read(spark, tmp_path, fine=["Color", '"a', 'b"'], **{"open é": ["Age,Color", '1,"Red', "2,Blue"]})

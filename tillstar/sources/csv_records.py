Parse CSV files with quoted line breaks only once

Symptom: multiline_csv_ingest scanned its CSV files six times and read 53.9 million rows to load 2 million records.
Evidence: Every line was typed and stored just to learn that its file has line breaks in quotes (61 task seconds, thrown away). Records were then joined three times: for those that cross a split (19 s), for the headers (23 s) and for the rows.
Fix: Earlier passes keep what later ones need. The header scan also finds the files with such line breaks, and the pass over quote states keeps each split's opening lines. Only a header with a line break, or a record that runs over 16 KB into the next split, costs a further pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2738 -> 1630 s, shuffle 2.63 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 22.74 -> 11.73 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 15404 -> 7902 s, shuffle 15.74 -> 15.74 GB, spill 0.00 -> 0.00 GB, read 136.91 -> 70.49 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2846 -> 1419 s, shuffle 2.62 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 22.72 -> 11.72 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -2,7 +2,7 @@
 
 Whether a line starts inside quotes depends on all lines before it. So each file split is worked through for both
 cases, a table of one row per split settles which case holds, and no file has to pass through a single task.
-Lines are joined in the task that reads them. Only the rest of a record that runs past its split is shuffled.
+A second pass joins the lines where they are read. Only what may finish a record of an earlier split is shuffled.
 """
 
 import itertools
@@ -25,6 +25,8 @@ from tillstar.storage import write_parquet
 # The task code travels with each job, so that executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The first pass keeps up to this much of each split. A record that runs further into one costs another pass.
+MAX_OPENING_BYTES = 2**14
 _SPLIT = ["file_id", "split"]
 _SPLIT_DDL = "file_id bigint, split bigint"
 _CASES = ("from_outside", "from_inside")
@@ -41,20 +43,23 @@ def join_records(lines: DataFrame, files: DataFrame, scratch: str) -> DataFrame:
     own = (ends_in_quotes(text).alias(case) for case, text in zip(_CASES, (line, F.concat(F.lit('"'), line))))
     lines = lines.select(*_SPLIT, line.cast("binary").alias("text"), *own)
 
-    splits = lines.drop("text").mapInArrow(_split_ends, f"{_SPLIT_DDL}, from_outside boolean, from_inside boolean")
+    splits = lines.mapInArrow(_split_ends, f"{_SPLIT_DDL}, from_outside boolean, from_inside boolean, opening binary")
     along_file = Window.partitionBy("file_id").orderBy("split")
+    ends_inside = F.col("from_outside")
     starts = _chained(splits, along_file).select(
         *_SPLIT,
-        F.lag("from_outside", 1, False).over(along_file).alias("starts_inside"),
-        (F.col("from_outside") & F.lead("split").over(along_file).isNull()).alias("unclosed"),
+        F.lag(ends_inside, 1, False).over(along_file).alias("starts_inside"),
+        ends_inside.alias("ends_inside"),
+        F.when(ends_inside, F.lead("opening").over(along_file)).alias("rest"),
+        (ends_inside & F.lead("split").over(along_file).isNull()).alias("unclosed"),
     )
     starts = write_parquet(starts, f"{scratch}/starts")
     if unclosed := starts.where("unclosed").join(files, "file_id").first():
         raise UnclosedQuoteError(unclosed.file_name)
 
-    started = _with_split_values(lines, starts.drop("unclosed"))
+    started = _with_split_values(lines, starts.select(*_SPLIT, "starts_inside"))
     pieces = started.mapInArrow(_pieces, f"{_SPLIT_DDL}, text binary, continues boolean, unfinished boolean")
-    rests = write_parquet(_rests(pieces), f"{scratch}/rests")
+    rests = _rests(starts, pieces, f"{scratch}/rests")
     records = _with_split_values(pieces.where("NOT continues"), rests, only="unfinished")
     texts = (F.col(name).cast("string") for name in ("text", "rest"))
     return records.select(*_SPLIT, F.concat_ws("\n", *texts).alias("line"))
@@ -79,22 +84,43 @@ def _with_split_values(rows: DataFrame, values: DataFrame, only: str = "true") -
     return joined.drop("of_file", "of_split", "sequence")
 
 
-def _rests(pieces: DataFrame) -> DataFrame:
-    """For each split whose last record is unfinished, the ``rest`` of that record from the splits after it."""
+def _rests(starts: DataFrame, pieces: DataFrame, table: str) -> DataFrame:
+    """For each split whose last record is unfinished, the ``rest`` of that record from the splits after it.
+
+    ``starts`` has the short ones. Only if it lacks any are they gathered from the ``pieces``, into ``table``.
+    """
+    known = starts.where("ends_inside").select(*_SPLIT, "rest")
+    if known.where("rest IS NULL").isEmpty():
+        return known
     along_file = Window.partitionBy("file_id").orderBy("split", F.desc("continues"))
     origin = F.max(F.when(~F.col("continues"), F.col("split"))).over(along_file)
     later = pieces.where("continues OR unfinished").withColumn("origin", origin).where("continues")
     parts = F.sort_array(F.collect_list(F.struct("split", F.col("text").cast("string").alias("text"))))
-    return later.groupBy("file_id", "origin").agg(F.array_join(parts["text"], "\n")).toDF(*_SPLIT, "rest")
+    rests = later.groupBy("file_id", "origin").agg(F.array_join(parts["text"], "\n"))
+    return write_parquet(rests.toDF(*_SPLIT, "rest"), table)
 
 
 def _split_ends(batches: Batches) -> Batches:
-    """Whether each split ends inside quotes, if it starts outside and if it starts inside."""
-    for split, parts in _by_split(batches):
-        ends = [False, True]
+    """Whether each split ends inside quotes, if it starts outside and if it starts inside, and its ``opening``."""
+    for (file_id, offset), parts in _by_split(batches):
+        ends, leading, leading_bytes = [False, True], [], 0
         for part in parts:
             ends = [bool(_inside_after(part, start)[-1]) for start in ends]
-        yield pa.record_batch([[value] for value in (*split, *ends)], [*_SPLIT, *_CASES])
+            if leading_bytes < MAX_OPENING_BYTES:
+                leading.append(part)
+                leading_bytes += part["text"].nbytes
+        opening = pa.array([_opening(pa.concat_batches(leading)) if offset else None], leading[0]["text"].type)
+        columns = [[value] for value in (file_id, offset, *ends)]
+        yield pa.record_batch([*columns, opening], [*_SPLIT, *_CASES, "opening"])
+
+
+def _opening(lines: pa.RecordBatch) -> bytes | None:
+    """The text that finishes the record before, if ``lines`` start inside quotes; None unless it ends early enough."""
+    closing = np.flatnonzero(~_inside_after(lines, True))
+    if not len(closing):
+        return None
+    texts = lines["text"][: closing[0] + 1]
+    return b"\n".join(texts.to_pylist()) if texts.nbytes <= MAX_OPENING_BYTES else None
 
 
 def _pieces(batches: Batches) -> Batches:

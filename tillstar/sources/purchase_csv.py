@@ -1,13 +1,14 @@
 """Reading a folder of purchase CSV files whose headers differ in spelling, order and number.
 
-One scan finds the headers and a second one parses the lines. Rows get their numbers from a count per file split,
-which spares them a shuffle. Files that turn out to have line breaks inside quotes are parsed again, by whole records.
+One scan finds the headers, and the files that have line breaks inside quotes. Each file is then parsed once: those by
+whole records, the others by lines. Rows get their numbers from a count per file split, which spares them a shuffle.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.errors import DataError
@@ -71,7 +72,7 @@ def load_purchase_table(spark: SparkSession, path: str, table: str, extra_column
 
 def extra_columns_of(spark: SparkSession, path: str) -> list[str]:
     """The names that the files' headers have besides the purchase columns."""
-    headers = _headers(without_line_ends(scan_lines(spark.read, path).where("split = 0")))
+    headers = _headers(_first_splits(without_line_ends(scan_lines(spark.read, path))))
     names = headers.select(F.explode("names").alias("name")).distinct()
     found = names.where(~F.col("name").isin("", *_PLACING, *PURCHASE_COLUMNS)).take(MAX_EXTRA_COLUMNS + 1)
     if len(found) > MAX_EXTRA_COLUMNS:
@@ -81,37 +82,57 @@ def extra_columns_of(spark: SparkSession, path: str) -> list[str]:
 
 def parse_lines(lines: DataFrame, folder: str, scratch: str, extras: Sequence[str] = ()) -> ParsedCsv:
     """Parse what ``scan_lines`` found in ``folder``. The result lasts until ``scratch`` is used again."""
-    single = without_line_ends(lines)
-    layouts = _file_layouts(single, folder, extras, f"{scratch}/headers")
-    parsed = write_parquet(_typed(_with_layouts(single, layouts), extras), f"{scratch}/lines")
-    torn = parsed.where(ends_in_quotes(F.col("rejected_line"))).select("path")
-    if torn.count():
-        torn = layouts.join(torn.distinct(), "path").select("path", "file_id")
-        torn = write_parquet(torn, f"{scratch}/torn")
-        again = _with_layouts(lines, torn)
-        sound = lookup(parsed, torn, ["path"], spread_by="split", how="left_anti")
-        parsed = sound.unionByName(_parse_records(again, layouts, folder, scratch, extras))
+    layouts = _file_layouts(_first_lines_by_kind(lines), folder, extras, f"{scratch}/headers")
+    sound, torn = layouts.where("NOT torn_file"), layouts.where("torn_file")
+    parts = [] if torn.isEmpty() else [_parse_records(lines, torn, folder, scratch, extras)]
+    if not parts or not sound.isEmpty():
+        placed = _with_layouts(without_line_ends(lines), sound)
+        parts.append(write_parquet(_typed(placed, extras), f"{scratch}/lines"))
+    parsed = reduce(DataFrame.unionByName, parts)
     return ParsedCsv(
         rows=_numbered(parsed.where("place IS NOT NULL"), scratch, extras),
         rejected=parsed.where("place IS NULL").selectExpr("file_name", "rejected_line AS line_text"),
     )
 
 
-def _parse_records(lines: DataFrame, files: DataFrame, folder: str, scratch: str, extras: Sequence[str]) -> DataFrame:
-    """Parse files in which a record can span lines."""
-    files = files.select("file_id", "path", "file_name")
-    records = without_line_ends(join_records(lines, files, scratch))
-    with_paths = _with_layouts(records, files.drop("file_name"), "file_id")
-    layouts = _file_layouts(with_paths, folder, extras, f"{scratch}/record_headers")
-    layouts = write_parquet(layouts.drop("file_id", "file_name").join(files, "path"), f"{scratch}/record_layouts")
+def _parse_records(lines: DataFrame, layouts: DataFrame, folder: str, scratch: str, extras: Sequence[str]) -> DataFrame:
+    """Parse the files of ``layouts``, in which a record can span lines. Headers are read again only if one does."""
+    layouts = write_parquet(layouts, f"{scratch}/torn")
+    files = layouts.select("file_id", "path", "file_name")
+    paths = files.drop("file_name")
+    records = without_line_ends(join_records(_with_layouts(lines, paths), files, scratch))
+    if not layouts.where("torn_line").isEmpty():
+        leading = _first_splits(_with_layouts(records, paths, "file_id"))
+        whole = _file_layouts(leading, folder, extras, f"{scratch}/record_headers")
+        layouts = write_parquet(whole.drop("file_id", "file_name").join(files, "path"), f"{scratch}/record_layouts")
     placed = _with_layouts(records, layouts, "file_id")
     return write_parquet(_typed(placed, extras), f"{scratch}/records")
 
 
+def _first_splits(lines: DataFrame) -> DataFrame:
+    """The ``path``, ``line`` and ``sequence`` of the lines in each file's first split."""
+    return with_sequence(lines.where("split = 0").select("path", "line"))
+
+
+def _first_lines_by_kind(lines: DataFrame) -> DataFrame:
+    """Of each file's first split, the first line that ends inside quotes (``torn_line``) and the first that does not.
+
+    ``torn_file`` says whether the file has a torn line in any of its splits.
+    """
+    in_first, torn = F.col("split") == 0, ends_in_quotes(F.col("line"))
+    marked = lines.where(in_first | torn).withColumn("torn_line", ~in_first | torn)
+    # Of a torn line in a later split, it only matters that there is one.
+    details = (F.when(in_first, F.col(name)).alias(name) for name in ("line", "sequence"))
+    marked = with_sequence(without_line_ends(marked)).select("path", "torn_line", *details)
+    firsts = first_per_key(marked, ["torn_line", "path"], "sequence")
+    torn_file = F.bool_or("torn_line").over(Window.partitionBy("path"))
+    return firsts.withColumn("torn_file", torn_file).where("sequence IS NOT NULL")
+
+
 def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's ``path``, a ``file_id`` and the ``names`` in its first line."""
-    first_lines = first_per_key(with_sequence(lines.where("split = 0")), ["path"], "sequence")
-    return first_lines.select("path", F.col("sequence").alias("file_id"), header_names(F.col("line")).alias("names"))
+    """Each file's row with the lowest ``sequence``, which becomes its ``file_id``, and the ``names`` in that line."""
+    first_lines = first_per_key(lines, ["path"], "sequence").withColumnRenamed("sequence", "file_id")
+    return first_lines.withColumn("names", header_names(F.col("line"))).drop("line")
 
 
 def _file_layouts(lines: DataFrame, folder: str, extras: Sequence[str], table: str) -> DataFrame:
@@ -120,7 +141,7 @@ def _file_layouts(lines: DataFrame, folder: str, extras: Sequence[str], table: s
     if ambiguous := headers.where("names != array_distinct(names)").first():
         raise DataError(f"two headers of {ambiguous.file_name} normalise to the same column name")
     slots = ", ".join(f"int(array_position(names, {sql_text(name)})) - 1" for name in (*PURCHASE_COLUMNS, *extras))
-    return headers.selectExpr("path", "file_id", "file_name", "size(names) AS width", f"array({slots}) AS slots")
+    return headers.selectExpr("*", "size(names) AS width", f"array({slots}) AS slots").drop("names")
 
 
 def _with_layouts(lines: DataFrame, layouts: DataFrame, key: str = "path") -> DataFrame:
@@ -133,11 +154,11 @@ def _with_layouts(lines: DataFrame, layouts: DataFrame, key: str = "path") -> Da
 
 
 def _typed(lines: DataFrame, extras: Sequence[str]) -> DataFrame:
-    """The typed fields of each line. Whole lines without surplus fields get a ``place`` that rises by 1 in a split."""
+    """The typed fields of each line. Lines without surplus fields get a ``place`` that rises by 1 in a split."""
     columns = PURCHASE_COLUMNS | {f"extra_{index}": "string" for index in range(len(extras))}
     line = F.col("line")
     split = lines.withColumn("fields", split_fields(line))
-    texts = split.withColumn("unusable", (F.size("fields") > F.col("width")) | ends_in_quotes(line)).selectExpr(
+    texts = split.withColumn("unusable", F.size("fields") > F.col("width")).selectExpr(
         *_SPLIT,
         "file_name",
         "path",
