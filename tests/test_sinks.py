@@ -1,21 +1,25 @@
 """What is written to files, catalog tables and databases comes back unchanged."""
 
 import itertools
+import re
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, executed_plans, plan_of, rows_of
 from tests.samples import data_folder, star_of, table
 from tillstar.errors import DatabaseError, DataError
+from tillstar.operators import joins
 from tillstar.plans.queries import csv_exploration_run, warehouse_full_refresh
 from tillstar.plans.refresh import refresh_warehouse, table_extents
+from tillstar.registry import expected_sql
 from tillstar.session import overridden
 from tillstar.sources.catalog import recreate_tables
 from tillstar.sources.database import Database, publish_star, replace_table
 from tillstar.sources.layouts import CustomerLayout, SeasonLayout
+from tillstar.sources.queries import star_csv_export
 from tillstar.sources.star_csv import read_star_csv, write_star_csv
 from tillstar.sources.tables import read_star
 from tillstar.sources.versions import VersionedStore
@@ -47,6 +51,30 @@ def test_csv_export_has_a_header_and_doubled_quotes(spark, tmp_path):
     assert file.read_text() == 'location_id,location_name\n1,"A ""B"""\n'
 
 
+def test_exported_purchases_are_parsed_once_and_joined_unsorted(spark, small_data, as_if_large):
+    # An adaptive plan would list a scan both as first planned and as run.
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plans = executed_plans(spark, lambda: star_csv_export(spark, small_data))
+    nodes = [node for plan in plans for node in plan.split("\n\n")]
+    assert sum(") Scan csv" in node and FACT in node for node in nodes) == 1
+    assert not re.search(r"\) Sort", "".join(plans))
+
+
+def test_an_exported_dimension_too_large_to_hash_gets_a_join_that_can_spill(
+    spark, small_data, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_HASHED_BYTES_PER_TASK", 1)
+    plan = plan_of(star_csv_export(spark, small_data))
+    assert "SortMergeJoin" in plan and "ShuffledHashJoin" not in plan
+
+
+def test_exported_purchases_keep_null_unknown_frequent_and_repeated_ids(spark, tmp_path, either_size):
+    purchases = [{"customer_id": who} for who in [None, 2, 9, *[1] * 500]] + [{"purchase_id": 2, "product_id": None}]
+    customers = [{"gender": ""}, {"gender": None}, {"customer_id": 2, "age": 77}, {"customer_id": None}]
+    data_dir = data_folder(tmp_path, fact_purchases=purchases, dim_customers=customers, dim_payment=[])
+    assert_matches_sql(star_csv_export(spark, data_dir), data_dir, expected_sql(star_csv_export))
+
+
 def test_season_layout_keeps_spellings_and_prunes_folders(spark, tmp_path, capsys):
     seasons = ["Fall", "fall", "Fall ", "", "a/b=c", "Winter", "été"]
     star = star_of(spark, tmp_path, [{"season": season} for season in seasons])

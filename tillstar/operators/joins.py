@@ -16,6 +16,8 @@ KEY_SAMPLE_FRACTION = 0.01
 SALTS_PER_PARTITION = 4
 # Spark judges a table by its compressed size. As a broadcast hash table, narrow rows take about this many times more.
 BROADCAST_EXPANSION = 32
+# A hash table cannot spill, so a task builds one from at most this many stored bytes.
+MAX_HASHED_BYTES_PER_TASK = 2**23
 _SALT = "_salt"
 
 
@@ -34,6 +36,15 @@ def shuffled_if_large(df: DataFrame) -> DataFrame:
     return df if fits_broadcast(df, BROADCAST_EXPANSION) else df.hint("shuffle_hash")
 
 
+def hashed_if_smaller(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``table`` as the side that a shuffled join hashes, so that the larger ``rows`` pass through it unsorted.
+
+    The choice is left to Spark if the table can be broadcast, is the larger side, or gives each task too much to hash.
+    """
+    limit = min(estimated_bytes(rows), MAX_HASHED_BYTES_PER_TASK * shuffle_partitions(table.sparkSession))
+    return table if fits_broadcast(table) or estimated_bytes(table) > limit else table.hint("shuffle_hash")
+
+
 def join_matching_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join on equal ``on`` columns, where null equals null, and keep the left side's copy of them.
 

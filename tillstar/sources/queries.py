@@ -54,9 +54,10 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the warehouse as CSV, and return every purchase with its dimension values as read back."""
-    exported = write_star_csv(read_star(spark, data_dir), output_folder(spark, output_dir))
+    star = read_star(spark, data_dir)
+    exported = write_star_csv(star, output_folder(spark, output_dir))
     attributes = ("gender", "age", "item_name", "category", "location_name", "shipping_type", "payment_method")
-    return exported.purchases(*attributes).selectExpr(*LOAD[FACT].columns, *attributes)
+    return exported.purchases(*attributes, wide=True, keys_from=star.fact).selectExpr(*LOAD[FACT].columns, *attributes)
 
 
 def season_layout_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.errors import RequestError
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import hashed_if_smaller, lookup
 from tillstar.warehouse.schema import CUSTOMERS, DIMENSIONS, FACT, TABLE_NAMES
 
 
@@ -43,11 +43,22 @@ class Star:
         """All six tables by name, dimensions first."""
         return {name: self[name] for name in TABLE_NAMES}
 
-    def purchases(self, *attributes: str, how: str = "left", match_nulls: bool = False) -> DataFrame:
+    def purchases(
+        self,
+        *attributes: str,
+        how: str = "left",
+        match_nulls: bool = False,
+        wide: bool = False,
+        keys_from: DataFrame | None = None,
+    ) -> DataFrame:
         """The fact with the named dimension ``attributes`` beside it. Only the dimensions that hold them are joined.
 
         With ``how="inner"``, purchases that lack one of those dimension rows are left out; otherwise they get
         nulls. With ``match_nulls``, a null id finds a dimension row with a null key.
+
+        Args:
+            wide: whether most fact columns are kept. Large dimensions are then hashed, to spare the fact a sort.
+            keys_from: a copy of the fact in which its frequent ids are cheaper to find.
         """
         rows = self.fact
         wanted = set(attributes) - set(rows.columns)
@@ -56,13 +67,14 @@ class Star:
         # Customers come first: theirs is the join that shuffles, so it should see the narrowest rows.
         for table in DIMENSIONS:
             if held := [name for name in table.attributes if name in wanted]:
+                dimension = self[table.name].select(table.key, *held)
                 rows = lookup(
                     rows,
-                    self[table.name].select(table.key, *held),
+                    hashed_if_smaller(dimension, self.fact) if wide else dimension,
                     [table.key],
                     spread_by="purchase_id",
                     how=how,
                     match_nulls=match_nulls,
-                    keys_from=self.fact,
+                    keys_from=self.fact if keys_from is None else keys_from,
                 )
         return rows
