@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.compare import executed_plans, rows_of
+from tests.compare import executed_plans, executed_stages, rows_of
 from tests.samples import data_folder, star_of, table
 from tillstar.errors import DataError
 from tillstar.plans import maintenance
@@ -114,6 +114,33 @@ def test_removing_customers_takes_their_purchases_but_not_anonymous_ones(spark,
     assert contents(reopen()) == before | remaining
 
 
+def test_removing_customers_with_null_repeated_frequent_and_unknown_ids(spark, tmp_path, either_size):
+    purchases = [{"customer_id": who} for who in [None, 9, 3, *[1, 2] * 500]] + [{"purchase_id": 3, "customer_id": 3}]
+    base = star_of(spark, tmp_path, purchases, dim_customers=[{"customer_id": who} for who in [1, 2, 3, 3, None]])
+    warehouse = VersionedWarehouse(spark, base, str(tmp_path / "versions"))
+    assert rows_of(delete_customers(warehouse, table(spark, "delete_requests"))) == []
+    requests = table(spark, "delete_requests", *({"customer_id": who} for who in [1, 3, 3, 9, None]))
+    log = delete_customers(warehouse, requests)
+    assert rows_of(log) == [(1, 1, "deleted", 500, 5_000), *[(3, 2, "deleted", 2, 20)] * 2, (9, 1, "not_found", 1, 10)]
+    assert rows_of(warehouse.star.customers, "customer_id") == [(2,), (None,)]
+    assert rows_of(warehouse.star.fact, "customer_id") == [*[(2,)] * 500, (None,)]
+
+
+def test_removing_customers_samples_the_purchases_once(spark, reopen, as_if_large):
+    requests = table(spark, "delete_requests", {"customer_id": 1})
+    plans = executed_plans(spark, lambda: delete_customers(reopen(), requests))
+    assert sum(") Sample" in plan for plan in plans) == 1
+
+
+def test_removing_a_few_customers_does_not_shuffle_all_the_others(spark, tmp_path):
+    base = star_of(spark, tmp_path, [{}], dim_customers=[{}] * 5_000)
+    warehouse = VersionedWarehouse(spark, base, str(tmp_path / "versions"))
+    requests = table(spark, "delete_requests", {"customer_id": 1}, {"customer_id": 2})
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        stages = executed_stages(spark, lambda: delete_customers(warehouse, requests))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 50
+
+
 def test_members_in_use_are_not_removed(spark, reopen):
     before = contents(reopen())
     requests = table(spark, "delete_requests", {"product_id": 1}, {"product_id": 4, "payment_id": 4}, {})

@@ -4,7 +4,7 @@ import functools
 import itertools
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,6 +68,7 @@ def lookup(
     match_nulls: bool = False,
     keys_from: DataFrame | None = None,
     growing: bool = False,
+    salting: Callable[[], Column] | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row per key, however unevenly the keys are used.
 
@@ -81,10 +82,11 @@ def lookup(
         match_nulls: whether a null key finds the table's row with a null key.
         keys_from: a frame with the same keys as ``rows`` that is cheaper to sample.
         growing: whether to judge the table's size as :func:`shuffled_if_large` does.
+        salting: a :func:`shared_salting` for the ``on`` columns, in place of a sample for this join alone.
     """
     keys = list(on)
     if keys and not fits_broadcast(table, BROADCAST_EXPANSION if growing else 1):
-        salts = _salts_per_key(rows if keys_from is None else keys_from, keys)
+        salts = salting() if salting else _salts_per_key(rows if keys_from is None else keys_from, keys)
         rows = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
         table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         table = table.hint("shuffle_hash") if growing else table
@@ -93,6 +95,11 @@ def lookup(
     return joined.drop(_SALT)
 
 
+def shared_salting(rows: DataFrame, keys: Sequence[str]) -> Callable[[], Column]:
+    """Salts for several lookups of ``rows`` or a part of them. The keys are sampled once, when one first needs it."""
+    return functools.cache(lambda: _salts_per_key(rows, keys))
+
+
 def without_lone_keys(
     rows: DataFrame, keys: Sequence[str], *, spread_by: str, size: str, frequent_size: int | None = None
 ) -> DataFrame:

@@ -3,14 +3,15 @@
 Earlier versions and quarantines may still hold the removed rows. Where a request is for erasure, expire those too.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.errors import DataError
 from tillstar.functions.arithmetic import money_or_zero, money_sum
-from tillstar.operators.joins import lookup, shuffled_if_large
+from tillstar.operators.joins import lookup, shared_salting, shuffled_if_large
 from tillstar.storage import materialize
 from tillstar.warehouse.members import MEMBER, member_uses, members_named_in
 from tillstar.warehouse.schema import CUSTOMERS, FACT, LOOKUP_DIMENSIONS
@@ -27,9 +28,10 @@ def delete_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     named = requests.where("customer_id IS NOT NULL").groupBy("customer_id").agg(F.count("*").alias("request_count"))
     named = materialize(named)
     ids = named.select("customer_id")
-    theirs = _purchases_by(star, ids, "left_semi").groupBy("customer_id")
+    salting = shared_salting(star.fact, ["customer_id"])
+    theirs = _purchases_by(star, ids, "left_semi", salting).groupBy("customer_id")
     sales = theirs.agg(F.count("*").alias("orders"), money_sum("purchase_amount").alias("spend"))
-    stored = star.customers.selectExpr("customer_id", "'deleted' AS outcome")
+    stored = _customers_by(star, ids, "left_semi").selectExpr("customer_id", "'deleted' AS outcome")
     log = (
         named.join(shuffled_if_large(stored), "customer_id", "left")
         .join(shuffled_if_large(sales), "customer_id", "left")
@@ -43,12 +45,12 @@ def delete_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     )
     warehouse.commit(
         replace={
-            CUSTOMERS: star.customers.join(shuffled_if_large(ids), "customer_id", "left_anti"),
-            FACT: _purchases_by(star, ids, "left_anti"),
+            CUSTOMERS: _customers_by(star, ids, "left_anti"),
+            FACT: _purchases_by(star, ids, "left_anti", salting),
             CUSTOMER_LOG: log,
         }
     )
-    _confirm_absent(warehouse.star, ids)
+    _confirm_absent(warehouse.star, ids, salting)
     return warehouse.read(CUSTOMER_LOG)
 
 
@@ -81,12 +83,16 @@ def delete_unused_members(warehouse: Warehouse, requests: DataFrame) -> DataFram
     return warehouse.read(MEMBER_LOG)
 
 
-def _purchases_by(star: Star, ids: DataFrame, how: str) -> DataFrame:
-    found = lookup(star.fact, ids, ["customer_id"], spread_by="purchase_id", how=how, growing=True)
+def _customers_by(star: Star, ids: DataFrame, how: str) -> DataFrame:
+    return star.customers.join(shuffled_if_large(ids), "customer_id", how)
+
+
+def _purchases_by(star: Star, ids: DataFrame, how: str, salting: Callable[[], Column]) -> DataFrame:
+    found = lookup(star.fact, ids, ["customer_id"], spread_by="purchase_id", how=how, growing=True, salting=salting)
     return found.select(*star.fact.columns)
 
 
-def _confirm_absent(star: Star, ids: DataFrame) -> None:
-    customers = star.customers.join(shuffled_if_large(ids), "customer_id", "left_semi").select("customer_id")
-    if left := customers.union(_purchases_by(star, ids, "left_semi").select("customer_id")).count():
+def _confirm_absent(star: Star, ids: DataFrame, salting: Callable[[], Column]) -> None:
+    customers = _customers_by(star, ids, "left_semi").select("customer_id")
+    if left := customers.union(_purchases_by(star, ids, "left_semi", salting).select("customer_id")).count():
         raise DataError(f"{left} rows of removed customers are still stored")
